@@ -10,6 +10,7 @@ from wakeline.tracks.fixes import READINGS, to_fixes, with_steps
 from wakeline.tracks.lines import to_lines
 from wakeline.tracks.resample import resample, snapshots
 from wakeline.tracks.simplify import simplify
+from wakeline.tracks.untangle import split_hulls
 
 
 def read_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def shared_id_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return faults.find_shared_ids(read_fixes(spark, tables_dir))
 
 
+def split_shared_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reports of every id suspected of shared use, sorted into one track per hull."""
+    return split_hulls(build_broadcasts(spark, tables_dir), shared_id_suspects(spark, tables_dir))
+
+
 def reception_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often vessels are heard in each eighth of a degree, to show thin receiver coverage."""
     return faults.reporting_intervals(read_fixes(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.scratch import scratch_path, write_and_read
 from wakeline.sources.tables import read_table
 from wakeline.tracks.queries import read_fixes, resample_tracks
-from wakeline.traffic import density, meetings, routes
+from wakeline.traffic import density, lanes, meetings, routes
 from wakeline.vessels.queries import read_groups, read_index
 from wakeline.vessels.search import search_index
 
@@ -53,3 +53,8 @@ def contact_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of vessels that have at least half of their joint waters in common."""
     return routes.similar_footprints(routes.footprints(read_fixes(spark, tables_dir)))
+
+
+def shipping_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The network of shipping lanes, with centre lines, widths and junctions."""
+    return lanes.learn_lanes(read_fixes(spark, tables_dir))
