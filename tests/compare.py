@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from wakeline.sources.tables import SCHEMAS
 
 
-def run_sql(tables_dir: str, sql: str, **replaced: pa.Table) -> pa.Table:
-    """Run a DuckDB query with each input table, or its replacement, as a view."""
+def run_sql(tables_dir: str | None, sql: str, **given: pa.Table) -> pa.Table:
+    """Run a DuckDB query with the input tables of a folder, and any given ones, as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS.keys() - replaced.keys():
+        for name in SCHEMAS if tables_dir else ():
             connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
-        for name, table in replaced.items():
+        for name, table in given.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
 
@@ -61,6 +61,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = np.isclose(mine.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True)
             same &= mine.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([a == b for a, b in zip(mine.to_pylist(), theirs.to_pylist())], bool)
+            same = np.array([repr(a) == repr(b) for a, b in zip(mine.to_pylist(), theirs.to_pylist())], bool)
         wrong = np.flatnonzero(~same)[:1]
         assert same.all(), f"{name}: {actual.take(wrong).to_pylist()} is not {expected.take(wrong).to_pylist()}"

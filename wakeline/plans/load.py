@@ -1,8 +1,8 @@
 """Load whole days of broadcasts into the lake, and index them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from wakeline.functions.clock import is_one_of
 from wakeline.reports.broadcasts import to_broadcasts
 from wakeline.reports.index import to_index
 from wakeline.reports.quality import delivered_days
@@ -20,7 +20,7 @@ def rebuild_index(lake: Lake, days: DataFrame) -> None:
     dates = [row.date for row in days.select("date").distinct().collect()]
     if not dates:
         return
-    stored = lake.scan(BROADCASTS).filter(F.col("date").isin(dates))
+    stored = lake.scan(BROADCASTS).filter(is_one_of("date", dates))
     if lake.folders.per_feed:
         index = to_index(stored.join(days, FEED_DAY, "left_semi"), within=["feed"])
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.functions.clock import is_one_of
 from wakeline.sources import storage
 
 _COMMIT_FOLDER = re.compile(r"commit=(?P<version>[0-9]+)-(?P<kind>change|snapshot)-[0-9a-f]+")
@@ -54,7 +55,7 @@ class AppendTable:
         commits = self._commits()
         start = max((commit.version for commit in commits if commit.is_snapshot), default=0)
         rows = self._open([commit for commit in commits if commit.version >= start])
-        return rows if days is None else rows.filter(F.col(self.by_day).isin(list(days)))
+        return rows if days is None else rows.filter(is_one_of(self.by_day, days))
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version added."""

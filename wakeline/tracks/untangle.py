@@ -21,6 +21,7 @@ from wakeline.operators.components import connected_components
 from wakeline.operators.proximity import neighbours
 from wakeline.scratch import checkpoint, materialize
 from wakeline.tracks.fixes import MAX_LEG_S, one_per_second, usable_reports, with_legs
+from wakeline.vessels.identity import TEXT_FIELDS
 
 MIN_STRAND_REPORTS = 5
 
@@ -28,6 +29,7 @@ _MIN_LEG_SHARE = 0.8
 # Short gaps are closed first, so that frequent reports are not compared with a half hour's worth.
 _GAPS_S = (120, MAX_LEG_S)
 _POSITION_ERROR_M = 300
+_STRANGER_COST_M = 2000
 _DRIFT_MS = 0.5
 _UNKNOWN_SPEED_MS = 12.0
 _MOTION = ("report", "mmsi", "timestamp", "latitude", "longitude", "east_ms", "north_ms", "speed_ms")
@@ -46,15 +48,14 @@ def split_hulls(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
 
 
 def _reports_of(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
-    texts = ("vessel_name", "imo", "call_sign")
-    usable = usable_reports(broadcasts.join(shared_ids, "mmsi", "left_semi"), keep=texts)
-    distinct = usable.withColumns({name: fold_text(F.col(name)) for name in texts}).distinct()
+    usable = usable_reports(broadcasts.join(shared_ids, "mmsi", "left_semi"), keep=TEXT_FIELDS)
+    distinct = usable.withColumns({name: fold_text(F.col(name)) for name in TEXT_FIELDS}).distinct()
     speed, course = F.col("sog") * KNOT_MS, F.radians("cog")
     return distinct.withColumns(
         {
             "report": F.xxhash64(*distinct.columns, *map(F.isnull, distinct.columns)),
-            "particulars": F.xxhash64("mmsi", *texts),
-            "is_blank": F.coalesce(*texts).isNull(),
+            "particulars": F.xxhash64("mmsi", *TEXT_FIELDS),
+            "is_blank": F.coalesce(*TEXT_FIELDS).isNull(),
             "east_ms": speed * F.sin(course),
             "north_ms": speed * F.cos(course),
             "speed_ms": F.coalesce(speed, F.lit(_UNKNOWN_SPEED_MS)),
@@ -102,15 +103,25 @@ def _strand_links(stranded: DataFrame) -> DataFrame:
         F.min(place).report.alias("first_report"),
         F.max(place).report.alias("last_report"),
     )
-    marked = checkpoint(stranded.select("strand", *_MOTION).join(materialize(strands), "strand"))
+    marked = checkpoint(stranded.select("strand", *_MOTION, *TEXT_FIELDS).join(materialize(strands), "strand"))
     openings = marked.filter(F.col("report") == F.col("first_report"))
-    fits = checkpoint(_fitting_pairs(openings, marked.filter(~F.col("is_scrap")), MAX_LEG_S, "mmsi"))
+    fits = checkpoint(
+        _fitting_pairs(openings, marked.filter(~F.col("is_scrap")), MAX_LEG_S, "mmsi").withColumn(
+            "cost", F.col("cost") + F.when(_look_alike(), 0).otherwise(_STRANGER_COST_M)
+        )
+    )
     takes_over = (F.col("b.report") == F.col("b.last_report")) & (F.col("gap_s") < 0)
     picks = _best_for("a.strand", fits.filter(F.col("a.is_scrap") | takes_over))
     heirs = _best_for("b.strand", picks.filter(~F.col("a.is_scrap")))
     return picks.filter("a.is_scrap").union(heirs).select("a.strand", "b.strand")
 
 
+def _look_alike() -> Column:
+    """Whether reports ``a`` and ``b`` share a particular, if only as its beginning."""
+    a, b = F.col("a"), F.col("b")
+    return F.greatest(*(a[name].startswith(b[name]) | b[name].startswith(a[name]) for name in TEXT_FIELDS))
+
+
 def _fitting_pairs(probes: DataFrame, others: DataFrame, gap_s: int, same: str) -> DataFrame:
     """Reports ``a`` and ``b``, ``gap_s`` apart at most, that one hull can have sent, with a ``cost``."""
     slot = F.floor(F.unix_seconds("timestamp") / gap_s)
