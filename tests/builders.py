@@ -26,7 +26,9 @@ def at(second: int) -> datetime.datetime:
     return START + datetime.timedelta(seconds=second)
 
 
-def report(mmsi: object, second: int = 0, lat: object = 10.0, lon: object = 20.0, **others: object) -> dict:
+def report(
+    mmsi: object, second: int = 0, lat: object = 10.0, lon: object = 20.0, **others: object
+) -> dict:
     """A raw report, by default filed under the day of its own time."""
     values = {
         "source_file": f"ais-{at(second).date()}.csv.zst",
@@ -35,10 +37,15 @@ def report(mmsi: object, second: int = 0, lat: object = 10.0, lon: object = 20.0
         "latitude": lat,
         "longitude": lon,
     } | others
-    return {name: None if values.get(name) is None else str(values[name]) for name in schema.RAW_REPORTS.names}
+    return {
+        name: None if values.get(name) is None else str(values[name])
+        for name in schema.RAW_REPORTS.names
+    }
 
 
-def frame(spark: SparkSession, rows: Iterable[dict | tuple], columns: str | StructType) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict | tuple], columns: str | StructType
+) -> DataFrame:
     """A DataFrame of dictionaries or tuples, whose zoneless times are taken as UTC."""
     struct = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     named = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
@@ -72,7 +79,9 @@ def box(west: float, south: float, east: float, north: float) -> list[dict]:
 
 def zone(zone_id: int, kind: str, *rings: list[dict] | None, **others: object) -> dict:
     """A row of the zones table."""
-    return {"zone_id": zone_id, "kind": kind, "ref_lat": 0.0, "ref_lon": 0.0, "rings": list(rings)} | others
+    return {
+        "zone_id": zone_id, "kind": kind, "ref_lat": 0.0, "ref_lon": 0.0, "rings": list(rings)
+    } | others
 
 
 def zones_frame(spark: SparkSession, zones: Iterable[dict]) -> DataFrame:
@@ -103,7 +112,9 @@ def zip_bytes(members: dict[str, bytes] | bytes, compression: int = zipfile.ZIP_
     """A ZIP archive of named members, or of one CSV file."""
     stream = io.BytesIO()
     with zipfile.ZipFile(stream, "w", compression) as bundle:
-        for name, content in (members if isinstance(members, dict) else {"day.csv": members}).items():
+        for name, content in (
+            members if isinstance(members, dict) else {"day.csv": members}
+        ).items():
             bundle.writestr(name, content)
     return stream.getvalue()
 
@@ -118,4 +129,8 @@ def write_files(root: Path, files: dict[str, bytes]) -> str:
 
 def file_states(root: Path) -> dict[str, int]:
     """When each file under a folder was last written."""
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(root)): path.stat().st_mtime_ns
+        for path in root.rglob("*")
+        if path.is_file()
+    }

@@ -22,7 +22,9 @@ _LISTED = re.compile(r"[^/]+/raw/[0-9]{4}/[^/]*\.(zip|zst)")
 def _decompress(path: str, content: bytes) -> bytes | None:
     if path.endswith(".zip"):
         bundle = zipfile.ZipFile(io.BytesIO(content))
-        return next((bundle.read(name) for name in bundle.namelist() if name.endswith(".csv")), None)
+        return next(
+            (bundle.read(name) for name in bundle.namelist() if name.endswith(".csv")), None
+        )
     frame = zstandard.ZstdDecompressor().decompressobj()
     text = frame.decompress(content)
     if not frame.eof:
@@ -39,12 +41,16 @@ def _read(path: str, content: bytes) -> tuple[str | None, list[dict]]:
         return "no_csv", []
     text = data.decode("utf-8-sig", "replace")
     header, *lines = [line for line in csv.reader(io.StringIO(text, newline="")) if line] or [[]]
-    spelt = schema.LEGACY_HEADERS if "MMSI" in header else {name: name for name in schema.RECORD_COLUMNS}
+    spelt = schema.LEGACY_HEADERS if "MMSI" in header else {
+        name: name for name in schema.RECORD_COLUMNS
+    }
     if not set(spelt.values()) <= set(header):
         return "bad_header", []
     if "�" in text or any(len(line) != len(header) for line in lines):
         return "bad_row", []
-    return None, [{name: line[header.index(spelt[name])] or None for name in spelt} for line in lines]
+    return None, [
+        {name: line[header.index(spelt[name])] or None for name in spelt} for line in lines
+    ]
 
 
 class Archive:
@@ -80,7 +86,9 @@ class Archive:
 
 def judge_all(files: list[dict]) -> list[Archive]:
     """The listed archives among some files, with all but one of each day superseded."""
-    archives = [Archive(file["path"], file["content"]) for file in files if _LISTED.fullmatch(file["path"])]
+    archives = [
+        Archive(file["path"], file["content"]) for file in files if _LISTED.fullmatch(file["path"])
+    ]
     taken = set()
     for archive in sorted(archives, key=lambda archive: archive.path, reverse=True):
         if archive.outcome == "converted":
@@ -94,13 +102,17 @@ def wkb_point(row: dict) -> bytes | None:
     position = row["longitude"], row["latitude"]
     if None in position:
         return None
-    return struct.pack("<BIdd", 1, 1, *(math.nan if math.isnan(value) else value for value in position))
+    return struct.pack(
+        "<BIdd", 1, 1, *(math.nan if math.isnan(value) else value for value in position)
+    )
 
 
 def distance_m(lat1, lon1, lat2, lon2):
     """Haversine metres between numbers or arrays of degrees."""
     lat1, lon1, lat2, lon2 = map(np.radians, (lat1, lon1, lat2, lon2))
-    share = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    share = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin(
+        (lon2 - lon1) / 2
+    ) ** 2
     return 12_742_000 * np.arcsin(np.sqrt(np.minimum(share, 1)))
 
 

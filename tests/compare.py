@@ -46,7 +46,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]
+) -> None:
     """Require equal columns and equal multisets of rows, with a small tolerance for doubles."""
     actual = as_table(actual)
     if isinstance(expected, list):
@@ -58,9 +60,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name, mine, theirs in zip(actual.column_names, actual.columns, expected.columns):
         assert mine.type.id == theirs.type.id, f"{name}: {mine.type} is not {theirs.type}"
         if pa.types.is_floating(mine.type):
-            same = np.isclose(mine.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True)
+            same = np.isclose(
+                mine.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-7, equal_nan=True
+            )
             same &= mine.is_null().to_numpy() == theirs.is_null().to_numpy()
         else:
-            same = np.array([repr(a) == repr(b) for a, b in zip(mine.to_pylist(), theirs.to_pylist())], bool)
+            same = np.array(
+                [repr(a) == repr(b) for a, b in zip(mine.to_pylist(), theirs.to_pylist())], bool
+            )
         wrong = np.flatnonzero(~same)[:1]
-        assert same.all(), f"{name}: {actual.take(wrong).to_pylist()} is not {expected.take(wrong).to_pylist()}"
+        assert same.all(), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())

@@ -50,8 +50,12 @@ TIME_TEXTS = {
     "1970-01-01 00:05:00": datetime.datetime(1970, 1, 1, 0, 5),
     "1582-10-10 12:00:00": datetime.datetime(1582, 10, 10, 12),
     **dict.fromkeys(["2025-02-29 00:00:00", "2025-01-02 24:00:00", "2025-01-02 00:00:60"]),
-    **dict.fromkeys(["2025-01-02", "2025-01-02  03:04:05", "2025-01-02 03:04:05.1", "25-1-2 3:4:5"]),
-    **dict.fromkeys(["2025-01-02t03:04:05", "2025-01-02T03:04:05Z", "0000-01-01 00:00:00", "", None]),
+    **dict.fromkeys(
+        ["2025-01-02", "2025-01-02  03:04:05", "2025-01-02 03:04:05.1", "25-1-2 3:4:5"]
+    ),
+    **dict.fromkeys(
+        ["2025-01-02t03:04:05", "2025-01-02T03:04:05Z", "0000-01-01 00:00:00", "", None]
+    ),
 }
 FILE_NAMES = {
     "AIS_2024_12_30.zip": datetime.date(2024, 12, 30),
@@ -59,7 +63,9 @@ FILE_NAMES = {
     "ais-2025-01-03_AIS_2024_12_26.csv.zst": datetime.date(2024, 12, 26),
     "2025-01-2024_12_27": datetime.date(2024, 12, 27),
     "x 12025-01-041 2025-01-05": datetime.date(2025, 1, 4),
-    **dict.fromkeys(["AIS_2024_02_30 2025-01-01.zip", "AIS_0000_01_01.zip", "2025-1-1", "2025_01-01", ""]),
+    **dict.fromkeys(
+        ["AIS_2024_02_30 2025-01-01.zip", "AIS_0000_01_01.zip", "2025-1-1", "2025_01-01", ""]
+    ),
 }
 
 # South-west corners of small seas: over the antimeridian, at the pole and around position zero.
@@ -71,7 +77,10 @@ def _dirty_text() -> list[dict]:
     numeric = (*schema.MEASURE_COLUMNS, *schema.CODE_COLUMNS)
     return [
         *(report(text) for text in ID_TEXTS),
-        *(report(11, second, **dict.fromkeys(numeric, text)) for second, text in enumerate(NUMBER_TEXTS)),
+        *(
+            report(11, second, **dict.fromkeys(numeric, text))
+            for second, text in enumerate(NUMBER_TEXTS)
+        ),
         *(report(12, base_date_time=text, sog=0) for text in TIME_TEXTS),
         *(report(13, source_file=name) for name in FILE_NAMES),
         *[report(14, 60, "NaN", 5)] * 2,
@@ -89,18 +98,24 @@ def _lattice_fleet(draw: random.Random) -> list[dict]:
         second, row, col = draw.randrange(-30, 0) * 600, draw.randrange(17), draw.randrange(17)
         pace = 0
         for _ in range(70):
-            second += draw.choices([0, 300, 600, 1800, 7200, 21600, 172800], [2, 9, 30, 5, 1, 0.5, 0.2])[0]
+            second += draw.choices(
+                [0, 300, 600, 1800, 7200, 21600, 172800], [2, 9, 30, 5, 1, 0.5, 0.2]
+            )[0]
             pace = draw.choice([0, 0, 1, 4]) if draw.random() < 0.2 else pace
             row, col = (min(16, max(0, place + draw.randint(-pace, pace))) for place in (row, col))
             lon = west + col * _LATTICE
             lon -= 360 if lon > 180 or (lon == 180 and draw.random() < 0.5) else 0
             readings = {
-                "sog": draw.choice([0, 0.4, 0, 0.2, 0, 0.5] if pace == 0 else [3, 8, 8.5, 12, 102.3, None]),
+                "sog": draw.choice(
+                    [0, 0.4, 0, 0.2, 0, 0.5] if pace == 0 else [3, 8, 8.5, 12, 102.3, None]
+                ),
                 "cog": draw.choice([0, 90, 360, None]),
                 "status": draw.choice([0, 1, 5, 15, -3, None]),
                 "draft": draw.choice([0, 4, 5, "inf", None]),
                 "vessel_type": draw.choice([70, 80, 7000, None]),
-                "vessel_name": draw.choice(["odd one", " ODD ONE", "ødd", "\U0001f6a2", "Ａ", " ", None]),
+                "vessel_name": draw.choice(
+                    ["odd one", " ODD ONE", "ødd", "\U0001f6a2", "Ａ", " ", None]
+                ),
                 "call_sign": f"k{(mmsi + draw.randrange(2)) // 3}",
                 "imo": draw.choice(["IMO0000000", "imo1234568", f" imo{1000007 + mmsi // 9 * 12}"]),
             }
@@ -113,9 +128,13 @@ def _zones() -> list[dict]:
     for south, west in _SEAS:
 
         def square(low: int, high: int, south: float = south, west: float = west) -> list[dict]:
-            return box(*(corner + step * _LATTICE for step in (low, high) for corner in (west, south)))
+            return box(
+                *(corner + step * _LATTICE for step in (low, high) for corner in (west, south))
+            )
 
-        triangle = ring((west, south + 0.125), (west + 0.0625, south + 0.0625), (west + 0.0625, south + 0.125))
+        triangle = ring(
+            (west, south + 0.125), (west + 0.0625, south + 0.0625), (west + 0.0625, south + 0.125)
+        )
         marker = {"ref_lat": south, "ref_lon": west, "speed_limit_kn": 8.0}
         shapes = [
             ("port", [square(0, 5)]),
@@ -127,13 +146,17 @@ def _zones() -> list[dict]:
             ("port", [square(0, 8), ring((west, south), (None, south))]),
             ("port", []),
         ]
-        zones += [zone(len(zones) + n, kind, *rings, **marker) for n, (kind, rings) in enumerate(shapes)]
+        zones += [
+            zone(len(zones) + n, kind, *rings, **marker) for n, (kind, rings) in enumerate(shapes)
+        ]
     return zones
 
 
 def _lookups() -> list[dict]:
     searches = [("mmsi", " +0100.0"), ("mmsi", "101"), ("mmsi", "7.5"), ("vessel_name", "Odd One ")]
-    searches += [("vessel_name", "ØDD"), ("vessel_name", " "), ("imo", None), ("flag", "K40"), ("imo", "K40")]
+    searches += [
+        ("vessel_name", "ØDD"), ("vessel_name", " "), ("imo", None), ("flag", "K40"), ("imo", "K40")
+    ]
     return [
         {"lookup_id": number, "search_field": field, "search_text": text}
         for number, (field, text) in enumerate(searches)
@@ -143,7 +166,9 @@ def _lookups() -> list[dict]:
 def _areas() -> list[dict]:
     boxes = [(-90, 90, -180, 180), (-1e9, 1e9, 0.01, 0), (-30, -29.9375, 180, -180), (1, -1, -1, 1)]
     boxes += [(-30, -29, 179.96875, -179.96875), (90, 90, -400, 400), (0, 0.03125, 0, 0.03125)]
-    periods = [(None, None), (at(0), None), (at(-600), at(3600)), (at(0), at(0)), (at(-(10**7)), at(600))]
+    periods = [
+        (None, None), (at(0), None), (at(-600), at(3600)), (at(0), at(0)), (at(-(10**7)), at(600))
+    ]
     names = ("area_id", "south", "north", "west", "east", "start_time", "end_time")
     requests = [(*sides, *period) for sides in boxes for period in periods]
     return [dict(zip(names, (number, *request))) for number, request in enumerate(requests)]
@@ -152,7 +177,9 @@ def _areas() -> list[dict]:
 def odd_archives() -> dict[str, tuple[bytes, str]]:
     """File names with their bytes and the outcome that validation must reach."""
     names = ['A, "B"\\', "NA", "two\nlines", " ", "Ø"]
-    rows = [report(21 + n % 2, n * 60, 10 + n / 100, vessel_name=name) for n, name in enumerate(names)]
+    rows = [
+        report(21 + n % 2, n * 60, 10 + n / 100, vessel_name=name) for n, name in enumerate(names)
+    ]
     rows += [rows[0], report("bad id", base_date_time="never")]
     plain, legacy = csv_bytes(rows), csv_bytes(rows, legacy=True)
     header = plain[: plain.index(b"\n") + 1]
@@ -168,7 +195,9 @@ def odd_archives() -> dict[str, tuple[bytes, str]]:
         "ais-2025-01-04.csv.zst": (zstd_bytes(header.rstrip()), "converted"),
         "_2025-01-05.zst": (zstd_bytes(b"\xef\xbb\xbf" + legacy.rstrip()), "converted"),
         "2025-01-06.zst": (zstd_bytes(header + b"\n\n"), "converted"),
-        "2025-01-07.zst": (zstd_bytes(header + b'5,""' + b',""' * 15 + b"\n" + b"," * 16), "converted"),
+        "2025-01-07.zst": (
+            zstd_bytes(header + b'5,""' + b',""' * 15 + b"\n" + b"," * 16), "converted"
+        ),
         "2025-01-08.zst": (b"", "bad_archive"),
         "2025-01-09.zst": (zip_bytes(plain), "bad_archive"),
         "2025-01-10.zst": (zstd_bytes(plain) + b"trailing", "bad_archive"),
@@ -192,11 +221,15 @@ def _odd_rows() -> dict[str, list[dict]]:
     files = {f"{feed}/raw/2025/{name}": content for name, (content, _) in odd_archives().items()}
     files |= dict.fromkeys([f"{feed}/raw/25/2025-01-20.zip", "raw/2025/2025-01-20.zip"], b"")
     landed = [at(draw.randrange(-(10**6), 10**6)) for _ in files]
-    bodies = {1: zstd_bytes(csv_bytes([report("-1")])), 2: None, 3: zstd_bytes(csv_bytes([report(1)]))}
+    bodies = {
+        1: zstd_bytes(csv_bytes([report("-1")])), 2: None, 3: zstd_bytes(csv_bytes([report(1)]))
+    }
     dates = {"start_date": at(-172800).date(), "end_date": at(10**6).date()}
     return {
         "raw_reports": reports,
-        "reissued_reports": [row for row in draw.choices(reports, k=2000) if "01-02" in row["source_file"]],
+        "reissued_reports": [
+            row for row in draw.choices(reports, k=2000) if "01-02" in row["source_file"]
+        ],
         "sea_zones": _zones(),
         "vessel_lookups": _lookups(),
         "area_lookups": _areas(),

@@ -38,7 +38,9 @@ def keyed(day: tuple, **values) -> dict:
 
 
 def test_scan_gives_the_records_of_all_readable_files(spark, tables_dir, archives):
-    expected = [{"path": archive.path, **record} for archive in archives for record in archive.records]
+    expected = [
+        {"path": archive.path, **record} for archive in archives for record in archive.records
+    ]
     assert_same_rows(queries.scan_archives(spark, tables_dir), expected)
 
 
@@ -47,7 +49,10 @@ def test_status_gives_each_outcome_and_count(spark, tables_dir, archives):
     expected = [
         {"path": archive.path}
         | keyed(archive.day, outcome=archive.outcome)
-        | {name: archive.counts[name] if archive.outcome == "converted" else None for name in counts}
+        | {
+            name: archive.counts[name] if archive.outcome == "converted" else None
+            for name in counts
+        }
         for archive in archives
     ]
     status = queries.conversion_status(spark, tables_dir)
@@ -58,7 +63,10 @@ def test_status_gives_each_outcome_and_count(spark, tables_dir, archives):
 def test_coverage_gaps_are_the_runs_of_uncovered_days(spark, tables_dir, archives, winners, wanted):
     with_file = {archive.day for archive in archives}
     covered = {day for day, archive in winners.items() if archive.counts["n_clean"]}
-    runs = [list(run) for _, run in itertools.groupby(sorted(wanted), lambda day: (day[0], day in covered))]
+    runs = [
+        list(run)
+        for _, run in itertools.groupby(sorted(wanted), lambda day: (day[0], day in covered))
+    ]
     expected = [
         {
             "feed": run[0][0],
@@ -95,6 +103,17 @@ def test_converting_all_files_equals_converting_each_alone(spark, tables_dir, wi
     assert_same_rows(queries.convert_year(spark, tables_dir).drop("h3_cell_count"), expected)
 
 
+def test_a_range_converts_the_wanted_days_that_are_at_hand(spark, tables_dir, winners, wanted):
+    expected = []
+    for day in wanted:
+        archive = winners.get(day)
+        totals = (
+            archive.totals() if archive and archive.counts["n_clean"] else dict.fromkeys(NO_ROWS)
+        )
+        expected.append(keyed(day, path=archive and archive.path, **totals))
+    assert_same_rows(queries.convert_range(spark, tables_dir), expected)
+
+
 def test_a_run_reports_every_days_fate(spark, tables_dir, wanted):
     expected = []
     for day, row in wanted.items():
@@ -111,8 +130,14 @@ def test_a_run_reports_every_days_fate(spark, tables_dir, wanted):
 
 
 def test_a_refresh_replaces_only_days_with_a_sound_new_file(spark, tables_dir, winners, wanted):
-    fresh = {day: Archive(row["path"], row["served"]) for day, row in wanted.items() if row["answer"] == 200}
-    stored = {day: archive.totals() for day, archive in winners.items() if archive.counts["n_clean"]}
+    fresh = {
+        day: Archive(row["path"], row["served"])
+        for day, row in wanted.items()
+        if row["answer"] == 200
+    }
+    stored = {
+        day: archive.totals() for day, archive in winners.items() if archive.counts["n_clean"]
+    }
     expected = []
     for day in stored.keys() | fresh.keys():
         before = after = stored.get(day, NO_ROWS)

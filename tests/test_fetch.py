@@ -23,7 +23,9 @@ def command(spark, tmp_path, tmp_path_factory):
 
     def run(*words: str) -> list:
         result = str(tmp_path_factory.mktemp("report") / "rows")
-        days = ["--start-date", "2024-12-31", "--end-date", "2025-01-02", "--base-url", f"file://{site}"]
+        days = [
+            "--start-date", "2024-12-31", "--end-date", "2025-01-02", "--base-url", f"file://{site}"
+        ]
         main(["--data-dir", str(tmp_path), "--report", result, *words, *days])
         return spark.read.parquet(result).orderBy("date").collect()
 
@@ -36,7 +38,9 @@ def test_a_second_fetch_downloads_only_by_force(command, tmp_path):
     assert sorted(first) == ["raw/2024/AIS_2024_12_31.zip", "raw/2025/ais-2025-01-01.csv.zst"]
     assert [row.outcome for row in command("fetch")] == ["skipped", "skipped", "failed"]
     assert file_states(tmp_path) == first
-    assert [row.outcome for row in command("fetch", "--force")] == ["downloaded", "downloaded", "failed"]
+    assert [row.outcome for row in command("fetch", "--force")] == [
+        "downloaded", "downloaded", "failed"
+    ]
 
 
 def test_a_run_can_keep_just_the_lake(spark, command, tmp_path):
@@ -72,5 +76,7 @@ def test_downloads_retry_and_never_leave_a_stump(monkeypatch, tmp_path, answers,
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     write_files(tmp_path, {"day.zip": b"old"})
-    assert WebPublisher().save("https://archive.invalid/day.zip", str(tmp_path / "day.zip")) == result
+    assert WebPublisher().save(
+        "https://archive.invalid/day.zip", str(tmp_path / "day.zip")
+    ) == result
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [stored]

@@ -44,8 +44,12 @@ def test_haversine_distances(spark):
         (0, math.nan, 0, 0): math.nan,
         (0, None, 0, 0): None,
     }
-    distances = frame(spark, cases, "a double, b double, c double, d double").select(geodesy.haversine_m(*"abcd"))
-    assert [row[0] for row in distances.collect()] == pytest.approx(list(cases.values()), abs=0.01, nan_ok=True)
+    distances = frame(spark, cases, "a double, b double, c double, d double").select(
+        geodesy.haversine_m(*"abcd")
+    )
+    assert [row[0] for row in distances.collect()] == pytest.approx(
+        list(cases.values()), abs=0.01, nan_ok=True
+    )
 
 
 def test_displace_undoes_a_flat_offset_across_the_antimeridian(spark):
@@ -87,8 +91,12 @@ def test_h3_cells_tile_the_globe_evenly(resolution):
 
 
 def test_h3_column_and_ancestors(spark):
-    positions = [(37.3615593, -122.0553238), (91, 181), (89, 1), (None, 1), (1, math.nan), (math.inf, 1)]
-    cells = frame(spark, positions, "latitude double, longitude double").select(h3.h3_cell().alias("cell"))
+    positions = [
+        (37.3615593, -122.0553238), (91, 181), (89, 1), (None, 1), (1, math.nan), (math.inf, 1)
+    ]
+    cells = frame(
+        spark, positions, "latitude double, longitude double"
+    ).select(h3.h3_cell().alias("cell"))
     rows = cells.select("cell", h3.h3_ancestor(F.col("cell"), 5).alias("parent")).collect()
     assert f"{rows[0].cell:x}".startswith("8f") and rows[0].parent == 0x85283473FFFFFFF
     assert rows[1] == rows[2]
@@ -96,15 +104,25 @@ def test_h3_column_and_ancestors(spark):
 
 
 def test_wkb_points_and_line_strings(spark):
-    positions = frame(spark, [(91, -1.5), (math.nan, 2), (None, 2)], "latitude double, longitude double")
+    positions = frame(
+        spark, [(91, -1.5), (math.nan, 2), (None, 2)], "latitude double, longitude double"
+    )
     assert [row["point"] for row in as_dicts(positions.select(wkb.wkb_point().alias("point")))] == [
         struct.pack("<BIdd", 1, 1, -1.5, 91),
         struct.pack("<BIdd", 1, 1, 2, math.nan),
         None,
     ]
     paths = [[{"latitude": -n, "longitude": n} for n in range(count)] for count in (2, 300)]
-    lines = frame(spark, [(path,) for path in paths], "path array<struct<latitude: double, longitude: double>>")
-    assert [row[0] for row in lines.select(wkb.wkb_line_string(wkb.pack_vertices(F.col("path")))).collect()] == [
-        struct.pack("<BII", 1, 2, len(path)) + b"".join(struct.pack("<dd", n, -n) for n in range(len(path)))
+    lines = frame(
+        spark,
+        [(path,) for path in paths],
+        "path array<struct<latitude: double, longitude: double>>",
+    )
+    assert [
+        row[0]
+        for row in lines.select(wkb.wkb_line_string(wkb.pack_vertices(F.col("path")))).collect()
+    ] == [
+        struct.pack("<BII", 1, 2, len(path))
+        + b"".join(struct.pack("<dd", n, -n) for n in range(len(path)))
         for path in paths
     ]

@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import csv_bytes, file_states, report, reports_frame, write_files, zip_bytes, zstd_bytes
+from tests.builders import (
+    csv_bytes,
+    file_states,
+    report,
+    reports_frame,
+    write_files,
+    zip_bytes,
+    zstd_bytes,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_archives
 from wakeline import schema
@@ -25,9 +33,13 @@ TRIP = [report(mmsi, second, 10 + second / 1e5) for mmsi in (9, 3) for second in
 
 
 def test_one_archive_becomes_sorted_geoparquet_and_an_index(spark, tmp_path):
-    write_files(tmp_path, {"AIS_2025_01_02.zip": zip_bytes(csv_bytes([*TRIP, report(2**31)], legacy=True))})
+    write_files(
+        tmp_path, {"AIS_2025_01_02.zip": zip_bytes(csv_bytes([*TRIP, report(2**31)], legacy=True))}
+    )
     data_dir = tmp_path / "a [lake]"
-    folders = convert.convert_archive(spark, tmp_path / "AIS_2025_01_02.zip", data_dir)
+    day = convert.convert_archive(spark, tmp_path / "AIS_2025_01_02.zip", data_dir)
+    assert (day.n_kept, day.n_dropped) == (6, 1)
+    folders = day.broadcasts_dir, day.index_dir
     broadcasts, index = (pq.ParquetFile(f"{folder}/part-000000.parquet") for folder in folders)
 
     stored = broadcasts.read()
@@ -41,8 +53,12 @@ def test_one_archive_becomes_sorted_geoparquet_and_an_index(spark, tmp_path):
         "columns": {"geometry": {"encoding": "WKB", "geometry_types": ["Point"]}},
     }
     assert index.read().column_names == schema.INDEX.names
-    assert index.read(["mmsi", "message_count"]).to_pydict() == {"mmsi": [3, 9], "message_count": [3, 3]}
-    assert {file.metadata.row_group(0).column(0).compression for file in (broadcasts, index)} == {"ZSTD"}
+    assert index.read(["mmsi", "message_count"]).to_pydict() == {
+        "mmsi": [3, 9], "message_count": [3, 3]
+    }
+    assert {
+        file.metadata.row_group(0).column(0).compression for file in (broadcasts, index)
+    } == {"ZSTD"}
     assert Lake(spark, data_dir).broadcasts().count() == 6
     assert [child.name for child in data_dir.iterdir()] == ["parquet"]
     assert len(run_sql(None, f"FROM '{tmp_path}/*/parquet/broadcasts/**/*.parquet'")) == 6
@@ -64,8 +80,13 @@ def test_each_kind_of_fault_is_told_apart(spark, tmp_path):
         "2025-02-03.zst": (zstd_bytes(csv_bytes([]) + b"1,2\n" + many_blocks)[:-1], "bad_archive"),
     }
     write_files(tmp_path / "raw/2025", {name: content for name, (content, _) in cases.items()})
-    status = {Path(row.path).name: row for row in convert.validate_folders(spark, tmp_path).status.collect()}
-    assert {name: row.outcome for name, row in status.items()} == {name: case[1] for name, case in cases.items()}
+    status = {
+        Path(row.path).name: row
+        for row in convert.validate_folders(spark, tmp_path).status.collect()
+    }
+    assert {name: row.outcome for name, row in status.items()} == {
+        name: case[1] for name, case in cases.items()
+    }
     assert status["2025-02-01.zst"].n_raw == 4000
 
 
@@ -79,13 +100,17 @@ def test_a_missing_year_converts_nothing(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_replacing_days_shrinks_and_empties_them_and_spares_the_rest(spark, tmp_path):
     lake = Lake(spark, tmp_path)
-    load_delivery(lake, reports_frame(spark, [report(n, day * DAY_S) for n in range(50) for day in range(3)]))
+    load_delivery(
+        lake, reports_frame(spark, [report(n, day * DAY_S) for n in range(50) for day in range(3)])
+    )
     before = file_states(tmp_path)
     assert sum("broadcasts/year=2025/day=2025-01-02/part" in name for name in before) > 1
 
     load_delivery(lake, reports_frame(spark, [report(7), report("void", DAY_S)]))
     for tree in (lake.broadcasts(), lake.index()):
-        assert {row.date.day: row["count"] for row in tree.groupBy("date").count().collect()} == {2: 1, 4: 50}
+        assert {
+            row.date.day: row["count"] for row in tree.groupBy("date").count().collect()
+        } == {2: 1, 4: 50}
     after = file_states(tmp_path)
     assert all(after[name] == written for name, written in before.items() if "01-04" in name)
 
@@ -98,7 +123,9 @@ def test_a_failed_write_leaves_the_old_day(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     lake.replace_days(BROADCASTS, to_broadcasts(reports_frame(spark, TRIP)))
     before = file_states(tmp_path)
-    doomed = lake.broadcasts().withColumn("imo", F.when(F.col("mmsi") == 9, F.raise_error("lost")).cast("string"))
+    doomed = lake.broadcasts().withColumn(
+        "imo", F.when(F.col("mmsi") == 9, F.raise_error("lost")).cast("string")
+    )
     with pytest.raises(Exception, match="lost"):
         lake.replace_days(BROADCASTS, doomed)
     assert file_states(tmp_path) == before
@@ -121,5 +148,9 @@ def test_a_restart_finishes_what_the_audit_finds_unfinished(spark, tmp_path):
         check_index(lake.broadcasts(), lake.index()).select("n_indexed", "consistent"),
         [{"n_indexed": count, "consistent": True} for count in (6, 2, 6)],
     )
-    rewritten = {name for name, written in file_states(tmp_path).items() if before.get(name, written) != written}
+    rewritten = {
+        name
+        for name, written in file_states(tmp_path).items()
+        if before.get(name, written) != written
+    }
     assert all(name.startswith("parquet/index/year=2025/day=2025-01-02/") for name in rewritten)

@@ -1,4 +1,4 @@
-"""The models beat simple yardsticks on held-out rows, and cope with having nothing to learn from."""
+"""The models beat simple yardsticks on held-out rows, and cope without training data."""
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,9 @@ def test_vessel_groups_of_unseen_vessels(checked):
     )
     assert rows.predicted.isin(rows.label[rows.split == "train"].dropna()).all()
     for _, part in rows.dropna().groupby("split"):
-        assert (part.label == part.predicted).mean() >= part.label.value_counts(normalize=True).max() + 0.2
+        assert (
+            part.label == part.predicted
+        ).mean() >= part.label.value_counts(normalize=True).max() + 0.2
 
 
 def test_status_of_unseen_vessels(checked):
@@ -59,10 +61,13 @@ def test_positions_after_the_cut_off(checked):
         queries.position_forecast,
         f"""WITH points AS ({statement("resampled")})
             SELECT now.mmsi, now.tick, if(now.tick < '2024-12-31 23:30', 'train', 'test') AS split,
-                   now.latitude, now.longitude, later.latitude AS actual_lat, later.longitude AS actual_lon
+                   now.latitude, now.longitude,
+                   later.latitude AS actual_lat, later.longitude AS actual_lon
             FROM points AS now
-            JOIN points AS past ON past.mmsi = now.mmsi AND past.tick = now.tick - INTERVAL 10 MINUTE
-            LEFT JOIN points AS later ON later.mmsi = now.mmsi AND later.tick = now.tick + INTERVAL 30 MINUTE""",
+            JOIN points AS past
+              ON past.mmsi = now.mmsi AND past.tick = now.tick - INTERVAL 10 MINUTE
+            LEFT JOIN points AS later
+              ON later.mmsi = now.mmsi AND later.tick = now.tick + INTERVAL 30 MINUTE""",
     )
     assert rows.predicted_lat.between(-90, 90).all() and rows.predicted_lon.between(-180, 180).all()
     moved = distance_m(rows.latitude, rows.longitude, rows.actual_lat, rows.actual_lon)
@@ -103,20 +108,32 @@ def test_behaviour_clusters_are_tight(checked):
 
 
 def test_models_with_little_or_nothing_to_learn_from(spark):
-    reports = [report(mmsi, 60 * n, sog=0, status=5 if mmsi == 1 else 0) for mmsi in (1, 5) for n in range(10)]
+    reports = [
+        report(mmsi, 60 * n, sog=0, status=5 if mmsi == 1 else 0)
+        for mmsi in (1, 5)
+        for n in range(10)
+    ]
     fixes, no_codes = fixes_of(spark, reports), frame(spark, [], SCHEMAS["type_codes"])
-    assert [row.predicted for row in predict_groups(fixes, broadcasts_of(spark, reports), no_codes).collect()] == [None] * 2
+    assert [
+        row.predicted
+        for row in predict_groups(fixes, broadcasts_of(spark, reports), no_codes).collect()
+    ] == [None] * 2
     assert {row.predicted for row in predict_status(fixes, zones_frame(spark, [])).collect()} == {5}
     assert [row.cluster for row in cluster_days(daily_behaviour(fixes)).collect()] == [0, 0]
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     def trip(mmsi: int, step_s: int = 600, way: int = 1, lon: float = 20.03) -> list[dict]:
-        return [report(mmsi, step_s * n, 10 + way * (n - 15) * 0.03, lon + way * (n - 15) * 0.001) for n in range(30)]
+        return [
+            report(mmsi, step_s * n, 10 + way * (n - 15) * 0.03, lon + way * (n - 15) * 0.001)
+            for n in range(30)
+        ]
 
     reports = [fix for mmsi in range(20) for fix in trip(mmsi)]
     reports += trip(20, step_s=200) + trip(21, way=-1) + trip(22, lon=22)
     groups = frame(spark, [(mmsi, "cargo") for mmsi in range(23)], "mmsi int, vessel_group string")
     ranked = score_tracks(fixes_of(spark, reports), groups).orderBy("score").collect()
-    assert {row.mmsi: row.main_cause for row in ranked[20:]} == {20: "speed", 21: "course", 22: "route"}
+    assert {row.mmsi: row.main_cause for row in ranked[20:]} == {
+        20: "speed", 21: "course", 22: "route"
+    }
     assert ranked[20].score > 10 * ranked[19].score

@@ -35,7 +35,9 @@ def scatter(seed: int, count: int, spread: float) -> list[tuple]:
         lat, lon = draw.choice([(45, 180), (0, 0), (90, None), (-90, None)])
         lat += draw.gauss(0, spread)
         lon = draw.uniform(-180, 180) if lon is None else lon + draw.gauss(0, spread)
-        points.append((number, math.copysign(90 - abs(90 - abs(lat)), lat), (lon + 180) % 360 - 180))
+        points.append(
+            (number, math.copysign(90 - abs(90 - abs(lat)), lat), (lon + 180) % 360 - 180)
+        )
     return points
 
 
@@ -46,13 +48,25 @@ def all_distances(points: list[tuple], others: list[tuple]) -> np.ndarray:
 
 def test_daily_blocks_give_what_one_window_over_the_key_gives(spark):
     draw = random.Random(1)
-    seconds = {(draw.randrange(3), 86400 * draw.randrange(20) + draw.choice([-900, -1, 0, 900, 40000])) for _ in range(90)}
-    rows = frame(spark, [(key, at(s), at(s).date(), s) for key, s in seconds], "key int, timestamp timestamp, day date, s int")
+    seconds = {
+        (draw.randrange(3), 86400 * draw.randrange(20) + draw.choice([-900, -1, 0, 900, 40000]))
+        for _ in range(90)
+    }
+    rows = frame(
+        spark,
+        [(key, at(s), at(s).date(), s) for key, s in seconds],
+        "key int, timestamp timestamp, day date, s int",
+    )
     whole = Window.partitionBy("key").orderBy("timestamp")
-    expected = rows.withColumns({"prev_s": F.lag("s").over(whole), "next_s": F.lead("s").over(whole)})
+    expected = rows.withColumns(
+        {"prev_s": F.lag("s").over(whole), "next_s": F.lead("s").over(whole)}
+    )
     assert_same_rows(with_adjacent(rows, "key", ["s"], ["s"]), expected)
 
-    in_reach = {name: F.when(F.abs(F.col(name) - F.col("s")) <= 900, F.col(name)) for name in ("prev_s", "next_s")}
+    in_reach = {
+        name: F.when(F.abs(F.col(name) - F.col("s")) <= 900, F.col(name))
+        for name in ("prev_s", "next_s")
+    }
     nearby = with_adjacent(rows, "key", ["s"], ["s"], reach_s=900)
     assert_same_rows(nearby.withColumns(in_reach), expected.withColumns(in_reach))
 
@@ -62,15 +76,21 @@ def test_daily_blocks_give_what_one_window_over_the_key_gives(spark):
 
 
 def test_slices_split_a_flood_of_equal_rows_and_keep_the_order(spark):
-    rows = spark.range(0, 40_000, numPartitions=40).select(F.greatest(F.col("id") % 100, F.lit(60)).alias("key"))
-    slices = with_slices(rows, ["key"]).groupBy("slice").agg(F.count("*"), F.min("key"), F.max("key"))
+    rows = spark.range(0, 40_000, numPartitions=40).select(
+        F.greatest(F.col("id") % 100, F.lit(60)).alias("key")
+    )
+    slices = with_slices(rows, ["key"]).groupBy("slice").agg(
+        F.count("*"), F.min("key"), F.max("key")
+    )
     _, sizes, lows, highs = zip(*sorted(slices.collect()))
     assert max(sizes) < 10_000
     assert all(high <= low for high, low in zip(highs, lows[1:]))
 
 
 def test_a_crowded_key_is_joined_in_full_and_by_all_tasks(spark):
-    left = spark.range(300).select(F.greatest(F.col("id"), F.lit(280)).alias("key"), F.col("id").alias("x"))
+    left = spark.range(300).select(
+        F.greatest(F.col("id"), F.lit(280)).alias("key"), F.col("id").alias("x")
+    )
     right = left.withColumnRenamed("x", "y").filter("y > 100")
     joined = join_in_blocks(left, right, ["key"], block_rows=20)
     assert_same_rows(joined, left.join(right, "key"))
@@ -78,12 +98,16 @@ def test_a_crowded_key_is_joined_in_full_and_by_all_tasks(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
-@pytest.mark.parametrize(("spread", "reach_m", "cell_m"), [(0.01, 500, 2000), (0.2, 20_000, 5000), (20, 9e6, 3e6)])
+@pytest.mark.parametrize(
+    ("spread", "reach_m", "cell_m"), [(0.01, 500, 2000), (0.2, 20_000, 5000), (20, 9e6, 3e6)]
+)
 def test_neighbours_misses_no_pair(spark, spread, reach_m, cell_m):
     points = scatter(2, 300, spread)
     rows = frame(spark, points, POINTS)
     found = neighbours(rows, rows, reach_m, cell_m).select("a.id", "b.id").collect()
-    assert sorted(map(list, found)) == np.argwhere(all_distances(points, points) <= reach_m).tolist()
+    assert sorted(map(list, found)) == np.argwhere(
+        all_distances(points, points) <= reach_m
+    ).tolist()
 
 
 def test_nearest_site_at_any_distance(spark):
@@ -92,9 +116,12 @@ def test_nearest_site_at_any_distance(spark):
     sites += [(200 + n, lat, lon) for n, lat, lon in sites]
     distances = all_distances(points, sites)
     expected = [
-        {"id": n, "site": int(row.argmin()), "distance_m": row.min()} for n, row in enumerate(distances)
+        {"id": n, "site": int(row.argmin()), "distance_m": row.min()}
+        for n, row in enumerate(distances)
     ]
-    rows, site_rows = frame(spark, points, POINTS), frame(spark, sites, POINTS).withColumnRenamed("id", "site")
+    rows, site_rows = (
+        frame(spark, points, POINTS), frame(spark, sites, POINTS).withColumnRenamed("id", "site")
+    )
     assert_same_rows(with_nearest(rows, site_rows, "site").drop("latitude", "longitude"), expected)
     assert {row.site for row in with_nearest(rows, site_rows.limit(0), "site").collect()} == {None}
 
@@ -123,9 +150,17 @@ def test_polygon_lookups_match_exact_arithmetic(spark):
     star = [(math.cos(n / 100) * (5 + n % 2), math.sin(n / 100) * (5 + n % 2)) for n in range(628)]
     shapes += [[ring(*star)], [box(-180, -90, 180, 90), box(-48, -48, 48, 48)]]
     points = [(n, *corner(scale)) for n, scale in enumerate(scales * 120)]
-    expected = [(n, z) for n, lat, lon in points for z, rings in enumerate(shapes) if contains(rings, lon, lat)]
+    expected = [
+        (n, z)
+        for n, lat, lon in points
+        for z, rings in enumerate(shapes)
+        if contains(rings, lon, lat)
+    ]
 
-    index = PolygonIndex(zones_frame(spark, [zone(z, "region", *rings) for z, rings in enumerate(shapes)]), ["zone_id"])
+    index = PolygonIndex(
+        zones_frame(spark, [zone(z, "region", *rings) for z, rings in enumerate(shapes)]),
+        ["zone_id"],
+    )
     rows = frame(spark, points, POINTS)
     assert sorted(index.locate(rows).select("id", "zone_id").collect()) == expected
     outside = sorted(row.id for row in index.outside(rows).collect())
@@ -137,13 +172,19 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     edges = [(n, n + 1) for n in range(-20, 20)] + [(999, n) for n in range(500, 600)] + [(77, 77)]
     edges += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
     found = connected_components(frame(spark, edges, "a int, b int"), edges_per_merge=3)
-    assert sorted(found.collect()) == sorted(pair for pair in least_reachable(edges).items() if pair[0] != pair[1])
+    assert sorted(found.collect()) == sorted(
+        pair for pair in least_reachable(edges).items() if pair[0] != pair[1]
+    )
 
 
 def test_density_clusters_match_the_definition(spark):
     draw = random.Random(8)
     # Three tight crowds in a row: the first gap can just be bridged, the second just not.
-    crowds = [(20 + north + draw.uniform(0, 0.0002), 30) for north in (0, 0.00913, 0.01835) for _ in range(25)]
+    crowds = [
+        (20 + north + draw.uniform(0, 0.0002), 30)
+        for north in (0, 0.00913, 0.01835)
+        for _ in range(25)
+    ]
     places = [point[1:] for point in scatter(9, 240, 0.025)] + crowds + [(5, 5)] * 4 + [(6, 6)] * 3
     points = [(n, *place) for n, place in enumerate(places)]
     near = all_distances(points, points) <= 1000
@@ -156,7 +197,9 @@ def test_density_clusters_match_the_definition(spark):
         expected.append({"id": n, "role": role, "cluster": label})
     assert labels[240] == labels[265] != labels[290]
 
-    found = density_clusters(frame(spark, points, POINTS), F.col("id"), 1000, 4, max_direct_pairs=200)
+    found = density_clusters(
+        frame(spark, points, POINTS), F.col("id"), 1000, 4, max_direct_pairs=200
+    )
     assert_same_rows(found.select("id", "role", "cluster"), expected)
 
 
@@ -165,6 +208,8 @@ def test_pagerank_solves_its_equations(spark, block_size, tolerance):
     draw, nodes = random.Random(10), list(range(25))
     edges = [(draw.randrange(12), draw.randrange(22), draw.randint(1, 9)) for _ in range(30)]
     links = frame(spark, edges, "src bigint, dst bigint, weight bigint")
-    found = pagerank(spark.range(25).toDF("node"), links, tolerance=tolerance, block_size=block_size)
+    found = pagerank(
+        spark.range(25).toDF("node"), links, tolerance=tolerance, block_size=block_size
+    )
     scores = [row.score for row in sorted(found.collect())]
     assert scores == pytest.approx(exact_pagerank(nodes, edges), abs=10 * tolerance)

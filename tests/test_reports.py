@@ -20,26 +20,48 @@ DEGREE_M = 111_194.9266
 
 # Each case is one vessel's reports, as second, latitude and longitude, and what its index row says.
 WORKED = {
-    "equator": ([(0, 0, 0), (3600, 0, 1)], {"distance_m": DEGREE_M, "max_inter_msg_speed_ms": DEGREE_M / 3600}),
-    "antimeridian": ([(0, 0, 179.5), (9, 0, -179.5)], {"distance_m": DEGREE_M, "centroid_lon": 0, "duration_s": 9}),
-    "one report": ([(0, 5, 5)], {"distance_m": 0, "duration_s": 0, "max_inter_msg_speed_ms": None, "h3_cell_count": 1}),
+    "equator": (
+        [(0, 0, 0), (3600, 0, 1)],
+        {"distance_m": DEGREE_M, "max_inter_msg_speed_ms": DEGREE_M / 3600},
+    ),
+    "antimeridian": (
+        [(0, 0, 179.5), (9, 0, -179.5)],
+        {"distance_m": DEGREE_M, "centroid_lon": 0, "duration_s": 9},
+    ),
+    "one report": (
+        [(0, 5, 5)],
+        {"distance_m": 0, "duration_s": 0, "max_inter_msg_speed_ms": None, "h3_cell_count": 1},
+    ),
     "still": ([(0, 5, 5), (1800, 5, 5)], {"distance_m": 0, "message_count": 2, "h3_cell_count": 1}),
-    "same second": ([(0, 0, 1), (0, 0, 0)], {"distance_m": DEGREE_M, "max_inter_msg_speed_ms": None}),
-    "no latitude": ([(0, 0, 0), (1, None, 1), (2, 0, 2)], {"distance_m": 0, "max_inter_msg_speed_ms": 0}),
-    "no longitude": ([(0, 0, 0), (1, 0, None), (2, 0, 2)], {"max_inter_msg_speed_ms": None, "h3_cell_count": 2}),
-    "not a number": ([(0, "NaN", 0), (1, 0, 0)], {"distance_m": math.nan, "min_lat": 0, "max_lat": math.nan}),
+    "same second": (
+        [(0, 0, 1), (0, 0, 0)], {"distance_m": DEGREE_M, "max_inter_msg_speed_ms": None}
+    ),
+    "no latitude": (
+        [(0, 0, 0), (1, None, 1), (2, 0, 2)], {"distance_m": 0, "max_inter_msg_speed_ms": 0}
+    ),
+    "no longitude": (
+        [(0, 0, 0), (1, 0, None), (2, 0, 2)], {"max_inter_msg_speed_ms": None, "h3_cell_count": 2}
+    ),
+    "not a number": (
+        [(0, "NaN", 0), (1, 0, 0)], {"distance_m": math.nan, "min_lat": 0, "max_lat": math.nan}
+    ),
 }
 
 
 def test_worked_index_rows(spark):
-    reports = [report(mmsi, *fix) for mmsi, (fixes, _) in enumerate(WORKED.values()) for fix in fixes]
+    reports = [
+        report(mmsi, *fix) for mmsi, (fixes, _) in enumerate(WORKED.values()) for fix in fixes
+    ]
     index = as_dicts(to_index(broadcasts_of(spark, reports)).orderBy("mmsi"))
     for row, (case, (_, expected)) in zip(index, WORKED.items(), strict=True):
         assert {name: row[name] for name in expected} == pytest.approx(expected, nan_ok=True), case
 
 
 def test_lists_are_sorted_distinct_and_never_null(spark):
-    reports = [report(1, vessel_name=name, draft=draft) for name, draft in [("B", "NaN"), ("A", 2), ("B", "NaN")]]
+    reports = [
+        report(1, vessel_name=name, draft=draft)
+        for name, draft in [("B", "NaN"), ("A", 2), ("B", "NaN")]
+    ]
     row = to_index(broadcasts_of(spark, reports)).first()
     assert (row.vessel_names, row.imos) == (["A", "B"], [])
     assert row.drafts == pytest.approx([2, math.nan], nan_ok=True)
@@ -47,20 +69,30 @@ def test_lists_are_sorted_distinct_and_never_null(spark):
 
 def test_legacy_tables_and_spatial_columns_complete_the_schema(spark):
     modern = reports_frame(spark, [report(1)])
-    assert normalize_headers(modern.withColumnsRenamed(schema.LEGACY_HEADERS)).columns == modern.columns
-    assert with_h3_cell(with_geometry(broadcasts_of(spark, [report(1)]))).schema == schema.BROADCASTS
+    assert normalize_headers(
+        modern.withColumnsRenamed(schema.LEGACY_HEADERS)
+    ).columns == modern.columns
+    assert (
+        with_h3_cell(with_geometry(broadcasts_of(spark, [report(1)]))).schema == schema.BROADCASTS
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_vessel_days_cut_into_slices_lose_no_segment(spark, tables_dir):
-    assert_same_rows(queries.track_segments(spark, tables_dir), run_sql(tables_dir, statement("segments")))
+    assert_same_rows(
+        queries.track_segments(spark, tables_dir), run_sql(tables_dir, statement("segments"))
+    )
 
-    index, expected = queries.daily_index(spark, tables_dir), run_sql(tables_dir, statement("vessel_days"))
+    index, expected = queries.daily_index(spark, tables_dir), run_sql(
+        tables_dir, statement("vessel_days")
+    )
     assert index.schema == schema.INDEX
     assert_same_rows(index.select(*expected.column_names), expected)
     cells = queries.broadcast_cells(spark, tables_dir).toArrow()
     counted = "SELECT mmsi, date, count(DISTINCT h3_res15) AS h3_cell_count FROM cells GROUP BY ALL"
-    assert_same_rows(index.select("mmsi", "date", "h3_cell_count"), run_sql(None, counted, cells=cells))
+    assert_same_rows(
+        index.select("mmsi", "date", "h3_cell_count"), run_sql(None, counted, cells=cells)
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -75,7 +107,9 @@ def test_broadcasts_are_stored_in_order_with_their_points(spark, tables_dir):
 
 def test_both_trees_tell_the_same_about_each_day(spark, tables_dir):
     stock = read_lake(spark, tables_dir)
-    broadcasts, index = (stock.filter(F.col("tree") == tree).drop("tree") for tree in ("broadcasts", "index"))
+    broadcasts, index = (
+        stock.filter(F.col("tree") == tree).drop("tree") for tree in ("broadcasts", "index")
+    )
     assert_same_rows(broadcasts.withColumn("n_rows", F.col("n_mmsi")), index)
     per_day = f"""
         SELECT date, count(*) AS n_rows, count(DISTINCT mmsi) AS n_mmsi,
@@ -87,6 +121,8 @@ def test_both_trees_tell_the_same_about_each_day(spark, tables_dir):
 def test_heavy_senders_stand_out_among_many_more_ids_than_the_sketch_holds(spark):
     lot = F.col("id") % 1000
     sender = F.when(lot < 300, 0).when(lot < 310, 1).when(lot < 314, 2).otherwise(F.col("id") + 3)
-    day = spark.range(200_000).select(sender.cast("int").alias("mmsi"), F.lit("2025-01-01").cast("date").alias("date"))
+    day = spark.range(200_000).select(
+        sender.cast("int").alias("mmsi"), F.lit("2025-01-01").cast("date").alias("date")
+    )
     found = {row.mmsi: row.messages_estimate for row in heavy_senders(day).collect()}
     assert found == pytest.approx({0: 60_000, 1: 2000}, abs=500)

@@ -28,7 +28,9 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 def test_locations():
     assert storage.absolute("file:///a/b/") == storage.absolute("file:/a/b") == "/a/b"
-    assert DataFolders.at("s3a://bucket/feeds/*") == DataFolders("s3a://bucket/feeds", per_feed=True)
+    assert DataFolders.at("s3a://bucket/feeds/*") == DataFolders(
+        "s3a://bucket/feeds", per_feed=True
+    )
     assert DataFolders.at("s3a://bucket/").locate("./raw/x y") == "s3a://bucket/raw/x y"
     with pytest.raises(ValueError, match="outside"):
         DataFolders.at("/data").locate("feed/../../etc")
@@ -48,7 +50,9 @@ def test_a_keyed_table_survives_replays_unfinished_commits_and_snapshots(spark,
         return sorted(table.read().collect())
 
     assert table.read().isEmpty()
-    assert upsert(0, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]) == [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
+    assert upsert(0, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]) == [
+        (1, "a"), (1, "b"), (2, "c"), (3, "d")
+    ]
     upsert(1, [(3, "never finished")])
     next(tmp_path.glob("commit=1-*/_SUCCESS")).unlink()
     assert upsert(1, [(1, "e")], cleared=(1, 2)) == [(1, "e"), (3, "d")]

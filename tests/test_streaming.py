@@ -3,7 +3,18 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, box, csv_bytes, file_states, report, reports_frame, write_files, zone, zones_frame, zstd_bytes
+from tests.builders import (
+    at,
+    box,
+    csv_bytes,
+    file_states,
+    report,
+    reports_frame,
+    write_files,
+    zone,
+    zones_frame,
+    zstd_bytes,
+)
 from tests.compare import as_dicts
 from wakeline.streaming.alerts import SilenceAlerts, ZoneAlerts
 from wakeline.streaming.ingest import ArchiveIngest
@@ -38,7 +49,9 @@ def test_silences_open_close_split_and_vanish(spark, tmp_path):
 
 
 def test_a_late_report_corrects_zone_events_days_later(spark, tmp_path):
-    job = ZoneAlerts(spark, str(tmp_path), zones_frame(spark, [zone(1, "reserve", box(19, 9, 21, 11))]))
+    job = ZoneAlerts(
+        spark, str(tmp_path), zones_frame(spark, [zone(1, "reserve", box(19, 9, 21, 11))])
+    )
     inside = [report(1, day * DAY_S) for day in (0, 2, 6, 8)]
     assert deliver(job, inside, "timestamp", "event") == [(at(0), "enter")]
     assert deliver(job, [report(1, 4 * DAY_S, lat=50)], "timestamp", "event") == [
@@ -54,7 +67,11 @@ def test_a_late_report_corrects_zone_events_days_later(spark, tmp_path):
     [
         (LatestPositions, ("mmsi", "timestamp", "sog"), [(1, at(60), 3.0), (2, at(0), None)]),
         (HourlyTraffic, ("n_reports", "n_vessels"), [(5, 2)]),
-        (DistinctReports, ("mmsi", "timestamp"), [(1, at(0)), (1, at(60)), (1, at(60)), (2, at(0))]),
+        (
+            DistinctReports,
+            ("mmsi", "timestamp"),
+            [(1, at(0)), (1, at(60)), (1, at(60)), (2, at(0))],
+        ),
     ],
 )
 def test_a_batch_replayed_after_a_crash_counts_once(spark, tmp_path, kind, columns, expected):
@@ -79,7 +96,11 @@ def test_only_a_sound_archive_with_a_greater_name_replaces_a_day(spark, tmp_path
         return sorted(ingest.days().select("path", "n_broadcasts").collect())
 
     land({"2025-01-01 b": 1, "2025-01-02 b": 2})
-    first_day = {name: written for name, written in file_states(tmp_path / "parquet").items() if "01-01" in name}
+    first_day = {
+        name: written
+        for name, written in file_states(tmp_path / "parquet").items()
+        if "01-01" in name
+    }
     assert land({"2025-01-01 a": 3, "2025-01-01 c": 0, "2025-01-02 c": 4}) == [
         ("./raw/2025/2025-01-01 b.zst", 1),
         ("./raw/2025/2025-01-02 c.zst", 4),

@@ -23,7 +23,10 @@ from wakeline.tracks.untangle import split_hulls
 @pytest.fixture(scope="module")
 def tracks(tables_dir):
     fixes = run_sql(tables_dir, f"{statement('track_fixes')} ORDER BY mmsi, timestamp").to_pylist()
-    return {key: list(run) for key, run in itertools.groupby(fixes, lambda fix: (fix["mmsi"], fix["track_no"]))}
+    return {
+        key: list(run)
+        for key, run in itertools.groupby(fixes, lambda fix: (fix["mmsi"], fix["track_no"]))
+    }
 
 
 def test_track_lines_hold_every_fix_in_order(spark, tables_dir, tracks):
@@ -42,7 +45,9 @@ def test_track_lines_hold_every_fix_in_order(spark, tables_dir, tracks):
     ]
     lines = queries.track_lines(spark, tables_dir)
     assert_same_rows(lines, expected)
-    assert all(b'"LineString"' in pq.read_metadata(name).metadata[b"geo"] for name in lines.inputFiles())
+    assert all(
+        b'"LineString"' in pq.read_metadata(name).metadata[b"geo"] for name in lines.inputFiles()
+    )
 
 
 def errors_m(fixes: list[dict], first: int, last: int) -> np.ndarray:
@@ -62,9 +67,13 @@ def fewest_by_splitting(fixes: list[dict], first: int, last: int) -> int:
 
 
 @pytest.mark.parametrize("stretch_fixes", [None, 200])
-def test_simplified_tracks_stay_within_the_tolerance_with_few_fixes(spark, tables_dir, tracks, stretch_fixes):
+def test_simplified_tracks_stay_within_the_tolerance_with_few_fixes(
+    spark, tables_dir, tracks, stretch_fixes
+):
     if stretch_fixes:
-        rows = as_dicts(simplify(queries.read_fixes(spark, tables_dir), stretch_fixes=stretch_fixes))
+        rows = as_dicts(
+            simplify(queries.read_fixes(spark, tables_dir), stretch_fixes=stretch_fixes)
+        )
     else:
         rows = as_dicts(queries.simplify_tracks(spark, tables_dir))
     assert sorted((row["mmsi"], row["track_no"]) for row in rows) == sorted(tracks)
@@ -79,11 +88,16 @@ def test_simplified_tracks_stay_within_the_tolerance_with_few_fixes(spark, table
     assert sum(row["n_kept"] for row in rows) <= 1.05 * yardstick
 
 
-def sail(hull: int, start: tuple[float, float], course: float, steps: range, **particulars: str) -> list[dict]:
+def sail(
+    hull: int, start: tuple[float, float], course: float, steps: range, **particulars: str
+) -> list[dict]:
     """Reports of id 0 at ten knots; the second of each report tells which hull really sent it."""
     north, east = (f(math.radians(course)) * 5.144 / 111_195 for f in (math.cos, math.sin))
     seconds = [300 * step + hull for step in steps]
-    return [report(0, s, start[0] + north * s, start[1] + east * s, sog=10, cog=course, **particulars) for s in seconds]
+    return [
+        report(0, s, start[0] + north * s, start[1] + east * s, sog=10, cog=course, **particulars)
+        for s in seconds
+    ]
 
 
 def test_crossing_cloned_renamed_and_garbled_hulls_are_told_apart(spark):
@@ -108,7 +122,9 @@ def test_vessels_given_one_id_are_recovered(spark, plain_tables_dir):
     suspects = queries.shared_id_suspects(spark, plain_tables_dir)
     honest = build_broadcasts(spark, plain_tables_dir).join(suspects, "mmsi", "left_anti").toArrow()
     merged = spark.createDataFrame(honest).withColumn("mmsi", F.lit(0))
-    matched = "SELECT honest.mmsi, hull_id FROM honest JOIN hulls USING (timestamp, latitude, longitude)"
+    matched = (
+        "SELECT honest.mmsi, hull_id FROM honest JOIN hulls USING (timestamp, latitude, longitude)"
+    )
     pairs = run_sql(None, matched, honest=honest, hulls=split_hulls(merged, merged).toArrow())
     counts = collections.Counter(zip(*pairs.to_pydict().values()))
     for side in (0, 1):

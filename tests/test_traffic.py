@@ -28,7 +28,8 @@ def cells(tables_dir):
         SELECT *, lead({'cell': cell, 'is_leg': is_leg, 's': step_s, 'm': step_m})
                       OVER (PARTITION BY resolution, mmsi ORDER BY timestamp) AS next
         FROM (
-            SELECT *, (finest - ((15::BIGINT - resolution) << 52)) | ((1::BIGINT << 45 - 3 * resolution) - 1) AS cell
+            SELECT *, (finest - ((15::BIGINT - resolution) << 52))
+                      | ((1::BIGINT << 45 - 3 * resolution) - 1) AS cell
             FROM steps, (VALUES (4), (6), (8)) AS levels(resolution)
         )"""
     return run_sql(None, ancestors, steps=steps.append_column("finest", [finest]))
@@ -53,7 +54,8 @@ def test_flows_between_cells(spark, tables_dir, cells):
 
 def test_sketches_estimate_distinct_vessels_for_days_and_ranges(spark, tables_dir):
     exact = f"""
-        SELECT floor(latitude * 8), floor(longitude * 8), coalesce(day::VARCHAR, 'all'), count(*), count(DISTINCT mmsi)
+        SELECT floor(latitude * 8), floor(longitude * 8), coalesce(day::VARCHAR, 'all'),
+               count(*), count(DISTINCT mmsi)
         FROM ({statement("fixes")}) GROUP BY 1, 2, ROLLUP (day) ORDER BY 1, 2, 3"""
     expected = [tuple(row.values()) for row in run_sql(tables_dir, exact).to_pylist()]
     found = sorted(queries.approx_vessels_per_cell(spark, tables_dir).collect())
@@ -74,13 +76,18 @@ def test_speed_quantiles_are_within_half_a_percent_of_their_rank(spark, tables_d
     for row, group in zip(found, run_sql(tables_dir, exact).to_pylist(), strict=True):
         assert row["n_fixes"] == len(group["speeds"])
         for percent in (50, 90, 99):
-            low, high = np.percentile(group["speeds"], [percent - 0.5, percent + 0.5], method="inverted_cdf")
+            low, high = np.percentile(
+                group["speeds"], [percent - 0.5, percent + 0.5], method="inverted_cdf"
+            )
             assert low <= row[f"sog_p{percent}"] <= high
 
 
 def test_port_ranks_solve_the_network_of_voyages(spark, tables_dir):
     ports = run_sql(tables_dir, "FROM sea_zones WHERE kind = 'port'")["zone_id"].to_pylist()
-    routes = [tuple(row.values())[:3] for row in run_sql(tables_dir, statement("route_matrix")).to_pylist()]
+    routes = [
+        tuple(row.values())[:3]
+        for row in run_sql(tables_dir, statement("route_matrix")).to_pylist()
+    ]
     expected = [
         {
             "zone_id": port,
@@ -101,12 +108,19 @@ def test_three_lanes_meet_in_one_junction_on_the_antimeridian(spark):
     for mmsi, (start, end) in enumerate(routes):
         path = np.vstack([np.linspace(start, hub, 20, endpoint=False), np.linspace(hub, end, 21)])
         path += [draw.gauss(0, 250 / 111_195), draw.gauss(0, 250 / 111_195)]
-        reports += [report(mmsi, 400 * step, lat, (lon + 180) % 360 - 180) for step, (lat, lon) in enumerate(path)]
+        reports += [
+            report(mmsi, 400 * step, lat, (lon + 180) % 360 - 180)
+            for step, (lat, lon) in enumerate(path)
+        ]
 
     lanes = as_dicts(learn_lanes(fixes_of(spark, reports)))
-    assert [sorted([lane["from_kind"], lane["to_kind"]]) for lane in lanes] == [["end", "junction"]] * 3
+    assert [
+        sorted([lane["from_kind"], lane["to_kind"]]) for lane in lanes
+    ] == [["end", "junction"]] * 3
     sides = [(lane, "from" if lane["from_kind"] == "junction" else "to") for lane in lanes]
-    ((_, *junction),) = {(lane[f"{side}_node"], lane[f"{side}_lat"], lane[f"{side}_lon"]) for lane, side in sides}
+    ((_, *junction),) = {
+        (lane[f"{side}_node"], lane[f"{side}_lat"], lane[f"{side}_lon"]) for lane, side in sides
+    }
     assert distance_m(*junction, *hub) < 1500
     axes = np.vstack([np.linspace(hub, tip, 500) for tip in tips])
     for lane in lanes:

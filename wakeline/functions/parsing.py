@@ -1,7 +1,8 @@
 """Lenient readers for the text fields of a report: bad text gives null, never an error.
 
 Spark's own casts accept more than a report may hold (``7.1d``, hexadecimal floats, dates without
-a time), so each reader checks the form first and casts afterwards.
+a time), so each reader checks the form first and casts afterwards. Parsing is the largest cost
+of most jobs, so the usual form of a field is tried first, with a pattern that is cheap to match.
 """
 
 import string
@@ -10,7 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"\+?[0-9]+(?:\.0*)?"
-_NUMBER = r"[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?|(?i:nan|infinity|inf))"
+_SHORT_DIGITS = r"\A[0-9]{1,9}+\z"
+_BEYOND_PLAIN_DECIMAL = "[^--9]"
+_NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))"
+_NAN = "[+-]?(?i:nan)"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 _UNDERSCORED_DAY = "[0-9]{4}_[0-9]{2}_[0-9]{2}"
 _HYPHENATED_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -25,19 +29,22 @@ def has_form(text: Column, pattern: str) -> Column:
 
 def parse_id(text: Column) -> Column:
     """Read a vessel id: a whole number from 0 to 2147483647, also as ``+007`` or ``7.0``."""
-    return F.when(has_form(text, WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
+    digits = F.when(text.rlike(_SHORT_DIGITS), text).when(
+        has_form(text, WHOLE_NUMBER), F.substring_index(text, ".", 1)
+    )
+    return digits.try_cast("int")
 
 
 def parse_measure(text: Column) -> Column:
     """Read decimal or exponent text, NaN or infinity as a double."""
-    # The one accepted form that the cast refuses is a signed NaN in unusual case.
-    value = F.coalesce(text.try_cast("double"), F.lit(float("nan")))
-    return F.when(has_form(text, _NUMBER), value)
+    castable = ~text.rlike(_BEYOND_PLAIN_DECIMAL) | has_form(text, _NUMBER)
+    return F.when(castable, text).when(has_form(text, _NAN), "NaN").try_cast("double")
 
 
 def parse_code(text: Column) -> Column:
     """Read a number as an int, with halves going away from zero; null unless it fits."""
-    return F.round(parse_measure(text)).try_cast("int")
+    any_number = F.round(parse_measure(text)).try_cast("int")
+    return F.when(text.rlike(_SHORT_DIGITS), text.try_cast("int")).otherwise(any_number)
 
 
 def parse_time(text: Column) -> Column:

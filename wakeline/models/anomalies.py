@@ -20,15 +20,19 @@ _PRIOR_VESSELS = 2.0
 # A vessel of another group vouches for a route by this much, and nobody at all by the second.
 _OTHER_GROUP_WEIGHT = 0.25
 _EMPTY_SEA_WEIGHT = 0.05
+# Every track is credited with this much ordinary time, so that a minute's glitch cannot lead.
+_BENEFIT_OF_DOUBT_S = 1800
 
 
 def _time_spent(fixes: DataFrame, groups: DataFrame, cells_per_degree: int) -> DataFrame:
-    """Seconds per track, cell, ``aspect`` (speed or course) and ``bin``, measured along the legs."""
+    """Seconds per track, cell, ``aspect`` (speed or course) and ``bin``, along the legs."""
     knots = F.col("step_m") / F.col("step_s") / KNOT_MS
     band = F.least(F.floor(F.sqrt(2 * knots)), F.lit(_BINS - 1))
-    course = F.degrees(F.atan2(*flat_offset_m("prev_latitude", "prev_longitude", "latitude", "longitude")))
+    east, north = flat_offset_m("prev_latitude", "prev_longitude", "latitude", "longitude")
+    course = F.degrees(F.atan2(east, north))
     sector = F.when(band > 0, F.pmod(F.floor(course / 30), F.lit(12)) + 1).otherwise(0)
-    bins = F.explode(F.create_map(F.lit("speed"), band, F.lit("course"), sector)).alias("aspect", "bin")
+    by_aspect = F.create_map(F.lit("speed"), band, F.lit("course"), sector)
+    bins = F.explode(by_aspect).alias("aspect", "bin")
     return (
         on_tracks(fixes)
         .filter("is_leg")
@@ -68,6 +72,12 @@ def _norms(votes: DataFrame) -> DataFrame:
     )
 
 
+def _chance(votes_for_bin: str, other_voters: Column, prior: Column) -> Column:
+    """The share of the other vessels' votes that a bin got, blended with a prior."""
+    from_others = F.col(votes_for_bin) - F.col("vote")
+    return (from_others + _PRIOR_VESSELS * prior) / (other_voters + _PRIOR_VESSELS)
+
+
 def score_tracks(fixes: DataFrame, groups: DataFrame, cells_per_degree: int = 16) -> DataFrame:
     """One row per track with its surprise at speed, course and route, their sum, and the largest.
 
@@ -77,8 +87,8 @@ def score_tracks(fixes: DataFrame, groups: DataFrame, cells_per_degree: int = 16
     spent = materialize(_time_spent(fixes, groups, cells_per_degree))
     votes = _votes(spent)
     peers, everyone = F.col("group_total") - 1, F.col("fleet_total") - 1
-    in_fleet = (F.col("fleet_bin") - F.col("vote") + _PRIOR_VESSELS / _BINS) / (everyone + _PRIOR_VESSELS)
-    in_group = (F.col("group_bin") - F.col("vote") + _PRIOR_VESSELS * in_fleet) / (peers + _PRIOR_VESSELS)
+    in_fleet = _chance("fleet_bin", everyone, prior=F.lit(1 / _BINS))
+    in_group = _chance("group_bin", peers, prior=in_fleet)
     vouching = peers + _OTHER_GROUP_WEIGHT * (everyone - peers) + _EMPTY_SEA_WEIGHT
     context = ["vessel_group", *_CELL, "aspect", "bin"]
     judged = votes.join(materialize(_norms(votes)), context).select(
@@ -87,14 +97,17 @@ def score_tracks(fixes: DataFrame, groups: DataFrame, cells_per_degree: int = 16
 
     def mean_of(surprise: str, aspect: str) -> Column:
         seconds = F.when(F.col("aspect") == aspect, F.col("seconds"))
-        return F.sum(seconds * F.col(surprise)) / F.sum(seconds)
+        return F.sum(seconds * F.col(surprise)) / (F.sum(seconds) + _BENEFIT_OF_DOUBT_S)
 
     causes = {
         "speed": mean_of("manner", "speed"),
         "course": mean_of("manner", "course"),
         "route": mean_of("place", "speed"),
     }
-    ranked = [F.struct(value.alias("surprise"), F.lit(name).alias("cause")) for name, value in causes.items()]
+    ranked = [
+        F.struct(value.alias("surprise"), F.lit(name).alias("cause"))
+        for name, value in causes.items()
+    ]
     return (
         spent.join(judged, ["mmsi", *context])
         .groupBy(*TRACK, "vessel_group")

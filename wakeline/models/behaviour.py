@@ -14,7 +14,7 @@ MIN_SPEEDS_A_DAY = 10
 
 
 def daily_behaviour(fixes: DataFrame) -> DataFrame:
-    """Distance, mean and top speed, and share of time still, for days with enough speed readings."""
+    """Distance, mean and top speed, and share of time still, for days with enough readings."""
     return (
         with_legs(fixes)
         .groupBy("mmsi", "day")
@@ -31,10 +31,12 @@ def daily_behaviour(fixes: DataFrame) -> DataFrame:
 
 
 def cluster_days(days: DataFrame, kinds: int = 6) -> DataFrame:
-    """Add a k-means ``cluster`` of the standardised features; 0 travels least, the last one most."""
+    """Add a k-means ``cluster`` of the standardised features; they are numbered by distance."""
     days = checkpoint(days)
     scales = days.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales) if spread]
+    scaled = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, scales) if spread
+    ]
     if not scaled:
         return days.withColumn("cluster", F.lit(0))
     points = days.withColumn("features", array_to_vector(F.array(*scaled)))

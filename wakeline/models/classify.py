@@ -88,7 +88,7 @@ def predict_groups(fixes: DataFrame, broadcasts: DataFrame, type_codes: DataFram
 
 
 def predict_status(fixes: DataFrame, zones: DataFrame) -> DataFrame:
-    """Predict the navigation status at each fix from the motion around it and the zones it is in."""
+    """Predict the navigation status at each fix from the motion and the zones around it."""
     kinds = ("port", "anchorage")
     sheltered = (
         PolygonIndex(zones.filter(F.col("kind").isin(*kinds)), keep=["kind"])

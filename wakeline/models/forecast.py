@@ -32,6 +32,19 @@ def _split(outcome_time: Column, cutoff: datetime.datetime) -> Column:
     return F.when(F.unix_seconds(outcome_time) < cutoff.timestamp(), "train").otherwise("test")
 
 
+def _gains(rows: DataFrame) -> DataFrame:
+    """The known coming moves as multiples, ``ahead`` and ``left``, of the last move."""
+    east, north = F.col("east"), F.col("north")
+    next_east, next_north = flat_offset_m("latitude", "longitude", "actual_lat", "actual_lon")
+    squared = east * east + north * north
+    return rows.filter(F.col("actual_lat").isNotNull() & (squared > 0)).withColumns(
+        {
+            "ahead": (next_east * east + next_north * north) / squared,
+            "left": (next_north * east - next_east * north) / squared,
+        }
+    )
+
+
 def forecast_positions(points: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """Predict each resampled point's position half an hour on, from its last ten minutes.
 
@@ -54,23 +67,21 @@ def forecast_positions(points: DataFrame, cutoff: datetime.datetime) -> DataFram
         )
     )
 
-    next_east, next_north = flat_offset_m("latitude", "longitude", "actual_lat", "actual_lon")
-    squared = east * east + north * north
-    examples = rows.filter((F.col("split") == "train") & F.col("actual_lat").isNotNull() & (squared > 0))
+    examples = _gains(rows.filter(F.col("split") == "train"))
     typical = F.struct(
-        F.percentile_approx((next_east * east + next_north * north) / squared, 0.5, 200).alias("ahead"),
-        F.percentile_approx((next_north * east - next_east * north) / squared, 0.5, 200).alias("left"),
+        *(F.percentile_approx(way, 0.5, 200).alias(way) for way in ("ahead", "left"))
     )
     contexts = {"by_place": ["cell_row", "cell_col", "sector"], "by_speed": ["speed_band"]}
     for name, keys in contexts.items():
-        learned = examples.groupBy(*keys).agg(F.when(F.count("*") >= _MIN_EXAMPLES, typical).alias(name))
+        learned = examples.groupBy(*keys).agg(
+            F.when(F.count("*") >= _MIN_EXAMPLES, typical).alias(name)
+        )
         rows = rows.join(materialize(learned.dropna()), keys, "left")
 
     steady = F.struct(F.lit(HORIZON_S / TICK_S).alias("ahead"), F.lit(0.0).alias("left"))
     gain = F.coalesce(*contexts, steady)
-    lat, lon = displace(
-        "latitude", "longitude", gain.ahead * east - gain.left * north, gain.ahead * north + gain.left * east
-    )
+    move = gain.ahead * east - gain.left * north, gain.ahead * north + gain.left * east
+    lat, lon = displace("latitude", "longitude", *move)
     return rows.select(
         *("mmsi", "tick", "split", "latitude", "longitude", "actual_lat", "actual_lon"),
         lat.alias("predicted_lat"),
@@ -79,7 +90,7 @@ def forecast_positions(points: DataFrame, cutoff: datetime.datetime) -> DataFram
 
 
 def _fixes_under_way(fixes: DataFrame, voyages: DataFrame, zones: DataFrame) -> DataFrame:
-    """The fixes strictly inside a voyage, with the markers of its ``origin`` and ``target`` port."""
+    """The fixes strictly inside a voyage, with its ports' markers ``origin`` and ``target``."""
     markers = zones.select("zone_id", F.struct("ref_lat", "ref_lon"))
     days = F.sequence(F.unix_date(utc_day("departure")), F.unix_date(utc_day("arrival")))
     by_day = (

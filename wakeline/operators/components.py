@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
 
     The roots themselves have no row.
     """
-    links = edges.toDF("node", "root").select(F.col("node").cast("long"), F.col("root").cast("long"))
+    links = edges.toDF("node", "root")
+    links = links.withColumns({name: F.col(name).cast("long") for name in links.columns})
     while True:
         links = materialize(_merge_locally(links, edges_per_merge))
         if _are_stars(links):
@@ -78,8 +79,8 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
-    hung = links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-    return hung.distinct()
+    hook = F.coalesce("least", "root").alias("root")
+    return links.join(least, "root", "left").select("node", hook).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def join_in_blocks(
         )
     )
     if crowded.isEmpty():
-        return left.join(right.hint("shuffle_hash"), list(keys))
+        return left.join(right.hint("merge"), list(keys))
 
     crowded = materialize(crowded)
     block_keys = [*keys, "left_block", "right_block"]
@@ -60,5 +60,5 @@ def join_in_blocks(
             .repartition(tasks, *block_keys)
         )
 
-    dealt_right = deal(right, "right", "left").hint("merge")
-    return deal(left, "left", "right").join(dealt_right, block_keys).drop("left_block", "right_block")
+    left, right = deal(left, "left", "right"), deal(right, "right", "left")
+    return left.join(right.hint("merge"), block_keys).drop("left_block", "right_block")

@@ -41,7 +41,9 @@ def density_clusters(
         .agg(F.count("*").alias("weight"), F.min(name).alias("name"))
         .withColumn("cell", home_cell(cell_m))
     )
-    sparse_cells = sites.groupBy("cell").agg(F.sum("weight").alias("n")).filter(F.col("n") < min_points)
+    sparse_cells = (
+        sites.groupBy("cell").agg(F.sum("weight").alias("n")).filter(F.col("n") < min_points)
+    )
     sparse = sites.join(materialize(sparse_cells), "cell", "left_semi").select(*_POSITION)
     nearby = materialize(neighbours(sparse, sites.drop("name"), radius_m, 2 * radius_m))
     non_core = (

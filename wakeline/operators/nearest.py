@@ -39,6 +39,7 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     distance = haversine_m("latitude", "longitude", "site_lat", "site_lon").alias("distance_m")
     best = (
         points.select("latitude", "longitude", *grid_cell(1 / sizes[-1]))
+        .distinct()
         .join(materialize(places), _CELL)
         .groupBy("latitude", "longitude")
         .agg(F.min(F.struct(distance, site_id)).alias("best"))
@@ -57,7 +58,8 @@ def _inherit(places: DataFrame, cells: DataFrame, ratio: float) -> DataFrame:
     children = cells.select(
         F.struct(*_CELL).alias("child"), *grid_cell(1 / ratio, "cell_row", "cell_col")
     )
-    return children.join(places.hint("merge"), _CELL).drop(*_CELL).select("*", "child.*").drop("child")
+    inherited = children.join(places.hint("merge"), _CELL)
+    return inherited.withColumns({name: F.col("child")[name] for name in _CELL}).drop("child")
 
 
 def _prune(places: DataFrame, size: float, lots: int, site_id: str) -> DataFrame:

@@ -50,7 +50,9 @@ def pagerank(
     while True:
         members = inflows.select("*", block("node")).groupBy("block")
         scores = checkpoint(
-            members.cogroup(inside.groupBy("block")).applyInPandas(settle, "node bigint, score double")
+            members.cogroup(inside.groupBy("block")).applyInPandas(
+                settle, "node bigint, score double"
+            )
         )
         # Scores only grow, so the growth of their total is the whole change of a pass.
         before, total = total, scores.agg(F.zeroifnull(F.sum("score"))).first()[0]

@@ -6,6 +6,7 @@ The cells are stored as a table, which Spark broadcasts if it proves small and o
 shuffle, splitting crowded cells.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.boxes import MAX_SPAN, cover_cells, cover_rows, point_cell
 from wakeline.operators.columns import with_computed
+from wakeline.operators.slices import across_cores
 from wakeline.scratch import materialize
 
 _ODD, _ON_RING = 1, 1 << 30
-_VERTICES_PER_ROW = 16
-_MOST_ROWS = 512
+# A detailed polygon gets a finer grid, so that few points meet an edge and those meet few.
+_VERTICES_PER_ROW = 4
+_MOST_ROWS = 256
 
 
 class PolygonIndex:
@@ -30,7 +33,8 @@ class PolygonIndex:
 
     def __init__(self, polygons: DataFrame, keep: Sequence[str] = ()):
         self._cells = materialize(_cut_into_cells(polygons, keep))
-        self._levels = [row.level for row in self._cells.select("level").distinct().collect()] or [0]
+        in_use = self._cells.select("level").distinct().collect()
+        self._levels = [row.level for row in in_use] or [0]
 
     def locate(self, points: DataFrame) -> DataFrame:
         """One row per point and polygon that contains it, with the polygon's kept columns."""
@@ -49,9 +53,13 @@ class PolygonIndex:
 
 
 def _holds_point(cell: Column) -> Column:
+    return (F.col("cell") == cell) & _inside_cell()
+
+
+@functools.cache
+def _inside_cell() -> Column:
     edges = F.col("edges")
-    inside = edges.isNull() | _contains(edges, F.col("longitude"), F.col("latitude"))
-    return (F.col("cell") == cell) & inside
+    return edges.isNull() | _contains(edges, F.col("longitude"), F.col("latitude"))
 
 
 def _contains(rings: Column, x: Column, y: Column) -> Column:
@@ -96,8 +104,9 @@ def _northward_edges(ring: Column) -> Column:
 def _cut_into_cells(polygons: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per polygon and cell that it reaches into; ``edges`` is null if it fills the cell."""
     vertices = F.flatten("rings")
+    whole = polygons.filter((F.size("rings") > 0) & F.forall("rings", _is_closed))
     boxes = with_computed(
-        polygons.filter((F.size("rings") > 0) & F.forall("rings", _is_closed)),
+        across_cores(whole),
         south=F.array_min(vertices.lat),
         north=F.array_max(vertices.lat),
         west=F.array_min(vertices.lon),

@@ -47,7 +47,9 @@ def _with_reached_cells(probes: DataFrame, reach_m: Column, cell_m: float) -> Da
     ).otherwise(180.0)
     height = cell_m / METRES_PER_DEGREE
     bands = F.sequence(F.floor((lat - radius) / height), F.floor((lat + radius) / height))
-    first, last = (F.floor((lon + side * F.col("half_width") + 180) / 360 * count) for side in (-1, 1))
+    first, last = (
+        F.floor((lon + side * F.col("half_width") + 180) / 360 * count) for side in (-1, 1)
+    )
     return (
         probes.withColumn("half_width", half_width)
         .withColumn("band", F.explode(bands))

@@ -15,6 +15,10 @@ def values_at_places(
     Equal values are counted before anything is sorted, so a task sees only a group's distinct
     values. That suits values with a bounded range, such as durations in whole seconds.
     """
+
+    def value_at(place: Column) -> Column:
+        return F.min(F.when(F.col("last_place") >= place, F.col(value)))
+
     group = Window.partitionBy(*keys)
     return (
         rows.groupBy(*keys, value)
@@ -26,12 +30,5 @@ def values_at_places(
             }
         )
         .groupBy(*keys)
-        .agg(
-            *(
-                F.min(F.when(F.col("last_place") >= place(F.col("group_size")), F.col(value))).alias(
-                    name
-                )
-                for name, place in places.items()
-            )
-        )
+        .agg(*(value_at(place(F.col("group_size"))).alias(name) for name, place in places.items()))
     )

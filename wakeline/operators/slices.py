@@ -1,4 +1,4 @@
-"""Cut ordered groups of any size into slices that one task can sort."""
+"""Ways to partition rows evenly, down to cutting one huge ordered group into slices."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from wakeline.operators.columns import ascending
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are few in bytes but costly to process, such as names of files."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def partition_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Range-partition rows, ascending with nulls last, splitting even a flood of equal rows."""
     return (

@@ -54,12 +54,13 @@ def inventory(broadcasts: DataFrame, index: DataFrame) -> DataFrame:
 
 def check_index(broadcasts: DataFrame, index: DataFrame) -> DataFrame:
     """Count per day the vessels that the index lacks, invents or describes wrongly."""
-    counted = broadcasts.groupBy("mmsi", "date").agg(F.struct(*message_span()).alias("actual"))
-    claims = index.select("mmsi", "date", F.struct(*_SPAN).alias("claimed"))
+    day = [name for name in FEED_DAY if name in index.columns]
+    counted = broadcasts.groupBy("mmsi", *day).agg(F.struct(*message_span()).alias("actual"))
+    claims = index.select("mmsi", *day, F.struct(*_SPAN).alias("claimed"))
     actual, claimed = F.col("actual"), F.col("claimed")
     return (
-        counted.join(claims, ["mmsi", "date"], "full")
-        .groupBy("date")
+        counted.join(claims, ["mmsi", *day], "full")
+        .groupBy(*day)
         .agg(
             F.zeroifnull(F.sum(actual.message_count)).alias("n_broadcasts"),
             F.zeroifnull(F.sum(claimed.message_count)).alias("n_indexed"),

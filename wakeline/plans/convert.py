@@ -14,10 +14,10 @@ from wakeline.functions.parsing import file_date
 from wakeline.plans.load import load_days, rebuild_index
 from wakeline.reports.broadcasts import type_records
 from wakeline.reports.quality import count_records
-from wakeline.scratch import materialize
+from wakeline.scratch import checkpoint, materialize
 from wakeline.sources import storage
-from wakeline.sources.archives import ArchiveFault, feed_of, file_name_of, select_archives, unpack
-from wakeline.sources.folders import SOLE_FEED, DataFolders, list_raw_files
+from wakeline.sources.archives import ArchiveFault, feed_of, file_name_of, find_archives, unpack
+from wakeline.sources.folders import SOLE_FEED, DataFolders
 from wakeline.sources.lake import BROADCASTS, FEED_DAY, INDEX, Lake
 
 CONVERTED = "converted"
@@ -48,11 +48,26 @@ class Conversion:
         load_days(lake, self.broadcasts(chosen), days_of(chosen))
 
 
+@dataclass(frozen=True)
+class ConvertedDay:
+    """Where one archive's day was written, and how many records had a valid id or lacked one."""
+
+    broadcasts_dir: str
+    index_dir: str
+    n_kept: int
+    n_dropped: int
+
+
 def source_of(path: str) -> Column:
     """An archive's path within its own data folder, as the lake's receipts record it."""
     return F.substring(path, F.instr(path, "/") + 1, F.length(path))
 
 
+def with_day(archives: DataFrame) -> DataFrame:
+    """Add the ``feed`` of each ``path`` and the ``date`` in its file name."""
+    return archives.withColumns({"feed": feed_of("path"), "date": file_date(file_name_of("path"))})
+
+
 def days_of(archives: DataFrame) -> DataFrame:
     """The days that some winning archives supply, in the form that the lake takes."""
     return archives.select(*FEED_DAY, source_of("path").alias("source"))
@@ -76,8 +91,8 @@ def validate(archives: DataFrame, folders: DataFolders) -> Conversion:
         F.when(~wins, F.concat(F.lit("the day comes from "), "winner")),
     )
     status = (
-        verdicts.join(count_records(records, "path"), "path", "left")
-        .withColumns({"feed": feed_of("path"), "date": file_date(file_name_of("path"))})
+        with_day(verdicts)
+        .join(count_records(records, "path"), "path", "left")
         .withColumn("winner", winner)
         .select(
             "path",
@@ -93,11 +108,11 @@ def validate(archives: DataFrame, folders: DataFolders) -> Conversion:
 def validate_folders(spark: SparkSession, data_dir: str, year: int | None = None) -> Conversion:
     """Validate the archives in one year's raw folder, or in those of all years."""
     folders = DataFolders.at(data_dir)
-    return validate(select_archives(list_raw_files(spark, folders, year)), folders)
+    return validate(find_archives(spark, folders, year), folders)
 
 
-def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> tuple[str, str]:
-    """Convert one day's archive, and return the folders of its broadcasts and of its index.
+def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> ConvertedDay:
+    """Convert one day's archive, from anywhere, into the lake of a data folder.
 
     A faulty archive raises ``ArchiveFault`` and writes nothing.
     """
@@ -115,9 +130,11 @@ def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> tuple[s
         raise ArchiveFault(status.outcome, f"{name}: {status.error}")
     lake = Lake(spark, data_dir)
     conversion.store(lake)
-    return (
-        lake.folders.locate(BROADCASTS.day_path(SOLE_FEED, status.date)),
-        lake.folders.locate(INDEX.day_path(SOLE_FEED, status.date)),
+    return ConvertedDay(
+        broadcasts_dir=lake.folders.locate(BROADCASTS.day_path(SOLE_FEED, status.date)),
+        index_dir=lake.folders.locate(INDEX.day_path(SOLE_FEED, status.date)),
+        n_kept=status.n_clean,
+        n_dropped=status.n_dropped,
     )
 
 
@@ -136,13 +153,24 @@ def convert_dates(
 ) -> DataFrame:
     """Convert the archives named for an inclusive range of days, opening no others."""
     lake = Lake(spark, data_dir)
-    archives = select_archives(list_raw_files(spark, lake.folders))
-    wanted = archives.filter(file_date(file_name_of("path")).between(start, end))
-    conversion = validate(wanted, lake.folders)
+    at_hand = with_day(find_archives(spark, lake.folders))
+    conversion = validate(at_hand.filter(F.col("date").between(start, end)), lake.folders)
     conversion.store(lake)
     return conversion.status
 
 
+def convert_wanted(manifest: DataFrame, data_dir: str) -> DataFrame:
+    """Convert, without fetching, the archives at hand for the days of a manifest.
+
+    Returns each wanted day with the ``path`` of the archive that supplied it, null if none could.
+    """
+    lake = Lake(manifest.sparkSession, data_dir)
+    at_hand = with_day(find_archives(lake.spark, lake.folders))
+    conversion = validate(at_hand.join(manifest, FEED_DAY, "left_semi"), lake.folders)
+    conversion.store(lake)
+    return manifest.select(*FEED_DAY).join(conversion.winners, FEED_DAY, "left")
+
+
 def resume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Finish a conversion that stopped part way, and return the state ``found`` for each day.
 
@@ -150,11 +178,7 @@ def resume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataF
     broadcasts, so only the archives of the days not yet begun are opened.
     """
     lake = Lake(spark, data_dir)
-    archives = materialize(
-        select_archives(list_raw_files(spark, lake.folders, year))
-        .withColumns({"feed": feed_of("path"), "date": file_date(file_name_of("path"))})
-        .filter(F.col("date").isNotNull())
-    )
+    archives = checkpoint(with_day(find_archives(spark, lake.folders, year)).dropna(subset="date"))
     days = materialize(lake.receipts(archives.select(*FEED_DAY).distinct()))
     not_begun = days.filter(F.col("found") == "missing")
     conversion = validate(archives.join(not_begun, FEED_DAY, "left_semi"), lake.folders)

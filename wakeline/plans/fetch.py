@@ -8,9 +8,10 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.slices import across_cores
 from wakeline.scratch import checkpoint
 from wakeline.sources import storage
-from wakeline.sources.folders import SOLE_FEED, DataFolders, across_cores, map_files
+from wakeline.sources.folders import SOLE_FEED, DataFolders, map_files
 from wakeline.sources.publisher import Publisher, TablePublisher, WebPublisher
 
 # The publisher's file names: ZIP archives before this year, zstd files from it on.
@@ -83,7 +84,7 @@ def fetch_manifest(manifest: DataFrame, data_dir: str, publisher: Publisher) ->
 
     paths = across_cores(manifest.select("path"))
     before = checkpoint(map_files(paths, measure, "path string, size_bytes bigint"))
-    answers = publisher.download(pending(manifest, before), folders).select(
+    answers = checkpoint(publisher.download(pending(manifest, before), folders)).select(
         "path", "http_status", F.col("size_bytes").alias("new_bytes"), F.lit(True).alias("asked")
     )
     outcome = (
@@ -92,7 +93,7 @@ def fetch_manifest(manifest: DataFrame, data_dir: str, publisher: Publisher) ->
         .otherwise("failed")
     )
     size = F.coalesce("new_bytes", "size_bytes").alias("size_bytes")
-    return checkpoint(
+    return (
         manifest.join(before, "path")
         .join(answers, "path", "left")
         .select("feed", "date", "path", outcome.alias("outcome"), "http_status", size)

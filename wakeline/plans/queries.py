@@ -13,16 +13,17 @@ from wakeline.plans import audit, convert, fetch, run
 from wakeline.plans.load import load_delivery
 from wakeline.reports.index import broadcasts_where
 from wakeline.scratch import scratch_path
-from wakeline.sources.archives import describe_archives, read_records, select_archives
-from wakeline.sources.folders import DataFolders, list_raw_files, restore_files
-from wakeline.sources.lake import Lake
+from wakeline.sources.archives import describe_archives, find_archives, read_records
+from wakeline.sources.folders import DataFolders, restore_files
+from wakeline.sources.lake import FEED_DAY, Lake
 from wakeline.sources.publisher import TablePublisher
 from wakeline.sources.tables import read_reports, read_table
 
 
 def restored_feeds(spark: SparkSession, tables_dir: str) -> str:
     """Write the files of ``raw_archives`` out as one data folder per feed."""
-    return restore_files(read_table(spark, tables_dir, "raw_archives"), scratch_path(spark, "feeds"))
+    files = read_table(spark, tables_dir, "raw_archives")
+    return restore_files(files, scratch_path(spark, "feeds"))
 
 
 def loaded_lake(spark: SparkSession, tables_dir: str) -> Lake:
@@ -70,14 +71,16 @@ def stale_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every feed's range, and describe the file that each day has afterwards."""
     feeds = restored_feeds(spark, tables_dir)
-    fetched = fetch.fetch_manifest(_manifest(spark, tables_dir), feeds, _publisher(spark, tables_dir))
+    fetched = fetch.fetch_manifest(
+        _manifest(spark, tables_dir), feeds, _publisher(spark, tables_dir)
+    )
     return fetch.with_checksums(fetched, feeds)
 
 
 def scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text records of all readable archives, whatever their container and header style."""
     folders = DataFolders.at(restored_feeds(spark, tables_dir))
-    return read_records(select_archives(list_raw_files(spark, folders)), folders)
+    return read_records(find_archives(spark, folders), folders)
 
 
 def conversion_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +108,13 @@ def convert_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Lake(spark, feeds).index()
 
 
+def convert_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert each feed's range from the files at hand; a day without rows has null totals."""
+    feeds = restored_feeds(spark, tables_dir)
+    days = convert.convert_wanted(_manifest(spark, tables_dir), feeds)
+    return days.join(audit.day_totals(Lake(spark, feeds)).drop("n_indexed"), FEED_DAY, "left")
+
+
 def run_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch and convert every feed's range, and report the fate of each day."""
     feeds = restored_feeds(spark, tables_dir)

@@ -70,7 +70,9 @@ def refresh(manifest: DataFrame, data_dir: str, publisher: Publisher) -> DataFra
     ``rejected``; the other stored days are ``untouched``.
     """
     lake = Lake(manifest.sparkSession, data_dir)
-    before = checkpoint(lake.scan(BROADCASTS).groupBy(*FEED_DAY).agg(F.count("*").alias("n_before")))
+    before = checkpoint(
+        lake.scan(BROADCASTS).groupBy(*FEED_DAY).agg(F.count("*").alias("n_before"))
+    )
     forced = manifest.withColumn("force_fetch", F.lit(True))
     downloaded = _fetch_and_convert(forced, data_dir, lake, publisher).filter(
         F.col("fetch_outcome") == "downloaded"

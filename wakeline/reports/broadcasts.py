@@ -1,6 +1,7 @@
 """Turn raw text reports into typed broadcasts."""
 
 import datetime
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,14 +37,20 @@ def typed_numbers() -> dict[str, Column]:
     return measures | {name: parse_code(F.col(name)) for name in schema.CODE_COLUMNS}
 
 
+@functools.cache
+def _typed_columns() -> dict[str, Column]:
+    """Built once: nearly every job starts with these, and they take hundreds of JVM calls."""
+    return typed_numbers() | {"timestamp": parse_time(F.col("base_date_time"))}
+
+
 def type_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type text records that already carry their file's ``date``; ``keep`` passes columns through.
 
     Only an invalid id drops a row. Other unreadable values become null, and repeats, impossible
     coordinates and not-available codes all stay, so that the lake holds what was received.
     """
-    typed = typed_numbers() | {"timestamp": parse_time(F.col("base_date_time"))}
-    return keep_valid_ids(records).withColumns(typed).select(*keep, *schema.TYPED_COLUMNS)
+    typed = keep_valid_ids(records).withColumns(_typed_columns())
+    return typed.select(*keep, *schema.TYPED_COLUMNS)
 
 
 def to_broadcasts(reports: DataFrame) -> DataFrame:

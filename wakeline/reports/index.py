@@ -35,6 +35,38 @@ def message_span() -> list[Column]:
     ]
 
 
+def _value_summaries(broadcasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lists, counts, extremes and means of each vessel-day.
+
+    A vessel repeats its particulars in every report. Grouping by them first is a plain hash
+    aggregate, and leaves only a few rows for the much slower collecting of sets.
+    """
+    ranges = {
+        "timestamp": ("first_timestamp", "last_timestamp"),
+        "latitude": ("min_lat", "max_lat"),
+        "longitude": ("min_lon", "max_lon"),
+        "sog": ("sog_min", "sog_max"),
+    }
+    means = {"latitude": "centroid_lat", "longitude": "centroid_lon", "sog": "sog_mean"}
+    alike = broadcasts.groupBy(*keys, *VALUE_LISTS.values()).agg(
+        F.count("*").alias("message_count"),
+        *(F.min(column).alias(low) for column, (low, _) in ranges.items()),
+        *(F.max(column).alias(high) for column, (_, high) in ranges.items()),
+        *(F.sum(column).alias(f"sum_{column}") for column in means),
+        *(F.count(column).alias(f"n_{column}") for column in means),
+    )
+    return alike.groupBy(*keys).agg(
+        *(sorted_set(column).alias(name) for name, column in VALUE_LISTS.items()),
+        F.sum("message_count").alias("message_count"),
+        *(F.min(low).alias(low) for low, _ in ranges.values()),
+        *(F.max(high).alias(high) for _, high in ranges.values()),
+        *(
+            F.try_divide(F.sum(f"sum_{column}"), F.sum(f"n_{column}")).alias(name)
+            for column, name in means.items()
+        ),
+    )
+
+
 def to_index(broadcasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Summarise broadcasts per vessel and file day, separately for each value of ``within``.
 
@@ -43,19 +75,6 @@ def to_index(broadcasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     of the last two when a query selects none of its columns.
     """
     keys = [*VESSEL_DAY, *within]
-    plain = broadcasts.groupBy(*keys).agg(
-        *(sorted_set(column).alias(name) for name, column in VALUE_LISTS.items()),
-        *message_span(),
-        F.avg("latitude").alias("centroid_lat"),
-        F.avg("longitude").alias("centroid_lon"),
-        F.min("latitude").alias("min_lat"),
-        F.max("latitude").alias("max_lat"),
-        F.min("longitude").alias("min_lon"),
-        F.max("longitude").alias("max_lon"),
-        F.min("sog").alias("sog_min"),
-        F.max("sog").alias("sog_max"),
-        F.avg("sog").alias("sog_mean"),
-    )
     cells = (
         with_h3_cell(broadcasts)
         .groupBy(*keys)
@@ -63,7 +82,8 @@ def to_index(broadcasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
     duration = seconds_between("first_timestamp", "last_timestamp").cast("double")
     return (
-        plain.join(segment_totals(broadcasts, keys), keys, "left")
+        _value_summaries(broadcasts, keys)
+        .join(segment_totals(broadcasts, keys), keys, "left")
         .join(cells, keys, "left")
         .withColumn("duration_s", duration)
         .select(*within, *schema.INDEX.names)

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or storage.absolute(named) not in in_use:
             context.setCheckpointDir(named)
     elif in_use is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(storage.spark_path(tempfile.mkdtemp(prefix="wakeline-")))
     return storage.absolute(context.getCheckpointDir())

@@ -16,13 +16,15 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wakeline.schema import LEGACY_HEADERS, RECORD_COLUMNS
-from wakeline.scratch import checkpoint, materialize
+from wakeline.scratch import checkpoint, materialize, scratch_path
 from wakeline.sources import storage
-from wakeline.sources.folders import DataFolders
+from wakeline.sources.folders import DataFolders, list_raw_files
+from wakeline.sources.geoparquet import write_part
 
 _ARCHIVE_PATH = r"\A[^/]+/raw/[0-9]{4}/[^/]*\.(zip|zst)\z"
 _BLOCK_BYTES = 4 << 20
@@ -36,8 +38,8 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_UNPACKED = pa.schema([(name, pa.string()) for name in ("path", "fault", "error", *RECORD_COLUMNS)])
-_SOUND = "none"
+_RECORDS = pa.schema(dict.fromkeys(["path", *RECORD_COLUMNS], pa.string()))
+_VERDICTS = pa.schema(dict.fromkeys(["path", "fault", "error"], pa.string()))
 
 
 class ArchiveFault(Exception):
@@ -76,6 +78,11 @@ def select_archives(files: DataFrame) -> DataFrame:
     return files.filter(F.col("path").rlike(_ARCHIVE_PATH))
 
 
+def find_archives(spark: SparkSession, folders: DataFolders, year: int | None = None) -> DataFrame:
+    """List the archives in one year's raw folder, or in those of all years, unopened."""
+    return select_archives(list_raw_files(spark, folders, year))
+
+
 def describe_archives(files: DataFrame) -> DataFrame:
     """The archives of a listing, numbered in name order within each year folder."""
     in_folder = Window.partitionBy("feed", "year").orderBy("file_name")
@@ -94,25 +101,23 @@ def describe_archives(files: DataFrame) -> DataFrame:
 
 def unpack(archives: DataFrame, folders: DataFolders) -> Unpacked:
     """Read every archive of a listing in full, by its suffix and its own header."""
+    spark = archives.sparkSession
+    table = scratch_path(spark, "records")
+    storage.make_folder(table)
 
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield from _records_then_verdict(path, folders.locate(path))
+        verdicts = [{"path": path} for batch in batches for path in batch["path"].to_pylist()]
+        # Written from here, the records never cross into the JVM row by row in this one task.
+        write_part(table, _RECORDS, _records_of(verdicts, folders))
+        yield pa.RecordBatch.from_pylist(verdicts, _VERDICTS)
 
     archives = checkpoint(archives.select("path", "size_bytes"))
     count, size = archives.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(count, max(cores, size // _ARCHIVE_BYTES_PER_TASK)))
-    columns = ", ".join(f"{name} string" for name in _UNPACKED.names)
-    rows = materialize(archives.repartition(tasks).mapInArrow(read_all, columns))
-    fault = F.col("fault")
-    return Unpacked(
-        verdicts=rows.filter(fault.isNotNull()).select(
-            "path", F.nullif(fault, F.lit(_SOUND)).alias("fault"), "error"
-        ),
-        records=rows.filter(fault.isNull()).select("path", *RECORD_COLUMNS),
-    )
+    tasks = max(spark.sparkContext.defaultParallelism, size // _ARCHIVE_BYTES_PER_TASK)
+    dealt = archives.repartition(max(1, min(count, tasks)))
+    verdicts = checkpoint(dealt.mapInArrow(read_all, from_arrow_schema(_VERDICTS)))
+    reader = spark.read.schema(from_arrow_schema(_RECORDS))
+    return Unpacked(verdicts, reader.parquet(storage.spark_pattern(table)))
 
 
 def read_records(archives: DataFrame, folders: DataFolders) -> DataFrame:
@@ -122,16 +127,15 @@ def read_records(archives: DataFrame, folders: DataFolders) -> DataFrame:
     return records.join(faulty, "path", "left_anti")
 
 
-def _records_then_verdict(path: str, location: str) -> Iterator[pa.RecordBatch]:
-    verdict = {"path": path, "fault": _SOUND}
-    try:
-        for records in _read_archive(location):
-            blank = pa.nulls(len(records), pa.string())
-            columns = [pa.repeat(path, len(records)), blank, blank, *records.columns]
-            yield pa.RecordBatch.from_arrays(columns, schema=_UNPACKED)
-    except ArchiveFault as fault:
-        verdict |= {"fault": fault.outcome, "error": fault.reason}
-    yield pa.RecordBatch.from_pylist([verdict], _UNPACKED)
+def _records_of(verdicts: list[dict], folders: DataFolders) -> Iterator[pa.RecordBatch]:
+    """Stream the records of some archives, noting any fault in the archive's verdict."""
+    for verdict in verdicts:
+        try:
+            for records in _read_archive(folders.locate(verdict["path"])):
+                columns = [pa.repeat(verdict["path"], len(records)), *records.columns]
+                yield pa.RecordBatch.from_arrays(columns, schema=_RECORDS)
+        except ArchiveFault as fault:
+            verdict.update(fault=fault.outcome, error=fault.reason)
 
 
 def _read_archive(location: str) -> Iterator[pa.RecordBatch]:
@@ -176,7 +180,9 @@ def _open_csv(location: str) -> Iterator[BinaryIO]:
                 yield io.BufferedReader(pa.CompressedInputStream(stored, "zstd"))
             elif location.endswith(".zip"):
                 bundle = zipfile.ZipFile(_StoredFile(file))
-                tables = [member for member in bundle.infolist() if member.filename.endswith(".csv")]
+                tables = [
+                    member for member in bundle.infolist() if member.filename.endswith(".csv")
+                ]
                 if not tables:
                     raise ArchiveFault("no_csv", "no member's name ends in .csv")
                 yield bundle.open(tables[0])

@@ -29,7 +29,9 @@ class _Commit(NamedTuple):
 class AppendTable:
     """A table to which each version adds rows, optionally filed by a date column."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, by_day: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, by_day: str | None = None
+    ):
         self.spark, self.folder, self.schema = spark, storage.absolute(folder), schema
         self.by_day = by_day
 
@@ -74,17 +76,22 @@ class AppendTable:
     def _commits(self) -> list[_Commit]:
         commits = []
         for child in storage.children(self.folder):
-            named, location = _COMMIT_FOLDER.fullmatch(child.base_name), f"{self.folder}/{child.base_name}"
+            named = _COMMIT_FOLDER.fullmatch(child.base_name)
+            location = f"{self.folder}/{child.base_name}"
             if named and storage.file_size(f"{location}/_SUCCESS") is not None:
-                commits.append(_Commit(int(named["version"]), named["kind"] == "snapshot", location))
+                is_snapshot = named["kind"] == "snapshot"
+                commits.append(_Commit(int(named["version"]), is_snapshot, location))
         return commits
 
     def _open(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", storage.spark_path(self.folder))
-        files = reader.parquet(*(storage.spark_pattern(commit.location) for commit in commits))
-        return files.select(*self.schema.names)
+        return (
+            self.spark.read.schema(self.schema)
+            .option("basePath", storage.spark_path(self.folder))
+            .parquet(*(storage.spark_pattern(commit.location) for commit in commits))
+            .select(*self.schema.names)
+        )
 
 
 class KeyedTable:
@@ -128,4 +135,5 @@ class KeyedTable:
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        return changes.withColumn("age", age).filter((F.col("age") == 1) & ~F.col("deleted")).drop("age")
+        current = (F.col("age") == 1) & ~F.col("deleted")
+        return changes.withColumn("age", age).filter(current).drop("age")

@@ -62,11 +62,6 @@ def map_files(files: DataFrame, work: Callable[..., Iterable[tuple]], result: st
     return files.mapInArrow(run, spark_schema)
 
 
-def across_cores(files: DataFrame) -> DataFrame:
-    """Deal a table of files out evenly; its few bytes would otherwise end up in one task."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-
-
 def list_raw_files(spark: SparkSession, folders: DataFolders, year: int | None = None) -> DataFrame:
     """``path`` and ``size_bytes`` of the files directly inside the year folders, or inside one.
 

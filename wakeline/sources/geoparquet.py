@@ -3,7 +3,6 @@
 Spark's own writer can set neither the ``geo`` footer nor unsigned types, so these use PyArrow.
 """
 
-import itertools
 import json
 from collections.abc import Iterable, Iterator
 
@@ -16,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wakeline.sources import storage
 from wakeline.sources.folders import run_tasks
 
-_ROW_GROUP_BYTES = 48 << 20
+_ROW_GROUP_BYTES = 32 << 20
 
 
 def with_geo_footer(schema: pa.Schema, geometry_type: str) -> pa.Schema:
@@ -26,7 +25,9 @@ def with_geo_footer(schema: pa.Schema, geometry_type: str) -> pa.Schema:
     return schema.with_metadata({"geo": json.dumps(footer)})
 
 
-def write_batches(stream: pa.NativeFile, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> int:
+def write_batches(
+    stream: pa.NativeFile, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> int:
     """Write batches as one zstd Parquet file, holding a row group at a time; returns the rows."""
     n_rows, group, group_bytes = 0, [], 0
     with pq.ParquetWriter(stream, schema, compression="zstd") as writer:
@@ -41,6 +42,13 @@ def write_batches(stream: pa.NativeFile, schema: pa.Schema, batches: Iterable[pa
     return n_rows
 
 
+def write_part(folder: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> int:
+    """Write the running task's file of a table. A second attempt replaces the first one's file."""
+    name = f"part-{TaskContext.get().partitionId():06d}.parquet"
+    with storage.atomic_file(f"{folder}/{name}") as stream:
+        return write_batches(stream, schema, batches)
+
+
 def publish_geoparquet(features: DataFrame, folder: str, geometry_type: str) -> DataFrame:
     """Write a frame with a WKB ``geometry`` column into a new folder, and open the result."""
     folder = storage.absolute(folder)
@@ -48,15 +56,11 @@ def publish_geoparquet(features: DataFrame, folder: str, geometry_type: str) ->
         raise FileExistsError(f"{folder} is not empty")
     schema = with_geo_footer(to_arrow_schema(features.schema), geometry_type)
 
-    def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            name = f"part-{TaskContext.get().partitionId():06d}.parquet"
-            with storage.atomic_file(f"{folder}/{name}") as stream:
-                n_rows = write_batches(stream, schema, itertools.chain([first], batches))
-            yield pa.record_batch({"n_rows": [n_rows]})
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"n_rows": [write_part(folder, schema, batches)]})
 
     storage.make_folder(folder)
-    run_tasks(features.mapInArrow(write_part, "n_rows bigint"))
+    run_tasks(features.mapInArrow(write, "n_rows bigint"))
     storage.create_file(f"{folder}/_SUCCESS").close()
     reader = features.sparkSession.read.schema(features.schema)
     return reader.parquet(storage.spark_pattern(folder))

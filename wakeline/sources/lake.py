@@ -29,10 +29,10 @@ from wakeline import schema
 from wakeline.functions.h3 import cell_array
 from wakeline.functions.wkb import point_array
 from wakeline.operators.columns import ascending
-from wakeline.operators.slices import partition_in_order
+from wakeline.operators.slices import across_cores, partition_in_order
 from wakeline.scratch import checkpoint, materialize
 from wakeline.sources import storage
-from wakeline.sources.folders import SOLE_FEED, DataFolders, across_cores, map_files, run_tasks
+from wakeline.sources.folders import SOLE_FEED, DataFolders, map_files, run_tasks
 from wakeline.sources.geoparquet import with_geo_footer, write_batches
 
 FEED_DAY = ["feed", "date"]
@@ -100,7 +100,9 @@ class Lake:
         """The 28 index columns. Only the files of the days from start to end are read."""
         return self._table(INDEX, start, end)
 
-    def _table(self, tree: Tree, start: datetime.date | None, end: datetime.date | None) -> DataFrame:
+    def _table(
+        self, tree: Tree, start: datetime.date | None, end: datetime.date | None
+    ) -> DataFrame:
         rows = self.scan(tree).select("feed", *tree.columns.names)
         if start is not None:
             rows = rows.filter(F.col("date") >= start)
@@ -115,7 +117,8 @@ class Lake:
             StructField(field.name, DecimalType(20)) if stored.type == pa.uint64() else field
             for field, stored in zip(tree.columns, tree.stored_as)
         ]
-        reader = self.spark.read.schema(StructType(on_disk).add("year", "integer").add("day", "date"))
+        partitioned = StructType(on_disk).add("year", "integer").add("day", "date")
+        reader = self.spark.read.schema(partitioned)
         feeds = storage.spark_pattern(self.folders.root) + ("/*" if self.folders.per_feed else "")
         try:
             files = reader.option("ignoreInvalidPartitionPaths", self.folders.per_feed).parquet(
@@ -256,9 +259,10 @@ def _swap_in(
 
     storage.make_folder(folder)
     for number, draft in enumerate(drafts):
-        already_moved = storage.file_size(draft) is None
-        if not already_moved:
-            storage.move_file(draft, f"{folder}/{_PART_NAME.format(number)}")
+        part = f"{folder}/{_PART_NAME.format(number)}"
+        moved_by_earlier_attempt = storage.file_size(draft) is None and storage.file_size(part)
+        if not moved_by_earlier_attempt:
+            storage.move_file(draft, part)
     for number in itertools.count(len(drafts)):
         surplus = f"{folder}/{_PART_NAME.format(number)}"
         if number > 0 and storage.file_size(surplus) is None:

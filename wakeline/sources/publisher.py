@@ -16,6 +16,7 @@ from wakeline.sources.folders import DataFolders, map_files
 
 _ANSWERS = "path string, http_status int, size_bytes bigint"
 _CHUNK_BYTES = 1 << 20
+_NO_ANSWER = (urllib.error.URLError, http.client.HTTPException, ConnectionError, TimeoutError)
 
 
 class Publisher(Protocol):
@@ -45,7 +46,9 @@ class WebPublisher:
         def get(url: str, path: str) -> Iterator[tuple]:
             yield path, *self.save(url, folders.locate(path))
 
-        return map_files(requests.select("url", "path").repartition(self.connections), get, _ANSWERS)
+        return map_files(
+            requests.select("url", "path").repartition(self.connections), get, _ANSWERS
+        )
 
     def save(self, url: str, location: str) -> tuple[int | None, int | None]:
         """Download one address; returns the status and the number of bytes stored."""
@@ -57,7 +60,7 @@ class WebPublisher:
                 status = refusal.code
                 if status < HTTPStatus.INTERNAL_SERVER_ERROR:
                     break
-            except (urllib.error.URLError, http.client.HTTPException, ConnectionError, TimeoutError):
+            except _NO_ANSWER:
                 status = None
         return status, None
 
@@ -79,11 +82,13 @@ class TablePublisher:
     served: DataFrame
 
     def with_answers(self, requests: DataFrame) -> DataFrame:
-        """Add each ``url``'s ``http_status``, 404 if it is unknown, and on status 200 its ``body``."""
+        """Add each ``url``'s ``http_status``, 404 if it is unknown, and on 200 its ``body``."""
         status = F.coalesce("http_status", F.lit(HTTPStatus.NOT_FOUND.value))
         body = F.when(status == HTTPStatus.OK.value, F.coalesce("body", F.lit(b"")))
         served = self.served.select("url", "http_status", F.col("content").alias("body"))
-        return requests.join(served, "url", "left").withColumns({"http_status": status, "body": body})
+        return requests.join(served, "url", "left").withColumns(
+            {"http_status": status, "body": body}
+        )
 
     def download(self, requests: DataFrame, folders: DataFolders) -> DataFrame:
         def store(path: str, status: int, body: bytes | None) -> Iterator[tuple]:

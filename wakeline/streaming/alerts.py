@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from wakeline.functions.clock import utc_day
 from wakeline.operators.polygons import PolygonIndex
 from wakeline.operators.timeline import with_adjacent
+from wakeline.scratch import checkpoint
 from wakeline.sources.commits import AppendTable, KeyedTable
 from wakeline.streaming.job import ReportJob
 from wakeline.tracks.fixes import one_per_second, usable_reports
@@ -53,18 +54,22 @@ class _FixAlerts(ReportJob):
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
 
-    def _in_question(self, version: int, also: Column | bool = False) -> tuple[DataFrame, DataFrame]:
+    def _in_question(
+        self, version: int, also: Column | bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """The vessel-days whose alerts may have changed, and the fixes that decide them."""
         by_day = Window.partitionBy("mmsi").orderBy("day")
 
         def or_neighbour(flag: Column, offset: int) -> Column:
             return flag | F.lead(flag, offset, False).over(by_day)
 
-        days = (
+        days = checkpoint(
             self.heard.read()
             .groupBy(*_VESSEL_DAY)
             .agg(F.max("last_s").alias("last_s"), F.max("batch").alias("batch"))
-            .withColumn("open", or_neighbour(F.col("batch") == version, self.depends_on) | F.lit(also))
+            .withColumn(
+                "open", or_neighbour(F.col("batch") == version, self.depends_on) | F.lit(also)
+            )
             .withColumn("needed", or_neighbour(F.col("open"), -self.depends_on))
             .filter("needed")
         )

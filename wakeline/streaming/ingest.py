@@ -33,7 +33,9 @@ class ArchiveIngest:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.lake = Lake(spark, data_dir)
         self._state = f"{self.lake.folders.root}/_ingest"
-        self._ledger = AppendTable(spark, f"{self._state}/ledger", StructType.fromDDL(_LEDGER_SCHEMA))
+        self._ledger = AppendTable(
+            spark, f"{self._state}/ledger", StructType.fromDDL(_LEDGER_SCHEMA)
+        )
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Convert the files not seen yet, and with ``every`` keep watching at that interval."""
@@ -58,7 +60,7 @@ class ArchiveIngest:
         return self._ledger.read()
 
     def days(self) -> DataFrame:
-        """Each stored day with broadcasts: the ``path`` of the archive behind it, and its totals."""
+        """Each stored day with broadcasts: the ``path`` of its archive, and its totals."""
         totals = materialize(day_totals(self.lake))
         path = F.concat("feed", F.lit("/"), "source").alias("path")
         return totals.join(self.lake.receipts(totals), FEED_DAY).select(

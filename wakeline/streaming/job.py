@@ -22,8 +22,8 @@ def read_report_stream(
     spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files of raw reports that land in a folder, as a stream."""
-    reader = spark.readStream.schema(schema.RAW_REPORTS).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(storage.spark_pattern(inbox))
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.schema(schema.RAW_REPORTS).parquet(storage.spark_pattern(inbox))
 
 
 def launch(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -68,6 +68,6 @@ class ReportJob(ABC):
         storage.make_folder(inbox)
         delivery = F.pmod(F.xxhash64(*reports.columns), F.lit(deliveries))
         for number in range(deliveries):
-            reports.filter(delivery == number).write.mode("append").parquet(storage.spark_path(inbox))
+            reports.filter(delivery == number).write.parquet(storage.spark_path(inbox), "append")
             self.start(read_report_stream(self.spark, inbox)).awaitTermination()
         return self.read()

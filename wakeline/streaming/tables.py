@@ -59,7 +59,9 @@ class DistinctReports(ReportJob):
 
     def prepare(self, broadcasts: DataFrame) -> DataFrame:
         timeless_day = F.date_from_unix_date(F.lit(0))
-        return broadcasts.select(*self.COLUMNS, F.coalesce(utc_day("timestamp"), timeless_day).alias("day"))
+        return broadcasts.select(
+            *self.COLUMNS, F.coalesce(utc_day("timestamp"), timeless_day).alias("day")
+        )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         arrived = batch.distinct().persist()
@@ -89,7 +91,9 @@ class RunningSummary(ReportJob):
         super().__init__(spark, folder)
         rows = self.condense(self.empty_batch)
         self.history = AppendTable(spark, f"{self.folder}/history", rows.schema, self.day_column)
-        self.table = KeyedTable(spark, f"{self.folder}/table", self.summarise(rows).schema, self.keys)
+        self.table = KeyedTable(
+            spark, f"{self.folder}/table", self.summarise(rows).schema, self.keys
+        )
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """What must be kept of a batch."""

@@ -21,7 +21,15 @@ def find_stops(fixes: DataFrame, min_duration_s: int = MIN_STOP_S) -> DataFrame:
     still_legs = checkpoint(
         with_running_counts(legs, "mmsi", run=~F.col("still"), leg_no=F.col("still"))
         .filter("still")
-        .select("mmsi", "run", "leg_no", "timestamp", "prev_timestamp", "prev_latitude", "prev_longitude")
+        .select(
+            "mmsi",
+            "run",
+            "leg_no",
+            "timestamp",
+            "prev_timestamp",
+            "prev_latitude",
+            "prev_longitude",
+        )
     )
     stops = (
         still_legs.groupBy("mmsi", "run")

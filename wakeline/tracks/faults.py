@@ -18,7 +18,9 @@ MAX_STEPS_PER_JUMP = 5
 
 def _speed_ms(start: str, end: str) -> Column:
     """Speed between the fixes whose columns carry two prefixes."""
-    metres = haversine_m(f"{start}latitude", f"{start}longitude", f"{end}latitude", f"{end}longitude")
+    metres = haversine_m(
+        f"{start}latitude", f"{start}longitude", f"{end}latitude", f"{end}longitude"
+    )
     return metres / seconds_between(f"{start}timestamp", f"{end}timestamp")
 
 
@@ -26,7 +28,9 @@ def find_spikes(fixes: DataFrame) -> DataFrame:
     """The fixes that are impossibly far from both neighbours, while those agree with each other."""
     return (
         with_adjacent(fixes, "mmsi", REPORT_ORDER, REPORT_ORDER)
-        .withColumns({"speed_in_ms": _speed_ms("prev_", ""), "speed_out_ms": _speed_ms("", "next_")})
+        .withColumns(
+            {"speed_in_ms": _speed_ms("prev_", ""), "speed_out_ms": _speed_ms("", "next_")}
+        )
         .filter(
             (F.col("speed_in_ms") > MAX_SPEED_MS)
             & (F.col("speed_out_ms") > MAX_SPEED_MS)

@@ -11,8 +11,10 @@ from wakeline.tracks.lines import TRACK, on_tracks
 STRETCH_FIXES = 50_000
 
 
-def simplify(fixes: DataFrame, tolerance_m: float = 100, stretch_fixes: int = STRETCH_FIXES) -> DataFrame:
-    """Per track, the times of the fixes to keep so that interpolation errs by the tolerance at most.
+def simplify(
+    fixes: DataFrame, tolerance_m: float = 100, stretch_fixes: int = STRETCH_FIXES
+) -> DataFrame:
+    """Per track, the times of the fixes to keep for interpolation to stay within a tolerance.
 
     This is Douglas-Peucker with the error measured at equal times, so that stops and changes of
     speed survive as well as bends. A vessel's fixes are thinned in stretches of bounded length,
@@ -35,7 +37,7 @@ def simplify(fixes: DataFrame, tolerance_m: float = 100, stretch_fixes: int = ST
 
 
 def _kept_seconds(paths: pa.Array, tolerance_m: float) -> pa.Array:
-    """Thin a batch of paths together, splitting all spans that are still too coarse in each pass."""
+    """Thin a batch of paths together, each pass splitting all spans that are too coarse."""
     points, bounds = paths.flatten(), paths.offsets.to_numpy() - paths.offsets[0].as_py()
     second = points.field("second").to_numpy()
     lat, lon = (np.radians(points.field(name).to_numpy()) for name in ("latitude", "longitude"))
@@ -58,7 +60,12 @@ def _kept_seconds(paths: pa.Array, tolerance_m: float) -> pa.Array:
 
 
 def _errors_m(
-    second: np.ndarray, lat: np.ndarray, lon: np.ndarray, a: np.ndarray, i: np.ndarray, b: np.ndarray
+    second: np.ndarray,
+    lat: np.ndarray,
+    lon: np.ndarray,
+    a: np.ndarray,
+    i: np.ndarray,
+    b: np.ndarray,
 ) -> np.ndarray:
     """Distances of the points ``i`` from where steady movement from ``a`` to ``b`` puts them."""
     share = (second[i] - second[a]) / (second[b] - second[a])

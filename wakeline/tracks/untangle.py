@@ -19,6 +19,7 @@ from wakeline.functions.parsing import fold_text
 from wakeline.operators.columns import with_computed
 from wakeline.operators.components import connected_components
 from wakeline.operators.proximity import neighbours
+from wakeline.schema import REPORT_ORDER
 from wakeline.scratch import checkpoint, materialize
 from wakeline.tracks.fixes import MAX_LEG_S, one_per_second, usable_reports, with_legs
 from wakeline.vessels.identity import TEXT_FIELDS
@@ -32,12 +33,13 @@ _POSITION_ERROR_M = 300
 _STRANGER_COST_M = 2000
 _DRIFT_MS = 0.5
 _UNKNOWN_SPEED_MS = 12.0
-_MOTION = ("report", "mmsi", "timestamp", "latitude", "longitude", "east_ms", "north_ms", "speed_ms")
+_MOTION = ("report", "mmsi", *REPORT_ORDER, "east_ms", "north_ms", "speed_ms")
 
 
 def split_hulls(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """The distinct usable reports of the given ``mmsi``, each with the ``hull_id`` that sent it."""
-    reports = materialize(_reports_of(broadcasts, materialize(shared_ids.select("mmsi").distinct())))
+    ids = materialize(shared_ids.select("mmsi").distinct())
+    reports = materialize(_reports_of(broadcasts, ids))
     stranded = materialize(_with_strands(reports))
     hulls = connected_components(_strand_links(stranded)).toDF("strand", "hull_id")
     return stranded.join(hulls, "strand", "left").select(
@@ -69,7 +71,9 @@ def _with_strands(reports: DataFrame) -> DataFrame:
         with_legs(one_per_second(as_vessels))
         .groupBy(F.col("mmsi").alias("particulars"))
         .agg(F.count_if("is_leg").alias("n_legs"), F.count("*").alias("n"))
-        .filter((F.col("n") >= MIN_STRAND_REPORTS) & (F.col("n_legs") >= _MIN_LEG_SHARE * F.col("n")))
+        .filter(
+            (F.col("n") >= MIN_STRAND_REPORTS) & (F.col("n_legs") >= _MIN_LEG_SHARE * F.col("n"))
+        )
         .select("particulars", F.col("particulars").alias("strand"))
     )
     loose = reports.join(single_hulls, "particulars", "left_anti").select("particulars", *_MOTION)
@@ -82,7 +86,7 @@ def _with_strands(reports: DataFrame) -> DataFrame:
 
 
 def _chain(loose: DataFrame) -> DataFrame:
-    """Link reports with equal particulars so that each has one successor and predecessor at most."""
+    """Link reports with equal particulars into chains that never branch."""
     links = loose.select(F.col("report").alias("tail"), F.col("report").alias("head")).limit(0)
     for gap_s in _GAPS_S:
         tails, heads = (
@@ -103,7 +107,9 @@ def _strand_links(stranded: DataFrame) -> DataFrame:
         F.min(place).report.alias("first_report"),
         F.max(place).report.alias("last_report"),
     )
-    marked = checkpoint(stranded.select("strand", *_MOTION, *TEXT_FIELDS).join(materialize(strands), "strand"))
+    marked = checkpoint(
+        stranded.select("strand", *_MOTION, *TEXT_FIELDS).join(materialize(strands), "strand")
+    )
     openings = marked.filter(F.col("report") == F.col("first_report"))
     fits = checkpoint(
         _fitting_pairs(openings, marked.filter(~F.col("is_scrap")), MAX_LEG_S, "mmsi").withColumn(
@@ -119,11 +125,13 @@ def _strand_links(stranded: DataFrame) -> DataFrame:
 def _look_alike() -> Column:
     """Whether reports ``a`` and ``b`` share a particular, if only as its beginning."""
     a, b = F.col("a"), F.col("b")
-    return F.greatest(*(a[name].startswith(b[name]) | b[name].startswith(a[name]) for name in TEXT_FIELDS))
+    return F.greatest(
+        *(a[name].startswith(b[name]) | b[name].startswith(a[name]) for name in TEXT_FIELDS)
+    )
 
 
 def _fitting_pairs(probes: DataFrame, others: DataFrame, gap_s: int, same: str) -> DataFrame:
-    """Reports ``a`` and ``b``, ``gap_s`` apart at most, that one hull can have sent, with a ``cost``."""
+    """Reports ``a`` and ``b``, close in time, that one hull can have sent, with a ``cost``."""
     slot = F.floor(F.unix_seconds("timestamp") / gap_s)
     reach = _POSITION_ERROR_M + (1.5 * F.col("speed_ms") + 4 * _DRIFT_MS) * gap_s
     pairs = neighbours(
@@ -135,7 +143,9 @@ def _fitting_pairs(probes: DataFrame, others: DataFrame, gap_s: int, same: str)
     )
     a, b = F.col("a"), F.col("b")
     gap = seconds_between(a.timestamp, b.timestamp)
-    offsets = zip(flat_offset_m(a.latitude, a.longitude, b.latitude, b.longitude), ("east_ms", "north_ms"))
+    offsets = zip(
+        flat_offset_m(a.latitude, a.longitude, b.latitude, b.longitude), ("east_ms", "north_ms")
+    )
     misses = [
         offset - gap * F.coalesce((a[axis] + b[axis]) / 2, a[axis], b[axis], F.lit(0.0))
         for offset, axis in offsets
@@ -151,4 +161,5 @@ def _fitting_pairs(probes: DataFrame, others: DataFrame, gap_s: int, same: str)
 
 def _best_for(chooser: str, pairs: DataFrame) -> DataFrame:
     order = Window.partitionBy(chooser).orderBy("cost", "a.report", "b.report")
-    return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") == 1).drop("rank")
+    ranked = pairs.withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") == 1).drop("rank")

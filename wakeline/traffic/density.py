@@ -80,7 +80,10 @@ def cells_along_legs(legs: DataFrame, per_degree: int) -> DataFrame:
     def in_cells(x: Column, y: Column) -> Column:
         return F.struct((x * per_degree).alias("x"), (y * per_degree).alias("y"))
 
-    ends = in_cells(prev_lon, F.col("prev_latitude")), in_cells(unwrapped.otherwise(lon), F.col("latitude"))
+    ends = (
+        in_cells(prev_lon, F.col("prev_latitude")),
+        in_cells(unwrapped.otherwise(lon), F.col("latitude")),
+    )
     west, east, column = F.col("west_end"), F.col("east_end"), F.col("column")
 
     def height_at(x: Column) -> Column:
@@ -99,7 +102,9 @@ def cells_along_legs(legs: DataFrame, per_degree: int) -> DataFrame:
         .select(
             *legs.columns,
             F.col("row").cast("int").alias("cell_row"),
-            (F.pmod(column + half_turn, F.lit(2 * half_turn)) - half_turn).cast("int").alias("cell_col"),
+            (F.pmod(column + half_turn, F.lit(2 * half_turn)) - half_turn)
+            .cast("int")
+            .alias("cell_col"),
         )
     )
 
@@ -133,7 +138,8 @@ def _merged_sketches() -> list[Column]:
 
 def vessels_between(sketches: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:
     """Estimate each cell's distinct vessels over an inclusive range of days from its sketches."""
-    return sketches.filter(F.col("day").between(start, end)).groupBy(*_CELL).agg(*_merged_sketches())
+    in_range = sketches.filter(F.col("day").between(start, end))
+    return in_range.groupBy(*_CELL).agg(*_merged_sketches())
 
 
 def vessels_by_period(sketches: DataFrame) -> DataFrame:

@@ -38,7 +38,12 @@ _PEAK_PASSES = 3
 _MAX_LINK_SPACINGS = 4
 _PATH = pa.list_(
     pa.struct(
-        {"node": pa.int64(), "degree": pa.int64(), "latitude": pa.float64(), "longitude": pa.float64()}
+        {
+            "node": pa.int64(),
+            "degree": pa.int64(),
+            "latitude": pa.float64(),
+            "longitude": pa.float64(),
+        }
     )
 )
 
@@ -51,7 +56,7 @@ def learn_lanes(fixes: DataFrame, spacing_m: float = 4000, min_vessels: int = 3)
     together than ``spacing_m`` are seen as one.
     """
     samples = checkpoint(_sample_legs(fixes, spacing_m / _CELLS_PER_SPACING))
-    claims = materialize(_claim_cells(samples, spacing_m, min_vessels))
+    claims = materialize(_claim_cells(samples, spacing_m))
     links = materialize(_measure_links(samples.join(claims, "cell"), spacing_m, min_vessels))
     return _string_into_lanes(checkpoint(_without_shortcuts(links)))
 
@@ -62,7 +67,9 @@ def _sample_legs(fixes: DataFrame, cell_m: float) -> DataFrame:
     pieces = F.ceil(F.col("step_m") / cell_m)
     share = F.col("piece") / pieces
     lat = F.col("prev_latitude") + share * (F.col("latitude") - F.col("prev_latitude"))
-    lon = wrap_degrees(F.col("prev_longitude") + share * degrees_east("prev_longitude", "longitude"))
+    lon = wrap_degrees(
+        F.col("prev_longitude") + share * degrees_east("prev_longitude", "longitude")
+    )
     along = (
         with_legs(fixes)
         .withColumn("run", F.count_if(~sailing).over(within_day("mmsi")))
@@ -75,30 +82,40 @@ def _sample_legs(fixes: DataFrame, cell_m: float) -> DataFrame:
     )
 
 
-def _claim_cells(samples: DataFrame, spacing_m: float, min_vessels: int) -> DataFrame:
-    """Each busy ``cell`` with its nearest ``waypoint``, a struct of node id and position."""
+def _claim_cells(samples: DataFrame, spacing_m: float) -> DataFrame:
+    """Each sailed ``cell`` with its nearest ``waypoint``, a struct of node id and position.
+
+    In each pass, the free cells that are busier than all free cells around them become waypoints
+    and take those cells. The few left after the last pass only make a link somewhat longer.
+    """
     lat, lon = direction_of(*map(F.avg, unit_vector("latitude", "longitude")))
+    lot = F.pmod(F.xxhash64("cell"), F.lit(1 << 24)) / (1 << 24)
     cells = checkpoint(
-        samples.groupBy("cell")
-        .agg(F.count_distinct("mmsi").alias("n_vessels"), lat.alias("latitude"), lon.alias("longitude"))
-        .withColumn("priority", F.struct("n_vessels", F.xxhash64("cell").alias("lot")))
+        samples.groupBy("cell").agg(
+            (F.count_distinct("mmsi") + lot).alias("traffic"),
+            lat.alias("latitude"),
+            lon.alias("longitude"),
+        )
     )
-    busy = cells.filter(F.col("n_vessels") >= min_vessels)
-    around = materialize(neighbours(busy, cells, spacing_m, spacing_m))
-    contest, claims = around, around.limit(0)
-    for _ in range(_PEAK_PASSES):
-        top = F.max("b.priority").over(Window.partitionBy("a.cell"))
-        peaks = contest.withColumn("top", top).filter(F.col("a.priority") == F.col("top"))
-        won = around.join(peaks.select(F.col("a.cell").alias("peak")), F.expr("a.cell = peak"), "semi")
-        claims = materialize(claims.union(won))
-        taken = claims.select(F.col("b.cell").alias("taken"))
-        contest = around
-        for side in "ab":
-            contest = contest.join(taken, F.col(side).cell == F.col("taken"), "left_anti")
-    waypoint = F.struct(F.col("a.cell").alias("node"), "a.latitude", "a.longitude")
-    return claims.groupBy("b.cell").agg(
-        F.min_by(waypoint, F.struct("distance_m", "a.cell")).alias("waypoint")
+    around = materialize(
+        neighbours(cells, cells, spacing_m, spacing_m).select(
+            F.col("a.cell").alias("centre"),
+            "b.cell",
+            (F.col("a.traffic") >= F.col("b.traffic")).alias("busier"),
+            F.struct(F.col("a.cell").alias("node"), "a.latitude", "a.longitude").alias("waypoint"),
+            "distance_m",
+        )
     )
+    claims = around.limit(0)
+    for _ in range(_PEAK_PASSES):
+        taken = claims.select("cell").distinct()
+        free = around.join(taken, "cell", "left_anti").join(
+            taken.toDF("centre"), "centre", "left_anti"
+        )
+        peaks = free.groupBy("centre").agg(F.every("busier").alias("wins")).filter("wins")
+        claims = materialize(claims.unionByName(around.join(peaks, "centre", "left_semi")))
+    nearest = F.min_by("waypoint", F.struct("distance_m", "centre"))
+    return claims.groupBy("cell").agg(nearest.alias("waypoint"))
 
 
 def _measure_links(samples: DataFrame, spacing_m: float, min_vessels: int) -> DataFrame:
@@ -107,7 +124,9 @@ def _measure_links(samples: DataFrame, spacing_m: float, min_vessels: int) -> Da
     transits = (
         samples.withColumn("came_from", F.lag("waypoint").over(passage))
         .filter(F.col("came_from.node") != F.col("waypoint.node"))
-        .withColumns({"a": F.least("came_from", "waypoint"), "b": F.greatest("came_from", "waypoint")})
+        .withColumns(
+            {"a": F.least("came_from", "waypoint"), "b": F.greatest("came_from", "waypoint")}
+        )
     )
     east, north = flat_offset_m("a.latitude", "a.longitude", "latitude", "longitude")
     axis_east, axis_north = flat_offset_m("a.latitude", "a.longitude", "b.latitude", "b.longitude")
@@ -115,7 +134,10 @@ def _measure_links(samples: DataFrame, spacing_m: float, min_vessels: int) -> Da
     leftward = (north * axis_east - east * axis_north) / (length * length)
     left = F.col("left")
     gate = displace(
-        "a.latitude", "a.longitude", axis_east / 2 - left * axis_north, axis_north / 2 + left * axis_east
+        "a.latitude",
+        "a.longitude",
+        axis_east / 2 - left * axis_north,
+        axis_north / 2 + left * axis_east,
     )
     return (
         transits.groupBy("a", "b")

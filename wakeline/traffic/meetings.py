@@ -65,7 +65,9 @@ def find_close_passes(points: DataFrame) -> DataFrame:
     )
     a, b = F.col("a"), F.col("b")
     a_is_faster = F.struct(a.radius_m, a.mmsi) > F.struct(b.radius_m, b.mmsi)
-    pairs = neighbours(movers, movers, F.col("radius_m"), MAX_START_APART_M / 2, ["tick"], a_is_faster)
+    pairs = neighbours(
+        movers, movers, F.col("radius_m"), MAX_START_APART_M / 2, ["tick"], a_is_faster
+    )
 
     east_scale = F.cos(F.radians((a.latitude + b.latitude) / 2)) * METRES_PER_DEGREE
     x0 = degrees_east(a.longitude, b.longitude) * east_scale

@@ -13,7 +13,8 @@ _PAIR = ["mmsi_a", "mmsi_b", "n_cells_a", "n_cells_b"]
 
 def footprints(fixes: DataFrame, cells_per_degree: int = 16, min_sog: float = 3) -> DataFrame:
     """The distinct grid cells in which each vessel was under way."""
-    return fixes.filter(F.col("sog") >= min_sog).select("mmsi", *grid_cell(cells_per_degree)).distinct()
+    under_way = fixes.filter(F.col("sog") >= min_sog)
+    return under_way.select("mmsi", *grid_cell(cells_per_degree)).distinct()
 
 
 def similar_footprints(cells: DataFrame, threshold: float = 0.5, min_cells: int = 10) -> DataFrame:
@@ -51,15 +52,21 @@ def _candidates(cells: DataFrame, threshold: float, min_cells: int) -> DataFrame
     share = threshold * (1 - 1e-9)
     prefixes = checkpoint(
         cells.join(visitors, _CELL)
-        .withColumns({"n_cells": F.count("*").over(vessel), "rest": F.row_number().over(busiest_first)})
+        .withColumns(
+            {"n_cells": F.count("*").over(vessel), "rest": F.row_number().over(busiest_first)}
+        )
         .filter((size >= min_cells) & (rest >= share * size))
     )
     entry = F.struct("n_cells", "mmsi", "rest")
     larger = prefixes.select(*_CELL, entry.alias("big"))
-    smaller = prefixes.filter(rest >= 2 * share / (1 + share) * size).select(*_CELL, entry.alias("small"))
+    smaller = prefixes.filter(rest >= 2 * share / (1 + share) * size).select(
+        *_CELL, entry.alias("small")
+    )
     big, small = F.col("big"), F.col("small")
     overlap_needed = (big.n_cells + small.n_cells) * (share / (1 + share))
-    first, second = (F.when(big.mmsi < small.mmsi, x).otherwise(y) for x, y in ((big, small), (small, big)))
+    first, second = (
+        F.when(big.mmsi < small.mmsi, x).otherwise(y) for x, y in ((big, small), (small, big))
+    )
     return (
         join_in_blocks(larger, smaller, _CELL)
         .filter((small < big) & (F.least(big.rest, small.rest) >= overlap_needed))

@@ -81,13 +81,14 @@ def furthest_travelled(index: DataFrame, groups: DataFrame, count: int = 10) ->
 def turnover(index: DataFrame) -> DataFrame:
     """Per calendar day: the vessels active, new, back and gone, and those active within a week."""
     history = Window.partitionBy("mmsi").orderBy("date")
+    to_next = F.date_diff(F.lead("date").over(history), "date")
     since, until, ahead = F.col("since"), F.col("until"), F.col("ahead")
     # An active day speaks for its vessel until the next one, and for a week at most.
     patterns = (
         index.select(
             "date",
             F.date_diff("date", F.lag("date").over(history)).alias("since"),
-            F.least(F.date_diff(F.lead("date").over(history), "date"), F.lit(WEEK_DAYS)).alias("until"),
+            F.least(to_next, F.lit(WEEK_DAYS)).alias("until"),
         )
         .groupBy("date", "since", "until")
         .count()
@@ -103,7 +104,9 @@ def turnover(index: DataFrame) -> DataFrame:
     counts = (
         patterns.withColumn("ahead", F.explode(F.sequence(F.lit(0), until - 1)))
         .groupBy(F.date_add("date", ahead).alias("date"))
-        .agg(*(F.sum(F.when(met, F.col("count"))).alias(name) for name, met in counted_when.items()))
+        .agg(
+            *(F.sum(F.when(met, F.col("count"))).alias(name) for name, met in counted_when.items())
+        )
     )
     every_day = F.sequence(F.unix_date(F.min("date")), F.unix_date(F.max("date")))
     calendar = patterns.select(F.explode(every_day).alias("epoch_day")).select(

@@ -53,7 +53,9 @@ def check_identifiers(broadcasts: DataFrame) -> DataFrame:
 def _folded_values(counted: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Turn text columns into rows of ``field`` and comparable ``value``, leaving out blank ones."""
     others = [name for name in counted.columns if name not in fields]
-    values = F.create_map(*(part for name in fields for part in (F.lit(name), fold_text(F.col(name)))))
+    values = F.create_map(
+        *(part for name in fields for part in (F.lit(name), fold_text(F.col(name))))
+    )
     return counted.select(*others, F.explode(values).alias("field", "value")).dropna(subset="value")
 
 
@@ -89,9 +91,8 @@ def link_identities(broadcasts: DataFrame) -> DataFrame:
     vessels share costs a link each and not a link per pair.
     """
     sent = materialize(broadcasts.select("mmsi", "imo", "call_sign").distinct())
-    claims = _folded_values(sent.filter(F.col("mmsi") != PLACEHOLDER_ID), ["imo", "call_sign"]).filter(
-        (F.col("field") != "imo") | is_sound_imo(F.col("value"))
-    )
+    values = _folded_values(sent.filter(F.col("mmsi") != PLACEHOLDER_ID), ["imo", "call_sign"])
+    claims = values.filter((F.col("field") != "imo") | is_sound_imo(F.col("value")))
     shared = (
         claims.groupBy("field", "value")
         .agg(F.min("mmsi").alias("least"), F.max("mmsi").alias("greatest"))

@@ -23,9 +23,20 @@ def latest_claim(name: str) -> Column:
     return F.max(F.when(F.col(name).isNotNull(), claim))
 
 
+def _last_sent(broadcasts: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of some columns with its count and last time.
+
+    Unlike a maximum of structs this needs no sort, and it leaves only a few rows per vessel.
+    """
+    return broadcasts.groupBy(*columns).agg(
+        F.max("timestamp").alias("timestamp"), F.count("*").alias("message_count")
+    )
+
+
 def latest_values(broadcasts: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per ``mmsi`` with the latest non-null value of each named column."""
-    return broadcasts.groupBy("mmsi").agg(*(latest_claim(name).value.alias(name) for name in names))
+    latest = [latest_claim(name).value.alias(name) for name in names]
+    return _last_sent(broadcasts, "mmsi", *names).groupBy("mmsi").agg(*latest)
 
 
 def with_group(vessels: DataFrame, type_codes: DataFrame) -> DataFrame:
@@ -39,15 +50,18 @@ def vessel_groups(broadcasts: DataFrame, type_codes: DataFrame) -> DataFrame:
     The result is stored, so that a join with it is a broadcast if it is small and can otherwise
     be split for busy ids.
     """
-    # Unlike a maximum of structs, this first step is a plain hash aggregate that needs no sort.
-    last_sent = broadcasts.groupBy("mmsi", "vessel_type").agg(F.max("timestamp").alias("timestamp"))
-    types = latest_values(last_sent, ["vessel_type"])
+    types = latest_values(broadcasts, ["vessel_type"])
     return materialize(with_group(types, type_codes).select("mmsi", "vessel_group"))
 
 
 def _daily_claims(broadcasts: DataFrame) -> DataFrame:
-    return broadcasts.groupBy("mmsi", "date").agg(
-        *(latest_claim(name).alias(name) for name in IDENTITY), F.count("*").alias("message_count")
+    return (
+        _last_sent(broadcasts, "mmsi", "date", *IDENTITY)
+        .groupBy("mmsi", "date")
+        .agg(
+            *(latest_claim(name).alias(name) for name in IDENTITY),
+            F.sum("message_count").alias("message_count"),
+        )
     )
 
 

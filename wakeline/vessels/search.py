@@ -14,7 +14,8 @@ _SEARCHED_LISTS = {"vessel_name": "vessel_names", "imo": "imos", "call_sign": "c
 
 def _terms(field: str, texts: Column) -> Column:
     return F.transform(
-        texts, lambda text: F.struct(F.lit(field).alias("search_field"), fold_text(text).alias("term"))
+        texts,
+        lambda text: F.struct(F.lit(field).alias("search_field"), fold_text(text).alias("term")),
     )
 
 
@@ -32,7 +33,9 @@ def search_index(index: DataFrame, lookups: DataFrame) -> DataFrame:
         fold_text(text)
     )
     found = ("mmsi", "date", "message_count", "first_timestamp", "last_timestamp")
-    in_range = F.col("date").between(F.coalesce("start_date", "date"), F.coalesce("end_date", "date"))
+    in_range = F.col("date").between(
+        F.coalesce("start_date", "date"), F.coalesce("end_date", "date")
+    )
     return (
         index.select(*found, F.inline_outer(F.array_distinct(terms)))
         .join(lookups.withColumn("term", wanted), ["search_field", "term"])
@@ -42,7 +45,7 @@ def search_index(index: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def export_matches(broadcasts: DataFrame, matches: DataFrame, folder: str) -> DataFrame:
-    """Write all broadcasts of the vessel-days that ``search_index`` found, sorted, to a new folder."""
+    """Write the broadcasts of the vessel-days in ``matches``, sorted, to a new folder."""
     wanted = matches.groupBy("mmsi", "date").agg(F.count("*").alias("n_lookups"))
     extract = broadcasts.join(materialize(wanted), ["mmsi", "date"])
     order = ["mmsi", "timestamp"]

@@ -25,9 +25,8 @@ def _filed_requests(requests: DataFrame) -> DataFrame:
     def side(low: Column, high: Column) -> Column:
         return F.struct(low.alias("west"), high.alias("east"))
 
-    sides = F.when(west > east, F.array(side(west, F.lit(180.0)), side(F.lit(-180.0), east))).otherwise(
-        F.array(side(west, east))
-    )
+    halves = F.array(side(west, F.lit(180.0)), side(F.lit(-180.0), east))
+    sides = F.when(west > east, halves).otherwise(F.array(side(west, east)))
     duration = F.unix_seconds(end) - F.unix_seconds(start)
     fitting = [F.when(duration <= _MAX_SLOTS * length, length) for length in _SLOT_SECONDS[:-1]]
     slot_s = F.coalesce(*fitting, F.lit(_SLOT_SECONDS[-1]))

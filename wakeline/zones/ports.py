@@ -83,7 +83,14 @@ def find_calls(fixes: DataFrame, zones: DataFrame) -> DataFrame:
         .withColumn("duration_s", seconds_between("arrival", "departure"))
         .filter(F.col("duration_s") >= MIN_CALL_S)
         .select(
-            "mmsi", "arrival", "departure", "zone_id", "duration_s", "n_fixes", "draft_in", "draft_out"
+            "mmsi",
+            "arrival",
+            "departure",
+            "zone_id",
+            "duration_s",
+            "n_fixes",
+            "draft_in",
+            "draft_out",
         )
     )
 
@@ -131,7 +138,9 @@ def occupancy(calls: DataFrame) -> DataFrame:
     dawn, dusk = day_start_s("day"), day_start_s("day") + DAY_S
     start = F.greatest(arrives, dawn)
 
-    def event(at: Column, change: int, arrival: Column, departure: Column, seconds: Column) -> Column:
+    def event(
+        at: Column, change: int, arrival: Column, departure: Column, seconds: Column
+    ) -> Column:
         values = {
             "second": at,
             "change": F.lit(change),

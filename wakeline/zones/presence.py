@@ -66,13 +66,14 @@ def crossings(fixes: DataFrame, zones: PolygonIndex) -> DataFrame:
     """
     linked = with_adjacent(fixes, "mmsi", following=REPORT_ORDER)
 
-    def proposal(event: str, prefix: str) -> Column:
+    def proposal(prefix: str, enters: bool) -> Column:
         place = [F.col(prefix + name).alias(name) for name in REPORT_ORDER]
-        return F.struct(*place, F.lit(event == "enter").alias("enters"))
+        return F.struct(*place, F.lit(enters).alias("enters"))
 
+    proposals = F.array(proposal("", enters=True), proposal("next_", enters=False))
     return (
         zones.locate(linked)
-        .select("mmsi", "zone_id", F.inline(F.array(proposal("enter", ""), proposal("exit", "next_"))))
+        .select("mmsi", "zone_id", F.inline(proposals))
         .filter(F.col("timestamp").isNotNull())
         .groupBy("mmsi", "zone_id", *REPORT_ORDER)
         .agg(F.count("*").alias("proposals"), F.some("enters").alias("enters"))
