@@ -10,10 +10,10 @@ from wakeline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone far from UTC, so that any reliance on the zone shows."""
+    """A local session that retries a failed task, in a zone that exposes any reliance on it."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import (
@@ -23,9 +24,12 @@ from tests.odd_rows import odd_archives
 from wakeline import schema
 from wakeline.plans import convert
 from wakeline.plans.audit import check_index
-from wakeline.plans.load import load_delivery
+from wakeline.plans.load import import_broadcasts, load_delivery
 from wakeline.reports.broadcasts import to_broadcasts
+from wakeline.scratch import shared_folder
+from wakeline.sources import storage
 from wakeline.sources.archives import ArchiveFault
+from wakeline.sources.geoparquet import write_batches
 from wakeline.sources.lake import BROADCASTS, Lake
 
 DAY_S = 86400
@@ -61,6 +65,7 @@ def test_one_archive_becomes_sorted_geoparquet_and_an_index(spark, tmp_path):
     } == {"ZSTD"}
     assert Lake(spark, data_dir).broadcasts().count() == 6
     assert [child.name for child in data_dir.iterdir()] == ["parquet"]
+    assert not list(Path(shared_folder(spark)).glob("_work-*"))
     assert len(run_sql(None, f"FROM '{tmp_path}/*/parquet/broadcasts/**/*.parquet'")) == 6
 
 
@@ -119,6 +124,16 @@ def test_replacing_days_shrinks_and_empties_them_and_spares_the_rest(spark, tmp_
     assert [row.mmsi for row in lake.broadcasts(end=datetime.date(2025, 1, 3)).collect()] == [7]
 
 
+def test_broadcasts_in_another_layout_can_be_imported(spark, tmp_path):
+    broadcasts = to_broadcasts(reports_frame(spark, TRIP))
+    (tmp_path / "old/2025").mkdir(parents=True)
+    pq.write_table(broadcasts.toArrow(), tmp_path / "old/2025/ais-2025-01-02.parquet")
+    lake = Lake(spark, tmp_path / "new")
+    import_broadcasts(lake, tmp_path / "old")
+    assert_same_rows(lake.broadcasts().drop(*schema.SPATIAL_COLUMNS), broadcasts)
+    assert lake.index().count() == 2
+
+
 def test_a_failed_write_leaves_the_old_day(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     lake.replace_days(BROADCASTS, to_broadcasts(reports_frame(spark, TRIP)))
@@ -131,6 +146,28 @@ def test_a_failed_write_leaves_the_old_day(spark, tmp_path):
     assert file_states(tmp_path) == before
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tasks_that_die_after_writing_double_nothing(spark, tmp_path, monkeypatch):
+    def dying_once(action):
+        def act(*arguments):
+            result = action(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("the executor is lost")
+            return result
+
+        return act
+
+    # The library's functions travel with their tasks, and so do these replacements.
+    monkeypatch.setattr(storage, "move_file", dying_once(storage.move_file))
+    monkeypatch.setattr("wakeline.sources.lake.write_batches", dying_once(write_batches))
+    archive = zstd_bytes(csv_bytes(TRIP))
+    write_files(tmp_path, {f"raw/2025/ais-2025-01-0{day}.csv.zst": archive for day in (1, 2)})
+    convert.convert_folders(spark, tmp_path)
+    lake = Lake(spark, tmp_path)
+    findings = check_index(lake.broadcasts(), lake.index()).collect()
+    assert [(row.n_broadcasts, row.consistent) for row in findings] == [(6, True)] * 2
+
+
 def test_a_restart_finishes_what_the_audit_finds_unfinished(spark, tmp_path):
     archive = zstd_bytes(csv_bytes(TRIP))
     write_files(tmp_path, {f"raw/2025/ais-2025-01-0{day}.csv.zst": archive for day in (1, 2)})

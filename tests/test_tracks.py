@@ -45,6 +45,7 @@ def test_track_lines_hold_every_fix_in_order(spark, tables_dir, tracks):
     ]
     lines = queries.track_lines(spark, tables_dir)
     assert_same_rows(lines, expected)
+    assert dict(lines.dtypes)["track_no"] == "int"
     assert all(
         b'"LineString"' in pq.read_metadata(name).metadata[b"geo"] for name in lines.inputFiles()
     )

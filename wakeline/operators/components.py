@@ -44,7 +44,9 @@ def _merge_locally(links: DataFrame, limit: int) -> DataFrame:
         if held:
             yield _to_stars(pa.concat_batches(held))
 
-    return links.hint("rebalance", "root").mapInArrow(merge, "node bigint, root bigint").distinct()
+    # Sorting makes a task that has to run again cut its edges at the same places as before.
+    in_order = links.hint("rebalance", "root").sortWithinPartitions("root", "node")
+    return in_order.mapInArrow(merge, "node bigint, root bigint").distinct()
 
 
 def _to_stars(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -6,59 +6,60 @@ key of a few megabytes can keep one task busy for hours without ever looking lar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.scratch import materialize
 
 BLOCK_ROWS = 2000
 
+_BLOCKS_PER_TASK = 16
+_MAX_TASKS = 100_000
+
 
 def join_in_blocks(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Inner join in which each crowded key is cut into blocks of bounded size on both sides.
 
-    Both inputs are evaluated more than once, so they should be cheap to read again.
+    The number of tasks follows the number of pairs. Both inputs are evaluated more than once, so
+    they should be cheap to read again.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
-    )
-    n_left, n_right = F.col("n_left"), F.col("n_right")
-    crowded = (
-        sides.groupBy(*keys)
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .filter(n_left.cast("double") * n_right > block_rows**2)
-        .select(
-            *keys,
-            F.ceil(n_left / block_rows).alias("left_blocks"),
-            F.ceil(n_right / block_rows).alias("right_blocks"),
+    keys, block_pairs = list(keys), block_rows**2
+    counts = _count_sides(left, right, keys)
+    total, most = counts.agg(F.zeroifnull(F.sum("pairs")), F.zeroifnull(F.max("pairs"))).first()
+    if most > block_pairs:
+        blocks = [F.ceil(F.col(f"n_{side}") / block_rows).alias(side) for side in ("left", "right")]
+        crowded = materialize(
+            counts.filter(F.col("pairs") > block_pairs).select(
+                *keys, F.struct(*blocks).alias("blocks")
+            )
         )
-    )
-    if crowded.isEmpty():
-        return left.join(right.hint("merge"), list(keys))
+        left = _deal(left, crowded, keys, own="left", other="right")
+        right = _deal(right, crowded, keys, own="right", other="left")
+        keys = [*keys, "left_block", "right_block"]
+    if total > block_pairs:
+        usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(usual, min(int(total / block_pairs / _BLOCKS_PER_TASK), _MAX_TASKS))
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys).drop("left_block", "right_block")
 
-    crowded = materialize(crowded)
-    block_keys = [*keys, "left_block", "right_block"]
-    # A fixed number of partitions keeps the blocks from being merged again for their small size.
-    spark = left.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
 
-    def blocks_of(side: str) -> Column:
-        return F.coalesce(f"{side}_blocks", F.lit(1))
+def _count_sides(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        left.select(*keys, F.lit(True).alias("is_left"))
+        .unionByName(right.select(*keys, F.lit(False).alias("is_left")))
+        .groupBy(*keys)
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .withColumn("pairs", F.col("n_left").cast("double") * F.col("n_right"))
+    )
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(crowded, list(keys), "left")
-            .select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), blocks_of(own)).alias(f"{own}_block"),
-                F.explode(F.sequence(F.lit(0), blocks_of(other) - 1)).alias(f"{other}_block"),
-            )
-            .repartition(tasks, *block_keys)
-        )
 
-    left, right = deal(left, "left", "right"), deal(right, "right", "left")
-    return left.join(right.hint("merge"), block_keys).drop("left_block", "right_block")
+def _deal(rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Put each row in one block of its own side, and copy it for each block of the other."""
+    n_own, n_other = (F.coalesce(F.col("blocks")[side], F.lit(1)) for side in (own, other))
+    return rows.join(crowded, keys, "left").select(
+        *rows.columns,
+        F.pmod(F.xxhash64(*rows.columns), n_own).alias(f"{own}_block"),
+        F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_block"),
+    )

@@ -14,7 +14,7 @@ from wakeline.functions.parsing import file_date
 from wakeline.plans.load import load_days, rebuild_index
 from wakeline.reports.broadcasts import type_records
 from wakeline.reports.quality import count_records
-from wakeline.scratch import checkpoint, materialize
+from wakeline.scratch import checkpoint, materialize, scratch_scope
 from wakeline.sources import storage
 from wakeline.sources.archives import ArchiveFault, feed_of, file_name_of, find_archives, unpack
 from wakeline.sources.folders import SOLE_FEED, DataFolders
@@ -35,7 +35,7 @@ class Conversion:
     @property
     def winners(self) -> DataFrame:
         """``path``, ``feed`` and ``date`` of the one archive that supplies each day."""
-        return self.status.filter(F.col("outcome") == CONVERTED).select("path", *FEED_DAY)
+        return _winners(self.status)
 
     def broadcasts(self, chosen: DataFrame) -> DataFrame:
         """The typed broadcasts of some of the ``winners``, with their ``feed``."""
@@ -45,7 +45,8 @@ class Conversion:
     def store(self, lake: Lake, chosen: DataFrame | None = None) -> None:
         """Replace, in both trees, the days of all ``winners`` or of the chosen ones."""
         chosen = self.winners if chosen is None else chosen
-        load_days(lake, self.broadcasts(chosen), days_of(chosen))
+        if not chosen.isEmpty():
+            load_days(lake, self.broadcasts(chosen), days_of(chosen))
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,10 @@ class ConvertedDay:
     n_dropped: int
 
 
+def _winners(status: DataFrame) -> DataFrame:
+    return status.filter(F.col("outcome") == CONVERTED).select("path", *FEED_DAY)
+
+
 def source_of(path: str) -> Column:
     """An archive's path within its own data folder, as the lake's receipts record it."""
     return F.substring(path, F.instr(path, "/") + 1, F.length(path))
@@ -111,6 +116,14 @@ def validate_folders(spark: SparkSession, data_dir: str, year: int | None = None
     return validate(find_archives(spark, folders, year), folders)
 
 
+def convert_listed(archives: DataFrame, folders: DataFolders, lake: Lake) -> DataFrame:
+    """Validate some archives, store the winners in the lake, and return the status of all."""
+    with scratch_scope(lake.spark):
+        conversion = validate(archives, folders)
+        conversion.store(lake)
+        return checkpoint(conversion.status)
+
+
 def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> ConvertedDay:
     """Convert one day's archive, from anywhere, into the lake of a data folder.
 
@@ -124,12 +137,10 @@ def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> Convert
     listing = spark.range(1).select(
         F.lit(f"{SOLE_FEED}/{name}").alias("path"), F.lit(size).alias("size_bytes")
     )
-    conversion = validate(listing, DataFolders(folder, per_feed=False))
-    status = conversion.status.first()
+    lake = Lake(spark, data_dir)
+    status = convert_listed(listing, DataFolders(folder, per_feed=False), lake).first()
     if status.outcome != CONVERTED:
         raise ArchiveFault(status.outcome, f"{name}: {status.error}")
-    lake = Lake(spark, data_dir)
-    conversion.store(lake)
     return ConvertedDay(
         broadcasts_dir=lake.folders.locate(BROADCASTS.day_path(SOLE_FEED, status.date)),
         index_dir=lake.folders.locate(INDEX.day_path(SOLE_FEED, status.date)),
@@ -141,11 +152,11 @@ def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> Convert
 def convert_folders(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Convert the archives of one year's raw folder, or of all years, and return their status.
 
-    Faulty files are reported and leave no rows. A missing or empty folder converts nothing.
+    Faulty files are reported and leave no rows. A missing or empty folder converts nothing. Raw
+    files are never removed; the status tells a retention job which ones are safely in the lake.
     """
-    conversion = validate_folders(spark, data_dir, year)
-    conversion.store(Lake(spark, data_dir))
-    return conversion.status
+    lake = Lake(spark, data_dir)
+    return convert_listed(find_archives(spark, lake.folders, year), lake.folders, lake)
 
 
 def convert_dates(
@@ -154,9 +165,7 @@ def convert_dates(
     """Convert the archives named for an inclusive range of days, opening no others."""
     lake = Lake(spark, data_dir)
     at_hand = with_day(find_archives(spark, lake.folders))
-    conversion = validate(at_hand.filter(F.col("date").between(start, end)), lake.folders)
-    conversion.store(lake)
-    return conversion.status
+    return convert_listed(at_hand.filter(F.col("date").between(start, end)), lake.folders, lake)
 
 
 def convert_wanted(manifest: DataFrame, data_dir: str) -> DataFrame:
@@ -166,9 +175,8 @@ def convert_wanted(manifest: DataFrame, data_dir: str) -> DataFrame:
     """
     lake = Lake(manifest.sparkSession, data_dir)
     at_hand = with_day(find_archives(lake.spark, lake.folders))
-    conversion = validate(at_hand.join(manifest, FEED_DAY, "left_semi"), lake.folders)
-    conversion.store(lake)
-    return manifest.select(*FEED_DAY).join(conversion.winners, FEED_DAY, "left")
+    status = convert_listed(at_hand.join(manifest, FEED_DAY, "left_semi"), lake.folders, lake)
+    return manifest.select(*FEED_DAY).join(_winners(status), FEED_DAY, "left")
 
 
 def resume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
@@ -179,11 +187,12 @@ def resume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataF
     """
     lake = Lake(spark, data_dir)
     archives = checkpoint(with_day(find_archives(spark, lake.folders, year)).dropna(subset="date"))
-    days = materialize(lake.receipts(archives.select(*FEED_DAY).distinct()))
+    days = checkpoint(lake.receipts(archives.select(*FEED_DAY).distinct()))
     not_begun = days.filter(F.col("found") == "missing")
-    conversion = validate(archives.join(not_begun, FEED_DAY, "left_semi"), lake.folders)
-    new_days = days_of(conversion.winners)
-    lake.replace_days(BROADCASTS, conversion.broadcasts(conversion.winners), new_days)
     unindexed = days.filter(F.col("found") == "index_missing").drop("found")
-    rebuild_index(lake, new_days.unionByName(unindexed))
+    with scratch_scope(spark):
+        conversion = validate(archives.join(not_begun, FEED_DAY, "left_semi"), lake.folders)
+        new_days = days_of(conversion.winners)
+        lake.replace_days(BROADCASTS, conversion.broadcasts(conversion.winners), new_days)
+        rebuild_index(lake, new_days.unionByName(unindexed))
     return days.drop("source")

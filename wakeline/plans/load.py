@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from wakeline import schema
 from wakeline.functions.clock import is_one_of
 from wakeline.reports.broadcasts import to_broadcasts
 from wakeline.reports.index import to_index
 from wakeline.reports.quality import delivered_days
 from wakeline.scratch import checkpoint
+from wakeline.sources import storage
 from wakeline.sources.lake import BROADCASTS, FEED_DAY, INDEX, Lake
 
 
@@ -41,3 +43,10 @@ def load_delivery(lake: Lake, reports: DataFrame) -> None:
     other days stay as they are, and merging the same delivery again changes nothing.
     """
     load_days(lake, to_broadcasts(reports), checkpoint(delivered_days(reports)))
+
+
+def import_broadcasts(lake: Lake, folder: str) -> None:
+    """Adopt typed broadcasts that lie in a folder as Parquet, in any layout, and index them."""
+    reader = lake.spark.read.option("recursiveFileLookup", True)
+    broadcasts = reader.parquet(storage.spark_pattern(folder)).select(*schema.TYPED_COLUMNS)
+    load_days(lake, broadcasts, checkpoint(broadcasts.select("date").distinct()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.plans.audit import day_totals, zero_filled
-from wakeline.plans.convert import CONVERTED, validate
+from wakeline.plans.convert import CONVERTED, convert_listed
 from wakeline.plans.fetch import fetch_manifest, single_run, to_manifest
 from wakeline.scratch import checkpoint
 from wakeline.sources import storage
@@ -21,9 +21,9 @@ def _fetch_and_convert(
     manifest: DataFrame, raw_dir: str, lake: Lake, publisher: Publisher
 ) -> DataFrame:
     fetched = fetch_manifest(manifest, raw_dir, publisher)
-    conversion = validate(fetched.filter(F.col("outcome") != "failed"), DataFolders.at(raw_dir))
-    conversion.store(lake)
-    converted = conversion.status.select("path", F.col("outcome").alias("convert_outcome"))
+    at_hand = fetched.filter(F.col("outcome") != "failed")
+    status = convert_listed(at_hand, DataFolders.at(raw_dir), lake)
+    converted = status.select("path", F.col("outcome").alias("convert_outcome"))
     return fetched.join(converted, "path", "left").select(
         *FEED_DAY, F.col("outcome").alias("fetch_outcome"), "convert_outcome"
     )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make the jobs faster or their output easier to read.
+# No result depends on these; they only make the jobs faster or tidier.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -39,7 +39,7 @@ class ArchiveIngest:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Convert the files not seen yet, and with ``every`` keep watching at that interval."""
-        return launch(self._arrivals().writeStream.foreachBatch(self.absorb), self._state, every)
+        return launch(self._arrivals().writeStream, self.absorb, self._state, every)
 
     def absorb(self, arrivals: DataFrame, version: int) -> None:
         """Validate one batch of files and store the days that they win."""

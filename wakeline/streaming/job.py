@@ -6,6 +6,7 @@ touches. Every table is committed under the batch's number, which makes a replay
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline import schema
 from wakeline.reports.broadcasts import to_broadcasts
+from wakeline.scratch import scratch_scope
 from wakeline.sources import storage
 
 MAX_BATCH_BYTES = 64 << 30
@@ -26,10 +28,21 @@ def read_report_stream(
     return reader.schema(schema.RAW_REPORTS).parquet(storage.spark_pattern(inbox))
 
 
-def launch(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+def launch(
+    writer: DataStreamWriter,
+    absorb: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+) -> StreamingQuery:
     """Start or resume a stream: at an interval such as ``5 minutes``, or until it is drained."""
+
+    def absorb_and_tidy(batch: DataFrame, version: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            absorb(batch, version)
+
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", storage.spark_path(f"{folder}/checkpoint")).start()
+    location = storage.spark_path(f"{folder}/checkpoint")
+    return timed.foreachBatch(absorb_and_tidy).option("checkpointLocation", location).start()
 
 
 class ReportJob(ABC):
@@ -56,7 +69,7 @@ class ReportJob(ABC):
     def start(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on a stream of raw reports, going on from wherever an earlier run stopped."""
         writer = self.prepare(to_broadcasts(reports)).writeStream.outputMode(self.output_mode)
-        return launch(writer.foreachBatch(self.absorb), self.folder, every)
+        return launch(writer, self.absorb, self.folder, every)
 
     def replay(self, reports: DataFrame, deliveries: int = 3) -> DataFrame:
         """Stream a stored table through the job, and return the job's table afterwards.

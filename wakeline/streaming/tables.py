@@ -9,7 +9,9 @@ from wakeline import schema
 from wakeline.functions.clock import HOUR_S, floor_time, utc_day
 from wakeline.functions.geodesy import grid_cell
 from wakeline.reports.index import to_index
+from wakeline.scratch import materialize
 from wakeline.sources.commits import AppendTable, KeyedTable
+from wakeline.sources.folders import run_tasks
 from wakeline.streaming.job import ReportJob
 from wakeline.tracks.fixes import ranked_readings, unranked_readings, usable_reports
 
@@ -38,7 +40,7 @@ class LatestPositions(ReportJob):
             self.table.upsert(version, batch)
         else:
             # A replayed batch must still be run, or Spark's own state would fall behind.
-            batch.write.format("noop").mode("append").save()
+            run_tasks(batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -64,14 +66,16 @@ class DistinctReports(ReportJob):
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        arrived = batch.distinct().persist()
-        try:
-            days = [row.day for row in arrived.select("day").distinct().collect()]
-            seen = self.table.read(days)
-            same = [arrived[name].eqNullSafe(seen[name]) for name in arrived.columns]
-            self.table.append(version, arrived.join(seen, same, "left_anti"))
-        finally:
-            arrived.unpersist()
+        arrived = materialize(batch)
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        fresh = (
+            arrived.withColumn("seen", F.lit(False))
+            .unionByName(self.table.read(days).withColumn("seen", F.lit(True)))
+            .groupBy(*arrived.columns)
+            .agg(F.some("seen").alias("seen"))
+            .filter(~F.col("seen"))
+        )
+        self.table.append(version, fresh)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")

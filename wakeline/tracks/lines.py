@@ -14,7 +14,8 @@ TRACK = ["mmsi", "track_no"]
 def on_tracks(fixes: DataFrame, **also_counted: Column) -> DataFrame:
     """The fixes that lie on a leg, with their steps and ``track_no``, from 1 for each vessel."""
     joined = with_leg_ahead(fixes).filter(F.col("is_leg") | F.col("leg_ahead_s").isNotNull())
-    return with_running_counts(joined, "mmsi", track_no=~F.col("is_leg"), **also_counted)
+    counted = with_running_counts(joined, "mmsi", track_no=~F.col("is_leg"), **also_counted)
+    return counted.withColumn("track_no", F.col("track_no").cast("int"))
 
 
 def to_lines(fixes: DataFrame) -> DataFrame:

@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import seconds_between
 from wakeline.functions.geodesy import KNOT_MS, flat_offset_m
 from wakeline.functions.parsing import fold_text
-from wakeline.operators.columns import with_computed
+from wakeline.operators.columns import ascending, with_computed
 from wakeline.operators.components import connected_components
-from wakeline.operators.proximity import neighbours
+from wakeline.operators.proximity import home_cell, neighbours
 from wakeline.schema import REPORT_ORDER
 from wakeline.scratch import checkpoint, materialize
-from wakeline.tracks.fixes import MAX_LEG_S, one_per_second, usable_reports, with_legs
+from wakeline.tracks.fixes import MAX_LEG_S, usable_reports, with_legs
 from wakeline.vessels.identity import TEXT_FIELDS
 
-MIN_STRAND_REPORTS = 5
+MIN_STRAND_LENGTH = 5
 
+_SIGHTING_S = 60
+_SIGHTING_M = 100
 _MIN_LEG_SHARE = 0.8
 # Short gaps are closed first, so that frequent reports are not compared with a half hour's worth.
 _GAPS_S = (120, MAX_LEG_S)
@@ -33,31 +35,41 @@ _POSITION_ERROR_M = 300
 _STRANGER_COST_M = 2000
 _DRIFT_MS = 0.5
 _UNKNOWN_SPEED_MS = 12.0
-_MOTION = ("report", "mmsi", *REPORT_ORDER, "east_ms", "north_ms", "speed_ms")
+_MOTION = ("sighting", "mmsi", *REPORT_ORDER, "east_ms", "north_ms", "speed_ms")
 
 
 def split_hulls(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """The distinct usable reports of the given ``mmsi``, each with the ``hull_id`` that sent it."""
     ids = materialize(shared_ids.select("mmsi").distinct())
     reports = materialize(_reports_of(broadcasts, ids))
-    stranded = materialize(_with_strands(reports))
+    stranded = materialize(_with_strands(materialize(_to_sightings(reports))))
     hulls = connected_components(_strand_links(stranded)).toDF("strand", "hull_id")
-    return stranded.join(hulls, "strand", "left").select(
-        "mmsi",
-        F.coalesce("hull_id", "strand").alias("hull_id"),
-        *("timestamp", "latitude", "longitude", "sog", "cog", "vessel_name", "call_sign"),
+    senders = stranded.join(hulls, "strand", "left").select(
+        "sighting", F.coalesce("hull_id", "strand").alias("hull_id")
     )
+    return reports.join(senders, "sighting").select(
+        "mmsi", "hull_id", *REPORT_ORDER, "sog", "cog", *TEXT_FIELDS
+    )
+
 
+def _reports_of(broadcasts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The reports to untangle. Those alike in particulars, minute and spot share a ``sighting``."""
+    usable = usable_reports(broadcasts.join(ids, "mmsi", "left_semi"), keep=TEXT_FIELDS)
+    minute = F.floor(F.unix_seconds("timestamp") / _SIGHTING_S)
+    return (
+        usable.drop("status", "draft")
+        .withColumns({name: fold_text(F.col(name)) for name in TEXT_FIELDS})
+        .distinct()
+        .withColumn("particulars", F.xxhash64("mmsi", *TEXT_FIELDS))
+        .withColumn("sighting", F.xxhash64("particulars", minute, home_cell(_SIGHTING_M)))
+    )
 
-def _reports_of(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
-    usable = usable_reports(broadcasts.join(shared_ids, "mmsi", "left_semi"), keep=TEXT_FIELDS)
-    distinct = usable.withColumns({name: fold_text(F.col(name)) for name in TEXT_FIELDS}).distinct()
+
+def _to_sightings(reports: DataFrame) -> DataFrame:
+    """Let its first report stand for each sighting, which bounds how dense the joins can get."""
     speed, course = F.col("sog") * KNOT_MS, F.radians("cog")
-    return distinct.withColumns(
+    return _first_of(reports, "sighting", *REPORT_ORDER, "sog", "cog").withColumns(
         {
-            "report": F.xxhash64(*distinct.columns, *map(F.isnull, distinct.columns)),
-            "particulars": F.xxhash64("mmsi", *TEXT_FIELDS),
-            "is_blank": F.coalesce(*TEXT_FIELDS).isNull(),
             "east_ms": speed * F.sin(course),
             "north_ms": speed * F.cos(course),
             "speed_ms": F.coalesce(speed, F.lit(_UNKNOWN_SPEED_MS)),
@@ -65,65 +77,67 @@ def _reports_of(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
     )
 
 
-def _with_strands(reports: DataFrame) -> DataFrame:
-    as_vessels = reports.filter(~F.col("is_blank")).withColumn("mmsi", F.col("particulars"))
+def _with_strands(sightings: DataFrame) -> DataFrame:
+    """Add the ``strand``: the particulars if they move like one hull, else the sighting's chain."""
+    named = sightings.filter(F.coalesce(*TEXT_FIELDS).isNotNull())
+    one_a_second = _first_of(named, ["timestamp", "particulars"], "sighting")
     single_hulls = materialize(
-        with_legs(one_per_second(as_vessels))
+        with_legs(one_a_second.withColumn("mmsi", F.col("particulars")))
         .groupBy(F.col("mmsi").alias("particulars"))
         .agg(F.count_if("is_leg").alias("n_legs"), F.count("*").alias("n"))
         .filter(
-            (F.col("n") >= MIN_STRAND_REPORTS) & (F.col("n_legs") >= _MIN_LEG_SHARE * F.col("n"))
+            (F.col("n") >= MIN_STRAND_LENGTH) & (F.col("n_legs") >= _MIN_LEG_SHARE * F.col("n"))
         )
         .select("particulars", F.col("particulars").alias("strand"))
     )
-    loose = reports.join(single_hulls, "particulars", "left_anti").select("particulars", *_MOTION)
-    chains = connected_components(_chain(loose)).toDF("report", "chain")
+    loose = sightings.join(single_hulls, "particulars", "left_anti").select("particulars", *_MOTION)
+    chains = connected_components(_chain(loose)).toDF("sighting", "chain")
     return (
-        reports.join(single_hulls, "particulars", "left")
-        .join(chains, "report", "left")
-        .withColumn("strand", F.coalesce("strand", "chain", "report"))
+        sightings.join(single_hulls, "particulars", "left")
+        .join(chains, "sighting", "left")
+        .withColumn("strand", F.coalesce("strand", "chain", "sighting"))
     )
 
 
 def _chain(loose: DataFrame) -> DataFrame:
-    """Link reports with equal particulars into chains that never branch."""
-    links = loose.select(F.col("report").alias("tail"), F.col("report").alias("head")).limit(0)
+    """Link sightings with equal particulars into chains that never branch."""
+    links = loose.select(F.col("sighting").alias("tail"), F.col("sighting").alias("head")).limit(0)
     for gap_s in _GAPS_S:
         tails, heads = (
-            loose.join(links.select(F.col(end).alias("report")), "report", "left_anti")
+            loose.join(links.select(F.col(end).alias("sighting")), "sighting", "left_anti")
             for end in ("tail", "head")
         )
         fits = _fitting_pairs(tails, heads, gap_s, "particulars").filter(F.col("gap_s") > 0)
-        matched = _best_for("b.report", _best_for("a.report", fits))
-        links = materialize(links.union(matched.select("a.report", "b.report")))
+        matched = _best_for("b.sighting", _best_for("a.sighting", fits))
+        links = materialize(links.union(matched.select("a.sighting", "b.sighting")))
     return links
 
 
 def _strand_links(stranded: DataFrame) -> DataFrame:
     """Pairs of strands from one hull. Each strand picks one host, so bystanders never merge."""
-    place = F.struct("timestamp", "report")
+    place = F.struct("timestamp", "sighting")
     strands = stranded.groupBy("strand").agg(
-        (F.count("*") < MIN_STRAND_REPORTS).alias("is_scrap"),
-        F.min(place).report.alias("first_report"),
-        F.max(place).report.alias("last_report"),
+        (F.count("*") < MIN_STRAND_LENGTH).alias("is_scrap"),
+        F.min(place).sighting.alias("first_sighting"),
+        F.max(place).sighting.alias("last_sighting"),
     )
     marked = checkpoint(
         stranded.select("strand", *_MOTION, *TEXT_FIELDS).join(materialize(strands), "strand")
     )
-    openings = marked.filter(F.col("report") == F.col("first_report"))
+    openings = marked.filter(F.col("sighting") == F.col("first_sighting"))
     fits = checkpoint(
         _fitting_pairs(openings, marked.filter(~F.col("is_scrap")), MAX_LEG_S, "mmsi").withColumn(
             "cost", F.col("cost") + F.when(_look_alike(), 0).otherwise(_STRANGER_COST_M)
         )
     )
-    takes_over = (F.col("b.report") == F.col("b.last_report")) & (F.col("gap_s") < 0)
+    takes_over = (F.col("b.sighting") == F.col("b.last_sighting")) & (F.col("gap_s") < 0)
     picks = _best_for("a.strand", fits.filter(F.col("a.is_scrap") | takes_over))
     heirs = _best_for("b.strand", picks.filter(~F.col("a.is_scrap")))
     return picks.filter("a.is_scrap").union(heirs).select("a.strand", "b.strand")
 
 
 def _look_alike() -> Column:
-    """Whether reports ``a`` and ``b`` share a particular, if only as its beginning."""
+    """Whether sightings ``a`` and ``b`` share a particular, if only as its beginning."""
     a, b = F.col("a"), F.col("b")
     return F.greatest(
         *(a[name].startswith(b[name]) | b[name].startswith(a[name]) for name in TEXT_FIELDS)
@@ -131,7 +145,7 @@ def _look_alike() -> Column:
 
 
 def _fitting_pairs(probes: DataFrame, others: DataFrame, gap_s: int, same: str) -> DataFrame:
-    """Reports ``a`` and ``b``, close in time, that one hull can have sent, with a ``cost``."""
+    """Sightings ``a`` and ``b``, close in time, that can be of one hull, with a ``cost``."""
     slot = F.floor(F.unix_seconds("timestamp") / gap_s)
     reach = _POSITION_ERROR_M + (1.5 * F.col("speed_ms") + 4 * _DRIFT_MS) * gap_s
     pairs = neighbours(
@@ -160,6 +174,10 @@ def _fitting_pairs(probes: DataFrame, others: DataFrame, gap_s: int, same: str)
 
 
 def _best_for(chooser: str, pairs: DataFrame) -> DataFrame:
-    order = Window.partitionBy(chooser).orderBy("cost", "a.report", "b.report")
-    ranked = pairs.withColumn("rank", F.row_number().over(order))
-    return ranked.filter(F.col("rank") == 1).drop("rank")
+    return _first_of(pairs, chooser, "cost", "a.sighting", "b.sighting")
+
+
+def _first_of(rows: DataFrame, group: str | list[str], *order: str) -> DataFrame:
+    """The first row of each group. Spark drops all but each task's first before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*ascending(*order)))
+    return rows.withColumn("rank", rank).filter(F.col("rank") == 1).drop("rank")

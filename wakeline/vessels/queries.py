@@ -24,11 +24,11 @@ def read_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vessel_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all days into a new registry, the odd ones first and then the even, and read it."""
+    """Merge all days into a new registry in two loads, the halves of the month, and read it."""
     type_codes = read_table(spark, tables_dir, "type_codes")
     registry = Registry(spark, scratch_path(spark, "registry"), type_codes)
-    broadcasts, odd_day = build_broadcasts(spark, tables_dir), F.day("date") % 2 == 1
-    for days in (odd_day, ~odd_day):
+    broadcasts, first_half = build_broadcasts(spark, tables_dir), F.day("date") <= 15
+    for days in (first_half, ~first_half):
         registry.load(broadcasts.filter(days))
     return registry.read()
 
