@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import HOUR_S, multiples_between
+from wakeline.functions.clock import HOUR_S, multiples_between, utc_day
 from wakeline.functions.geodesy import degrees_east, wrap_degrees
-from wakeline.operators.timeline import with_adjacent
+from wakeline.operators.timeline import with_adjacent, with_margins
 from wakeline.tracks.fixes import with_legs
 
 TICK_S = 600
@@ -36,16 +36,23 @@ def resample(fixes: DataFrame, tick_s: int = TICK_S) -> DataFrame:
 def with_positions_at(points: DataFrame, **offsets_s: int) -> DataFrame:
     """Add ``<name>_lat`` and ``<name>_lon``: the vessel's resampled point so many seconds away.
 
-    They are null where there is no such point. The clock bounds the window: however much an id
-    sends, it has one point per tick, which at ten minutes is about 53,000 a year.
+    They are null where there is no such point.
     """
-    by_time = Window.partitionBy("mmsi").orderBy("epoch_s")
+    by_time = Window.partitionBy("mmsi", "day").orderBy("epoch_s")
     shifted = {
         f"{name}_{axis}": F.first(column).over(by_time.rangeBetween(offset, offset))
         for name, offset in offsets_s.items()
         for axis, column in (("lat", "latitude"), ("lon", "longitude"))
     }
-    return points.withColumn("epoch_s", F.unix_seconds("tick")).withColumns(shifted).drop("epoch_s")
+    timed = points.withColumns(
+        {"timestamp": F.col("tick"), "day": utc_day("tick"), "epoch_s": F.unix_seconds("tick")}
+    )
+    return (
+        with_margins(timed, -min(0, *offsets_s.values()), max(0, *offsets_s.values()))
+        .withColumns(shifted)
+        .filter(~F.col("borrowed"))
+        .select(*points.columns, *shifted)
+    )
 
 
 def snapshots(
