@@ -1,107 +1,104 @@
 """Forecasts learned from past traffic: where a vessel will be, and when it will arrive.
 
+Each starts from a physical guess and learns by how much the truth departs from it, as medians in
+contexts from the specific to the general. Medians shrug off the waits and detours that would drag
+a mean, and training is one aggregation per context, however much traffic there is.
+
 Both learn only from outcomes known before a cut-off time, and mark the other rows as ``test``.
 """
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.clock import seconds_between, utc_day
 from wakeline.functions.geodesy import KNOT_MS, displace, flat_offset_m, grid_cell, haversine_m
-from wakeline.models.classify import SEED
 from wakeline.operators.columns import with_computed
 from wakeline.scratch import checkpoint, materialize
 from wakeline.tracks.resample import TICK_S, with_positions_at
 
 HORIZON_S = 1800
+MIN_EXAMPLES = 5
 
+_CELL = ("cell_row", "cell_col")
 _SPEED_BAND_M = 300
 _SECTORS = 16
-_CELLS_PER_DEGREE = 32
-_MIN_EXAMPLES = 5
-
-_NOMINAL_SPEED_MS = 5.0
-_MIN_GUESS_S = 60
+_LEAST_SPEED_MS = 2.5
+_LEAST_GUESS_S = 60
 
 
 def _split(outcome_time: Column, cutoff: datetime.datetime) -> Column:
     return F.when(F.unix_seconds(outcome_time) < cutoff.timestamp(), "train").otherwise("test")
 
 
-def _gains(rows: DataFrame) -> DataFrame:
-    """The known coming moves as multiples, ``ahead`` and ``left``, of the last move."""
-    east, north = F.col("east"), F.col("north")
-    next_east, next_north = flat_offset_m("latitude", "longitude", "actual_lat", "actual_lon")
-    squared = east * east + north * north
-    return rows.filter(F.col("actual_lat").isNotNull() & (squared > 0)).withColumns(
-        {
-            "ahead": (next_east * east + next_north * north) / squared,
-            "left": (next_north * east - next_east * north) / squared,
-        }
-    )
+def _with_medians(
+    rows: DataFrame, contexts: Sequence[Sequence[str]], **targets: Column
+) -> DataFrame:
+    """Add ``learned``: the targets' medians in a row's first context with enough examples."""
+    examples = rows.filter(F.col("split") == "train").withColumns(targets)
+    examples = examples.dropna(subset=list(targets))
+    medians = F.struct(*(F.percentile_approx(name, 0.5, 200).alias(name) for name in targets))
+    trusted = F.when(F.count("*") >= MIN_EXAMPLES, medians).alias("in_context")
+    rows = rows.withColumn("learned", F.lit(None))
+    for keys in contexts:
+        table = materialize(examples.groupBy(*keys).agg(trusted).dropna())
+        rows = (
+            rows.join(table, list(keys), "left")
+            .withColumn("learned", F.coalesce("learned", "in_context"))
+            .drop("in_context")
+        )
+    return rows
 
 
 def forecast_positions(points: DataFrame, cutoff: datetime.datetime) -> DataFrame:
     """Predict each resampled point's position half an hour on, from its last ten minutes.
 
-    The coming move is expressed as multiples of the last one, ahead and to the left. The model is
-    the median of these per place and heading, which knows where lanes bend and where vessels slow
-    down. With too few examples there it uses the median per speed, and else dead reckoning.
+    The coming move is expressed as multiples of the last one, ahead and to the left. They are
+    learned per place and heading, which captures where lanes bend and where vessels slow down, and
+    failing that per speed. With nothing to go by, the forecast is dead reckoning.
     """
     shifted = with_positions_at(points, past=-TICK_S, actual=HORIZON_S).dropna(subset="past_lat")
     last_east, last_north = flat_offset_m("past_lat", "past_lon", "latitude", "longitude")
     east, north = F.col("east"), F.col("north")
     band = F.floor(F.hypot(east, north) / _SPEED_BAND_M)
-    sector = F.when(band > 0, F.floor(F.degrees(F.atan2(east, north)) * _SECTORS / 360))
+    sector = F.floor(F.degrees(F.atan2(east, north)) * _SECTORS / 360)
     rows = checkpoint(
         with_computed(shifted, east=last_east, north=last_north).select(
             "*",
             _split(F.timestamp_seconds(F.unix_seconds("tick") + HORIZON_S), cutoff).alias("split"),
-            F.least(band, F.lit(100)).alias("speed_band"),
-            F.coalesce(sector, F.lit(_SECTORS)).alias("sector"),
-            *grid_cell(_CELLS_PER_DEGREE),
+            band.alias("speed_band"),
+            F.when(band > 0, sector).otherwise(_SECTORS).alias("sector"),
+            *grid_cell(32),
         )
     )
 
-    examples = _gains(rows.filter(F.col("split") == "train"))
-    typical = F.struct(
-        *(F.percentile_approx(way, 0.5, 200).alias(way) for way in ("ahead", "left"))
+    next_east, next_north = flat_offset_m("latitude", "longitude", "actual_lat", "actual_lon")
+    squared = east * east + north * north
+    rows = _with_medians(
+        rows,
+        [(*_CELL, "sector"), ("speed_band",)],
+        ahead=F.try_divide(next_east * east + next_north * north, squared),
+        left=F.try_divide(next_north * east - next_east * north, squared),
     )
-    contexts = {"by_place": ["cell_row", "cell_col", "sector"], "by_speed": ["speed_band"]}
-    for name, keys in contexts.items():
-        learned = examples.groupBy(*keys).agg(
-            F.when(F.count("*") >= _MIN_EXAMPLES, typical).alias(name)
-        )
-        rows = rows.join(materialize(learned.dropna()), keys, "left")
-
-    steady = F.struct(F.lit(HORIZON_S / TICK_S).alias("ahead"), F.lit(0.0).alias("left"))
-    gain = F.coalesce(*contexts, steady)
-    move = gain.ahead * east - gain.left * north, gain.ahead * north + gain.left * east
+    ahead = F.coalesce("learned.ahead", F.lit(HORIZON_S / TICK_S))
+    left = F.zeroifnull("learned.left")
+    move = ahead * east - left * north, ahead * north + left * east
     lat, lon = displace("latitude", "longitude", *move)
-    return rows.select(
-        *("mmsi", "tick", "split", "latitude", "longitude", "actual_lat", "actual_lon"),
-        lat.alias("predicted_lat"),
-        lon.alias("predicted_lon"),
-    )
+    known = ("mmsi", "tick", "split", "latitude", "longitude", "actual_lat", "actual_lon")
+    return rows.select(*known, lat.alias("predicted_lat"), lon.alias("predicted_lon"))
 
 
 def _fixes_under_way(fixes: DataFrame, voyages: DataFrame, zones: DataFrame) -> DataFrame:
-    """The fixes strictly inside a voyage, with its ports' markers ``origin`` and ``target``."""
-    markers = zones.select("zone_id", F.struct("ref_lat", "ref_lon"))
+    """The fixes strictly inside a voyage, with the voyage and the marker of its destination."""
+    markers = zones.select(F.col("zone_id").alias("to_zone"), "ref_lat", "ref_lon")
     days = F.sequence(F.unix_date(utc_day("departure")), F.unix_date(utc_day("arrival")))
-    by_day = (
-        voyages.join(markers.toDF("from_zone", "origin"), "from_zone")
-        .join(markers.toDF("to_zone", "target"), "to_zone")
-        .withColumn("day", F.explode(F.transform(days, F.date_from_unix_date)))
-    )
-    instant = F.col("timestamp")
-    return fixes.join(by_day, ["mmsi", "day"]).filter(
-        (F.col("departure") < instant) & (instant < F.col("arrival"))
+    by_day = voyages.join(markers, "to_zone").withColumn(
+        "day", F.explode(F.transform(days, F.date_from_unix_date))
     )
+    inside = (F.col("departure") < F.col("timestamp")) & (F.col("timestamp") < F.col("arrival"))
+    return fixes.join(by_day, ["mmsi", "day"]).filter(inside)
 
 
 def forecast_arrivals(
@@ -109,36 +106,40 @@ def forecast_arrivals(
 ) -> DataFrame:
     """Predict, at each fix of a voyage, the seconds left until it reaches its destination.
 
-    A random forest learns by what factor the truth differs from a straight run at a nominal speed,
-    so that what it learns on one route carries over to routes of other lengths.
+    The guess is a straight run at the present speed. The factor on it is learned per destination
+    and place, which captures the usual way there, and failing that per distance, speed and course.
     """
-    to_go = haversine_m("latitude", "longitude", "target.ref_lat", "target.ref_lon")
-    made_good = haversine_m("origin.ref_lat", "origin.ref_lon", "latitude", "longitude")
-    elapsed = seconds_between("departure", "timestamp")
-    bearing = F.atan2(*flat_offset_m("latitude", "longitude", "target.ref_lat", "target.ref_lon"))
-    on_course = F.cos(F.radians("cog") - bearing)
-    speed = F.coalesce(F.col("sog") * KNOT_MS, made_good / elapsed)
-    features = [to_go, made_good, elapsed, made_good / elapsed, speed, on_course]
-
-    def or_zero(value: Column) -> Column:
-        return F.coalesce(F.nanvl(value, F.lit(None)), F.lit(0.0))
-
+    position, port = ("latitude", "longitude"), ("ref_lat", "ref_lon")
+    to_go_m = F.nanvl(haversine_m(*position, *port), F.lit(0.0))
+    speed_ms = F.col("sog") * KNOT_MS
+    off_course = F.acos(F.cos(F.radians("cog") - F.atan2(*flat_offset_m(*position, *port))))
+    bands = {
+        "distance_band": 1.5 * F.log2(1 + to_go_m / 1000),
+        "speed_band": F.sqrt(2 * speed_ms),
+        "course_band": 3 * F.sqrt(off_course),
+        "under_way": (speed_ms >= _LEAST_SPEED_MS).cast("int"),
+    }
     rows = checkpoint(
         _fixes_under_way(fixes, voyages, zones).select(
-            *("mmsi", "timestamp", "to_zone"),
+            "mmsi",
+            "timestamp",
+            "to_zone",
             _split(F.col("arrival"), cutoff).alias("split"),
             seconds_between("timestamp", "arrival").alias("remaining_s"),
-            (or_zero(to_go) / _NOMINAL_SPEED_MS + _MIN_GUESS_S).alias("guess_s"),
-            F.array(*map(or_zero, features)).alias("features"),
+            (to_go_m / F.greatest(speed_ms, F.lit(_LEAST_SPEED_MS))).alias("straight_s"),
+            *(F.coalesce(F.floor(value), F.lit(-1)).alias(name) for name, value in bands.items()),
+            *grid_cell(8),
         )
-    ).withColumn("features", array_to_vector("features"))
-    shown = ("mmsi", "timestamp", "to_zone", "split", "remaining_s")
-    train = rows.filter(F.col("split") == "train")
-    if train.isEmpty():
-        return rows.select(*shown, F.lit(None).cast("double").alias("predicted_s"))
-    forest = RandomForestRegressor(
-        numTrees=8, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="0.7", seed=SEED
     )
-    model = forest.fit(train.withColumn("label", F.log(F.col("remaining_s") / F.col("guess_s"))))
-    predicted = (F.exp("prediction") * F.col("guess_s")).alias("predicted_s")
-    return model.transform(rows).select(*shown, predicted)
+
+    guess_s = F.col("straight_s") + _LEAST_GUESS_S
+    has_examples = not rows.filter(F.col("split") == "train").isEmpty()
+    contexts = [
+        ("to_zone", *_CELL, "course_band", "under_way"),
+        ("distance_band", "speed_band", "course_band"),
+        ("under_way",),
+    ]
+    rows = _with_medians(rows, contexts, factor=F.col("remaining_s") / guess_s)
+    predicted = F.when(F.lit(has_examples), guess_s * F.coalesce("learned.factor", F.lit(1.0)))
+    known = ("mmsi", "timestamp", "to_zone", "split", "remaining_s")
+    return rows.select(*known, predicted.alias("predicted_s"))

@@ -4,7 +4,7 @@
 2. The busiest cell in each neighbourhood becomes a *waypoint*, and claims the cells around it.
 3. Wherever enough vessels pass from one waypoint's cells to another's, the two are joined by a
    *link*. The mean place of passing lies on the centre line, and the spread gives the width.
-4. Links are strung into lanes, which run between junctions and open ends.
+4. Shortcuts and spurs are dropped, and the links are strung into lanes between junctions and ends.
 
 From the second step on, all tables are bounded by the area of the sea, not by the traffic.
 """
@@ -58,7 +58,7 @@ def learn_lanes(fixes: DataFrame, spacing_m: float = 4000, min_vessels: int = 3)
     samples = checkpoint(_sample_legs(fixes, spacing_m / _CELLS_PER_SPACING))
     claims = materialize(_claim_cells(samples, spacing_m))
     links = materialize(_measure_links(samples.join(claims, "cell"), spacing_m, min_vessels))
-    return _string_into_lanes(checkpoint(_without_shortcuts(links)))
+    return _string_into_lanes(_without_spurs(checkpoint(_without_shortcuts(links))))
 
 
 def _sample_legs(fixes: DataFrame, cell_m: float) -> DataFrame:
@@ -169,13 +169,23 @@ def _without_shortcuts(links: DataFrame) -> DataFrame:
     return links.join(weakest, "link", "left_anti")
 
 
-def _string_into_lanes(links: DataFrame) -> DataFrame:
+def _link_ends(links: DataFrame) -> DataFrame:
+    """Each link once for each ``end``, with that node's ``degree`` and least link, ``sibling``."""
     at_node = Window.partitionBy("end.node")
-    ends = checkpoint(
-        links.withColumn("end", F.explode(F.array("a", "b"))).withColumns(
-            {"degree": F.count("*").over(at_node), "sibling": F.min("link").over(at_node)}
-        )
+    return links.withColumn("end", F.explode(F.array("a", "b"))).withColumns(
+        {"degree": F.count("*").over(at_node), "sibling": F.min("link").over(at_node)}
     )
+
+
+def _without_spurs(links: DataFrame) -> DataFrame:
+    """Drop dead ends that are only one link long, which would make junctions out of nothing."""
+    is_spur = F.some(F.col("degree") == 1) & ~F.some(F.col("degree") == 2)
+    spurs = _link_ends(links).groupBy("link").agg(is_spur.alias("is_spur")).filter("is_spur")
+    return links.join(spurs, "link", "left_anti")
+
+
+def _string_into_lanes(links: DataFrame) -> DataFrame:
+    ends = checkpoint(_link_ends(links))
     lanes = connected_components(ends.filter(F.col("degree") == 2).select("link", "sibling"))
     half_length = haversine_m("end.latitude", "end.longitude", "gate.latitude", "gate.longitude")
     half_link = F.struct("link", "end.node", "degree", "end.latitude", "end.longitude", "gate")
