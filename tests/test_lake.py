@@ -174,7 +174,7 @@ def test_a_restart_finishes_what_the_audit_finds_unfinished(spark, tmp_path):
     convert.convert_folders(spark, tmp_path, 2025)
     lake = Lake(spark, tmp_path)
     lake.replace_days(BROADCASTS, to_broadcasts(reports_frame(spark, [report(3), report(4)])))
-    write_files(tmp_path, {"raw/2025/ais-2025-01-03.csv.zst": archive})
+    (tmp_path / "raw/2025/ais-2025-01-02.csv.zst").rename(tmp_path / "raw/2025/2025-01-03.zst")
     findings = sorted(check_index(lake.broadcasts(), lake.index()).collect())
     assert [tuple(row)[1:] for row in findings] == [(6, 6, 0, 0, 0, True), (2, 6, 1, 1, 1, False)]
 

@@ -1,8 +1,5 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
-import datetime
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +31,3 @@ def multiples_between(first_s: Column, last_s: Column, period_s: int) -> Column:
     """Array of the multiples of a period from one number to another, both included; else null."""
     first = F.ceil(first_s / period_s) * period_s
     return F.when(first <= last_s, F.sequence(first, last_s, F.lit(period_s).cast("long")))
-
-
-def is_one_of(day: str, days: Iterable[datetime.date]) -> Column:
-    """A filter on a date column that prunes partitions."""
-    # As text, days reach Spark unchanged; as objects they would pass through the Julian calendar.
-    return F.col(day).isin([F.lit(one.isoformat()).cast("date") for one in days])

@@ -1,5 +1,7 @@
 """Little-endian well-known binary (WKB) for points and line strings."""
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,14 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+_LITTLE_ENDIAN, _POINT_KIND, _LINE_STRING_KIND = 1, 1, 2
 _POINT = np.dtype([("byte_order", "u1"), ("kind", "<u4"), ("lon", "<f8"), ("lat", "<f8")])
-_LINE_STRING_HEADER = bytes([1, 2, 0, 0, 0])
+_LINE_STRING_HEADER = struct.pack("<BI", _LITTLE_ENDIAN, _LINE_STRING_KIND)
 _VERTEX_BYTES = 16
 
 
 def point_array(latitude: pa.Array, longitude: pa.Array) -> pa.Array:
     """WKB points of a batch of positions; null where a coordinate is null."""
-    points = np.ones(len(latitude), _POINT)
+    points = np.empty(len(latitude), _POINT)
+    points["byte_order"], points["kind"] = _LITTLE_ENDIAN, _POINT_KIND
     points["lon"] = longitude.to_numpy(zero_copy_only=False)
     points["lat"] = latitude.to_numpy(zero_copy_only=False)
     buffers = [None, pa.py_buffer(points.tobytes())]

@@ -183,11 +183,12 @@ def resume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataF
     """Finish a conversion that stopped part way, and return the state ``found`` for each day.
 
     Complete days are not touched. Days that only lack their index get it from the stored
-    broadcasts, so only the archives of the days not yet begun are opened.
+    broadcasts, even if their archive is gone. Only the archives of the other days are opened.
     """
     lake = Lake(spark, data_dir)
     archives = checkpoint(with_day(find_archives(spark, lake.folders, year)).dropna(subset="date"))
-    days = checkpoint(lake.receipts(archives.select(*FEED_DAY).distinct()))
+    begun = lake.days() if year is None else lake.days().filter(F.year("date") == year)
+    days = checkpoint(lake.receipts(archives.select(*FEED_DAY).union(begun).distinct()))
     not_begun = days.filter(F.col("found") == "missing")
     unindexed = days.filter(F.col("found") == "index_missing").drop("found")
     with scratch_scope(spark):

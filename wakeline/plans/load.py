@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from wakeline import schema
-from wakeline.functions.clock import is_one_of
 from wakeline.reports.broadcasts import to_broadcasts
 from wakeline.reports.index import to_index
 from wakeline.reports.quality import delivered_days
@@ -18,11 +17,11 @@ def rebuild_index(lake: Lake, days: DataFrame) -> None:
     Reading back costs less than parsing again, and guarantees that the index describes what was
     really written. The files are already sorted slices of bounded size.
     """
-    # The calendar bounds this list, and as literals the days prune partitions.
+    # However many feeds there are, the calendar bounds this list.
     dates = [row.date for row in days.select("date").distinct().collect()]
     if not dates:
         return
-    stored = lake.scan(BROADCASTS).filter(is_one_of("date", dates))
+    stored = lake.scan_days(BROADCASTS, dates)
     if lake.folders.per_feed:
         index = to_index(stored.join(days, FEED_DAY, "left_semi"), within=["feed"])
     else:

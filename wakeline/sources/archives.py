@@ -24,7 +24,7 @@ from wakeline.schema import LEGACY_HEADERS, RECORD_COLUMNS
 from wakeline.scratch import checkpoint, materialize, scratch_path
 from wakeline.sources import storage
 from wakeline.sources.folders import DataFolders, list_raw_files
-from wakeline.sources.geoparquet import write_part
+from wakeline.sources.geoparquet import QUICK, write_part
 
 _ARCHIVE_PATH = r"\A[^/]+/raw/[0-9]{4}/[^/]*\.(zip|zst)\z"
 _BLOCK_BYTES = 4 << 20
@@ -108,7 +108,7 @@ def unpack(archives: DataFrame, folders: DataFolders) -> Unpacked:
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         verdicts = [{"path": path} for batch in batches for path in batch["path"].to_pylist()]
         # Written from here, the records never cross into the JVM row by row in this one task.
-        write_part(table, _RECORDS, _records_of(verdicts, folders))
+        write_part(table, _RECORDS, _records_of(verdicts, folders), QUICK)
         yield pa.RecordBatch.from_pylist(verdicts, _VERDICTS)
 
     archives = checkpoint(archives.select("path", "size_bytes"))

@@ -7,14 +7,13 @@ rewritten in place, so readers never see half a commit, and repeating a version
 import datetime
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeline.functions.clock import is_one_of
 from wakeline.sources import storage
 
 _COMMIT_FOLDER = re.compile(r"commit=(?P<version>[0-9]+)-(?P<kind>change|snapshot)-[0-9a-f]+")
@@ -56,22 +55,29 @@ class AppendTable:
         """All committed rows, or only those filed under the given days."""
         commits = self._commits()
         start = max((commit.version for commit in commits if commit.is_snapshot), default=0)
-        rows = self._open([commit for commit in commits if commit.version >= start])
-        return rows if days is None else rows.filter(is_one_of(self.by_day, days))
+        folders = [commit.location for commit in commits if commit.version >= start]
+        if days is not None:
+            wanted = set(days)
+            folders = [folder for day, folder in self._day_folders(folders) if day in wanted]
+        return self._open(folders)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one version added."""
-        return self._open([commit for commit in self._commits() if commit.version == version])
+        return self._open(self._folders_of(version))
 
     def days_of_version(self, version: int) -> list[datetime.date]:
         """The days under which one version filed rows, from the names of its folders."""
-        return [
-            datetime.date.fromisoformat(child.base_name.partition("=")[2])
-            for commit in self._commits()
-            if commit.version == version
-            for child in storage.children(commit.location)
-            if child.base_name.startswith(f"{self.by_day}=")
-        ]
+        return [day for day, _ in self._day_folders(self._folders_of(version))]
+
+    def _folders_of(self, version: int) -> list[str]:
+        return [commit.location for commit in self._commits() if commit.version == version]
+
+    def _day_folders(self, commit_folders: list[str]) -> Iterator[tuple[datetime.date, str]]:
+        for folder in commit_folders:
+            for name in storage.subfolders(folder):
+                column, _, day = name.partition("=")
+                if column == self.by_day:
+                    yield datetime.date.fromisoformat(day), f"{folder}/{name}"
 
     def _commits(self) -> list[_Commit]:
         commits = []
@@ -83,13 +89,13 @@ class AppendTable:
                 commits.append(_Commit(int(named["version"]), is_snapshot, location))
         return commits
 
-    def _open(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _open(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return (
             self.spark.read.schema(self.schema)
             .option("basePath", storage.spark_path(self.folder))
-            .parquet(*(storage.spark_pattern(commit.location) for commit in commits))
+            .parquet(*map(storage.spark_pattern, folders))
             .select(*self.schema.names)
         )
 

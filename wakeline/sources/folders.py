@@ -33,6 +33,11 @@ class DataFolders:
         location = storage.absolute(data_dir)
         return cls(location.removesuffix("/*"), location.endswith("/*"))
 
+    @property
+    def pattern(self) -> str:
+        """A pattern for Spark's readers that matches each data folder."""
+        return storage.spark_pattern(self.root) + ("/*" if self.per_feed else "")
+
     def locate(self, path: str) -> str:
         """The full location of a path from a table, which must lie under the root."""
         inside = posixpath.normpath(path)
@@ -62,25 +67,26 @@ def map_files(files: DataFrame, work: Callable[..., Iterable[tuple]], result: st
     return files.mapInArrow(run, spark_schema)
 
 
+def list_feeds(spark: SparkSession, folders: DataFolders) -> DataFrame:
+    """One row per ``feed``, from a single listing of the root; all deeper listing is parallel."""
+    names = storage.subfolders(folders.root) if folders.per_feed else [SOLE_FEED]
+    return spark.createDataFrame(pa.table({"feed": pa.array(names, pa.string())}))
+
+
 def list_raw_files(spark: SparkSession, folders: DataFolders, year: int | None = None) -> DataFrame:
     """``path`` and ``size_bytes`` of the files directly inside the year folders, or inside one.
 
     Spark's file sources are no use here, as they pass over empty files, which must be reported.
     """
 
-    def subfolders(location: str) -> list[str]:
-        return [child.base_name for child in storage.children(location) if not child.is_file]
-
     def list_feed(feed: str) -> Iterator[tuple[str, int]]:
         raw = folders.locate(f"{feed}/raw")
-        for name in subfolders(raw) if year is None else [f"{year:04d}"]:
+        for name in storage.subfolders(raw) if year is None else [f"{year:04d}"]:
             for child in storage.children(f"{raw}/{name}"):
                 if child.is_file:
                     yield f"{feed}/raw/{name}/{child.base_name}", child.size
 
-    names = subfolders(folders.root) if folders.per_feed else [SOLE_FEED]
-    feeds = spark.createDataFrame(pa.table({"feed": pa.array(names, pa.string())}))
-    return map_files(feeds, list_feed, "path string, size_bytes bigint")
+    return map_files(list_feeds(spark, folders), list_feed, "path string, size_bytes bigint")
 
 
 def restore_files(files: DataFrame, root: str) -> str:

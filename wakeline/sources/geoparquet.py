@@ -4,7 +4,7 @@ Spark's own writer can set neither the ``geo`` footer nor unsigned types, so the
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,6 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wakeline.sources import storage
 from wakeline.sources.folders import run_tasks
 
+# Writer options for files that are kept, and for those that only last as long as one job.
+COMPACT = {"compression": "zstd", "dictionary_pagesize_limit": 64 << 10}
+QUICK = {"compression": "snappy", "use_dictionary": False, "write_statistics": False}
+
 _ROW_GROUP_BYTES = 32 << 20
 
 
@@ -26,11 +30,14 @@ def with_geo_footer(schema: pa.Schema, geometry_type: str) -> pa.Schema:
 
 
 def write_batches(
-    stream: pa.NativeFile, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+    stream: pa.NativeFile,
+    schema: pa.Schema,
+    batches: Iterable[pa.RecordBatch],
+    options: Mapping = COMPACT,
 ) -> int:
-    """Write batches as one zstd Parquet file, holding a row group at a time; returns the rows."""
+    """Write batches as one Parquet file, holding a row group at a time; returns the rows."""
     n_rows, group, group_bytes = 0, [], 0
-    with pq.ParquetWriter(stream, schema, compression="zstd") as writer:
+    with pq.ParquetWriter(stream, schema, **options) as writer:
         for batch in batches:
             group.append(batch.select(schema.names).cast(schema))
             n_rows, group_bytes = n_rows + len(batch), group_bytes + batch.nbytes
@@ -42,11 +49,13 @@ def write_batches(
     return n_rows
 
 
-def write_part(folder: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> int:
+def write_part(
+    folder: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch], options: Mapping = COMPACT
+) -> int:
     """Write the running task's file of a table. A second attempt replaces the first one's file."""
     name = f"part-{TaskContext.get().partitionId():06d}.parquet"
     with storage.atomic_file(f"{folder}/{name}") as stream:
-        return write_batches(stream, schema, batches)
+        return write_batches(stream, schema, batches, options)
 
 
 def publish_geoparquet(features: DataFrame, folder: str, geometry_type: str) -> DataFrame:

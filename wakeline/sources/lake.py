@@ -12,7 +12,7 @@ import datetime
 import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +32,7 @@ from wakeline.operators.columns import ascending
 from wakeline.operators.slices import across_cores, partition_in_order
 from wakeline.scratch import checkpoint, materialize
 from wakeline.sources import storage
-from wakeline.sources.folders import SOLE_FEED, DataFolders, map_files, run_tasks
+from wakeline.sources.folders import SOLE_FEED, DataFolders, list_feeds, map_files, run_tasks
 from wakeline.sources.geoparquet import with_geo_footer, write_batches
 
 FEED_DAY = ["feed", "date"]
@@ -53,6 +53,14 @@ class Tree:
     order: tuple[str, ...]
     complete: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch
 
+    def read_as(self) -> StructType:
+        """The columns as Spark reads them: it has no unsigned types, and gives a decimal."""
+        fields = [
+            StructField(field.name, DecimalType(20)) if stored.type == pa.uint64() else field
+            for field, stored in zip(self.columns, self.stored_as)
+        ]
+        return StructType(fields)
+
     def day_path(self, feed: str, day: datetime.date) -> str:
         """The folder of one day, relative to the root of the data folders."""
         return f"{feed}/parquet/{self.name}/year={day.year}/day={day.isoformat()}"
@@ -112,37 +120,33 @@ class Lake:
 
     def scan(self, tree: Tree) -> DataFrame:
         """A tree's rows with their ``feed``, their file's number as ``slice`` and ``row_index``."""
-        # Spark has no unsigned types and reads such a column as a decimal.
-        on_disk = [
-            StructField(field.name, DecimalType(20)) if stored.type == pa.uint64() else field
-            for field, stored in zip(tree.columns, tree.stored_as)
-        ]
-        partitioned = StructType(on_disk).add("year", "integer").add("day", "date")
+        partitioned = tree.read_as().add("year", "integer").add("day", "date")
         reader = self.spark.read.schema(partitioned)
-        feeds = storage.spark_pattern(self.folders.root) + ("/*" if self.folders.per_feed else "")
+        # Spark otherwise refuses to find partitions under more than one root.
+        reader.option("ignoreInvalidPartitionPaths", self.folders.per_feed)
         try:
-            files = reader.option("ignoreInvalidPartitionPaths", self.folders.per_feed).parquet(
-                f"{feeds}/parquet/{tree.name}"
-            )
+            files = reader.parquet(f"{self.folders.pattern}/parquet/{tree.name}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             origin = StructType.fromDDL("feed string, slice int, row_index bigint")
             return self.spark.createDataFrame([], StructType([*origin, *tree.columns]))
-        restored = {
-            field.name: F.col(field.name).cast("long")
-            for field in tree.stored_as
-            if field.type == pa.uint64()
-        }
-        return files.withColumns(
-            {
-                "feed": _feed_of_file() if self.folders.per_feed else F.lit(SOLE_FEED),
-                "slice": F.substring("_metadata.file_name", len("part-") + 1, 6).cast("int"),
-                "row_index": F.col("_metadata.row_index"),
-                "date": F.col("day"),
-                **restored,
-            }
-        ).select("feed", "slice", "row_index", *tree.columns.names)
+        return self._as_rows(tree, files.withColumn("date", F.col("day")))
+
+    def scan_days(self, tree: Tree, dates: Sequence[datetime.date]) -> DataFrame:
+        """``scan`` for some stored dates, without even listing the rest of the lake."""
+        folders = [tree.day_path(self.folders.pattern, day) for day in dates]
+        reader = self.spark.read.schema(tree.read_as())
+        return self._as_rows(tree, reader.parquet(*folders, recursiveFileLookup=True))
+
+    def _as_rows(self, tree: Tree, files: DataFrame) -> DataFrame:
+        feed = _feed_of_file() if self.folders.per_feed else F.lit(SOLE_FEED)
+        return files.select(
+            feed.alias("feed"),
+            F.substring("_metadata.file_name", len("part-") + 1, 6).cast("int").alias("slice"),
+            "_metadata.row_index",
+            *(F.col(field.name).cast(field.dataType) for field in tree.columns),
+        )
 
     def numbered(self, tree: Tree) -> DataFrame:
         """A tree's rows with ``position``, their stored place in their day, without any sorting."""
@@ -186,6 +190,18 @@ class Lake:
             )
             run_tasks(map_files(per_day, lambda *day: _swap_in(folders, tree, *day), "day date"))
 
+    def days(self) -> DataFrame:
+        """The ``feed`` and ``date`` of every day that has been begun, from folder names alone."""
+        folders = self.folders
+
+        def list_days(feed: str) -> Iterator[tuple]:
+            tree = folders.locate(f"{feed}/parquet/{BROADCASTS.name}")
+            for year in storage.subfolders(tree):
+                for day in storage.subfolders(f"{tree}/{year}"):
+                    yield feed, datetime.date.fromisoformat(day.removeprefix("day="))
+
+        return map_files(list_feeds(self.spark, folders), list_days, "feed string, date date")
+
     def receipts(self, days: DataFrame) -> DataFrame:
         """For each feed and date: the state ``found`` in storage and the ``source`` behind it.
 

@@ -58,6 +58,11 @@ def children(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path))
 
 
+def subfolders(folder: str) -> list[str]:
+    """The names of the folders directly inside a folder."""
+    return [child.base_name for child in children(folder) if not child.is_file]
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading its stored bytes."""
     system, path = resolve(location)

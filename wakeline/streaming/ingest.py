@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from wakeline.plans.audit import day_totals
 from wakeline.plans.convert import source_of, validate
 from wakeline.scratch import materialize
-from wakeline.sources import storage
 from wakeline.sources.archives import file_name_of, select_archives
 from wakeline.sources.commits import AppendTable
 from wakeline.sources.folders import SOLE_FEED, list_raw_files
@@ -70,13 +69,12 @@ class ArchiveIngest:
     def _arrivals(self) -> DataFrame:
         """The stream of new files' names and sizes; their content is never loaded here."""
         folders = self.lake.folders
-        feeds = storage.spark_pattern(folders.root) + ("/*" if folders.per_feed else "")
         feed = F.split_part("path", F.lit("/"), F.lit(-4)) if folders.per_feed else F.lit(SOLE_FEED)
         return (
             self.lake.spark.readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
             .options(maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_BATCH_BYTES)
-            .load(f"{feeds}/raw/[0-9][0-9][0-9][0-9]", pathGlobFilter="*.{zip,zst}")
+            .load(f"{folders.pattern}/raw/[0-9][0-9][0-9][0-9]", pathGlobFilter="*.{zip,zst}")
             .select(
                 F.concat_ws("/", feed, F.substring_index("path", "/", -3)).alias("path"),
                 F.col("length").alias("size_bytes"),

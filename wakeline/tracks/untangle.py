@@ -81,13 +81,13 @@ def _with_strands(sightings: DataFrame) -> DataFrame:
     """Add the ``strand``: the particulars if they move like one hull, else the sighting's chain."""
     named = sightings.filter(F.coalesce(*TEXT_FIELDS).isNotNull())
     one_a_second = _first_of(named, ["timestamp", "particulars"], "sighting")
+    n_legs, n_sightings = F.count_if("is_leg"), F.count("*")
+    moves_as_one = (n_sightings >= MIN_STRAND_LENGTH) & (n_legs >= _MIN_LEG_SHARE * n_sightings)
     single_hulls = materialize(
         with_legs(one_a_second.withColumn("mmsi", F.col("particulars")))
         .groupBy(F.col("mmsi").alias("particulars"))
-        .agg(F.count_if("is_leg").alias("n_legs"), F.count("*").alias("n"))
-        .filter(
-            (F.col("n") >= MIN_STRAND_LENGTH) & (F.col("n_legs") >= _MIN_LEG_SHARE * F.col("n"))
-        )
+        .agg(moves_as_one.alias("moves_as_one"))
+        .filter("moves_as_one")
         .select("particulars", F.col("particulars").alias("strand"))
     )
     loose = sightings.join(single_hulls, "particulars", "left_anti").select("particulars", *_MOTION)
@@ -125,11 +125,9 @@ def _strand_links(stranded: DataFrame) -> DataFrame:
         stranded.select("strand", *_MOTION, *TEXT_FIELDS).join(materialize(strands), "strand")
     )
     openings = marked.filter(F.col("sighting") == F.col("first_sighting"))
-    fits = checkpoint(
-        _fitting_pairs(openings, marked.filter(~F.col("is_scrap")), MAX_LEG_S, "mmsi").withColumn(
-            "cost", F.col("cost") + F.when(_look_alike(), 0).otherwise(_STRANGER_COST_M)
-        )
-    )
+    hosts = marked.filter(~F.col("is_scrap"))
+    cost = F.col("cost") + F.when(_look_alike(), 0).otherwise(_STRANGER_COST_M)
+    fits = checkpoint(_fitting_pairs(openings, hosts, MAX_LEG_S, "mmsi").withColumn("cost", cost))
     takes_over = (F.col("b.sighting") == F.col("b.last_sighting")) & (F.col("gap_s") < 0)
     picks = _best_for("a.strand", fits.filter(F.col("a.is_scrap") | takes_over))
     heirs = _best_for("b.strand", picks.filter(~F.col("a.is_scrap")))
