@@ -27,8 +27,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Make small tables behave like large ones: nothing is broadcast or merged into one task."""
+    monkeypatch.setattr("wakeline.operators.lookups.MAX_BROADCAST_BYTES", 0)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

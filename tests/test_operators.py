@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows
 from wakeline.operators.components import connected_components
 from wakeline.operators.crowds import join_in_blocks
 from wakeline.operators.density import density_clusters
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.nearest import with_nearest
 from wakeline.operators.pagerank import pagerank
 from wakeline.operators.polygons import PolygonIndex
@@ -87,6 +88,18 @@ def test_slices_split_a_flood_of_equal_rows_and_keep_the_order(spark):
     assert all(high <= low for high, low in zip(highs, lows[1:]))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_spreads_common_keys_and_changes_no_result(spark, how):
+    rows = spark.range(0, 3200, numPartitions=32).select(
+        F.least(F.col("id") % 10, F.lit(2)).alias("key"), "id"
+    )
+    lookup = frame(spark, [(1, "rare"), (2, "common"), (3, "unused")], "key bigint, name string")
+    joined = join_lookup(rows, lookup, ["key"], how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_a_crowded_key_is_joined_in_full_and_by_all_tasks(spark):
     left = spark.range(300).select(
         F.greatest(F.col("id"), F.lit(280)).alias("key"), F.col("id").alias("x")

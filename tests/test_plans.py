@@ -54,5 +54,7 @@ def test_dates_and_index_lookups_prune_the_lakes_partitions(spark, plain_tables_
     assert (
         re.search(r"PartitionFilters: \[[^]]*2025-01-05", by_date) and "EqualTo(mmsi,0)" in by_date
     )
-    picked = broadcasts_where(lake.broadcasts(), lake.index(), F.col("distance_m") > 1e7)
-    assert "dynamicpruning" in executed_plan(picked)
+    busiest = lake.index().orderBy(F.desc("message_count")).first()
+    condition = F.col("message_count") == busiest.message_count
+    picked = executed_plan(broadcasts_where(lake.broadcasts(), lake.index(), condition))
+    assert re.search(rf"PartitionFilters: \[[^]]*{busiest.date}", picked)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geodesy import KNOT_MS, flat_offset_m, grid_cell
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import materialize
 from wakeline.tracks.lines import TRACK, on_tracks
 
@@ -43,7 +44,7 @@ def _time_spent(fixes: DataFrame, groups: DataFrame, cells_per_degree: int) -> D
             F.min("prev_timestamp").alias("start_time"),
             F.max("timestamp").alias("end_time"),
         )
-        .join(groups, "mmsi")
+        .transform(join_lookup, groups, ["mmsi"])
     )
 
 
@@ -91,7 +92,7 @@ def score_tracks(fixes: DataFrame, groups: DataFrame, cells_per_degree: int = 16
     in_group = _chance("group_bin", peers, prior=in_fleet)
     vouching = peers + _OTHER_GROUP_WEIGHT * (everyone - peers) + _EMPTY_SEA_WEIGHT
     context = ["vessel_group", *_CELL, "aspect", "bin"]
-    judged = votes.join(materialize(_norms(votes)), context).select(
+    judged = join_lookup(votes, _norms(votes), context).select(
         "mmsi", *context, (-F.log(in_group)).alias("manner"), F.log1p(1 / vouching).alias("place")
     )
 

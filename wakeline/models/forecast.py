@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import seconds_between, utc_day
 from wakeline.functions.geodesy import KNOT_MS, displace, flat_offset_m, grid_cell, haversine_m
 from wakeline.operators.columns import with_computed
-from wakeline.scratch import checkpoint, materialize
+from wakeline.operators.lookups import join_lookup
+from wakeline.scratch import checkpoint
 from wakeline.tracks.resample import TICK_S, with_positions_at
 
 HORIZON_S = 1800
@@ -43,9 +44,9 @@ def _with_medians(
     trusted = F.when(F.count("*") >= MIN_EXAMPLES, medians).alias("in_context")
     rows = rows.withColumn("learned", F.lit(None))
     for keys in contexts:
-        table = materialize(examples.groupBy(*keys).agg(trusted).dropna())
+        table = examples.groupBy(*keys).agg(trusted).dropna()
         rows = (
-            rows.join(table, list(keys), "left")
+            join_lookup(rows, table, keys, "left")
             .withColumn("learned", F.coalesce("learned", "in_context"))
             .drop("in_context")
         )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 # Cell sizes in degrees, by level. Powers of two keep all cell arithmetic exact.
 CELL_DEGREES = (1 / 64, 1 / 8, 1.0, 8.0, 64.0)
-MAX_SPAN = 16
 
 
 def cell_key(level: Column, row: Column, col: Column) -> Column:
@@ -33,14 +32,14 @@ def _cells_between(low: str, high: str, limit: int) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def cover_rows(boxes: DataFrame, max_span: Column | int = MAX_SPAN) -> DataFrame:
+def cover_rows(boxes: DataFrame, max_span: Column | int, finest_level: int = 0) -> DataFrame:
     """Give boxes (``south``, ``north``, ``west``, ``east``) a ``level`` and their ``grid_row``s."""
     extent = F.greatest(
         _on_map("north", 90) - _on_map("south", 90), _on_map("east", 180) - _on_map("west", 180)
     )
     level = sum((extent > size * max_span).cast("int") for size in CELL_DEGREES[:-1])
     return (
-        boxes.withColumn("level", level)
+        boxes.withColumn("level", F.greatest(level, F.lit(finest_level)))
         .withColumn("cell_degrees", F.lit(list(CELL_DEGREES))[F.col("level")])
         .withColumn("grid_row", _cells_between("south", "north", 90))
     )

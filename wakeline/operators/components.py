@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import materialize
 
 EDGES_PER_MERGE = 2_000_000
@@ -74,20 +75,19 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    # Stored, the minima are broadcast if small; else a hub's side of the join can be split.
-    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
+    return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
     least = _least_neighbours(links).withColumnRenamed("node", "root")
     hook = F.coalesce("least", "root").alias("root")
-    return links.join(least, "root", "left").select("node", hook).distinct()
+    return join_lookup(links, least, ["root"], "left").select("node", hook).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_neighbours(links), "node").select(
+    return join_lookup(links, _least_neighbours(links), ["node"]).select(
         moved.alias("node"), F.col("least").alias("root")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geodesy import haversine_m
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.proximity import grid_position, home_cell, neighbours
 from wakeline.scratch import materialize
 
@@ -44,7 +45,7 @@ def density_clusters(
     sparse_cells = (
         sites.groupBy("cell").agg(F.sum("weight").alias("n")).filter(F.col("n") < min_points)
     )
-    sparse = sites.join(materialize(sparse_cells), "cell", "left_semi").select(*_POSITION)
+    sparse = join_lookup(sites, sparse_cells, ["cell"], "left_semi").select(*_POSITION)
     nearby = materialize(neighbours(sparse, sites.drop("name"), radius_m, 2 * radius_m))
     non_core = (
         nearby.groupBy("a.latitude", "a.longitude")
@@ -54,11 +55,13 @@ def density_clusters(
     core = materialize(sites.join(non_core, _POSITION, "left_anti"))
 
     roots = connected_components(_touching_cells(core, radius_m, cell_m, max_direct_pairs))
-    rooted = core.join(roots.withColumnRenamed("node", "cell"), "cell", "left").withColumn(
+    rooted = join_lookup(core, roots.toDF("cell", "root"), ["cell"], "left").withColumn(
         "root", F.coalesce("root", "cell")
     )
-    labels = materialize(rooted.groupBy("root").agg(F.min("name").alias("cluster")))
-    cores = rooted.join(labels, "root").select(*_POSITION, "cluster", F.lit("core").alias("role"))
+    labels = rooted.groupBy("root").agg(F.min("name").alias("cluster"))
+    cores = join_lookup(rooted, labels, ["root"]).select(
+        *_POSITION, "cluster", F.lit("core").alias("role")
+    )
     within_reach = (
         nearby.select("a", "b.latitude", "b.longitude")
         .join(cores, _POSITION)
@@ -70,7 +73,7 @@ def density_clusters(
         .groupBy(*_POSITION)
         .agg(F.max("role").alias("role"), F.min("cluster").alias("cluster"))
     )
-    return points.join(materialize(assigned), _POSITION, "left").select(
+    return join_lookup(points, assigned, _POSITION, "left").select(
         *points.columns, F.coalesce("role", F.lit("noise")).alias("role"), "cluster"
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geodesy import METRES_PER_DEGREE, grid_cell, haversine_m
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import materialize
 
 # Cell size in degrees at each level, and into how many lots a cell's candidates are dealt. A site
@@ -44,7 +45,7 @@ def with_nearest(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
         .groupBy("latitude", "longitude")
         .agg(F.min(F.struct(distance, site_id)).alias("best"))
     )
-    return points.join(materialize(best), ["latitude", "longitude"], "left").select(
+    return join_lookup(points, best, ["latitude", "longitude"], "left").select(
         *points.columns, f"best.{site_id}", "best.distance_m"
     )
 

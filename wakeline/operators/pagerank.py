@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import checkpoint, materialize
 
 BLOCK_SIZE = 500_000
@@ -25,9 +26,9 @@ def pagerank(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """The ``score`` of each bigint ``node``, given edges with ``src``, ``dst`` and ``weight``."""
-    leaving = materialize(edges.groupBy("src").agg(F.sum("weight").alias("leaving")))
+    leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    flows = materialize(edges.join(leaving, "src").select("src", "dst", share))
+    flows = materialize(join_lookup(edges, leaving, ["src"]).select("src", "dst", share))
     n_blocks = max(1, math.ceil((nodes.count() + flows.count()) / block_size))
 
     def block(node: str) -> Column:

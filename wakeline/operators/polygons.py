@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.boxes import MAX_SPAN, cover_cells, cover_rows, point_cell
+from wakeline.operators.boxes import cover_cells, cover_rows, point_cell
 from wakeline.operators.columns import with_computed
 from wakeline.operators.slices import across_cores
 from wakeline.scratch import materialize
@@ -20,7 +20,7 @@ from wakeline.scratch import materialize
 _ODD, _ON_RING = 1, 1 << 30
 # A detailed polygon gets a finer grid, so that few points meet an edge and those meet few.
 _VERTICES_PER_ROW = 4
-_MOST_ROWS = 256
+_LEAST_ROWS, _MOST_ROWS = 16, 256
 
 
 class PolygonIndex:
@@ -126,7 +126,7 @@ def _cut_into_cells(polygons: DataFrame, keep: Sequence[str]) -> DataFrame:
     def not_beyond(edge: Column) -> Column:
         return F.least(edge.low.lon, edge.high.lon) <= left + size
 
-    rows = cover_rows(boxes, F.greatest("span", F.lit(MAX_SPAN)))
+    rows = cover_rows(boxes, F.greatest("span", F.lit(_LEAST_ROWS)))
     rows = with_computed(rows, edges=F.transform("edges", lambda ring: F.filter(ring, in_row)))
     cells = with_computed(
         cover_cells(rows), edges=F.transform("edges", lambda ring: F.filter(ring, not_behind))

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.parsing import file_date
+from wakeline.operators.lookups import join_lookup
 from wakeline.plans.load import load_days, rebuild_index
 from wakeline.reports.broadcasts import type_records
 from wakeline.reports.quality import count_records
-from wakeline.scratch import checkpoint, materialize, scratch_scope
+from wakeline.scratch import checkpoint, scratch_scope
 from wakeline.sources import storage
 from wakeline.sources.archives import ArchiveFault, feed_of, file_name_of, find_archives, unpack
 from wakeline.sources.folders import SOLE_FEED, DataFolders
@@ -39,7 +40,7 @@ class Conversion:
 
     def broadcasts(self, chosen: DataFrame) -> DataFrame:
         """The typed broadcasts of some of the ``winners``, with their ``feed``."""
-        dated = self.records.join(chosen.select("path", *FEED_DAY), "path")
+        dated = join_lookup(self.records, chosen.select("path", *FEED_DAY), ["path"])
         return type_records(dated, keep=["feed"])
 
     def store(self, lake: Lake, chosen: DataFrame | None = None) -> None:
@@ -107,7 +108,7 @@ def validate(archives: DataFrame, folders: DataFolders) -> Conversion:
             error.alias("error"),
         )
     )
-    return Conversion(materialize(status), records)
+    return Conversion(checkpoint(status), records)
 
 
 def validate_folders(spark: SparkSession, data_dir: str, year: int | None = None) -> Conversion:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wakeline import schema
+from wakeline.operators.lookups import join_lookup
 from wakeline.reports.broadcasts import to_broadcasts
 from wakeline.reports.index import to_index
 from wakeline.reports.quality import delivered_days
@@ -23,7 +24,7 @@ def rebuild_index(lake: Lake, days: DataFrame) -> None:
         return
     stored = lake.scan_days(BROADCASTS, dates)
     if lake.folders.per_feed:
-        index = to_index(stored.join(days, FEED_DAY, "left_semi"), within=["feed"])
+        index = to_index(join_lookup(stored, days, FEED_DAY, "left_semi"), within=["feed"])
     else:
         index = to_index(stored)
     lake.replace_days(INDEX, index, days)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from wakeline import schema
 from wakeline.functions.clock import seconds_between
 from wakeline.operators.columns import sorted_set
+from wakeline.operators.lookups import join_lookup
 from wakeline.reports.broadcasts import with_h3_cell
 from wakeline.reports.segments import VESSEL_DAY, segment_totals
+from wakeline.scratch import checkpoint
 
 # Each list column of the index, with the broadcast column whose distinct values it holds.
 VALUE_LISTS = {
@@ -95,5 +97,8 @@ def broadcasts_where(broadcasts: DataFrame, index: DataFrame, condition: Column)
 
     On the lake, ``date`` is the partition column, so days without a match are not read.
     """
-    picked = index.filter(condition).select(*VESSEL_DAY)
-    return broadcasts.join(picked, list(VESSEL_DAY), "left_semi")
+    keys = [name for name in ("feed", *VESSEL_DAY) if name in index.columns]
+    picked = checkpoint(index.filter(condition).select(*keys))
+    # The calendar bounds this list, and as literals the days prune partitions.
+    days = [F.lit(str(row.date)).cast("date") for row in picked.select("date").distinct().collect()]
+    return join_lookup(broadcasts.filter(F.col("date").isin(days)), picked, keys, "left_semi")

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wakeline.operators.lookups import join_lookup
 from wakeline.schema import LEGACY_HEADERS, RECORD_COLUMNS
-from wakeline.scratch import checkpoint, materialize, scratch_path
+from wakeline.scratch import checkpoint, scratch_path
 from wakeline.sources import storage
 from wakeline.sources.folders import DataFolders, list_raw_files
 from wakeline.sources.geoparquet import QUICK, write_part
@@ -123,8 +124,8 @@ def unpack(archives: DataFrame, folders: DataFolders) -> Unpacked:
 def read_records(archives: DataFrame, folders: DataFolders) -> DataFrame:
     """The text records of all readable archives of a listing; a faulty one gives none at all."""
     verdicts, records = unpack(archives, folders)
-    faulty = materialize(verdicts.filter(F.col("fault").isNotNull()).select("path"))
-    return records.join(faulty, "path", "left_anti")
+    faulty = verdicts.filter(F.col("fault").isNotNull()).select("path")
+    return join_lookup(records, faulty, ["path"], "left_anti")
 
 
 def _records_of(verdicts: list[dict], folders: DataFolders) -> Iterator[pa.RecordBatch]:

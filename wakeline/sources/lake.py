@@ -29,8 +29,9 @@ from wakeline import schema
 from wakeline.functions.h3 import cell_array
 from wakeline.functions.wkb import point_array
 from wakeline.operators.columns import ascending
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.slices import across_cores, partition_in_order
-from wakeline.scratch import checkpoint, materialize
+from wakeline.scratch import checkpoint
 from wakeline.sources import storage
 from wakeline.sources.folders import SOLE_FEED, DataFolders, list_feeds, map_files, run_tasks
 from wakeline.sources.geoparquet import with_geo_footer, write_batches
@@ -154,7 +155,7 @@ class Lake:
         so_far = F.sum("count").over(Window.partitionBy(*FEED_DAY).orderBy("slice"))
         starts = rows.groupBy(*file).count().select(*file, (so_far - F.col("count")).alias("start"))
         position = F.col("start") + F.col("row_index") + 1
-        return rows.join(materialize(starts), file).select(
+        return join_lookup(rows, starts, file).select(
             "feed", position.alias("position"), *tree.columns.names
         )
 

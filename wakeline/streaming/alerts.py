@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.clock import utc_day
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.polygons import PolygonIndex
 from wakeline.operators.timeline import with_adjacent
 from wakeline.scratch import checkpoint
@@ -74,7 +75,7 @@ class _FixAlerts(ReportJob):
             .filter("needed")
         )
         calendar = [row.day for row in days.select("day").distinct().collect()]
-        reports = self.history.read(calendar).join(days, _VESSEL_DAY, "left_semi")
+        reports = join_lookup(self.history.read(calendar), days, _VESSEL_DAY, "left_semi")
         return days.filter("open").select(*_VESSEL_DAY), one_per_second(reports)
 
     def _replace(self, version: int, days: DataFrame, alerts: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from wakeline.plans.audit import day_totals
 from wakeline.plans.convert import source_of, validate
-from wakeline.scratch import materialize
+from wakeline.scratch import checkpoint
 from wakeline.sources.archives import file_name_of, select_archives
 from wakeline.sources.commits import AppendTable
 from wakeline.sources.folders import SOLE_FEED, list_raw_files
@@ -51,7 +51,7 @@ class ArchiveIngest:
         chosen = conversion.winners.join(self.lake.receipts(conversion.winners), FEED_DAY).filter(
             stored.isNull() | (offered > stored) | unfinished
         )
-        conversion.store(self.lake, materialize(chosen))
+        conversion.store(self.lake, checkpoint(chosen))
         self._ledger.append(version, conversion.status)
 
     def status(self) -> DataFrame:
@@ -60,7 +60,7 @@ class ArchiveIngest:
 
     def days(self) -> DataFrame:
         """Each stored day with broadcasts: the ``path`` of its archive, and its totals."""
-        totals = materialize(day_totals(self.lake))
+        totals = checkpoint(day_totals(self.lake))
         path = F.concat("feed", F.lit("/"), "source").alias("path")
         return totals.join(self.lake.receipts(totals), FEED_DAY).select(
             *FEED_DAY, path, "n_broadcasts", "n_vessels", "distance_m"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline import schema
 from wakeline.functions.clock import HOUR_S, floor_time, utc_day
 from wakeline.functions.geodesy import grid_cell
+from wakeline.operators.lookups import join_lookup
 from wakeline.reports.index import to_index
 from wakeline.scratch import materialize
 from wakeline.sources.commits import AppendTable, KeyedTable
@@ -110,8 +111,9 @@ class RunningSummary(ReportJob):
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.history.append(version, self.condense(batch))
         touched = self.history.read_version(version).select(*self.keys).distinct()
-        rows = self.history.read(self.history.days_of_version(version))
-        self.table.upsert(version, self.summarise(rows.join(touched, list(self.keys), "left_semi")))
+        same_days = self.history.read(self.history.days_of_version(version))
+        rows = join_lookup(same_days, touched, self.keys, "left_semi")
+        self.table.upsert(version, self.summarise(rows))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -18,6 +18,7 @@ from wakeline.functions.geodesy import KNOT_MS, flat_offset_m
 from wakeline.functions.parsing import fold_text
 from wakeline.operators.columns import ascending, with_computed
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.proximity import home_cell, neighbours
 from wakeline.schema import REPORT_ORDER
 from wakeline.scratch import checkpoint, materialize
@@ -40,7 +41,7 @@ _MOTION = ("sighting", "mmsi", *REPORT_ORDER, "east_ms", "north_ms", "speed_ms")
 
 def split_hulls(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """The distinct usable reports of the given ``mmsi``, each with the ``hull_id`` that sent it."""
-    ids = materialize(shared_ids.select("mmsi").distinct())
+    ids = shared_ids.select("mmsi").distinct()
     reports = materialize(_reports_of(broadcasts, ids))
     stranded = materialize(_with_strands(materialize(_to_sightings(reports))))
     hulls = connected_components(_strand_links(stranded)).toDF("strand", "hull_id")
@@ -54,7 +55,7 @@ def split_hulls(broadcasts: DataFrame, shared_ids: DataFrame) -> DataFrame:
 
 def _reports_of(broadcasts: DataFrame, ids: DataFrame) -> DataFrame:
     """The reports to untangle. Those alike in particulars, minute and spot share a ``sighting``."""
-    usable = usable_reports(broadcasts.join(ids, "mmsi", "left_semi"), keep=TEXT_FIELDS)
+    usable = usable_reports(join_lookup(broadcasts, ids, ["mmsi"], "left_semi"), keep=TEXT_FIELDS)
     minute = F.floor(F.unix_seconds("timestamp") / _SIGHTING_S)
     return (
         usable.drop("status", "draft")
@@ -83,20 +84,18 @@ def _with_strands(sightings: DataFrame) -> DataFrame:
     one_a_second = _first_of(named, ["timestamp", "particulars"], "sighting")
     n_legs, n_sightings = F.count_if("is_leg"), F.count("*")
     moves_as_one = (n_sightings >= MIN_STRAND_LENGTH) & (n_legs >= _MIN_LEG_SHARE * n_sightings)
-    single_hulls = materialize(
+    single_hulls = (
         with_legs(one_a_second.withColumn("mmsi", F.col("particulars")))
         .groupBy(F.col("mmsi").alias("particulars"))
         .agg(moves_as_one.alias("moves_as_one"))
         .filter("moves_as_one")
         .select("particulars", F.col("particulars").alias("strand"))
     )
-    loose = sightings.join(single_hulls, "particulars", "left_anti").select("particulars", *_MOTION)
+    sorted_out = materialize(join_lookup(sightings, single_hulls, ["particulars"], "left"))
+    loose = sorted_out.filter(F.col("strand").isNull()).select("particulars", *_MOTION)
     chains = connected_components(_chain(loose)).toDF("sighting", "chain")
-    return (
-        sightings.join(single_hulls, "particulars", "left")
-        .join(chains, "sighting", "left")
-        .withColumn("strand", F.coalesce("strand", "chain", "sighting"))
-    )
+    strand = F.coalesce("strand", "chain", "sighting")
+    return sorted_out.join(chains, "sighting", "left").withColumn("strand", strand)
 
 
 def _chain(loose: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def _strand_links(stranded: DataFrame) -> DataFrame:
         F.max(place).sighting.alias("last_sighting"),
     )
     marked = checkpoint(
-        stranded.select("strand", *_MOTION, *TEXT_FIELDS).join(materialize(strands), "strand")
+        join_lookup(stranded.select("strand", *_MOTION, *TEXT_FIELDS), strands, ["strand"])
     )
     openings = marked.filter(F.col("sighting") == F.col("first_sighting"))
     hosts = marked.filter(~F.col("is_scrap"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geodesy import grid_cell
 from wakeline.functions.h3 import h3_ancestor
 from wakeline.operators.columns import with_computed
+from wakeline.operators.lookups import join_lookup
 from wakeline.reports.broadcasts import with_h3_cell
 from wakeline.tracks.fixes import with_leg_ahead, with_legs
 from wakeline.tracks.lines import on_tracks
@@ -116,7 +117,7 @@ def transit_counts(fixes: DataFrame, groups: DataFrame, cells_per_degree: int =
         cells_along_legs(legs, cells_per_degree)
         .groupBy(*_CELL, "mmsi")
         .agg(F.count_distinct("track_no").alias("n_tracks"))
-        .join(groups, "mmsi")
+        .transform(join_lookup, groups, ["mmsi"])
         .groupBy(*_CELL, "vessel_group")
         .agg(F.sum("n_tracks").alias("n_tracks"), F.count("*").alias("n_vessels"))
     )

@@ -26,6 +26,7 @@ from wakeline.functions.geodesy import (
 from wakeline.functions.wkb import pack_vertices, wkb_line_string
 from wakeline.operators.columns import with_computed
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.proximity import home_cell, neighbours
 from wakeline.operators.timeline import within_day
 from wakeline.scratch import checkpoint, materialize
@@ -56,8 +57,8 @@ def learn_lanes(fixes: DataFrame, spacing_m: float = 4000, min_vessels: int = 3)
     together than ``spacing_m`` are seen as one.
     """
     samples = checkpoint(_sample_legs(fixes, spacing_m / _CELLS_PER_SPACING))
-    claims = materialize(_claim_cells(samples, spacing_m))
-    links = materialize(_measure_links(samples.join(claims, "cell"), spacing_m, min_vessels))
+    claimed = join_lookup(samples, _claim_cells(samples, spacing_m), ["cell"])
+    links = materialize(_measure_links(claimed, spacing_m, min_vessels))
     return _string_into_lanes(_without_spurs(checkpoint(_without_shortcuts(links))))
 
 

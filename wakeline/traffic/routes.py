@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geodesy import grid_cell
 from wakeline.operators.crowds import join_in_blocks
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import checkpoint, materialize
 
 _CELL = ["cell_row", "cell_col"]
@@ -45,13 +46,13 @@ def _candidates(cells: DataFrame, threshold: float, min_cells: int) -> DataFrame
     So the busiest cells, which would pair everyone with everyone, are mostly never joined. The
     grid bounds the size of a footprint, and with it the window.
     """
-    visitors = materialize(cells.groupBy(*_CELL).agg(F.count("*").alias("visitors")))
+    visitors = cells.groupBy(*_CELL).agg(F.count("*").alias("visitors"))
     vessel = Window.partitionBy("mmsi")
     busiest_first = vessel.orderBy(F.desc("visitors"), *_CELL)
     size, rest = F.col("n_cells"), F.col("rest")
     share = threshold * (1 - 1e-9)
     prefixes = checkpoint(
-        cells.join(visitors, _CELL)
+        join_lookup(cells, visitors, _CELL)
         .withColumns(
             {"n_cells": F.count("*").over(vessel), "rest": F.row_number().over(busiest_first)}
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import checkpoint
 from wakeline.tracks.fixes import MAX_SPEED_MS, STILL_BELOW_KN, with_legs
 
@@ -120,8 +121,7 @@ def speed_quantiles(fixes: DataFrame, groups: DataFrame, rank_error: float = 0.0
     percents = (50, 90, 99)
     estimates = F.percentile_approx("sog", [p / 100 for p in percents], int(1 / rank_error))
     return (
-        fixes.filter(F.col("sog") >= STILL_BELOW_KN)
-        .join(groups, "mmsi")
+        join_lookup(fixes.filter(F.col("sog") >= STILL_BELOW_KN), groups, ["mmsi"])
         .groupBy("day", "vessel_group")
         .agg(
             F.count("*").alias("n_fixes"),

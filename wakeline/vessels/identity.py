@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.parsing import fold_text
 from wakeline.operators.columns import sorted_set
 from wakeline.operators.components import connected_components
+from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import materialize
 
 PLACEHOLDER_ID = 0
@@ -98,7 +99,7 @@ def link_identities(broadcasts: DataFrame) -> DataFrame:
         .agg(F.min("mmsi").alias("least"), F.max("mmsi").alias("greatest"))
         .filter(F.col("least") < F.col("greatest"))
     )
-    links = claims.join(materialize(shared), ["field", "value"]).select("mmsi", "least")
+    links = join_lookup(claims, shared, ["field", "value"]).select("mmsi", "least")
     roots = connected_components(links)
     sizes = roots.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("n_linked"))
     return (
@@ -106,6 +107,6 @@ def link_identities(broadcasts: DataFrame) -> DataFrame:
         .distinct()
         .join(roots, F.col("mmsi") == F.col("node"), "left")
         .select("mmsi", F.coalesce(F.col("root").cast("int"), "mmsi").alias("cluster_id"))
-        .join(materialize(sizes), "cluster_id", "left")
+        .transform(join_lookup, sizes, ["cluster_id"], "left")
         .select("mmsi", "cluster_id", (F.zeroifnull("n_linked") + 1).alias("cluster_size"))
     )

@@ -45,13 +45,9 @@ def with_group(vessels: DataFrame, type_codes: DataFrame) -> DataFrame:
 
 
 def vessel_groups(broadcasts: DataFrame, type_codes: DataFrame) -> DataFrame:
-    """``mmsi`` and ``vessel_group`` as the registry has them, without the rest of it.
-
-    The result is stored, so that a join with it is a broadcast if it is small and can otherwise
-    be split for busy ids.
-    """
+    """``mmsi`` and ``vessel_group`` as the registry has them, without the rest of it."""
     types = latest_values(broadcasts, ["vessel_type"])
-    return materialize(with_group(types, type_codes).select("mmsi", "vessel_group"))
+    return with_group(types, type_codes).select("mmsi", "vessel_group")
 
 
 def _daily_claims(broadcasts: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.parsing import fold_text, parse_id
 from wakeline.operators.columns import ascending
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.slices import partition_in_order
-from wakeline.scratch import checkpoint, materialize, write_and_read
+from wakeline.scratch import checkpoint, write_and_read
 
 # The index list that each text field of a lookup searches.
 _SEARCHED_LISTS = {"vessel_name": "vessel_names", "imo": "imos", "call_sign": "call_signs"}
@@ -47,7 +48,7 @@ def search_index(index: DataFrame, lookups: DataFrame) -> DataFrame:
 def export_matches(broadcasts: DataFrame, matches: DataFrame, folder: str) -> DataFrame:
     """Write the broadcasts of the vessel-days in ``matches``, sorted, to a new folder."""
     wanted = matches.groupBy("mmsi", "date").agg(F.count("*").alias("n_lookups"))
-    extract = checkpoint(broadcasts.join(materialize(wanted), ["mmsi", "date"]))
+    extract = checkpoint(join_lookup(broadcasts, wanted, ["mmsi", "date"]))
     order = ["mmsi", "timestamp"]
     in_order = partition_in_order(extract, order).sortWithinPartitions(*ascending(*order))
     return write_and_read(in_order, folder)

@@ -1,21 +1,28 @@
-"""Answer many box-and-period requests in one join."""
+"""Answer many box-and-period requests in one join.
+
+Requests are filed at a grain of space and time that suits their size. They are matched first with
+the *tiles* that hold any fixes, an eighth of a degree for one day, and only then with the fixes.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.clock import DAY_S
-from wakeline.operators.boxes import cover_cells, cover_rows, point_cell
-from wakeline.scratch import materialize
+from wakeline.functions.clock import utc_day
+from wakeline.functions.geodesy import grid_cell
+from wakeline.operators.boxes import CELL_DEGREES, cover_cells, cover_rows, point_cell
+from wakeline.schema import REPORT_ORDER
+from wakeline.scratch import checkpoint
 
+_TILE = ["cell_row", "cell_col", "day"]
+_TILE_LEVEL = 1
+_TILE_DEGREES = CELL_DEGREES[_TILE_LEVEL]
 # Lengths of the time slots that a request is filed under. The last one holds all time.
-_SLOT_SECONDS = (DAY_S, 32 * DAY_S, 1 << 42)
-_MAX_SLOTS = 4
-_TIME_ORIGIN_S = -(1 << 41)
+_SLOT_DAYS = (1, 32, 1 << 30)
 _MAX_SPAN = 4
 
 
-def _slot(instant: Column, slot_s: Column | int) -> Column:
-    return F.floor((F.zeroifnull(F.unix_seconds(instant)) - _TIME_ORIGIN_S) / slot_s)
+def _slot(day: Column, slot_days: Column | int) -> Column:
+    return F.floor((F.zeroifnull(F.unix_date(day)) + _SLOT_DAYS[-1] // 2) / slot_days)
 
 
 def _filed_requests(requests: DataFrame) -> DataFrame:
@@ -27,38 +34,45 @@ def _filed_requests(requests: DataFrame) -> DataFrame:
 
     halves = F.array(side(west, F.lit(180.0)), side(F.lit(-180.0), east))
     sides = F.when(west > east, halves).otherwise(F.array(side(west, east)))
-    duration = F.unix_seconds(end) - F.unix_seconds(start)
-    fitting = [F.when(duration <= _MAX_SLOTS * length, length) for length in _SLOT_SECONDS[:-1]]
-    slot_s = F.coalesce(*fitting, F.lit(_SLOT_SECONDS[-1]))
+    n_days = F.date_diff(utc_day(end), utc_day(start))
+    fitting = [F.when(n_days <= _MAX_SPAN * length, length) for length in _SLOT_DAYS[:-1]]
+    slot_days = F.coalesce(*fitting, F.lit(_SLOT_DAYS[-1])).alias("slot_days")
     boxes = requests.filter(~(start >= end).eqNullSafe(True)).select(
-        "area_id", "south", "north", start, end, slot_s.alias("slot_s"), F.inline(sides)
-    )
-    slots = F.sequence(_slot(start, F.col("slot_s")), _slot(end, F.col("slot_s")))
-    return cover_cells(cover_rows(boxes, _MAX_SPAN)).select(
-        *boxes.columns, "level", "cell", F.explode(slots).alias("slot")
+        "area_id", "south", "north", start, end, slot_days, F.inline(sides)
     )
+    slots = F.sequence(*(_slot(utc_day(bound), F.col("slot_days")) for bound in (start, end)))
+    cells = cover_cells(cover_rows(boxes, _MAX_SPAN, finest_level=_TILE_LEVEL))
+    return cells.select(*boxes.columns, "cell", F.explode(slots).alias("slot"))
 
 
-def search_areas(fixes: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request and vessel, its fixes inside the box during the period.
-
-    Requests are filed at a grain of space and time that suits their size, and each fix looks up
-    its own cell and slot at every grain in use, of which there are fifteen at most.
-    """
-    filed = materialize(_filed_requests(requests))
-    grains = filed.select("level", "slot_s").distinct().collect() or [(0, DAY_S)]
-    instant = F.col("timestamp")
-    lookups = [
+def _filed_tiles(tiled: DataFrame) -> DataFrame:
+    """One row per occupied tile and grain, with the tile's cell and slot at that grain."""
+    grains = [
         F.struct(
             point_cell(level).alias("cell"),
-            F.lit(slot_s).cast("long").alias("slot_s"),
-            _slot(instant, slot_s).alias("slot"),
+            F.lit(length).alias("slot_days"),
+            _slot(F.col("day"), length).alias("slot"),
         )
-        for level, slot_s in grains
+        for level in range(_TILE_LEVEL, len(CELL_DEGREES))
+        for length in _SLOT_DAYS
     ]
+    corner = {
+        "latitude": F.col("cell_row") * _TILE_DEGREES,
+        "longitude": F.col("cell_col") * _TILE_DEGREES,
+    }
+    tiles = tiled.select(*_TILE).distinct().withColumns(corner)
+    return tiles.select(*_TILE, F.inline(F.array(*grains)))
+
+
+def search_areas(fixes: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request and vessel, its fixes inside the box during the period."""
+    tiled = checkpoint(fixes.select("mmsi", "day", *REPORT_ORDER, *grid_cell(1 / _TILE_DEGREES)))
+    asked = _filed_tiles(tiled).join(
+        _filed_requests(requests).hint("merge"), ["cell", "slot_days", "slot"]
+    )
+    instant = F.col("timestamp")
     return (
-        fixes.select("mmsi", "timestamp", "latitude", "longitude", F.inline(F.array(*lookups)))
-        .join(filed, ["cell", "slot_s", "slot"])
+        tiled.join(asked, _TILE)
         .filter(
             F.col("latitude").between(F.col("south"), F.col("north"))
             & F.col("longitude").between(F.col("west"), F.col("east"))
