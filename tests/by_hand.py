@@ -84,7 +84,7 @@ class Archive:
         }
 
 
-def judge_all(files: list[dict]) -> list[Archive]:
+def read_all(files: list[dict]) -> list[Archive]:
     """The listed archives among some files, with all but one of each day superseded."""
     archives = [
         Archive(file["path"], file["content"]) for file in files if _LISTED.fullmatch(file["path"])

@@ -49,7 +49,7 @@ def plain_tables_dir():
 
 @pytest.fixture(scope="session")
 def large_tables_dir():
-    """The largest sample tables, which hold enough vessels to judge a model by."""
+    """The largest sample tables, which hold enough vessels to test a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -6,7 +6,7 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
-from tests.by_hand import Archive, judge_all, wkb_point
+from tests.by_hand import Archive, read_all, wkb_point
 from tests.compare import assert_same_rows, run_sql
 from wakeline import schema
 from wakeline.functions.h3 import h3_cell
@@ -19,7 +19,7 @@ NO_ROWS = {"n_broadcasts": 0, "n_vessels": 0, "distance_m": 0.0}
 
 @pytest.fixture(scope="module")
 def archives(tables_dir):
-    return judge_all(pq.read_table(f"{tables_dir}/raw_archives.parquet").to_pylist())
+    return read_all(pq.read_table(f"{tables_dir}/raw_archives.parquet").to_pylist())
 
 
 @pytest.fixture(scope="module")

@@ -72,8 +72,8 @@ def test_positions_after_the_cut_off(checked):
     assert rows.predicted_lat.between(-90, 90).all() and rows.predicted_lon.between(-180, 180).all()
     moved = distance_m(rows.latitude, rows.longitude, rows.actual_lat, rows.actual_lon)
     missed = distance_m(rows.predicted_lat, rows.predicted_lon, rows.actual_lat, rows.actual_lon)
-    judged = (rows.split == "test") & (moved >= 1000)
-    assert missed[judged].median() <= moved[judged].median() / 4
+    scored = (rows.split == "test") & (moved >= 1000)
+    assert missed[scored].median() <= moved[scored].median() / 4
 
 
 def test_arrival_times_after_the_cut_off(checked):

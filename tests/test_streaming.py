@@ -108,3 +108,18 @@ def test_only_a_sound_archive_with_a_greater_name_replaces_a_day(spark, tmp_path
     assert first_day.items() <= file_states(tmp_path / "parquet").items()
     outcomes = [row.outcome for row in ArchiveIngest(spark, str(tmp_path)).status().collect()]
     assert len(outcomes) == 5 and outcomes.count("bad_archive") == 1
+
+
+def test_an_ingest_batch_replayed_after_a_crash_rewrites_nothing(spark, tmp_path, monkeypatch):
+    def crash(*arguments):
+        raise RuntimeError("stopped after the lake was written")
+
+    write_files(tmp_path, {"raw/2025/2025-01-01.zst": zstd_bytes(csv_bytes([report(1)]))})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("wakeline.sources.commits.AppendTable.append", crash)
+        ArchiveIngest(spark, str(tmp_path)).start().awaitTermination()
+    written = file_states(tmp_path / "parquet")
+    ingest = ArchiveIngest(spark, str(tmp_path))
+    ingest.start().awaitTermination()
+    assert written and file_states(tmp_path / "parquet") == written
+    assert [row.outcome for row in ingest.status().collect()] == ["converted"]

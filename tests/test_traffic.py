@@ -1,4 +1,4 @@
-"""Traffic maps on H3 cells, estimates, port ranks and shipping lanes."""
+"""Traffic maps on H3 cells, estimates, port ranks, contacts and shipping lanes."""
 
 import datetime
 import random
@@ -7,7 +7,7 @@ import struct
 import numpy as np
 import pytest
 
-from tests.builders import fixes_of, report
+from tests.builders import at, fixes_of, frame, report
 from tests.by_hand import distance_m, exact_pagerank
 from tests.compare import as_dicts, assert_same_rows, run_sql
 from wakeline.functions.h3 import cell_ids
@@ -15,6 +15,7 @@ from wakeline.statements import statement
 from wakeline.tracks.queries import read_fixes
 from wakeline.traffic import density, queries
 from wakeline.traffic.lanes import learn_lanes
+from wakeline.traffic.meetings import trace_contacts
 from wakeline.vessels.queries import approx_speed_quantiles
 from wakeline.zones.queries import port_rank
 
@@ -100,6 +101,21 @@ def test_port_ranks_solve_the_network_of_voyages(spark, tables_dir):
     assert_same_rows(port_rank(spark, tables_dir), expected)
 
 
+def test_contacts_follow_time_and_the_longer_chain_can_be_the_earlier(spark):
+    met = [(1, 2, 10), (2, 3, 10), (1, 3, 50), (3, 4, 20), (4, 5, 19), (0, 4, 30)]
+    encounters = frame(
+        spark, [(a, b, at(s)) for a, b, s in met], "mmsi_a int, mmsi_b int, start_time timestamp"
+    )
+    reached = as_dicts(trace_contacts(encounters, frame(spark, [(1,), (1,)], "mmsi int")))
+    assert {row["mmsi"]: (row["hops"], row["first_contact"]) for row in reached} == {
+        1: (0, None),
+        2: (1, at(10)),
+        3: (1, at(10)),
+        4: (3, at(20)),
+        0: (4, at(30)),
+    }
+
+
 def test_three_lanes_meet_in_one_junction_on_the_antimeridian(spark):
     draw, hub = random.Random(3), np.array([5.0, 180.0])
     tips = [hub + offset for offset in ([0.5, 0.1], [-0.3, 0.4], [-0.2, -0.5])]

@@ -2,7 +2,7 @@
 
 For each grid cell the model holds how vessels of each group divide their time there among speed
 bands and course sectors. Each vessel has one vote per cell, however often it reports, and its own
-vote is taken out when it is judged, so no vessel can make its own habits look normal.
+vote is taken out when it is scored, so no vessel can make its own habits look normal.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,7 +92,7 @@ def score_tracks(fixes: DataFrame, groups: DataFrame, cells_per_degree: int = 16
     in_group = _chance("group_bin", peers, prior=in_fleet)
     vouching = peers + _OTHER_GROUP_WEIGHT * (everyone - peers) + _EMPTY_SEA_WEIGHT
     context = ["vessel_group", *_CELL, "aspect", "bin"]
-    judged = join_lookup(votes, _norms(votes), context).select(
+    scored = join_lookup(votes, _norms(votes), context).select(
         "mmsi", *context, (-F.log(in_group)).alias("manner"), F.log1p(1 / vouching).alias("place")
     )
 
@@ -110,7 +110,7 @@ def score_tracks(fixes: DataFrame, groups: DataFrame, cells_per_degree: int = 16
         for name, value in causes.items()
     ]
     return (
-        spent.join(judged, ["mmsi", *context])
+        spent.join(scored, ["mmsi", *context])
         .groupBy(*TRACK, "vessel_group")
         .agg(
             F.min("start_time").alias("start_time"),

@@ -1,6 +1,6 @@
 """A many-to-many equi-join that stays parallel when some keys are crowded on both sides.
 
-Adaptive execution judges skew by bytes read. Here the work is the product of the two sides, so a
+Adaptive execution measures skew in bytes read. Here the work is the product of the two sides, so a
 key of a few megabytes can keep one task busy for hours without ever looking large.
 """
 

@@ -27,7 +27,7 @@ _COUNTS = ("n_raw", "n_clean", "n_dropped", "n_mmsi")
 
 @dataclass(frozen=True)
 class Conversion:
-    """Archives that have been read and judged, and are ready to be stored."""
+    """Archives that have been read and validated, and are ready to be stored."""
 
     status: DataFrame
     """One row per archive: its ``feed``, ``date``, ``outcome``, row counts and ``error``."""

@@ -10,7 +10,7 @@ from wakeline.functions.clock import seconds_between
 from wakeline.operators.columns import sorted_set
 from wakeline.operators.lookups import join_lookup
 from wakeline.reports.broadcasts import with_h3_cell
-from wakeline.reports.segments import VESSEL_DAY, segment_totals
+from wakeline.reports.segments import VESSEL_DAY, segment_totals, sliced_positions
 from wakeline.scratch import checkpoint
 
 # Each list column of the index, with the broadcast column whose distinct values it holds.
@@ -77,15 +77,16 @@ def to_index(broadcasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     of the last two when a query selects none of its columns.
     """
     keys = [*VESSEL_DAY, *within]
+    positions = sliced_positions(broadcasts, keys)
     cells = (
-        with_h3_cell(broadcasts)
+        with_h3_cell(positions)
         .groupBy(*keys)
         .agg(F.count_distinct("h3_res15").alias("h3_cell_count"))
     )
     duration = seconds_between("first_timestamp", "last_timestamp").cast("double")
     return (
         _value_summaries(broadcasts, keys)
-        .join(segment_totals(broadcasts, keys), keys, "left")
+        .join(segment_totals(positions, keys), keys, "left")
         .join(cells, keys, "left")
         .withColumn("duration_s", duration)
         .select(*within, *schema.INDEX.names)

@@ -35,11 +35,13 @@ def _speed() -> Column:
     return F.when(F.col("dt_s") > 0, F.col("dist_m") / F.col("dt_s"))
 
 
-def _sliced(broadcasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sliced_positions(broadcasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Times and positions by ``slice``; broadcasts read from the lake bring their own slices."""
     if "slice" in broadcasts.columns:
-        return broadcasts.select(*keys, *REPORT_ORDER, "slice")
-    return with_slices(broadcasts.select(*keys, *REPORT_ORDER), [*keys, *REPORT_ORDER])
+        return broadcasts
+    columns = [*keys, *REPORT_ORDER]
+    cell = ["h3_res15"] if "h3_res15" in broadcasts.columns else []
+    return with_slices(broadcasts.select(*columns, *cell), columns)
 
 
 def _pair_within_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +68,7 @@ def _seams(paired: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame
 
 def to_segments(broadcasts: DataFrame) -> DataFrame:
     """Number each vessel-day's broadcasts and give each its predecessor, distance and time gap."""
-    paired = _pair_within_slices(checkpoint(_sliced(broadcasts, VESSEL_DAY)), VESSEL_DAY)
+    paired = _pair_within_slices(checkpoint(sliced_positions(broadcasts, VESSEL_DAY)), VESSEL_DAY)
     seams = (
         _seams(paired, VESSEL_DAY)
         .filter(F.col("n_before") > 0)
@@ -85,9 +87,9 @@ def to_segments(broadcasts: DataFrame) -> DataFrame:
     )
 
 
-def segment_totals(broadcasts: DataFrame, keys: Sequence[str] = VESSEL_DAY) -> DataFrame:
+def segment_totals(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per vessel-day, ``distance_m`` over all segments and the fastest one's speed."""
-    paired = _pair_within_slices(_sliced(broadcasts, keys), keys).withColumns(_measures())
+    paired = _pair_within_slices(sliced, keys).withColumns(_measures())
     inner = [F.sum("dist_m").alias("inner_m"), F.max(_speed()).alias("inner_speed")]
     return (
         _seams(paired, keys, *inner)

@@ -55,7 +55,7 @@ class ArchiveIngest:
         self._ledger.append(version, conversion.status)
 
     def status(self) -> DataFrame:
-        """How each file seen so far was judged among those that arrived with it."""
+        """The outcome of each file seen so far, among those that arrived with it."""
         return self._ledger.read()
 
     def days(self) -> DataFrame:

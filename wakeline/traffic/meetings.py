@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geodesy import METRES_PER_DEGREE, degrees_east, haversine_m
 from wakeline.operators.columns import with_computed
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.polygons import PolygonIndex
 from wakeline.operators.proximity import neighbours
 from wakeline.scratch import checkpoint, materialize
@@ -114,7 +115,7 @@ def trace_contacts(encounters: DataFrame, watched: DataFrame) -> DataFrame:
     while not (spreading := reached.filter("improved")).isEmpty():
         hops += 1
         offers = (
-            contacts.join(spreading, "mmsi")
+            join_lookup(contacts, spreading, ["mmsi"])
             .filter(F.col("met_s") >= F.col("since_s"))
             .select(F.col("other").alias("mmsi"), F.lit(hops).alias("hops"), "met_s")
         )
