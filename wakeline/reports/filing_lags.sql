@@ -7,5 +7,6 @@ SELECT
     count(DISTINCT mmsi) AS n_vessels,
     count(*) FILTER (n_dates > 1) AS n_also_elsewhere
 FROM broadcasts
-JOIN (SELECT mmsi, timestamp, count(DISTINCT date) AS n_dates FROM broadcasts GROUP BY ALL) USING (mmsi, timestamp)
+JOIN (SELECT mmsi, timestamp, count(DISTINCT date) AS n_dates FROM broadcasts GROUP BY ALL)
+    USING (mmsi, timestamp)
 GROUP BY ALL

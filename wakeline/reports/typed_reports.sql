@@ -8,11 +8,14 @@ WITH read AS (
             nullif(replace(regexp_extract(source_file, '\d{4}_\d\d_\d\d'), '_', '-'), ''),
             regexp_extract(source_file, '\d{4}-\d\d-\d\d')
         ) AS day_text,
-        regexp_extract(base_date_time, '^ *(\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?) *$', 1) AS time_text,
+        regexp_extract(base_date_time, '^ *(\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?) *$', 1)
+            AS time_text,
         [
-            CASE WHEN regexp_full_match(text, '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity) *')
+            CASE WHEN regexp_full_match(text,
+                '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity) *')
                  THEN try_cast(trim(text) AS DOUBLE) END
-            FOR text IN [latitude, longitude, sog, cog, heading, vessel_type, status, length, width, draft, cargo]
+            FOR text IN [latitude, longitude, sog, cog, heading, vessel_type, status, length, width,
+                draft, cargo]
         ] AS number
     FROM raw_reports AS raw
 )

@@ -26,7 +26,8 @@ FROM (
     GROUP BY mmsi, date
 )
 JOIN (
-    SELECT mmsi, date, sum(dist_m) AS distance_m, max(dist_m / dt_s) FILTER (dt_s > 0) AS max_inter_msg_speed_ms
+    SELECT mmsi, date, sum(dist_m) AS distance_m,
+           max(dist_m / dt_s) FILTER (dt_s > 0) AS max_inter_msg_speed_ms
     FROM segments
     GROUP BY mmsi, date
 ) USING (mmsi, date)

@@ -1,6 +1,8 @@
 -- Each vessel-day's box and centre, trying every longitude as the west side.
 -- uses: fixes
-WITH meridians AS (SELECT DISTINCT mmsi, day, if(longitude = 180, -180, longitude) AS lon FROM fixes),
+WITH meridians AS (
+    SELECT DISTINCT mmsi, day, if(longitude = 180, -180, longitude) AS lon FROM fixes
+),
 arcs AS (
     SELECT mmsi, day, a.lon AS west, arg_max(b.lon, reach) AS east, max(reach) AS arc
     FROM meridians AS a JOIN meridians AS b USING (mmsi, day),
@@ -19,6 +21,7 @@ means AS (
 )
 SELECT
     mmsi, day, n_fixes, south, north, west, east,
-    if(sqrt(x * x + y * y + z * z) < 1e-9, NULL, degrees(atan2(z, sqrt(x * x + y * y)))) AS centre_lat,
+    if(sqrt(x * x + y * y + z * z) < 1e-9, NULL, degrees(atan2(z, sqrt(x * x + y * y))))
+        AS centre_lat,
     if(centre_lat IS NULL, NULL, degrees(atan2(y, x))) AS centre_lon
 FROM means JOIN arcs USING (mmsi, day)

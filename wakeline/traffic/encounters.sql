@@ -5,7 +5,8 @@ sheltered AS (
 -- insert: zones_at_places
 ),
 at_sea AS (
-    FROM resampled ANTI JOIN (FROM sheltered WHERE kind IN ('port', 'anchorage')) USING (latitude, longitude)
+    FROM resampled ANTI JOIN (FROM sheltered WHERE kind IN ('port', 'anchorage'))
+        USING (latitude, longitude)
 ),
 close AS (
     SELECT

@@ -2,7 +2,8 @@
 -- uses: resampled
 WITH movers AS (
     SELECT now.*, soon.latitude AS next_lat, soon.longitude AS next_lon
-    FROM resampled AS now JOIN resampled AS soon ON now.mmsi = soon.mmsi AND soon.tick = now.tick + INTERVAL 600 SECOND
+    FROM resampled AS now JOIN resampled AS soon
+        ON now.mmsi = soon.mmsi AND soon.tick = now.tick + INTERVAL 600 SECOND
     WHERE haversine_m(now.latitude, now.longitude, soon.latitude, soon.longitude) >= 1000
 ),
 offsets AS (

@@ -5,7 +5,10 @@ WITH RECURSIVE claims AS (
     FROM identity_values
     WHERE mmsi <> 0 AND (field = 'call_sign' OR field = 'imo' AND sound)
 ),
-links AS (SELECT a.mmsi AS here, b.mmsi AS there FROM claims AS a JOIN claims AS b USING (field, value)),
+links AS (
+    SELECT a.mmsi AS here, b.mmsi AS there FROM claims AS a
+    JOIN claims AS b USING (field, value)
+),
 reach AS (
     SELECT mmsi, mmsi AS here FROM broadcasts
     UNION

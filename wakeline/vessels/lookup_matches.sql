@@ -4,7 +4,8 @@ SELECT lookup_id, mmsi, date, message_count, first_timestamp, last_timestamp
 FROM (
     SELECT lookup_id, mmsi, date
     FROM vessel_lookups
-    JOIN vessel_days ON try_cast(regexp_extract(search_text, '^ *\+?(\d+)(\.0*)? *$', 1) AS INTEGER) = mmsi
+    JOIN vessel_days
+        ON try_cast(regexp_extract(search_text, '^ *\+?(\d+)(\.0*)? *$', 1) AS INTEGER) = mmsi
     WHERE search_field = 'mmsi'
     UNION
     SELECT lookup_id, mmsi, date

@@ -9,7 +9,8 @@ SELECT
     sum(distance_m) AS distance_m,
     min(first_timestamp) AS first_timestamp,
     max(last_timestamp) AS last_timestamp,
-    min(min_lat) AS min_lat, max(max_lat) AS max_lat, min(min_lon) AS min_lon, max(max_lon) AS max_lon,
+    min(min_lat) AS min_lat, max(max_lat) AS max_lat, min(min_lon) AS min_lon,
+    max(max_lon) AS max_lon,
     max(sog_max) AS sog_max,
     flatten(list(vessel_names)).list_distinct().list_sort() AS vessel_names
 FROM (

@@ -2,4 +2,5 @@
 -- uses: broadcasts, lookup_matches
 SELECT *
 FROM broadcasts
-JOIN (SELECT mmsi, date, count(DISTINCT lookup_id) AS n_lookups FROM lookup_matches GROUP BY ALL) USING (mmsi, date)
+JOIN (SELECT mmsi, date, count(DISTINCT lookup_id) AS n_lookups FROM lookup_matches GROUP BY ALL)
+    USING (mmsi, date)

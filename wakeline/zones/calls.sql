@@ -1,10 +1,12 @@
 -- Runs of fixes in one port that last twenty minutes.
 -- uses: steps, zones_at_fixes
 WITH placed AS (
-    SELECT *, (port = lag(port) OVER (PARTITION BY mmsi ORDER BY timestamp) AND step_s <= 21600) IS NOT TRUE AS starts
+    SELECT *, (port = lag(port) OVER (PARTITION BY mmsi ORDER BY timestamp)
+        AND step_s <= 21600) IS NOT TRUE AS starts
     FROM steps
     LEFT JOIN (
-        SELECT latitude, longitude, min(zone_id) AS port FROM zones_at_fixes WHERE kind = 'port' GROUP BY ALL
+        SELECT latitude, longitude, min(zone_id) AS port FROM zones_at_fixes
+        WHERE kind = 'port' GROUP BY ALL
     ) USING (latitude, longitude)
 )
 SELECT
@@ -16,7 +18,10 @@ SELECT
     count(*) AS n_fixes,
     any_value(draft ORDER BY timestamp) AS draft_in,
     any_value(draft ORDER BY timestamp DESC) AS draft_out
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY mmsi ORDER BY timestamp) AS run FROM placed)
+FROM (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY mmsi ORDER BY timestamp) AS run
+    FROM placed
+)
 WHERE port IS NOT NULL
 GROUP BY mmsi, run, port
 HAVING duration_s >= 1200

@@ -6,7 +6,8 @@ SELECT
     step_s AS gap_s, step_m AS distance_m,
     EXISTS (
         FROM zones_at_fixes AS zone
-        WHERE kind = 'port' AND zone.latitude = steps.prev.latitude AND zone.longitude = steps.prev.longitude
+        WHERE kind = 'port' AND zone.latitude = steps.prev.latitude
+            AND zone.longitude = steps.prev.longitude
     ) AS in_port
 FROM steps
 WHERE step_s > 7200

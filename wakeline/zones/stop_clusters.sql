@@ -6,7 +6,8 @@ WITH RECURSIVE offshore AS (
 ),
 near AS (
     SELECT a.id, b.id AS other
-    FROM offshore AS a JOIN offshore AS b ON haversine_m(a.latitude, a.longitude, b.latitude, b.longitude) <= 1000
+    FROM offshore AS a JOIN offshore AS b
+        ON haversine_m(a.latitude, a.longitude, b.latitude, b.longitude) <= 1000
 ),
 core AS (SELECT id FROM near GROUP BY id HAVING count(*) >= 4),
 reach AS (
@@ -16,7 +17,11 @@ reach AS (
 )
 SELECT
     stop.mmsi, stop.start_time, stop.latitude, stop.longitude,
-    CASE WHEN stop.id IN (FROM core) THEN 'core' WHEN label IS NOT NULL THEN 'border' ELSE 'noise' END AS role,
+    CASE
+        WHEN stop.id IN (FROM core) THEN 'core'
+        WHEN label IS NOT NULL THEN 'border'
+        ELSE 'noise'
+    END AS role,
     namesake.mmsi AS cluster_mmsi,
     namesake.start_time AS cluster_start
 FROM offshore AS stop

@@ -4,7 +4,8 @@ FROM (
     SELECT
         latitude, longitude, zone_id, kind, ring_no,
         count(*) FILTER (
-            (y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)
+            (y1 > latitude) <> (y2 > latitude)
+                AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)
         ) % 2 = 1 AS inside,
         bool_or(
             (x2 - x1) * (latitude - y1) = (y2 - y1) * (longitude - x1)
