@@ -55,7 +55,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9+/_-]+",
-    r"(?>[A-Z]?[a-z]{2,}|([A-Z]+|[a-z]|v?[0-9]+)(?![A-Za-z0-9])|[+/_=-])++",
+    r"(?>[A-Z]?[a-z]{2,}|(?:[A-Z]+|[a-z]|v?[0-9]+)(?![A-Za-z0-9])|[+/_=-])++",
     r"(?i:.*(example|sample|dummy|placeholder|changeme|xxxxxx).*)",
     r"(?i:.*(abcdefgh|01234567).*)",
 )
