@@ -1,6 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+import uuid
 
 import pytest
 
@@ -41,6 +42,26 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run an action, and tell how many rows its tasks took from files."""
+    context = spark.sparkContext
+
+    def count(action) -> int:
+        group, tracker, engine = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        engine.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def plain_tables_dir():
     """The middle-sized sample tables."""

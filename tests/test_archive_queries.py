@@ -148,6 +148,25 @@ def test_a_refresh_replaces_only_days_with_a_sound_new_file(spark, tables_dir, w
     assert_same_rows(queries.forced_refresh(spark, tables_dir), expected)
 
 
+def test_a_backfill_requests_exactly_the_days_without_rows(spark, tables_dir, winners, wanted):
+    expected = []
+    for day, row in wanted.items():
+        if day in winners and winners[day].counts["n_clean"]:
+            continue
+        outcome, kept_bytes, totals = "unavailable", None, NO_ROWS
+        if row["answer"] == 200:
+            archive = Archive(row["path"], row["served"])
+            outcome, kept_bytes = archive.outcome, len(row["served"])
+            if outcome == "converted":
+                kept_bytes, totals = None, archive.totals()
+        counts = {name: totals[name] for name in ("n_broadcasts", "n_vessels")}
+        fate = {"http_status": row["answer"], "outcome": outcome, "kept_bytes": kept_bytes}
+        expected.append(keyed(day, **fate, **counts))
+    report = queries.backfill_gaps(spark, tables_dir)
+    assert_same_rows(report.drop("error"), expected)
+    assert all(bool(row.error) == (row.outcome != "converted") for row in report.collect())
+
+
 def test_ingesting_in_waves_equals_converting_at_once(spark, tables_dir, winners):
     expected = [
         keyed(day, path=archive.path, **archive.totals())

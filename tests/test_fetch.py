@@ -1,25 +1,31 @@
 """Downloading, from the functions and from the command line. No test touches the network."""
 
+import datetime
 import io
 import urllib.error
 import urllib.request
+from pathlib import Path
 
 import pytest
 
 from tests.builders import csv_bytes, file_states, report, write_files, zip_bytes, zstd_bytes
 from wakeline.cli import main
-from wakeline.sources.lake import Lake
 from wakeline.sources.publisher import WebPublisher
 
 
 @pytest.fixture
-def command(spark, tmp_path, tmp_path_factory):
-    """Run a command on three days around New Year, of which the publisher lacks the last."""
+def site(tmp_path_factory):
+    """A publisher's folder with the last day of 2024 and the first of 2025."""
     published = {
         "2024/AIS_2024_12_31.zip": zip_bytes(csv_bytes([report(1)], legacy=True)),
         "2025/ais-2025-01-01.csv.zst": zstd_bytes(csv_bytes([report(1), report(2)])),
     }
-    site = write_files(tmp_path_factory.mktemp("site"), published)
+    return Path(write_files(tmp_path_factory.mktemp("site"), published))
+
+
+@pytest.fixture
+def command(spark, site, tmp_path, tmp_path_factory):
+    """Run a command on three days around New Year, of which the publisher lacks the last."""
 
     def run(*words: str) -> list:
         result = str(tmp_path_factory.mktemp("report") / "rows")
@@ -43,11 +49,54 @@ def test_a_second_fetch_downloads_only_by_force(command, tmp_path):
     ]
 
 
-def test_a_run_can_keep_just_the_lake(spark, command, tmp_path):
-    write_files(tmp_path, {"raw/2025/ais-2025-01-01.csv.zst": b"an older file"})
-    assert [row.n_broadcasts for row in command("run", "--discard-raw")] == [1, 2, None]
-    assert Lake(spark, tmp_path).index().count() == 3
-    assert [path.read_bytes() for path in tmp_path.rglob("*.z*")] == [b"an older file"]
+def archives_under(folder):
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*.z*")}
+
+
+@pytest.mark.parametrize("delete", [False, True])
+def test_deleting_downloads_changes_no_outcome_and_spares_all_else(command, site, tmp_path, delete):
+    local = {"raw/2025/ais-2025-01-01.csv.zst": zstd_bytes(csv_bytes([report(5)] * 3))}
+    write_files(tmp_path, local)
+    write_files(site, {"2025/ais-2025-01-02.csv.zst": b"a made-up error page"})
+    rows = command("run", *["--delete-raw"] * delete)
+    assert [(row.fetch_outcome, row.convert_outcome, row.n_broadcasts) for row in rows] == [
+        ("downloaded", "converted", 1),
+        ("skipped", "converted", 3),
+        ("downloaded", "bad_archive", None),
+    ]
+    assert [row.error is None for row in rows] == [True, True, False]
+    staying = [*local, "raw/2025/ais-2025-01-02.csv.zst"]
+    converted = [] if delete else ["raw/2024/AIS_2024_12_31.zip"]
+    assert sorted(archives_under(tmp_path)) == converted + staying
+
+
+def test_a_backfill_asks_only_for_gaps_and_changes_no_older_file(command, site, tmp_path):
+    older = {"raw/2025/ais-2025-01-01.csv.zst": b"a made-up stump"}
+    write_files(tmp_path, older)
+    write_files(site, {"2024/AIS_2024_12_31.zip": b"oops"})
+    rows = command("backfill", "--delete-raw")
+    assert [(row.outcome, row.kept_bytes, row.n_broadcasts, bool(row.error)) for row in rows] == [
+        ("bad_archive", 4, 0, True),
+        ("converted", None, 2, False),
+        ("unavailable", None, 0, True),
+    ]
+    assert archives_under(tmp_path) == older | {"quarantine/2024/AIS_2024_12_31.zip": b"oops"}
+
+    late = zstd_bytes(csv_bytes([report(1)]))
+    write_files(site, {"2025/ais-2025-01-02.csv.zst": late})
+    assert [(row.date.day, row.kept_bytes) for row in command("backfill")] == [(31, 4), (2, len(late))]
+    assert archives_under(tmp_path)["raw/2025/ais-2025-01-02.csv.zst"] == late
+
+
+def test_a_failure_on_the_five_hundredth_day_is_shown(spark, site, tmp_path, capsys):
+    days = [datetime.date(2022, 1, 1) + datetime.timedelta(n) for n in range(500)]
+    write_files(tmp_path, {f"raw/{day:%Y/AIS_%Y_%m_%d}.zip": b"here" for day in days[:-1]})
+    dates = ["--start-date", str(days[0]), "--end-date", str(days[-1])]
+    main(["--data-dir", str(tmp_path), "fetch", *dates, "--base-url", f"file://{site}"])
+    shown = capsys.readouterr().out
+    assert "499 outcome=skipped" in shown and "1 outcome=failed" in shown and str(days[-1]) in shown
+    (stored,) = tmp_path.glob("_reports/*")
+    assert spark.read.parquet(str(stored)).count() == 500
 
 
 class Answer(io.BytesIO):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import (
     csv_bytes,
     file_states,
+    frame,
     report,
     reports_frame,
     write_files,
@@ -22,7 +23,7 @@ from tests.builders import (
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_rows import odd_archives
 from wakeline import schema
-from wakeline.plans import convert
+from wakeline.plans import convert, fetch, run
 from wakeline.plans.audit import check_index
 from wakeline.plans.load import import_broadcasts, load_delivery
 from wakeline.reports.broadcasts import to_broadcasts
@@ -31,6 +32,8 @@ from wakeline.sources import storage
 from wakeline.sources.archives import ArchiveFault
 from wakeline.sources.geoparquet import write_batches
 from wakeline.sources.lake import BROADCASTS, Lake
+from wakeline.sources.publisher import TablePublisher
+from wakeline.sources.tables import SCHEMAS
 
 DAY_S = 86400
 TRIP = [report(mmsi, second, 10 + second / 1e5) for mmsi in (9, 3) for second in (600, 0, 300)]
@@ -191,3 +194,69 @@ def test_a_restart_finishes_what_the_audit_finds_unfinished(spark, tmp_path):
         if before.get(name, written) != written
     }
     assert all(name.startswith("parquet/index/year=2025/day=2025-01-02/") for name in rewritten)
+
+
+def test_records_and_headers_longer_than_a_block_convert_in_full(spark, tmp_path):
+    filler = [report(n, vessel_name="x" * 1000) for n in range(6000)]
+    huge = report(6000, vessel_name="y" * (9 << 20))
+    archives = {
+        "2025-01-01.zst": zstd_bytes(csv_bytes([*filler, huge, report(6001)])),
+        "2025-01-02.zip": zip_bytes(csv_bytes([huge])),
+        "2025-01-03.zst": zstd_bytes(csv_bytes(TRIP, columns=["z" * (5 << 20), *schema.RECORD_COLUMNS])),
+    }
+    write_files(tmp_path / "raw/2025", archives)
+    status = convert.convert_folders(spark, tmp_path).orderBy("date")
+    assert status.select("outcome", "n_raw", "n_mmsi").collect() == [
+        ("converted", 6002, 6002), ("converted", 1, 1), ("converted", 6, 2)
+    ]
+    stored = Lake(spark, tmp_path).broadcasts()
+    assert stored.agg(F.count("*"), F.max(F.length("vessel_name"))).first() == (6009, 9 << 20)
+
+
+def test_converting_a_year_again_does_not_undo_a_later_folders_day(spark, tmp_path):
+    loser, winner = "raw/2024/2024-12-31.zst", "raw/2025/2024-12-31.zst"
+    write_files(tmp_path, {loser: zstd_bytes(csv_bytes(TRIP[:1])), winner: zstd_bytes(csv_bytes(TRIP))})
+    outcomes = [convert.convert_folders(spark, tmp_path, year).first() for year in (2024, 2025, 2024)]
+    assert [row.outcome for row in outcomes] == ["converted", "converted", "superseded"]
+    assert outcomes[2] in convert.validate_folders(spark, tmp_path).status.collect()
+    assert Lake(spark, tmp_path).broadcasts().count() == len(TRIP)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_replacement_stopped_at_the_third_part_shows_readers_the_old_day(spark, tmp_path, monkeypatch):
+    def store(name):
+        rows = reports_frame(spark, [report(n, vessel_name=name) for n in range(40)])
+        lake.replace_days(BROADCASTS, to_broadcasts(rows))
+
+    def stopping(source, target, move=storage.move_file):
+        if "part-000002" in target:
+            raise ConnectionError("the job is stopped")
+        move(source, target)
+
+    lake = Lake(spark, tmp_path)
+    store("old")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(storage, "move_file", stopping)
+        store("unfinished")
+    assert lake.broadcasts().groupBy("vessel_name").count().collect() == [("old", 40)]
+    store("new")
+    assert lake.broadcasts().groupBy("vessel_name").count().collect() == [("new", 40)]
+    assert len(run_sql(None, f"FROM '{tmp_path}/parquet/broadcasts/**/*.parquet'")) == 40
+
+
+@pytest.mark.parametrize("job", [run.run_manifest, run.refresh])
+def test_a_one_day_run_opens_no_other_day_or_feed_whatever_its_name(spark, tmp_path, job):
+    archive, day, feeds = zstd_bytes(csv_bytes(TRIP)), datetime.date(2025, 1, 1), f"{tmp_path}/*"
+    names = [f"{feed}/raw/2025/ais-2025-01-0{n}.csv.zst" for feed in ("a", "b:1 [x]") for n in (1, 2)]
+    write_files(tmp_path, dict.fromkeys(names, archive))
+    convert.convert_folders(spark, feeds)
+    assert Lake(spark, feeds).index().count() == 8
+    for part in tmp_path.glob("*/parquet/*/*/*/*.parquet"):
+        if not {"b:1 [x]", f"day={day}"} <= set(part.parts):
+            part.write_bytes(b"a run for another day or feed must not open this file")
+
+    manifest = fetch.to_manifest(frame(spark, [("b:1 [x]", "site", day, day, True)], SCHEMAS["feed_runs"]))
+    served = [("site/2025/ais-2025-01-01.csv.zst", 200, zstd_bytes(csv_bytes(TRIP[:1])))]
+    rows = job(manifest, feeds, TablePublisher(frame(spark, served, SCHEMAS["remote_archives"])))
+    untouched = [(6, 2)] * 3 if job is run.refresh else []
+    assert sorted(rows.select("n_broadcasts", "n_vessels").collect()) == [(1, 1), *untouched]

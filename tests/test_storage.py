@@ -1,15 +1,18 @@
 """The shared folder, locations, and tables that grow by commits."""
 
+import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql.types import StructType
 
 from tests.builders import frame
-from wakeline.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from wakeline.scratch import CHECKPOINT_SETTING, MOUNTS_SETTING, materialize, shared_folder
 from wakeline.sources import storage
-from wakeline.sources.commits import KeyedTable
+from wakeline.sources.commits import AppendTable, KeyedTable
 from wakeline.sources.folders import DataFolders, restore_files
+from wakeline.sources.lake import Lake
+from wakeline.streaming.tables import LatestPositions
 
 PAIRS = "key int, value string"
 
@@ -26,6 +29,17 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_refuses_folders_that_are_local_to_each_machine():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/disk/scratch/app")
+    cluster = SimpleNamespace(conf={CHECKPOINT_SETTING: "/disk/scratch"}, sparkContext=context)
+    for use in (shared_folder, lambda s: Lake(s, "data"), lambda s: LatestPositions(s, "/disk/a")):
+        with pytest.raises(ValueError, match="local to each machine"):
+            use(cluster)
+    assert Lake(cluster, "s3a://bucket/data").folders.root == "s3a://bucket/data"
+    cluster.conf[MOUNTS_SETTING] = "/other, /disk"
+    assert shared_folder(cluster) == "/disk/scratch/app"
+
+
 def test_locations():
     assert storage.absolute("file:///a/b/") == storage.absolute("file:/a/b") == "/a/b"
     assert DataFolders.at("s3a://bucket/feeds/*") == DataFolders(
@@ -38,12 +52,13 @@ def test_locations():
 
 def test_restored_files_stay_under_their_root(spark, tmp_path):
     files = frame(spark, [("a/b", b"1"), ("../escape", b"2")], "path string, content binary")
-    restore_files(files, str(tmp_path / "root"))
+    with pytest.warns(UserWarning, match="1, such as '../escape'"):
+        restore_files(files, str(tmp_path / "root"))
     assert [path for path in tmp_path.rglob("*") if path.is_file()] == [tmp_path / "root/a/b"]
 
 
-def test_a_keyed_table_survives_replays_unfinished_commits_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], snapshot_every=3)
+def test_a_keyed_table_survives_replays_unfinished_commits_and_merges(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["key"], fan_in=3)
 
     def upsert(version: int, rows: list[tuple], cleared: tuple = ()) -> list[tuple]:
         table.upsert(version, frame(spark, rows, PAIRS), frame(spark, zip(cleared), "key int"))
@@ -53,10 +68,22 @@ def test_a_keyed_table_survives_replays_unfinished_commits_and_snapshots(spark,
     assert upsert(0, [(1, "a"), (1, "b"), (2, "c"), (3, "d")]) == [
         (1, "a"), (1, "b"), (2, "c"), (3, "d")
     ]
-    upsert(1, [(3, "never finished")])
-    next(tmp_path.glob("commit=1-*/_SUCCESS")).unlink()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(storage, "write_json", lambda location, content: None)
+        upsert(1, [(3, "never finished")])
     assert upsert(1, [(1, "e")], cleared=(1, 2)) == [(1, "e"), (3, "d")]
     assert upsert(1, [(1, "replayed")]) == [(1, "e"), (3, "d")]
     assert upsert(2, [(4, "f")], cleared=(3,)) == [(1, "e"), (4, "f")]
     assert upsert(3, [(2, "g")]) == [(1, "e"), (2, "g"), (4, "f")]
     assert not any("commit=0" in name for name in table.read().inputFiles())
+
+
+def test_a_day_keeps_few_folders_however_many_commits_it_has_had(spark, tmp_path):
+    columns, days = StructType.fromDDL("key int, day date"), [datetime.date(2025, 1, n) for n in (1, 2)]
+    table = AppendTable(spark, str(tmp_path), columns, "day", ["key"])
+    for version in range(50):
+        table.append(version, frame(spark, [(version, day) for day in days[version % 2 :]], columns))
+    assert sorted(row.key for row in table.read(days[:1]).collect()) == list(range(0, 50, 2))
+    assert sorted(row.key for row in table.read(days[1:]).collect()) == list(range(50))
+    assert len(table.read(days[1:]).inputFiles()) == 8
+    assert table.read_latest().collect() == [(49, days[1])]

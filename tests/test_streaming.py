@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     at,
     box,
+    broadcasts_of,
     csv_bytes,
     file_states,
     report,
@@ -19,7 +21,7 @@ from tests.compare import as_dicts
 from wakeline.streaming.alerts import SilenceAlerts, ZoneAlerts
 from wakeline.streaming.ingest import ArchiveIngest
 from wakeline.streaming.job import ReportJob, read_report_stream
-from wakeline.streaming.tables import DistinctReports, HourlyTraffic, LatestPositions
+from wakeline.streaming.tables import DistinctReports, HourlyTraffic, LatestPositions, LiveIndex
 
 DAY_S = 86400
 
@@ -107,7 +109,15 @@ def test_only_a_sound_archive_with_a_greater_name_replaces_a_day(spark, tmp_path
     ]
     assert first_day.items() <= file_states(tmp_path / "parquet").items()
     outcomes = [row.outcome for row in ArchiveIngest(spark, str(tmp_path)).status().collect()]
-    assert len(outcomes) == 5 and outcomes.count("bad_archive") == 1
+    assert sorted(outcomes) == ["bad_archive", "converted", "converted", "superseded", "superseded"]
+
+
+def test_an_archive_that_looks_hidden_converts_when_it_lands_alone(spark, tmp_path):
+    ingest = ArchiveIngest(spark, f"{tmp_path}/*")
+    ingest.start().awaitTermination()
+    write_files(tmp_path, {"b:1/raw/2025/_ais-2025-01-02.csv.zst": zstd_bytes(csv_bytes([report(1)]))})
+    ingest.start().awaitTermination()
+    assert ingest.lake.broadcasts().select("feed", "mmsi").collect() == [("b:1", 1)]
 
 
 def test_an_ingest_batch_replayed_after_a_crash_rewrites_nothing(spark, tmp_path, monkeypatch):
@@ -123,3 +133,16 @@ def test_an_ingest_batch_replayed_after_a_crash_rewrites_nothing(spark, tmp_path
     ingest.start().awaitTermination()
     assert written and file_states(tmp_path / "parquet") == written
     assert [row.outcome for row in ingest.status().collect()] == ["converted"]
+
+
+@pytest.mark.parametrize("kind", [LiveIndex, DistinctReports, SilenceAlerts])
+def test_a_batch_of_one_vessel_reads_little_of_a_large_history(spark, tmp_path, rows_read, kind):
+    job, one, n_vessels = kind(spark, str(tmp_path)), broadcasts_of(spark, [report(7)]), 60_000
+    fleet = one.withColumn("mmsi", F.explode(F.sequence(F.lit(1), F.lit(n_vessels))))
+    spark.conf.set("parquet.page.row.count.limit", "500")
+    try:
+        job.absorb(job.prepare(fleet), 0)
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    assert rows_read(lambda: job.absorb(job.prepare(one), 1)) < n_vessels / 10
+    assert job.read().count() == (0 if kind is SilenceAlerts else n_vessels)

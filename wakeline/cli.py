@@ -5,24 +5,30 @@ import datetime
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.plans import audit, convert, fetch, run
+from wakeline.scratch import require_shared, write_and_read
 from wakeline.session import build_session
+from wakeline.sources.folders import DataFolders
 from wakeline.sources.lake import Lake
 from wakeline.streaming.ingest import ArchiveIngest
 
-_SHOWN_ROWS = 400
+_SHOWN_FAILURES = 50
+# The columns of a report that tell how a day or file fared, with the values that need no attention.
+_OUTCOMES = ("outcome", "fetch_outcome", "convert_outcome", "found", "consistent")
+_FINE = ("downloaded", "skipped", "converted", "complete", "index_missing", "missing", "true")
 
 _OPTIONS = {
     "--start-date": {"type": datetime.date.fromisoformat, "required": True, "help": "first day"},
     "--end-date": {"type": datetime.date.fromisoformat, "required": True, "help": "last day"},
-    "--base-url": {"required": True, "help": "address of the publisher's year folders"},
+    "--base-url": {"default": fetch.DEFAULT_BASE_URL, "help": "the publisher's address"},
     "--force": {"action": "store_true", "help": "download files that are already there"},
-    "--discard-raw": {"action": "store_true", "help": "keep only the lake, not the downloads"},
+    "--delete-raw": {"action": "store_true", "help": "delete new downloads once converted"},
     "--year": {"type": int, "help": "the raw year folder to read; all of them by default"},
     "--every": {"help": "keep watching at an interval, such as '10 minutes'"},
 }
-_RANGE = ("--start-date", "--end-date", "--base-url", "--force")
+_RANGE = ("--start-date", "--end-date", "--base-url")
 
 
 def _fetch(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -38,8 +44,14 @@ def _convert(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Download a range of daily archives and convert them."""
-    dates, keep_raw = (given.start_date, given.end_date), not given.discard_raw
-    return run.run_dates(spark, *dates, given.data_dir, given.base_url, given.force, keep_raw)
+    wanted = given.start_date, given.end_date, given.data_dir, given.base_url
+    return run.run_dates(spark, *wanted, given.force, given.delete_raw)
+
+
+def _backfill(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Download and convert the days of a range that the lake lacks."""
+    wanted = given.start_date, given.end_date, given.data_dir, given.base_url
+    return run.backfill_dates(spark, *wanted, given.delete_raw)
 
 
 def _resume(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -61,9 +73,10 @@ def _audit(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
-    "fetch": (_fetch, _RANGE),
+    "fetch": (_fetch, [*_RANGE, "--force"]),
     "convert": (_convert, ["--year"]),
-    "run": (_run, [*_RANGE, "--discard-raw"]),
+    "run": (_run, [*_RANGE, "--force", "--delete-raw"]),
+    "backfill": (_backfill, [*_RANGE, "--delete-raw"]),
     "resume": (_resume, ["--year"]),
     "ingest": (_ingest, ["--every"]),
     "audit": (_audit, []),
@@ -71,10 +84,10 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show or store its report."""
+    """Run one command, store its whole report, and show a summary."""
     parser = argparse.ArgumentParser(prog="wakeline", description="Keep a lake of AIS reports.")
     parser.add_argument("--data-dir", default="data", help="a data folder, or '<root>/*' for many")
-    parser.add_argument("--report", help="write the report as Parquet to this new folder")
+    parser.add_argument("--report", help="a new folder for the report; by default in _reports/")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__)
@@ -83,8 +96,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
 
     job, _ = _COMMANDS[given.command]
-    report = job(SparkSession.getActiveSession() or build_session(), given)
-    if given.report:
-        report.write.parquet(given.report)
-    else:
-        report.orderBy("date").show(_SHOWN_ROWS, truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    name = f"{given.command}-{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S.%f}"
+    usual_folder = f"{DataFolders.at(given.data_dir).root}/_reports/{name}"
+    folder = require_shared(spark, given.report or usual_folder)
+    _summarise(write_and_read(job(spark, given), folder))
+    print(f"The whole report is in {folder}")
+
+
+def _summarise(report: DataFrame) -> None:
+    """Show the totals of every outcome, and the first rows that went wrong."""
+    outcomes = [name for name in _OUTCOMES if name in report.columns]
+    for *values, count in report.groupBy(*outcomes).count().orderBy(*outcomes).collect():
+        print(f"{count:>8}", *(f"{name}={value}" for name, value in zip(outcomes, values)))
+    fared = F.array(*(F.col(name).cast("string") for name in outcomes))
+    failures = report.filter(F.exists(fared, lambda outcome: ~outcome.isin(*_FINE)))
+    if not failures.isEmpty():
+        failures.orderBy("date").show(_SHOWN_FAILURES, truncate=False)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
 SALTS = 16
+MAX_PUSHED_VALUES = 256
 
 _BYTES_PER_VALUE = 24
 
@@ -22,13 +23,26 @@ def join_lookup(
     salt it would not split a join whose keys the next step groups by.
     """
     lookup = checkpoint(lookup)
-    if _size_bytes(lookup) < MAX_BROADCAST_BYTES:
+    return join_measured(rows, lookup, _size_bytes(lookup), keys, how)
+
+
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a stored lookup whose size in memory is already known."""
+    if lookup_bytes < MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def scan_filter(wanted: DataFrame, column: str) -> Column:
+    """A filter that lets a Parquet scan skip pages ahead of a join, if few values are wanted."""
+    values = wanted.select(column).distinct().limit(MAX_PUSHED_VALUES + 1).toArrow()[column]
+    return F.col(column).isin(values.to_pylist()) if len(values) <= MAX_PUSHED_VALUES else F.lit(True)
+
+
 def _size_bytes(table: DataFrame) -> int:
     """The size in memory of a table whose only columns of varying width are strings."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]

@@ -12,11 +12,12 @@ from wakeline.sources.lake import BROADCASTS, FEED_DAY, INDEX, Lake
 _SPAN = ("message_count", "first_timestamp", "last_timestamp")
 
 
-def day_totals(lake: Lake) -> DataFrame:
-    """Per feed and date with rows: broadcasts, index rows, indexed messages and distance."""
-    broadcasts = lake.scan(BROADCASTS).groupBy(*FEED_DAY).agg(F.count("*").alias("n_broadcasts"))
+def day_totals(lake: Lake, days: DataFrame) -> DataFrame:
+    """Read back those of some days that have rows: broadcasts, index rows, messages, distance."""
+    stored = lake.scan(BROADCASTS, days)
+    broadcasts = stored.groupBy(*FEED_DAY).agg(F.count("*").alias("n_broadcasts"))
     index = (
-        lake.scan(INDEX)
+        lake.scan(INDEX, days)
         .groupBy(*FEED_DAY)
         .agg(
             F.count("*").alias("n_vessels"),

@@ -15,13 +15,13 @@ from wakeline.operators.lookups import join_lookup
 from wakeline.plans.load import load_days, rebuild_index
 from wakeline.reports.broadcasts import type_records
 from wakeline.reports.quality import count_records
-from wakeline.scratch import checkpoint, scratch_scope
+from wakeline.scratch import checkpoint, require_shared, scratch_scope
 from wakeline.sources import storage
 from wakeline.sources.archives import ArchiveFault, feed_of, file_name_of, find_archives, unpack
 from wakeline.sources.folders import SOLE_FEED, DataFolders
 from wakeline.sources.lake import BROADCASTS, FEED_DAY, INDEX, Lake
 
-CONVERTED = "converted"
+CONVERTED, SUPERSEDED = "converted", "superseded"
 _COUNTS = ("n_raw", "n_clean", "n_dropped", "n_mmsi")
 
 
@@ -43,6 +43,13 @@ class Conversion:
         dated = join_lookup(self.records, chosen.select("path", *FEED_DAY), ["path"])
         return type_records(dated, keep=["feed"])
 
+    def against(self, lake: Lake) -> "Conversion":
+        """Let each stored day stand against its challenger, if it came from a greater path."""
+        stored = lake.receipts(self.winners).filter(F.col("source").startswith("raw/"))
+        holders = stored.select(*FEED_DAY, F.concat_ws("/", "feed", "source").alias("holder"))
+        status = outranked_by(self.status.join(holders, FEED_DAY, "left"), F.col("holder"))
+        return Conversion(checkpoint(status.select(self.status.columns)), self.records)
+
     def store(self, lake: Lake, chosen: DataFrame | None = None) -> None:
         """Replace, in both trees, the days of all ``winners`` or of the chosen ones."""
         chosen = self.winners if chosen is None else chosen
@@ -64,6 +71,18 @@ def _winners(status: DataFrame) -> DataFrame:
     return status.filter(F.col("outcome") == CONVERTED).select("path", *FEED_DAY)
 
 
+def outranked_by(status: DataFrame, rival: Column) -> DataFrame:
+    """Mark as superseded each converted archive whose day has a rival with a greater path."""
+    loses = (F.col("outcome") == CONVERTED) & (rival > F.col("path"))
+    changes = dict.fromkeys(_COUNTS) | {
+        "outcome": SUPERSEDED,
+        "error": F.concat(F.lit("the day comes from "), rival),
+    }
+    return status.withColumns(
+        {name: F.when(loses, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
+
+
 def source_of(path: str) -> Column:
     """An archive's path within its own data folder, as the lake's receipts record it."""
     return F.substring(path, F.instr(path, "/") + 1, F.length(path))
@@ -103,7 +122,7 @@ def validate(archives: DataFrame, folders: DataFolders) -> Conversion:
         .select(
             "path",
             *FEED_DAY,
-            F.coalesce(fault, F.when(wins, CONVERTED), F.lit("superseded")).alias("outcome"),
+            F.coalesce(fault, F.when(wins, CONVERTED), F.lit(SUPERSEDED)).alias("outcome"),
             *(F.when(wins, F.zeroifnull(name)).alias(name) for name in _COUNTS),
             error.alias("error"),
         )
@@ -117,10 +136,17 @@ def validate_folders(spark: SparkSession, data_dir: str, year: int | None = None
     return validate(find_archives(spark, folders, year), folders)
 
 
-def convert_listed(archives: DataFrame, folders: DataFolders, lake: Lake) -> DataFrame:
-    """Validate some archives, store the winners in the lake, and return the status of all."""
+def convert_listed(
+    archives: DataFrame, folders: DataFolders, lake: Lake, overrule: bool = False
+) -> DataFrame:
+    """Validate some archives, store the winners in the lake, and return the status of all.
+
+    A stored day that came from a greater path stays, unless the archives are to ``overrule`` it.
+    """
     with scratch_scope(lake.spark):
         conversion = validate(archives, folders)
+        if not overrule:
+            conversion = conversion.against(lake)
         conversion.store(lake)
         return checkpoint(conversion.status)
 
@@ -130,7 +156,7 @@ def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> Convert
 
     A faulty archive raises ``ArchiveFault`` and writes nothing.
     """
-    location = storage.absolute(archive)
+    location = require_shared(spark, archive)
     size = storage.file_size(location)
     if size is None:
         raise FileNotFoundError(location)
@@ -139,7 +165,8 @@ def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> Convert
         F.lit(f"{SOLE_FEED}/{name}").alias("path"), F.lit(size).alias("size_bytes")
     )
     lake = Lake(spark, data_dir)
-    status = convert_listed(listing, DataFolders(folder, per_feed=False), lake).first()
+    elsewhere = DataFolders(folder, per_feed=False)
+    status = convert_listed(listing, elsewhere, lake, overrule=True).first()
     if status.outcome != CONVERTED:
         raise ArchiveFault(status.outcome, f"{name}: {status.error}")
     return ConvertedDay(
@@ -153,8 +180,9 @@ def convert_archive(spark: SparkSession, archive: str, data_dir: str) -> Convert
 def convert_folders(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Convert the archives of one year's raw folder, or of all years, and return their status.
 
-    Faulty files are reported and leave no rows. A missing or empty folder converts nothing. Raw
-    files are never removed; the status tells a retention job which ones are safely in the lake.
+    Faulty files are reported and leave no rows. A missing or empty folder converts nothing, and
+    years can be converted in any order. Raw files are never removed; the status tells a retention
+    job which ones are safely in the lake.
     """
     lake = Lake(spark, data_dir)
     return convert_listed(find_archives(spark, lake.folders, year), lake.folders, lake)
@@ -191,10 +219,10 @@ def resume(spark: SparkSession, data_dir: str, year: int | None = None) -> DataF
     begun = lake.days() if year is None else lake.days().filter(F.year("date") == year)
     days = checkpoint(lake.receipts(archives.select(*FEED_DAY).union(begun).distinct()))
     not_begun = days.filter(F.col("found") == "missing")
-    unindexed = days.filter(F.col("found") == "index_missing").drop("found")
+    unindexed = days.filter(F.col("found") == "index_missing").select(*FEED_DAY, "source")
     with scratch_scope(spark):
         conversion = validate(archives.join(not_begun, FEED_DAY, "left_semi"), lake.folders)
         new_days = days_of(conversion.winners)
         lake.replace_days(BROADCASTS, conversion.broadcasts(conversion.winners), new_days)
         rebuild_index(lake, new_days.unionByName(unindexed))
-    return days.drop("source")
+    return days.select(*FEED_DAY, "found")

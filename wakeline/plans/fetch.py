@@ -8,13 +8,15 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.lookups import join_lookup
 from wakeline.operators.slices import across_cores
-from wakeline.scratch import checkpoint
+from wakeline.scratch import checkpoint, require_shared
 from wakeline.sources import storage
 from wakeline.sources.folders import SOLE_FEED, DataFolders, map_files
 from wakeline.sources.publisher import Publisher, TablePublisher, WebPublisher
 
-# The publisher's file names: ZIP archives before this year, zstd files from it on.
+# The public address of the archives, and their names: ZIP before this year, zstd from it on.
+DEFAULT_BASE_URL = "https://coast.noaa.gov/htdata/CMSP/AISDataHandler"
 FIRST_ZSTD_YEAR = 2025
 ZIP_NAME = "AIS_%04d_%02d_%02d.zip"
 ZSTD_NAME = "ais-%04d-%02d-%02d.csv.zst"
@@ -71,20 +73,23 @@ def pending(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def fetch_manifest(manifest: DataFrame, data_dir: str, publisher: Publisher) -> DataFrame:
+def fetch_manifest(
+    manifest: DataFrame, data_dir: str, publisher: Publisher, into: DataFolders | None = None
+) -> DataFrame:
     """Download the wanted archives that are missing or forced, and report on every day.
 
     ``outcome`` is ``skipped``, ``downloaded`` or ``failed``. A failure keeps any older file and
     stops no other day. Files appear only when whole, so a restart fetches just what is missing.
+    They go to the data folder's raw folders, or to those of ``into``.
     """
-    folders = DataFolders.at(data_dir)
+    folders = DataFolders.at(require_shared(manifest.sparkSession, data_dir))
 
     def measure(path: str) -> Iterator[tuple]:
         yield path, storage.file_size(folders.locate(path))
 
     paths = across_cores(manifest.select("path"))
     before = checkpoint(map_files(paths, measure, "path string, size_bytes bigint"))
-    answers = checkpoint(publisher.download(pending(manifest, before), folders)).select(
+    answers = checkpoint(publisher.download(pending(manifest, before), into or folders)).select(
         "path", "http_status", F.col("size_bytes").alias("new_bytes"), F.lit(True).alias("asked")
     )
     outcome = (
@@ -105,7 +110,7 @@ def fetch_dates(
     start: datetime.date,
     end: datetime.date,
     data_dir: str,
-    base_url: str,
+    base_url: str = DEFAULT_BASE_URL,
     force: bool = False,
     publisher: Publisher | None = None,
 ) -> DataFrame:
@@ -130,19 +135,31 @@ def with_checksums(files: DataFrame, data_dir: str) -> DataFrame:
 def compare_with_publisher(
     manifest: DataFrame, local: DataFrame, publisher: TablePublisher
 ) -> DataFrame:
-    """Tell, for each wanted archive in a table of local files, whether it is still current."""
-    mine, served = F.col("content"), F.col("body")
+    """Tell, for each wanted archive in a table of local files, whether it is still current.
+
+    Only lengths and digests are joined. Where the local file is the shorter one, the served body
+    is read once more for the digest of as many bytes.
+    """
+
+    def measures(side: str) -> list[Column]:
+        size, digest = F.length("content").cast("long"), F.sha2("content", 256)
+        return [size.alias(f"{side}_bytes"), digest.alias(f"{side}_digest")]
+
+    bodies = publisher.bodies()
+    pairs = checkpoint(
+        manifest.join(local.select("path", *measures("local")), "path").join(
+            bodies.select("url", *measures("remote")), "url", "left"
+        )
+    )
+    shorter = pairs.filter("local_bytes < remote_bytes").select("url", "path", "local_bytes")
+    head = F.substring("content", 1, F.col("local_bytes").cast("int"))
+    heads = join_lookup(bodies, shorter, ["url"]).select("path", F.sha2(head, 256).alias("head"))
     state = (
-        F.when(served.isNull(), "unavailable")
-        .when(mine == served, "same")
-        .when(F.startswith(served, mine), "truncated")
+        F.when(F.col("remote_bytes").isNull(), "unavailable")
+        .when(F.col("local_digest") == F.col("remote_digest"), "same")
+        .when(F.col("local_digest") == F.col("head"), "truncated")
         .otherwise("changed")
     )
-    return publisher.with_answers(manifest.join(local.select("path", "content"), "path")).select(
-        "feed",
-        "date",
-        "path",
-        state.alias("state"),
-        F.length(mine).cast("long").alias("local_bytes"),
-        F.length(served).cast("long").alias("remote_bytes"),
+    return pairs.join(heads, "path", "left").select(
+        "feed", "date", "path", state.alias("state"), "local_bytes", "remote_bytes"
     )

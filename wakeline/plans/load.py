@@ -3,31 +3,22 @@
 from pyspark.sql import DataFrame
 
 from wakeline import schema
-from wakeline.operators.lookups import join_lookup
 from wakeline.reports.broadcasts import to_broadcasts
 from wakeline.reports.index import to_index
 from wakeline.reports.quality import delivered_days
 from wakeline.scratch import checkpoint
 from wakeline.sources import storage
-from wakeline.sources.lake import BROADCASTS, FEED_DAY, INDEX, Lake
+from wakeline.sources.lake import BROADCASTS, INDEX, Lake
 
 
 def rebuild_index(lake: Lake, days: DataFrame) -> None:
-    """Index some days from their stored broadcasts.
+    """Index some days from their stored broadcasts, opening no other day or feed.
 
     Reading back costs less than parsing again, and guarantees that the index describes what was
     really written. The files are already sorted slices of bounded size.
     """
-    # However many feeds there are, the calendar bounds this list.
-    dates = [row.date for row in days.select("date").distinct().collect()]
-    if not dates:
-        return
-    stored = lake.scan_days(BROADCASTS, dates)
-    if lake.folders.per_feed:
-        index = to_index(join_lookup(stored, days, FEED_DAY, "left_semi"), within=["feed"])
-    else:
-        index = to_index(stored)
-    lake.replace_days(INDEX, index, days)
+    within = ["feed"] if lake.folders.per_feed else []
+    lake.replace_days(INDEX, to_index(lake.scan(BROADCASTS, days), within), days)
 
 
 def load_days(lake: Lake, broadcasts: DataFrame, days: DataFrame) -> None:

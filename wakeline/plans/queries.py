@@ -12,7 +12,7 @@ from wakeline import schema
 from wakeline.plans import audit, convert, fetch, run
 from wakeline.plans.load import load_delivery
 from wakeline.reports.index import broadcasts_where
-from wakeline.scratch import scratch_path
+from wakeline.scratch import scratch_path, write_and_read
 from wakeline.sources.archives import describe_archives, find_archives, read_records
 from wakeline.sources.folders import DataFolders, restore_files
 from wakeline.sources.lake import FEED_DAY, Lake
@@ -112,13 +112,15 @@ def convert_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert each feed's range from the files at hand; a day without rows has null totals."""
     feeds = restored_feeds(spark, tables_dir)
     days = convert.convert_wanted(_manifest(spark, tables_dir), feeds)
-    return days.join(audit.day_totals(Lake(spark, feeds)).drop("n_indexed"), FEED_DAY, "left")
+    totals = audit.day_totals(Lake(spark, feeds), days.dropna(subset="path"))
+    return days.join(totals.drop("n_indexed"), FEED_DAY, "left")
 
 
 def run_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch and convert every feed's range, and report the fate of each day."""
     feeds = restored_feeds(spark, tables_dir)
-    return run.run_manifest(_manifest(spark, tables_dir), feeds, _publisher(spark, tables_dir))
+    report = run.run_manifest(_manifest(spark, tables_dir), feeds, _publisher(spark, tables_dir))
+    return report.drop("http_status", "error")
 
 
 def forced_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,6 +130,15 @@ def forced_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.refresh(_manifest(spark, tables_dir), feeds, _publisher(spark, tables_dir))
 
 
+def backfill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Convert what is there, fill the days still lacking from the publisher, and store a report."""
+    feeds = restored_feeds(spark, tables_dir)
+    convert.convert_folders(spark, feeds)
+    manifest, publisher = _manifest(spark, tables_dir), _publisher(spark, tables_dir)
+    report = run.backfill(manifest, feeds, publisher, delete_downloads=True)
+    return write_and_read(report, scratch_path(spark, "backfill-report"))
+
+
 def overwrite_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge ``reissued_reports`` into the lake by whole days, and return the index afterwards."""
     lake = loaded_lake(spark, tables_dir)

@@ -1,51 +1,51 @@
-"""Fetch and convert in one run, for the first time or as a refresh of an existing lake."""
+"""Fetch and convert in one run: a range of days, a refresh of them, or just those that are lacking.
+
+Downloads that may be deleted wait in a work folder of the run, and only those that are to stay are
+moved out of it. So nothing is ever removed from the raw folders.
+"""
 
 import datetime
+import posixpath
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.operators.slices import across_cores
 from wakeline.plans.audit import day_totals, zero_filled
 from wakeline.plans.convert import CONVERTED, convert_listed
-from wakeline.plans.fetch import fetch_manifest, single_run, to_manifest
+from wakeline.plans.fetch import DEFAULT_BASE_URL, fetch_manifest, single_run, to_manifest
 from wakeline.scratch import checkpoint
 from wakeline.sources import storage
-from wakeline.sources.folders import DataFolders
-from wakeline.sources.lake import BROADCASTS, FEED_DAY, Lake
+from wakeline.sources.folders import DataFolders, map_files, run_tasks
+from wakeline.sources.lake import FEED_DAY, Lake
 from wakeline.sources.publisher import Publisher, WebPublisher
 
 _TOTALS = ("n_broadcasts", "n_vessels", "distance_m")
 
 
-def _fetch_and_convert(
-    manifest: DataFrame, raw_dir: str, lake: Lake, publisher: Publisher
-) -> DataFrame:
-    fetched = fetch_manifest(manifest, raw_dir, publisher)
-    at_hand = fetched.filter(F.col("outcome") != "failed")
-    status = convert_listed(at_hand, DataFolders.at(raw_dir), lake)
-    converted = status.select("path", F.col("outcome").alias("convert_outcome"))
-    return fetched.join(converted, "path", "left").select(
-        *FEED_DAY, F.col("outcome").alias("fetch_outcome"), "convert_outcome"
-    )
-
-
 def run_manifest(
-    manifest: DataFrame, data_dir: str, publisher: Publisher, keep_raw: bool = True
+    manifest: DataFrame, data_dir: str, publisher: Publisher, delete_downloads: bool = False
 ) -> DataFrame:
     """Fetch and convert the wanted archives, and report every day's fate and stored totals.
 
-    With ``keep_raw`` off, the raw folders are neither read nor changed: all days are downloaded
-    into a work folder of this run, which goes once both trees are written.
+    ``http_status`` and ``error`` tell why a day failed. ``delete_downloads`` changes no outcome:
+    it lets a download go once both trees hold its day, unless it replaces an older file.
     """
     lake = Lake(manifest.sparkSession, data_dir)
-    if keep_raw:
-        fates = _fetch_and_convert(manifest, data_dir, lake, publisher)
+    if delete_downloads:
+        with storage.work_folder(lake.folders.root) as work:
+            waiting = DataFolders.at(work)
+            fetched = fetch_manifest(manifest, data_dir, publisher, into=waiting)
+            new = _convert(fetched.filter("outcome = 'downloaded'"), waiting, lake)
+            fates = new.union(_convert(fetched.filter("outcome != 'downloaded'"), lake.folders, lake))
+            _keep(new, waiting, lake, F.when(~_converted(), F.col("path")), if_taken=F.col("path"))
     else:
-        with storage.work_folder(lake.folders.root) as downloads:
-            fates = _fetch_and_convert(manifest, downloads, lake, publisher)
-    converted = F.col("convert_outcome") == CONVERTED
-    totals = [F.when(converted, F.zeroifnull(name)).alias(name) for name in _TOTALS]
-    return fates.join(day_totals(lake), FEED_DAY, "left").select(*fates.columns, *totals)
+        fates = _convert(fetch_manifest(manifest, data_dir, publisher), lake.folders, lake)
+    totals = [F.when(_converted(), F.col(name)).alias(name) for name in _TOTALS]
+    return _with_totals(fates, lake).select(
+        *FEED_DAY, "fetch_outcome", "convert_outcome", *totals, "http_status", "error"
+    )
 
 
 def run_dates(
@@ -53,39 +53,123 @@ def run_dates(
     start: datetime.date,
     end: datetime.date,
     data_dir: str,
-    base_url: str,
+    base_url: str = DEFAULT_BASE_URL,
     force: bool = False,
-    keep_raw: bool = True,
+    delete_downloads: bool = False,
     publisher: Publisher | None = None,
 ) -> DataFrame:
     """Fetch and convert an inclusive range of days into one data folder."""
     manifest = to_manifest(single_run(spark, start, end, base_url, force))
-    return run_manifest(manifest, data_dir, publisher or WebPublisher(), keep_raw)
+    return run_manifest(manifest, data_dir, publisher or WebPublisher(), delete_downloads)
 
 
 def refresh(manifest: DataFrame, data_dir: str, publisher: Publisher) -> DataFrame:
     """Fetch every wanted day again over an existing lake, and report what became of each day.
 
     A new file is validated before it replaces anything, so its ``action`` is ``written`` or
-    ``rejected``; the other stored days are ``untouched``.
+    ``rejected``; the other stored days are ``untouched``. Only written days are read back, and
+    the totals of the others come from their receipts.
     """
     lake = Lake(manifest.sparkSession, data_dir)
-    before = checkpoint(
-        lake.scan(BROADCASTS).groupBy(*FEED_DAY).agg(F.count("*").alias("n_before"))
-    )
-    forced = manifest.withColumn("force_fetch", F.lit(True))
-    downloaded = _fetch_and_convert(forced, data_dir, lake, publisher).filter(
-        F.col("fetch_outcome") == "downloaded"
-    )
-    outcome = F.col("convert_outcome")
+    stored = lake.receipts(lake.days()).filter("n_broadcasts > 0")
+    before = checkpoint(stored.select(*FEED_DAY, F.struct(*_TOTALS).alias("before")))
+    fetched = fetch_manifest(manifest.withColumn("force_fetch", F.lit(True)), data_dir, publisher)
+    fates = _convert(fetched.filter("outcome = 'downloaded'"), lake.folders, lake)
     action = (
-        F.when(outcome == CONVERTED, "written")
-        .when(outcome.isNotNull(), "rejected")
+        F.when(_converted(), "written")
+        .when(F.col("convert_outcome").isNotNull(), "rejected")
         .otherwise("untouched")
     )
+    totals = {name: F.when(_converted(), F.col(name)).otherwise(F.col("before")[name]) for name in _TOTALS}
     report = (
-        before.join(downloaded, FEED_DAY, "full")
-        .join(day_totals(lake), FEED_DAY, "left")
-        .select(*FEED_DAY, action.alias("action"), "n_before", *_TOTALS)
+        before.join(_with_totals(fates, lake), FEED_DAY, "full")
+        .withColumns({"action": action, "n_before": F.col("before.n_broadcasts"), **totals})
+        .select(*FEED_DAY, "action", "n_before", *_TOTALS)
     )
     return zero_filled(report, ["n_before", *_TOTALS])
+
+
+def backfill(
+    manifest: DataFrame, data_dir: str, publisher: Publisher, delete_downloads: bool = False
+) -> DataFrame:
+    """Fetch and convert just the wanted days that have no broadcasts, and report on each.
+
+    No file that was there before changes. A faulty download goes to ``quarantine/<year>/``. A
+    sound one is deleted if so asked, and otherwise goes to ``raw/<year>/``, or to
+    ``backfill/<year>/`` if its name is taken there. ``kept_bytes`` is the size of what stays.
+    """
+    lake = Lake(manifest.sparkSession, data_dir)
+    lacking = lake.receipts(manifest).filter("n_broadcasts = 0")
+    gaps = checkpoint(manifest.join(lacking, FEED_DAY, "left_semi"))
+    stays = ~(_converted() & F.lit(delete_downloads))
+
+    def place(if_sound: str) -> Column:
+        folder = F.when(_converted(), if_sound).otherwise("quarantine")
+        return F.when(stays, F.concat_ws("/", "feed", folder, F.substring_index("path", "/", -2)))
+
+    with storage.work_folder(lake.folders.root) as work:
+        waiting = DataFolders.at(work)
+        fates = _convert(fetch_manifest(gaps, work, publisher), waiting, lake)
+        new = fates.filter("fetch_outcome = 'downloaded'")
+        _keep(new, waiting, lake, place("raw"), if_taken=place("backfill"))
+    return _with_totals(fates, lake).select(
+        *FEED_DAY,
+        "http_status",
+        F.coalesce("convert_outcome", F.lit("unavailable")).alias("outcome"),
+        "error",
+        F.when(stays, F.col("size_bytes")).alias("kept_bytes"),
+        "n_broadcasts",
+        "n_vessels",
+    )
+
+
+def backfill_dates(
+    spark: SparkSession,
+    start: datetime.date,
+    end: datetime.date,
+    data_dir: str,
+    base_url: str = DEFAULT_BASE_URL,
+    delete_downloads: bool = False,
+    publisher: Publisher | None = None,
+) -> DataFrame:
+    """Fill the gaps that one data folder's lake has in an inclusive range of days."""
+    manifest = to_manifest(single_run(spark, start, end, base_url, force=False))
+    return backfill(manifest, data_dir, publisher or WebPublisher(), delete_downloads)
+
+
+def _converted() -> Column:
+    return F.col("convert_outcome").eqNullSafe(CONVERTED)
+
+
+def _convert(fetched: DataFrame, folders: DataFolders, lake: Lake) -> DataFrame:
+    """Convert the files of a fetch, and add each day's ``convert_outcome`` and any ``error``."""
+    failed = F.col("fetch_outcome") == "failed"
+    fetched = fetched.withColumnRenamed("outcome", "fetch_outcome")
+    status = convert_listed(fetched.filter(~failed), folders, lake, overrule=True)
+    answer = F.coalesce(F.concat(F.lit("status "), "http_status"), F.lit("no answer"))
+    refusal = F.when(failed, F.concat(F.lit("the publisher gave "), answer))
+    outcomes = status.select("path", F.col("outcome").alias("convert_outcome"), "error")
+    return fetched.join(outcomes, "path", "left").withColumn("error", F.coalesce("error", refusal))
+
+
+def _with_totals(fates: DataFrame, lake: Lake) -> DataFrame:
+    """Read the converted days back, and no others."""
+    totals = day_totals(lake, checkpoint(fates.filter(_converted()).select(*FEED_DAY)))
+    return zero_filled(fates.join(totals, FEED_DAY, "left"), _TOTALS)
+
+
+def _keep(
+    downloads: DataFrame, waiting: DataFolders, lake: Lake, target: Column, if_taken: Column
+) -> None:
+    """Move each download to its target, if any; ``if_taken`` applies where its path has a file."""
+    folders = lake.folders
+
+    def move(path: str, usual: str | None, other: str | None) -> Iterator[tuple]:
+        chosen = usual if storage.file_size(folders.locate(path)) is None else other
+        if chosen and storage.file_size(waiting.locate(path)) is not None:
+            storage.make_folder(posixpath.dirname(folders.locate(chosen)))
+            storage.move_file(waiting.locate(path), folders.locate(chosen))
+            yield (chosen,)
+
+    moves = downloads.select("path", target.alias("usual"), if_taken.alias("other"))
+    run_tasks(map_files(across_cores(moves), move, "path string"))

@@ -74,7 +74,7 @@ def to_index(broadcasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     Three parts are joined at the size of the index: plain aggregates, which combine before their
     shuffle; segment totals, which need order; and the exact count of cells. Catalyst drops either
-    of the last two when a query selects none of its columns.
+    of the last two when a query selects none of its columns. For all three, pass stored rows.
     """
     keys = [*VESSEL_DAY, *within]
     positions = sliced_positions(broadcasts, keys)

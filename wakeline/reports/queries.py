@@ -9,7 +9,7 @@ from wakeline.reports.broadcasts import first_of_day, to_broadcasts, with_h3_cel
 from wakeline.reports.index import to_index
 from wakeline.reports.segments import to_segments
 from wakeline.schema import REPORT_ORDER
-from wakeline.scratch import scratch_path, write_and_read
+from wakeline.scratch import materialize, scratch_path, write_and_read
 from wakeline.sources.lake import BROADCASTS, INDEX, Lake
 from wakeline.sources.tables import read_reports, read_table
 
@@ -39,7 +39,7 @@ def track_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the index, and read it back."""
     lake = Lake(spark, scratch_path(spark, "lake"))
-    lake.replace_days(INDEX, to_index(build_broadcasts(spark, tables_dir)))
+    lake.replace_days(INDEX, to_index(materialize(build_broadcasts(spark, tables_dir))))
     return lake.index()
 
 

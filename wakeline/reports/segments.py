@@ -14,7 +14,7 @@ from wakeline.functions.geodesy import haversine_m
 from wakeline.operators.columns import ascending
 from wakeline.operators.slices import with_slices
 from wakeline.schema import REPORT_ORDER
-from wakeline.scratch import checkpoint
+from wakeline.scratch import materialize
 
 VESSEL_DAY = ("mmsi", "date")
 _PREVIOUS = {"timestamp": "prev_ts", "latitude": "prev_lat", "longitude": "prev_lon"}
@@ -68,7 +68,9 @@ def _seams(paired: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame
 
 def to_segments(broadcasts: DataFrame) -> DataFrame:
     """Number each vessel-day's broadcasts and give each its predecessor, distance and time gap."""
-    paired = _pair_within_slices(checkpoint(sliced_positions(broadcasts, VESSEL_DAY)), VESSEL_DAY)
+    own_slices = ["slice"] if "slice" in broadcasts.columns else []
+    positions = materialize(broadcasts.select(*VESSEL_DAY, *REPORT_ORDER, *own_slices))
+    paired = _pair_within_slices(materialize(sliced_positions(positions, VESSEL_DAY)), VESSEL_DAY)
     seams = (
         _seams(paired, VESSEL_DAY)
         .filter(F.col("n_before") > 0)

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,15 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MOUNTS_SETTING = "spark.wakeline.sharedMounts"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+def require_shared(spark: SparkSession, location: str) -> str:
+    """The absolute form of a location, which every machine of the session must be able to reach.
+
+    On a cluster, a path without a scheme would name a different disk on each machine. It is
+    refused unless it lies in a network mount listed, with commas, in ``MOUNTS_SETTING``.
+    """
+    location = storage.absolute(location)
+    if _on_one_machine(spark) or storage.is_remote(location):
+        return location
+    mounts = filter(None, spark.conf.get(MOUNTS_SETTING, "").split(","))
+    if not any(f"{location}/".startswith(f"{mount.strip().rstrip('/')}/") for mount in mounts):
+        raise ValueError(
+            f"{location} is local to each machine of the cluster: give an address such as"
+            f" s3a://bucket/folder, or list a mount that they all share in {MOUNTS_SETTING}"
+        )
+    return location
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A session on one machine gets a temporary folder if the setting is absent. A cluster must
-    name one, since its machines do not see each other's disks.
+    If the setting is absent, a session on one machine gets a temporary folder that goes when the
+    process ends. A cluster must name one, since its machines do not see each other's disks.
     """
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
@@ -27,10 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or storage.absolute(named) not in in_use:
             context.setCheckpointDir(named)
     elif in_use is None:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(storage.spark_path(tempfile.mkdtemp(prefix="wakeline-")))
-    return storage.absolute(context.getCheckpointDir())
+        own_folder = tempfile.mkdtemp(prefix="wakeline-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(storage.spark_path(own_folder))
+    return require_shared(spark, context.getCheckpointDir())
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

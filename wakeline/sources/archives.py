@@ -11,7 +11,7 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -24,11 +24,12 @@ from wakeline.operators.lookups import join_lookup
 from wakeline.schema import LEGACY_HEADERS, RECORD_COLUMNS
 from wakeline.scratch import checkpoint, scratch_path
 from wakeline.sources import storage
-from wakeline.sources.folders import DataFolders, list_raw_files
+from wakeline.sources.folders import DataFolders, list_feeds, list_raw_files
 from wakeline.sources.geoparquet import QUICK, write_part
 
 _ARCHIVE_PATH = r"\A[^/]+/raw/[0-9]{4}/[^/]*\.(zip|zst)\z"
-_BLOCK_BYTES = 4 << 20
+# The parser needs a block as long as the longest record. No larger one fits a 32-bit offset.
+_BLOCK_SIZES = (4 << 20, 16 << 20, 64 << 20, 256 << 20, 1 << 30)
 _ARCHIVE_BYTES_PER_TASK = 32 << 20
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -55,6 +56,10 @@ class StorageFailure(Exception):
     """Storage failed during a read. The task must run again; the archive is not to blame."""
 
 
+class _BlockTooSmall(Exception):
+    """A record is longer than the parser's block, which says nothing against the archive."""
+
+
 class Unpacked(NamedTuple):
     """What ``unpack`` found."""
 
@@ -81,7 +86,7 @@ def select_archives(files: DataFrame) -> DataFrame:
 
 def find_archives(spark: SparkSession, folders: DataFolders, year: int | None = None) -> DataFrame:
     """List the archives in one year's raw folder, or in those of all years, unopened."""
-    return select_archives(list_raw_files(spark, folders, year))
+    return select_archives(list_raw_files(list_feeds(spark, folders), folders, year))
 
 
 def describe_archives(files: DataFrame) -> DataFrame:
@@ -141,17 +146,31 @@ def _records_of(verdicts: list[dict], folders: DataFolders) -> Iterator[pa.Recor
 
 def _read_archive(location: str) -> Iterator[pa.RecordBatch]:
     try:
-        with _open_csv(location) as text:
-            yield from _parse_csv(text)
+        yield from _read_in_fitting_blocks(location)
     except ArchiveFault as fault:
         if fault.outcome in ("bad_header", "bad_row"):
             # A damaged container garbles its text, so look for damage before blaming the text.
             with _open_csv(location) as text:
-                while text.read(_BLOCK_BYTES):
+                while text.read(_BLOCK_SIZES[0]):
                     pass
         raise
 
 
+def _read_in_fitting_blocks(location: str) -> Iterator[pa.RecordBatch]:
+    """Start again with larger blocks while a record needs it, passing over those already given."""
+    n_given = 0
+    for block_bytes in _BLOCK_SIZES:
+        with suppress(_BlockTooSmall), _open_csv(location) as text:
+            n_read = 0
+            for batch in _parse_csv(text, block_bytes):
+                if n_read + len(batch) > n_given:
+                    yield batch[n_given - n_read :]
+                    n_given = n_read + len(batch)
+                n_read += len(batch)
+            return
+    raise ArchiveFault("too_large", "a record of over 1 GiB cannot be stored")
+
+
 class _StoredFile(io.RawIOBase):
     """A stored file whose read errors cannot be mistaken for a decompressor's."""
 
@@ -195,9 +214,10 @@ def _open_csv(location: str) -> Iterator[BinaryIO]:
 
 def _read_header(text: BinaryIO) -> tuple[int, list[int]]:
     """The number of fields in the header line, and the place of each record column among them."""
-    line = text.readline(_BLOCK_BYTES)
+    line = text.readline()
     while line in (b"\n", b"\r\n"):
-        line = text.readline(_BLOCK_BYTES)
+        line = text.readline()
+    csv.field_size_limit(max(len(line), csv.field_size_limit()))
     try:
         names = next(csv.reader([line.decode("utf-8-sig", errors="replace")]))
     except csv.Error as error:
@@ -212,7 +232,7 @@ def _read_header(text: BinaryIO) -> tuple[int, list[int]]:
     return len(names), [names.index(name) for name in wanted]
 
 
-def _parse_csv(text: BinaryIO) -> Iterator[pa.RecordBatch]:
+def _parse_csv(text: BinaryIO, block_bytes: int) -> Iterator[pa.RecordBatch]:
     width, places = _read_header(text)
     if not text.peek(1):
         return
@@ -220,7 +240,7 @@ def _parse_csv(text: BinaryIO) -> Iterator[pa.RecordBatch]:
     try:
         for batch in arrow_csv.open_csv(
             text,
-            arrow_csv.ReadOptions(column_names=fields, block_size=_BLOCK_BYTES, use_threads=False),
+            arrow_csv.ReadOptions(column_names=fields, block_size=block_bytes, use_threads=False),
             arrow_csv.ParseOptions(newlines_in_values=True),
             arrow_csv.ConvertOptions(
                 column_types=dict.fromkeys(fields, pa.string()),
@@ -230,4 +250,6 @@ def _parse_csv(text: BinaryIO) -> Iterator[pa.RecordBatch]:
         ):
             yield batch.select(places)
     except pa.ArrowInvalid as error:
+        if str(error).startswith("straddling object"):
+            raise _BlockTooSmall from error
         raise ArchiveFault("bad_row", str(error)) from error

@@ -1,101 +1,121 @@
 """Parquet tables that grow by numbered commits, for jobs that may be stopped and replayed.
 
-Each commit is a new folder that counts only once Spark has marked it ``_SUCCESS``. Nothing is
-rewritten in place, so readers never see half a commit, and repeating a version changes nothing.
+Each commit is a new folder, which counts once a small pointer file lists it. Nothing is rewritten
+in place, so readers never see half a commit, and repeating a version changes nothing. Whenever a
+day has several folders of like age they are merged, so it never has more than a few dozen.
 """
 
 import datetime
-import re
 import uuid
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.scratch import require_shared
 from wakeline.sources import storage
 
-_COMMIT_FOLDER = re.compile(r"commit=(?P<version>[0-9]+)-(?P<kind>change|snapshot)-[0-9a-f]+")
+FAN_IN = 8
 
-
-class _Commit(NamedTuple):
-    version: int
-    is_snapshot: bool
-    location: str
+_POINTER = "_latest.json"
 
 
 class AppendTable:
-    """A table to which each version adds rows, optionally filed by a date column."""
+    """A table to which each version adds rows, optionally filed by a date column.
+
+    Files are sorted by ``order``, so a filter on those columns skips most of their pages.
+    ``condense`` is applied to the rows of folders that are being merged.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, by_day: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        by_day: str | None = None,
+        order: Sequence[str] = (),
+        fan_in: int = FAN_IN,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self.spark, self.folder, self.schema = spark, storage.absolute(folder), schema
-        self.by_day = by_day
+        self.spark, self.folder, self.schema = spark, require_shared(spark, folder), schema
+        self.by_day, self.order, self.fan_in, self.condense = by_day, order, fan_in, condense
 
     def latest_version(self) -> int:
         """The greatest committed version, or -1 for a new table."""
-        return max((commit.version for commit in self._commits()), default=-1)
+        return self._state()["version"]
+
+    def latest_note(self) -> dict:
+        """The note that was committed with the latest version."""
+        return self._state()["note"]
 
-    def append(self, version: int, rows: DataFrame, snapshot: bool = False) -> None:
-        """Commit rows as a version, unless it exists. A snapshot stands for all earlier ones."""
-        if version <= self.latest_version():
+    def append(self, version: int, rows: DataFrame, note: dict | None = None) -> None:
+        """Commit rows as a version, unless it exists."""
+        state = self._state()
+        if version <= state["version"]:
             return
-        rows = rows.select(*self.schema.names)
-        writer = rows.write
-        if self.by_day:
-            writer = rows.hint("rebalance", self.by_day).write.partitionBy(self.by_day)
-        name = f"commit={version}-{'snapshot' if snapshot else 'change'}-{uuid.uuid4().hex}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            storage.spark_path(f"{self.folder}/{name}"), compression="zstd"
-        )
+        added, tiers, due = self._write(version, rows), state["tiers"], {}
+        for day, folder in added.items():
+            due[day] = self._carry(tiers.setdefault(day, []), folder)
+        merging = [folder for _, folders in due.values() if len(folders) > 1 for folder in folders]
+        merged = self._write(version, self.condense(self._open(merging))) if merging else {}
+        for day, (tier, _) in due.items():
+            tier.append(merged.get(day, added[day]))
+        state = {"version": version, "note": note or {}, "added": added, "tiers": tiers}
+        storage.write_json(f"{self.folder}/{_POINTER}", state)
 
     def read(self, days: Sequence[datetime.date] | None = None) -> DataFrame:
         """All committed rows, or only those filed under the given days."""
-        commits = self._commits()
-        start = max((commit.version for commit in commits if commit.is_snapshot), default=0)
-        folders = [commit.location for commit in commits if commit.version >= start]
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for day, folder in self._day_folders(folders) if day in wanted]
-        return self._open(folders)
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one version added."""
-        return self._open(self._folders_of(version))
-
-    def days_of_version(self, version: int) -> list[datetime.date]:
-        """The days under which one version filed rows, from the names of its folders."""
-        return [day for day, _ in self._day_folders(self._folders_of(version))]
-
-    def _folders_of(self, version: int) -> list[str]:
-        return [commit.location for commit in self._commits() if commit.version == version]
-
-    def _day_folders(self, commit_folders: list[str]) -> Iterator[tuple[datetime.date, str]]:
-        for folder in commit_folders:
-            for name in storage.subfolders(folder):
-                column, _, day = name.partition("=")
-                if column == self.by_day:
-                    yield datetime.date.fromisoformat(day), f"{folder}/{name}"
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for child in storage.children(self.folder):
-            named = _COMMIT_FOLDER.fullmatch(child.base_name)
-            location = f"{self.folder}/{child.base_name}"
-            if named and storage.file_size(f"{location}/_SUCCESS") is not None:
-                is_snapshot = named["kind"] == "snapshot"
-                commits.append(_Commit(int(named["version"]), is_snapshot, location))
-        return commits
-
-    def _open(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        tiers = self._state()["tiers"]
+        wanted = tiers.keys() if days is None else tiers.keys() & set(map(str, days))
+        return self._open(folder for day in wanted for tier in tiers[day] for folder in tier)
+
+    def read_latest(self) -> DataFrame:
+        """The rows that the latest version added."""
+        return self._open(self._state()["added"].values())
+
+    def latest_days(self) -> list[datetime.date]:
+        """The days under which the latest version filed rows."""
+        return list(map(datetime.date.fromisoformat, self._state()["added"]))
+
+    def _state(self) -> dict:
+        blank = {"version": -1, "note": {}, "added": {}, "tiers": {}}
+        return storage.read_json(f"{self.folder}/{_POINTER}") or blank
+
+    def _carry(self, tiers: list[list[str]], folder: str) -> tuple[list[str], list[str]]:
+        """As in adding 1 to a number: empty the full tiers, and tell which tier takes them all."""
+        carried = [folder]
+        for tier in tiers:
+            if len(tier) < self.fan_in - 1:
+                return tier, carried
+            carried += tier
+            tier.clear()
+        tiers.append([])
+        return tiers[-1], carried
+
+    def _write(self, version: int, rows: DataFrame) -> dict[str, str]:
+        """Store rows in a new folder, and tell where each day's are."""
+        name, days = f"commit={version}-{uuid.uuid4().hex}", [self.by_day] if self.by_day else []
+        rows = rows.select(*self.schema.names)
+        if days:
+            rows = rows.hint("rebalance", *days)
+        if self.order:
+            rows = rows.sortWithinPartitions(*days, *self.order)
+        location = f"{self.folder}/{name}"
+        rows.write.partitionBy(*days).parquet(storage.spark_path(location), compression="zstd")
+        if not days:
+            return {"all": name}
+        children = [child for child in storage.subfolders(location) if "=" in child]
+        return {child.partition("=")[2]: f"{name}/{child}" for child in children}
+
+    def _open(self, folders: Iterable[str]) -> DataFrame:
+        locations = [storage.spark_pattern(f"{self.folder}/{folder}") for folder in folders]
+        if not locations:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return (
             self.spark.read.schema(self.schema)
             .option("basePath", storage.spark_path(self.folder))
-            .parquet(*map(storage.spark_pattern, folders))
+            .parquet(*locations)
             .select(*self.schema.names)
         )
 
@@ -103,8 +123,7 @@ class AppendTable:
 class KeyedTable:
     """A table in which each version replaces all rows of the keys that it touches.
 
-    A version stores only its own rows, and reading keeps each key's newest. Every so many versions
-    the whole table is written as a snapshot, which bounds what a reader has to merge.
+    A version stores only its own rows. Reading keeps each key's newest, and so does merging.
     """
 
     def __init__(
@@ -113,11 +132,11 @@ class KeyedTable:
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        fan_in: int = FAN_IN,
     ):
-        self.columns, self.keys, self.snapshot_every = schema.names, list(keys), snapshot_every
-        marks = StructType.fromDDL("version bigint, deleted boolean")
-        self._changes = AppendTable(spark, folder, StructType([*schema, *marks]))
+        self.columns, self.keys = schema.names, list(keys)
+        marked = StructType([*schema, *StructType.fromDDL("version bigint, deleted boolean")])
+        self._changes = AppendTable(spark, folder, marked, fan_in=fan_in, condense=self._newest)
 
     def latest_version(self) -> int:
         """The greatest committed version, or -1 for a new table."""
@@ -129,17 +148,12 @@ class KeyedTable:
         if cleared is not None:
             tombstones = cleared.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("version", F.lit(version).cast("long"))
-        snapshot = (version + 1) % self.snapshot_every == 0
-        if snapshot:
-            changes = self._newest(self._changes.read().unionByName(changes))
-        self._changes.append(version, changes, snapshot)
+        self._changes.append(version, changes.withColumn("version", F.lit(version).cast("long")))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._changes.read()).select(*self.columns)
+        return self._newest(self._changes.read()).filter(~F.col("deleted")).select(*self.columns)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        current = (F.col("age") == 1) & ~F.col("deleted")
-        return changes.withColumn("age", age).filter(current).drop("age")
+        return changes.withColumn("age", age).filter(F.col("age") == 1).drop("age")

@@ -6,6 +6,7 @@ A data folder holds ``raw/<year>/`` and ``parquet/``. Every job takes either one
 
 import os
 import posixpath
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakeline.scratch import require_shared
 from wakeline.sources import storage
 
 SOLE_FEED = "."
@@ -33,10 +35,9 @@ class DataFolders:
         location = storage.absolute(data_dir)
         return cls(location.removesuffix("/*"), location.endswith("/*"))
 
-    @property
-    def pattern(self) -> str:
-        """A pattern for Spark's readers that matches each data folder."""
-        return storage.spark_pattern(self.root) + ("/*" if self.per_feed else "")
+    def feeds(self) -> list[str]:
+        """The names of the feeds, from a single listing of the root."""
+        return storage.subfolders(self.root) if self.per_feed else [SOLE_FEED]
 
     def locate(self, path: str) -> str:
         """The full location of a path from a table, which must lie under the root."""
@@ -68,15 +69,16 @@ def map_files(files: DataFrame, work: Callable[..., Iterable[tuple]], result: st
 
 
 def list_feeds(spark: SparkSession, folders: DataFolders) -> DataFrame:
-    """One row per ``feed``, from a single listing of the root; all deeper listing is parallel."""
-    names = storage.subfolders(folders.root) if folders.per_feed else [SOLE_FEED]
-    return spark.createDataFrame(pa.table({"feed": pa.array(names, pa.string())}))
+    """One row per ``feed``, so that all deeper listing can be parallel."""
+    require_shared(spark, folders.root)
+    return spark.createDataFrame(pa.table({"feed": pa.array(folders.feeds(), pa.string())}))
 
 
-def list_raw_files(spark: SparkSession, folders: DataFolders, year: int | None = None) -> DataFrame:
+def list_raw_files(feeds: DataFrame, folders: DataFolders, year: int | None = None) -> DataFrame:
     """``path`` and ``size_bytes`` of the files directly inside the year folders, or inside one.
 
-    Spark's file sources are no use here, as they pass over empty files, which must be reported.
+    Spark's file sources are no use here. They pass over files that are empty or look hidden, which
+    must be reported or converted, and their patterns fail on a folder with a colon in its name.
     """
 
     def list_feed(feed: str) -> Iterator[tuple[str, int]]:
@@ -86,21 +88,28 @@ def list_raw_files(spark: SparkSession, folders: DataFolders, year: int | None =
                 if child.is_file:
                     yield f"{feed}/raw/{name}/{child.base_name}", child.size
 
-    return map_files(list_feeds(spark, folders), list_feed, "path string, size_bytes bigint")
+    return map_files(feeds, list_feed, "path string, size_bytes bigint")
 
 
 def restore_files(files: DataFrame, root: str) -> str:
-    """Write each ``content`` of a table to its ``path`` under a root; returns ``<root>/*``."""
-    folders = DataFolders.at(root)
+    """Write each ``content`` of a table to its ``path`` under a root; returns ``<root>/*``.
 
-    def write(path: str, content: bytes) -> Iterator[tuple[str]]:
-        with storage.atomic_file(folders.locate(path)) as stream:
-            stream.write(content)
-        yield (path,)
+    A path with an empty, ``.`` or ``..`` part is not written, and a warning tells of it.
+    """
+    folders = DataFolders.at(require_shared(files.sparkSession, root))
+
+    def write_or_refuse(path: str, content: bytes) -> Iterator[tuple[str]]:
+        if {"", ".", ".."} & set(path.split("/")):
+            yield (path,)
+        else:
+            with storage.atomic_file(folders.locate(path)) as stream:
+                stream.write(content)
 
     storage.make_folder(folders.root)
-    inside_root = ~F.col("path").rlike(r"(\A|/)\.{0,2}(/|\z)")
-    run_tasks(map_files(files.filter(inside_root).select("path", "content"), write, "path string"))
+    refused = map_files(files.select("path", "content"), write_or_refuse, "path string")
+    n_refused, example = refused.agg(F.count("*"), F.min("path")).first()
+    if n_refused:
+        warnings.warn(f"unsafe paths not restored: {n_refused}, such as {example!r}", stacklevel=2)
     return f"{folders.root}/*"
 
 

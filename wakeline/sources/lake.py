@@ -3,23 +3,22 @@
     parquet/<tree>/year=2025/day=2025-01-01/part-000000.parquet
                                             _receipt.json
 
-A day's files, in name order, hold its rows in sorted order. They are written under temporary
-names and take their final ones only when all of them exist. The receipt, which says where the day
-came from, is emptied before that swap and filled after it, so it also marks a finished day.
+A day's parts, in name order, hold its rows in sorted order. Its receipt names the generation of
+parts that counts, and readers open no others. A new generation is written beside the old one and
+published by replacing the receipt, so a reader gets all of one generation or all of the other.
+The old parts are then emptied, for the sake of tools that read the folders by wildcard.
 """
 
 import datetime
 import itertools
-import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,7 +30,7 @@ from wakeline.functions.wkb import point_array
 from wakeline.operators.columns import ascending
 from wakeline.operators.lookups import join_lookup
 from wakeline.operators.slices import across_cores, partition_in_order
-from wakeline.scratch import checkpoint
+from wakeline.scratch import checkpoint, materialize, require_shared, scratch_scope
 from wakeline.sources import storage
 from wakeline.sources.folders import SOLE_FEED, DataFolders, list_feeds, map_files, run_tasks
 from wakeline.sources.geoparquet import with_geo_footer, write_batches
@@ -40,8 +39,36 @@ FEED_DAY = ["feed", "date"]
 RECEIPT = "_receipt.json"
 MAX_FILE_ROWS = 8_000_000
 
-_PART_NAME = "part-{:06d}.parquet"
-_DRAFTS = "feed string, date date, task bigint, place bigint, location string"
+_DRAFTS = """feed string, date date, task bigint, place bigint, location string,
+    n_rows bigint, distance_m double"""
+_RECEIPTS = """feed string, date date, found string, source string,
+    n_broadcasts bigint, n_vessels bigint, distance_m double"""
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """What one tree holds of one day."""
+
+    source: str | None
+    parts: int
+    generation: int = 0
+    describes: int | None = 0
+    """For the index, the generation of broadcasts that it was built from."""
+    writer: str | None = None
+    n_rows: int | None = None
+    distance_m: float | None = None
+
+    @classmethod
+    def read(cls, folder: str) -> "Receipt | None":
+        """The receipt in a day's folder, if the day was ever published."""
+        content = storage.read_json(f"{folder}/{RECEIPT}")
+        return content and cls(**content)
+
+    @property
+    def file_names(self) -> list[str]:
+        """The parts that hold the day."""
+        mark = f".{self.generation}" if self.generation else ""
+        return [f"part-{number:06d}{mark}.parquet" for number in range(self.parts)]
 
 
 @dataclass(frozen=True)
@@ -95,7 +122,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.folders = DataFolders.at(data_dir)
+        self.folders = DataFolders.at(require_shared(spark, data_dir))
 
     def broadcasts(
         self, start: datetime.date | None = None, end: datetime.date | None = None
@@ -112,34 +139,37 @@ class Lake:
     def _table(
         self, tree: Tree, start: datetime.date | None, end: datetime.date | None
     ) -> DataFrame:
-        rows = self.scan(tree).select("feed", *tree.columns.names)
+        wanted = F.lit(True)
         if start is not None:
-            rows = rows.filter(F.col("date") >= start)
+            wanted &= F.col("date") >= start
         if end is not None:
-            rows = rows.filter(F.col("date") <= end)
-        return rows if self.folders.per_feed else rows.drop("feed")
-
-    def scan(self, tree: Tree) -> DataFrame:
-        """A tree's rows with their ``feed``, their file's number as ``slice`` and ``row_index``."""
-        partitioned = tree.read_as().add("year", "integer").add("day", "date")
-        reader = self.spark.read.schema(partitioned)
-        # Spark otherwise refuses to find partitions under more than one root.
-        reader.option("ignoreInvalidPartitionPaths", self.folders.per_feed)
-        try:
-            files = reader.parquet(f"{self.folders.pattern}/parquet/{tree.name}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+            wanted &= F.col("date") <= end
+        rows = self.scan(tree, self.days(tree).filter(wanted)).filter(wanted)
+        return rows.select(*["feed"] * self.folders.per_feed, *tree.columns.names)
+
+    def scan(self, tree: Tree, days: DataFrame | None = None) -> DataFrame:
+        """A tree's rows with their ``feed``, their file's number as ``slice`` and ``row_index``.
+
+        Given some distinct ``days``, the rest of the lake is not even listed.
+        """
+        folders = self.folders
+
+        def list_parts(feed: str, day: datetime.date) -> Iterator[tuple]:
+            folder = folders.locate(tree.day_path(feed, day))
+            if receipt := Receipt.read(folder):
+                yield from ((storage.spark_path(f"{folder}/{name}"),) for name in receipt.file_names)
+
+        days = self.days(tree) if days is None else self._with_feed(days).select(*FEED_DAY)
+        parts = [row.part for row in map_files(days, list_parts, "part string").collect()]
+        if not parts:
             origin = StructType.fromDDL("feed string, slice int, row_index bigint")
             return self.spark.createDataFrame([], StructType([*origin, *tree.columns]))
+        reader = self.spark.read.schema(tree.read_as().add("year", "integer").add("day", "date"))
+        # Take the names literally, and find partitions although each feed has a root of its own.
+        reader.options(__globPaths__=False, ignoreInvalidPartitionPaths=True)
+        files = reader.option("basePath", storage.spark_path(folders.root)).parquet(*parts)
         return self._as_rows(tree, files.withColumn("date", F.col("day")))
 
-    def scan_days(self, tree: Tree, dates: Sequence[datetime.date]) -> DataFrame:
-        """``scan`` for some stored dates, without even listing the rest of the lake."""
-        folders = [tree.day_path(self.folders.pattern, day) for day in dates]
-        reader = self.spark.read.schema(tree.read_as())
-        return self._as_rows(tree, reader.parquet(*folders, recursiveFileLookup=True))
-
     def _as_rows(self, tree: Tree, files: DataFrame) -> DataFrame:
         feed = _feed_of_file() if self.folders.per_feed else F.lit(SOLE_FEED)
         return files.select(
@@ -167,10 +197,16 @@ class Lake:
         """
         order = [*FEED_DAY, *tree.order]
         given = [name for name in tree.columns.names if name not in schema.SPATIAL_COLUMNS]
-        in_order = partition_in_order(self._with_feed(rows).select("feed", *given), order)
-        folders = self.folders
-        with storage.work_folder(folders.root) as work:
-            # The checkpoint keeps a lost executor from drafting again once swapping has begun.
+        folders, writer = self.folders, uuid.uuid4().hex
+
+        def publish(*day: object) -> Iterator[tuple]:
+            return _publish(folders, tree, writer, *day)
+
+        with scratch_scope(self.spark), storage.work_folder(folders.root) as work:
+            # Stored first, the rows are computed once although the range partitioning samples them.
+            stored = materialize(self._with_feed(rows).select("feed", *given))
+            in_order = partition_in_order(stored, order)
+            # The checkpoint keeps a lost executor from drafting again once publishing has begun.
             drafts = checkpoint(
                 in_order.sortWithinPartitions(*ascending(*order)).mapInArrow(
                     lambda batches: _write_drafts(tree, work, batches), _DRAFTS
@@ -179,50 +215,50 @@ class Lake:
             entries = drafts.select(
                 *FEED_DAY,
                 F.lit(None).cast("string").alias("source"),
-                F.struct("task", "place", "location").alias("draft"),
+                F.struct("task", "place", "location", "n_rows", "distance_m").alias("draft"),
             )
             if days is not None:
                 entries = entries.unionByName(self._with_feed(days), allowMissingColumns=True)
             per_day = (
                 entries.repartition(self.spark.sparkContext.defaultParallelism, *FEED_DAY)
                 .groupBy(*FEED_DAY)
-                .agg(F.max("source"), F.sort_array(F.collect_list("draft"))["location"])
+                .agg(F.max("source"), F.sort_array(F.collect_list("draft")))
                 .toDF(*FEED_DAY, "source", "drafts")
             )
-            run_tasks(map_files(per_day, lambda *day: _swap_in(folders, tree, *day), "day date"))
+            run_tasks(map_files(per_day, publish, "day date"))
 
-    def days(self) -> DataFrame:
+    def days(self, tree: Tree = BROADCASTS) -> DataFrame:
         """The ``feed`` and ``date`` of every day that has been begun, from folder names alone."""
         folders = self.folders
 
         def list_days(feed: str) -> Iterator[tuple]:
-            tree = folders.locate(f"{feed}/parquet/{BROADCASTS.name}")
-            for year in storage.subfolders(tree):
-                for day in storage.subfolders(f"{tree}/{year}"):
+            years = folders.locate(f"{feed}/parquet/{tree.name}")
+            for year in storage.subfolders(years):
+                for day in storage.subfolders(f"{years}/{year}"):
                     yield feed, datetime.date.fromisoformat(day.removeprefix("day="))
 
         return map_files(list_feeds(self.spark, folders), list_days, "feed string, date date")
 
     def receipts(self, days: DataFrame) -> DataFrame:
-        """For each feed and date: the state ``found`` in storage and the ``source`` behind it.
+        """Per feed and date, the state ``found``, its ``source`` and its totals; no part is opened.
 
-        The state is ``complete``, ``index_missing`` or ``missing``.
+        The state is ``complete``, ``missing``, or ``index_missing`` if the index is not current.
         """
         folders = self.folders
 
         def look_up(feed: str, day: datetime.date) -> Iterator[tuple]:
-            broadcasts, index = (
-                _read_receipt(folders.locate(tree.day_path(feed, day)))
-                for tree in (BROADCASTS, INDEX)
+            stored, index = (
+                Receipt.read(folders.locate(tree.day_path(feed, day))) for tree in (BROADCASTS, INDEX)
             )
-            if broadcasts is None:
-                yield feed, day, "missing", None
+            if stored is None:
+                state = "missing", None, 0, 0, 0.0
+            elif index is None or index.describes != stored.generation:
+                state = "index_missing", stored.source, stored.n_rows, 0, 0.0
             else:
-                found = "index_missing" if index is None else "complete"
-                yield feed, day, found, broadcasts["source"]
+                state = "complete", stored.source, stored.n_rows, index.n_rows, index.distance_m
+            yield feed, day, *state
 
-        wanted = across_cores(self._with_feed(days).select(*FEED_DAY))
-        return map_files(wanted, look_up, "feed string, date date, found string, source string")
+        return map_files(across_cores(self._with_feed(days).select(*FEED_DAY)), look_up, _RECEIPTS)
 
     def _with_feed(self, rows: DataFrame) -> DataFrame:
         return rows if self.folders.per_feed else rows.withColumn("feed", F.lit(SOLE_FEED))
@@ -249,51 +285,60 @@ def _cut_into_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple,
 def _write_drafts(
     tree: Tree, work: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def counted(batch: pa.RecordBatch, draft: dict) -> pa.RecordBatch:
+        draft["n_rows"] += len(batch)
+        if "distance_m" in batch.column_names:
+            draft["distance_m"] += pc.sum(batch["distance_m"], min_count=0).as_py()
+        return tree.complete(batch)
+
     task = TaskContext.get().partitionId()
     files = itertools.groupby(_cut_into_files(batches), key=lambda piece: piece[0])
     for (feed, day, place), pieces in files:
         location = f"{work}/{uuid.uuid4().hex}"
-        with storage.create_file(location) as stream:
-            write_batches(stream, tree.stored_as, (tree.complete(batch) for _, batch in pieces))
         draft = {"feed": feed, "date": day, "task": task, "place": place, "location": location}
+        draft |= {"n_rows": 0, "distance_m": 0.0}
+        with storage.create_file(location) as stream:
+            write_batches(stream, tree.stored_as, (counted(batch, draft) for _, batch in pieces))
         yield pa.RecordBatch.from_pylist([draft])
 
 
-def _swap_in(
+def _publish(
     folders: DataFolders,
     tree: Tree,
+    writer: str,
     feed: str,
     day: datetime.date,
     source: str | None,
-    drafts: list[str],
+    drafts: list[dict],
 ) -> Iterator[tuple]:
-    """Make drafts the content of a day. Parts that the day no longer needs are left empty."""
+    """Make drafts the next generation of a day. A second attempt goes on where the first stopped."""
     folder = folders.locate(tree.day_path(feed, day))
-    # New broadcasts also outdate the day's index.
-    for outdated in dict.fromkeys([folders.locate(INDEX.day_path(feed, day)), folder]):
-        if storage.file_size(f"{outdated}/{RECEIPT}"):
-            storage.create_file(f"{outdated}/{RECEIPT}").close()
-
-    storage.make_folder(folder)
-    for number, draft in enumerate(drafts):
-        part = f"{folder}/{_PART_NAME.format(number)}"
-        moved_by_earlier_attempt = storage.file_size(draft) is None and storage.file_size(part)
-        if not moved_by_earlier_attempt:
-            storage.move_file(draft, part)
-    for number in itertools.count(len(drafts)):
-        surplus = f"{folder}/{_PART_NAME.format(number)}"
-        if number > 0 and storage.file_size(surplus) is None:
-            break
-        with storage.atomic_file(surplus) as stream:
-            write_batches(stream, tree.stored_as, [])
-
-    with storage.atomic_file(f"{folder}/{RECEIPT}") as stream:
-        stream.write(json.dumps({"source": source, "parts": len(drafts)}).encode())
+    receipt = Receipt.read(folder)
+    if receipt is None or receipt.writer != writer:
+        described = Receipt.read(folders.locate(BROADCASTS.day_path(feed, day)))
+        receipt = Receipt(
+            source=source,
+            parts=len(drafts),
+            generation=receipt.generation + 1 if receipt else 0,
+            describes=described.generation if described and tree.name == INDEX.name else None,
+            writer=writer,
+            n_rows=sum(draft["n_rows"] for draft in drafts),
+            distance_m=sum((draft["distance_m"] for draft in drafts), 0.0),
+        )
+        storage.make_folder(folder)
+        for draft, name in zip(drafts, receipt.file_names):
+            storage.move_once(draft["location"], f"{folder}/{name}")
+        storage.write_json(f"{folder}/{RECEIPT}", asdict(receipt))
+    _empty_other_parts(folder, tree, receipt)
     yield (day,)
 
 
-def _read_receipt(folder: str) -> dict | None:
-    if not storage.file_size(f"{folder}/{RECEIPT}"):
-        return None
-    with storage.open_file(f"{folder}/{RECEIPT}") as stream:
-        return json.loads(stream.read())
+def _empty_other_parts(folder: str, tree: Tree, receipt: Receipt) -> None:
+    sink, current = pa.BufferOutputStream(), set(receipt.file_names)
+    write_batches(sink, tree.stored_as, [])
+    no_rows = sink.getvalue()
+    for part in storage.children(folder):
+        outdated = part.base_name.startswith("part-") and part.base_name not in current
+        if outdated and part.size != no_rows.size:
+            with storage.atomic_file(f"{folder}/{part.base_name}") as stream:
+                stream.write(no_rows)

@@ -81,6 +81,11 @@ class TablePublisher:
 
     served: DataFrame
 
+    def bodies(self) -> DataFrame:
+        """The ``url`` and ``content`` of everything that is served with status 200."""
+        available = self.served.filter(F.col("http_status") == HTTPStatus.OK.value)
+        return available.select("url", F.coalesce("content", F.lit(b"")).alias("content"))
+
     def with_answers(self, requests: DataFrame) -> DataFrame:
         """Add each ``url``'s ``http_status``, 404 if it is unknown, and on 200 its ``body``."""
         status = F.coalesce("http_status", F.lit(HTTPStatus.NOT_FOUND.value))

@@ -1,5 +1,6 @@
 """Plain file access for local paths and ``s3://``, ``gs://``, ``abfs://`` or ``hdfs://`` URIs."""
 
+import json
 import os
 import posixpath
 import re
@@ -21,6 +22,11 @@ def absolute(location: str | os.PathLike) -> str:
     return location.rstrip("/") if _REMOTE.match(location) else os.path.abspath(location)
 
 
+def is_remote(location: str) -> bool:
+    """Whether a location names a storage service rather than a path on this machine."""
+    return _REMOTE.match(absolute(location)) is not None
+
+
 def spark_path(location: str) -> str:
     """A location as Spark must be given it, whatever its default file system is."""
     location = absolute(location)
@@ -88,6 +94,12 @@ def move_file(source: str, target: str) -> None:
     system.move(path, resolve(target)[1])
 
 
+def move_once(source: str, target: str) -> None:
+    """``move_file`` for a task that may be running again, after an attempt that got this far."""
+    if file_size(source) is not None or file_size(target) is None:
+        move_file(source, target)
+
+
 @contextmanager
 def atomic_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a lost task leaves no stump."""
@@ -103,6 +115,20 @@ def atomic_file(location: str) -> Iterator[pa.NativeFile]:
     move_file(draft, location)
 
 
+def read_json(location: str) -> dict | None:
+    """The content of a small JSON file, or None if it is missing or empty."""
+    if not file_size(location):
+        return None
+    with open_file(location) as stream:
+        return json.loads(stream.read())
+
+
+def write_json(location: str, content: dict) -> None:
+    """Replace a small JSON file in one step."""
+    with atomic_file(location) as stream:
+        stream.write(json.dumps(content).encode())
+
+
 @contextmanager
 def work_folder(parent: str) -> Iterator[str]:
     """Create a uniquely named hidden folder, and remove that folder after use."""

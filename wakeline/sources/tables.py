@@ -31,13 +31,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, tables_dir: str, name: str = "raw_reports") -> DataFrame:
-    """Open a table of raw reports, spread over the cores if it has too few splits to use them.
-
-    Parsing the text costs several times more than moving it, so a small input gains from the
-    shuffle. A large one has splits enough and is left alone.
-    """
-    reports = read_table(spark, tables_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * reports.rdd.getNumPartitions() >= cores:
-        return reports
-    return reports.repartition(cores, "mmsi", "base_date_time")
+    """Open a table of raw reports."""
+    return read_table(spark, tables_dir, name)

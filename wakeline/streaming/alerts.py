@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.functions.clock import utc_day
-from wakeline.operators.lookups import join_lookup
+from wakeline.operators.lookups import join_lookup, scan_filter
 from wakeline.operators.polygons import PolygonIndex
 from wakeline.operators.timeline import with_adjacent
 from wakeline.scratch import checkpoint
@@ -19,6 +19,10 @@ from wakeline.zones.presence import SILENCE_S, crossings
 _VESSEL_DAY = ["mmsi", "day"]
 
 
+def _last_heard(heard: DataFrame) -> DataFrame:
+    return heard.groupBy(*_VESSEL_DAY).agg(*(F.max(name).alias(name) for name in ("last_s", "batch")))
+
+
 class _FixAlerts(ReportJob):
     """Keeps the reports by day, and replaces the alerts of just the vessel-days that may change.
 
@@ -34,8 +38,11 @@ class _FixAlerts(ReportJob):
         super().__init__(spark, folder)
         heard = StructType.fromDDL("mmsi int, day date, last_s bigint, batch bigint")
         alerts = StructType.fromDDL(f"{self.columns}, day date")
-        self.history = AppendTable(spark, f"{self.folder}/history", self.empty_batch.schema, "day")
-        self.heard = AppendTable(spark, f"{self.folder}/heard", heard)
+        reports, order = self.empty_batch.schema, ["mmsi"]
+        self.history = AppendTable(spark, f"{self.folder}/history", reports, "day", order)
+        self.heard = AppendTable(
+            spark, f"{self.folder}/heard", heard, order=order, condense=_last_heard
+        )
         self.table = KeyedTable(spark, f"{self.folder}/table", alerts, _VESSEL_DAY)
 
     def prepare(self, broadcasts: DataFrame) -> DataFrame:
@@ -43,9 +50,12 @@ class _FixAlerts(ReportJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.history.append(version, batch)
-        last_s = F.max(F.unix_seconds("timestamp")).alias("last_s")
-        heard = self.history.read_version(version).groupBy(*_VESSEL_DAY).agg(last_s)
-        self.heard.append(version, heard.withColumn("batch", F.lit(version).cast("long")))
+        arrived = self.history.read_latest().withColumns(
+            {"last_s": F.unix_seconds("timestamp"), "batch": F.lit(version).cast("long")}
+        )
+        before_s = self.heard.latest_note().get("clock_s")
+        clock_s = arrived.agg(F.greatest(F.max("last_s"), F.lit(before_s))).first()[0]
+        self.heard.append(version, _last_heard(arrived), {"before_s": before_s, "clock_s": clock_s})
         self.revise(version)
 
     @abstractmethod
@@ -64,10 +74,12 @@ class _FixAlerts(ReportJob):
         def or_neighbour(flag: Column, offset: int) -> Column:
             return flag | F.lead(flag, offset, False).over(by_day)
 
+        stirred = self.heard.read().filter((F.col("batch") == version) | F.lit(also))
+        vessels = checkpoint(stirred.select("mmsi").distinct())
+        of_vessels = scan_filter(vessels, "mmsi")
+        heard = join_lookup(self.heard.read().filter(of_vessels), vessels, ["mmsi"], "left_semi")
         days = checkpoint(
-            self.heard.read()
-            .groupBy(*_VESSEL_DAY)
-            .agg(F.max("last_s").alias("last_s"), F.max("batch").alias("batch"))
+            _last_heard(heard)
             .withColumn(
                 "open", or_neighbour(F.col("batch") == version, self.depends_on) | F.lit(also)
             )
@@ -75,7 +87,8 @@ class _FixAlerts(ReportJob):
             .filter("needed")
         )
         calendar = [row.day for row in days.select("day").distinct().collect()]
-        reports = join_lookup(self.history.read(calendar), days, _VESSEL_DAY, "left_semi")
+        stored = self.history.read(calendar).filter(of_vessels)
+        reports = join_lookup(stored, days, _VESSEL_DAY, "left_semi")
         return days.filter("open").select(*_VESSEL_DAY), one_per_second(reports)
 
     def _replace(self, version: int, days: DataFrame, alerts: DataFrame) -> None:
@@ -110,11 +123,12 @@ class SilenceAlerts(_FixAlerts):
     depends_on = 1
 
     def revise(self, version: int) -> None:
-        earlier = F.when(F.col("batch") < version, F.col("last_s"))
-        clock_s, previous_clock_s = self.heard.read().agg(F.max("last_s"), F.max(earlier)).first()
-        just_overdue = (F.col("last_s") + SILENCE_S).between(previous_clock_s, clock_s)
+        before_s, clock_s = (F.lit(self.heard.latest_note()[name]) for name in ("before_s", "clock_s"))
+        just_overdue = F.col("last_s").between(
+            before_s.cast("long") - SILENCE_S, clock_s.cast("long") - SILENCE_S
+        )
         days, fixes = self._in_question(version, also=just_overdue)
-        until_s = F.coalesce(F.unix_seconds("next_timestamp"), F.lit(clock_s))
+        until_s = F.coalesce(F.unix_seconds("next_timestamp"), clock_s)
         alerts = (
             with_adjacent(fixes, "mmsi", following=["timestamp"])
             .filter(until_s - F.unix_seconds("timestamp") > SILENCE_S)

@@ -1,32 +1,29 @@
 """Convert archives as they land in the raw folders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wakeline.plans.audit import day_totals
-from wakeline.plans.convert import source_of, validate
-from wakeline.scratch import checkpoint
-from wakeline.sources.archives import file_name_of, select_archives
+from wakeline.operators.slices import across_cores
+from wakeline.plans.convert import CONVERTED, outranked_by, source_of, validate
+from wakeline.scratch import checkpoint, materialize
+from wakeline.sources.archives import select_archives
 from wakeline.sources.commits import AppendTable
-from wakeline.sources.folders import SOLE_FEED, list_raw_files
+from wakeline.sources.folders import list_raw_files, map_files
 from wakeline.sources.lake import FEED_DAY, Lake
-from wakeline.streaming.job import MAX_BATCH_BYTES, launch
+from wakeline.streaming.job import launch
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LEDGER_SCHEMA = """path string, feed string, date date, outcome string,
     n_raw bigint, n_clean bigint, n_dropped bigint, n_mmsi bigint, error string"""
-# By default the file source ignores files a week older than the newest one that it has seen.
-_MAX_FILE_AGE = "36500d"
 
 
 class ArchiveIngest:
     """Keeps the lake of a data folder, or of ``<root>/*``, in step with its raw folders.
 
-    The stream's checkpoint remembers which files were seen, and the lake's receipts which file is
-    behind each day. A newcomer replaces a day only if it is faultless and has the greater path, so
-    the lake does not depend on the order of arrival. Archives must land whole, as by a rename.
+    A ledger remembers which files were seen, and the lake's receipts which file is behind each
+    day. A newcomer replaces a day only if it is faultless and has the greater path, so the lake
+    does not depend on the order of arrival. Archives must land whole, as by a rename.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -38,51 +35,33 @@ class ArchiveIngest:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Convert the files not seen yet, and with ``every`` keep watching at that interval."""
-        return launch(self._arrivals().writeStream, self.absorb, self._state, every)
+        return launch(self._sweeps().writeStream, self.absorb, self._state, every)
 
-    def absorb(self, arrivals: DataFrame, version: int) -> None:
-        """Validate one batch of files and store the days that they win."""
-        if version <= self._ledger.latest_version():
+    def absorb(self, archives: DataFrame, version: int) -> None:
+        """Validate the new files among those of one sweep, and store the days that they win."""
+        arrivals = materialize(archives.join(self._ledger.read(), "path", "left_anti"))
+        if arrivals.isEmpty():
             return
-        archives = select_archives(self._overlooked().unionByName(arrivals)).distinct()
-        conversion = validate(archives, self.lake.folders)
-        offered, stored = source_of("path"), F.col("source")
-        unfinished = (offered == stored) & (F.col("found") != "complete")
-        chosen = conversion.winners.join(self.lake.receipts(conversion.winners), FEED_DAY).filter(
-            stored.isNull() | (offered > stored) | unfinished
-        )
-        conversion.store(self.lake, checkpoint(chosen))
-        self._ledger.append(version, conversion.status)
+        conversion = validate(arrivals, self.lake.folders).against(self.lake)
+        already_stored = (F.col("found") == "complete") & source_of("path").eqNullSafe(F.col("source"))
+        chosen = conversion.winners.join(self.lake.receipts(conversion.winners), FEED_DAY)
+        conversion.store(self.lake, checkpoint(chosen.filter(~already_stored)))
+        self._ledger.append(max(version, self._ledger.latest_version() + 1), conversion.status)
 
     def status(self) -> DataFrame:
-        """The outcome of each file seen so far, among those that arrived with it."""
-        return self._ledger.read()
+        """The outcome of each file seen so far, as if they had all arrived together."""
+        sound = F.when(F.col("outcome") == CONVERTED, F.col("path"))
+        return outranked_by(self._ledger.read(), F.max(sound).over(Window.partitionBy(*FEED_DAY)))
 
     def days(self) -> DataFrame:
-        """Each stored day with broadcasts: the ``path`` of its archive, and its totals."""
-        totals = checkpoint(day_totals(self.lake))
+        """Each stored day with broadcasts: the ``path`` of its archive, and its receipts' totals."""
+        stored = self.lake.receipts(self.lake.days()).filter("n_broadcasts > 0")
         path = F.concat("feed", F.lit("/"), "source").alias("path")
-        return totals.join(self.lake.receipts(totals), FEED_DAY).select(
-            *FEED_DAY, path, "n_broadcasts", "n_vessels", "distance_m"
-        )
+        return stored.select(*FEED_DAY, path, "n_broadcasts", "n_vessels", "distance_m")
 
-    def _arrivals(self) -> DataFrame:
-        """The stream of new files' names and sizes; their content is never loaded here."""
+    def _sweeps(self) -> DataFrame:
+        """The stream of archives' names and sizes: at each trigger, the executors list them."""
         folders = self.lake.folders
-        feed = F.split_part("path", F.lit("/"), F.lit(-4)) if folders.per_feed else F.lit(SOLE_FEED)
-        return (
-            self.lake.spark.readStream.format("binaryFile")
-            .schema(_FILE_SCHEMA)
-            .options(maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_BATCH_BYTES)
-            .load(f"{folders.pattern}/raw/[0-9][0-9][0-9][0-9]", pathGlobFilter="*.{zip,zst}")
-            .select(
-                F.concat_ws("/", feed, F.substring_index("path", "/", -3)).alias("path"),
-                F.col("length").alias("size_bytes"),
-            )
-        )
-
-    def _overlooked(self) -> DataFrame:
-        """New files that Spark's file source passes over for being empty or looking hidden."""
-        unseen = (F.col("size_bytes") == 0) | file_name_of("path").rlike(r"\A[._]")
-        files = list_raw_files(self.lake.spark, self.lake.folders).filter(unseen)
-        return files.join(self._ledger.read(), "path", "left_anti")
+        ticks = self.lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        feeds = map_files(ticks.select("value"), lambda _: zip(folders.feeds()), "feed string")
+        return select_archives(list_raw_files(across_cores(feeds), folders))

@@ -1,8 +1,8 @@
 """The frame shared by the jobs on the report stream: reading, starting and replaying.
 
 Reports can be filed days late, and none may be dropped, so no watermark can bound Spark's state.
-Where a job needs history, it keeps it in Parquet filed by day and reads only the days that a batch
-touches. Every table is committed under the batch's number, which makes a replayed batch harmless.
+Where a job needs history, it keeps it in Parquet, filed by day and sorted by key, and reads only
+what a batch touches. Every table is committed under the batch's number, so a replay is harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline import schema
 from wakeline.reports.broadcasts import to_broadcasts
-from wakeline.scratch import scratch_scope
+from wakeline.scratch import require_shared, scratch_scope
 from wakeline.sources import storage
 
 MAX_BATCH_BYTES = 64 << 30
@@ -51,7 +51,7 @@ class ReportJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, storage.absolute(folder)
+        self.spark, self.folder = spark, require_shared(spark, folder)
         self.empty_batch = self.prepare(spark.createDataFrame([], schema.BROADCASTS))
 
     @abstractmethod

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wakeline import schema
 from wakeline.functions.clock import HOUR_S, floor_time, utc_day
 from wakeline.functions.geodesy import grid_cell
-from wakeline.operators.lookups import join_lookup
+from wakeline.operators.lookups import join_lookup, scan_filter
 from wakeline.reports.index import to_index
-from wakeline.scratch import materialize
+from wakeline.scratch import checkpoint, materialize
 from wakeline.sources.commits import AppendTable, KeyedTable
 from wakeline.sources.folders import run_tasks
 from wakeline.streaming.job import ReportJob
@@ -50,28 +50,35 @@ class LatestPositions(ReportJob):
 class DistinctReports(ReportJob):
     """Each typed report exactly once, however often and however late it is delivered again.
 
-    The stored table is also the memory of what was seen. It is filed by the day of the report, so
-    a batch is compared only with the days that it has reports for.
+    The stored table is also the memory of what was seen. A batch is compared only with the stored
+    reports that share a day, a vessel and a digest with one of its own.
     """
 
     COLUMNS = tuple(name for name in schema.TYPED_COLUMNS if name not in ("date", "base_date_time"))
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = AppendTable(spark, f"{self.folder}/table", self.empty_batch.schema, "day")
+        order = ["mmsi", "timestamp", "digest"]
+        self.table = AppendTable(spark, f"{self.folder}/table", self.empty_batch.schema, "day", order)
 
     def prepare(self, broadcasts: DataFrame) -> DataFrame:
         timeless_day = F.date_from_unix_date(F.lit(0))
         return broadcasts.select(
-            *self.COLUMNS, F.coalesce(utc_day("timestamp"), timeless_day).alias("day")
+            *self.COLUMNS,
+            F.xxhash64(*self.COLUMNS).alias("digest"),
+            F.coalesce(utc_day("timestamp"), timeless_day).alias("day"),
         )
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         arrived = materialize(batch)
         days = [row.day for row in arrived.select("day").distinct().collect()]
+        stored = self.table.read(days).filter(
+            scan_filter(arrived, "mmsi") & scan_filter(arrived, "digest")
+        )
+        alike = join_lookup(stored, arrived.select("digest").distinct(), ["digest"], "left_semi")
         fresh = (
             arrived.withColumn("seen", F.lit(False))
-            .unionByName(self.table.read(days).withColumn("seen", F.lit(True)))
+            .unionByName(alike.withColumn("seen", F.lit(True)))
             .groupBy(*arrived.columns)
             .agg(F.some("seen").alias("seen"))
             .filter(~F.col("seen"))
@@ -79,7 +86,7 @@ class DistinctReports(ReportJob):
         self.table.append(version, fresh)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("digest", "day")
 
 
 class RunningSummary(ReportJob):
@@ -90,12 +97,15 @@ class RunningSummary(ReportJob):
     """
 
     keys: tuple[str, ...]
+    """The columns of a group. Stored rows are sorted and looked up by the first."""
     day_column: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         rows = self.condense(self.empty_batch)
-        self.history = AppendTable(spark, f"{self.folder}/history", rows.schema, self.day_column)
+        self.history = AppendTable(
+            spark, f"{self.folder}/history", rows.schema, self.day_column, self.keys[:1]
+        )
         self.table = KeyedTable(
             spark, f"{self.folder}/table", self.summarise(rows).schema, self.keys
         )
@@ -110,9 +120,10 @@ class RunningSummary(ReportJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self.history.append(version, self.condense(batch))
-        touched = self.history.read_version(version).select(*self.keys).distinct()
-        same_days = self.history.read(self.history.days_of_version(version))
-        rows = join_lookup(same_days, touched, self.keys, "left_semi")
+        touched = checkpoint(self.history.read_latest().select(*self.keys).distinct())
+        same_days = self.history.read(self.history.latest_days())
+        nearby = same_days.filter(scan_filter(touched, self.keys[0]))
+        rows = join_lookup(nearby, touched, self.keys, "left_semi")
         self.table.upsert(version, self.summarise(rows))
 
     def read(self) -> DataFrame:
