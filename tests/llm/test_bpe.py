@@ -57,7 +57,9 @@ def test_a_token_that_no_merges_reach_is_found_whole(tmp_path):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"abcd": 257, b"aa": 258}
     lines = [b"%s %d" % (base64.b64encode(token), rank) for token, rank in ranks.items()]
     (tmp_path / "own.tiktoken").write_bytes(b"\n".join(lines))
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     texts = ["abcd", "abcde", "aaaaa"]
     ids = read_rank_file(tmp_path / "own.tiktoken").encode_texts(pa.array(texts))
     assert ids.to_pylist() == expected_ids(texts, library.encode_ordinary)

@@ -51,7 +51,9 @@ def test_lengths_must_fit():
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
-    "rows", [odd_rows() + [(100 + n, prose(n, n % 40)) for n in range(200)], []], ids=["odd", "empty"]
+    "rows",
+    [odd_rows() + [(100 + n, prose(n, n % 40)) for n in range(200)], []],
+    ids=["odd", "empty"],
 )
 def test_the_sequences_hold_every_piece_where_it_is_said_to_be(spark, rows):
     bpe = read_tokenizer_file(vocabulary_path(TOKENIZER_FILE))

@@ -12,7 +12,7 @@ from tests.llm.corpora import documents_frame, junk, odd_rows, prose, tally
 LABELS = "doc_id long, quality int"
 
 
-def write_tables(spark, folder, rows, labels):
+def write_tables(spark, folder, rows=(), labels=()):
     documents_frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -36,7 +36,9 @@ def test_planted_faults_are_removed_and_clean_texts_arrive_unchanged(spark, tmp_
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
         found[piece.doc_id] = found.get(piece.doc_id, b"") + piece.ids
     expected = clean | {202: f"{prose(202)} ()", 203: f"{prose(203)} password: [SECRET]"}
-    assert found == {n: by_hand.packed([*by_hand.token_ids(text), 0]) for n, text in expected.items()}
+    assert found == {
+        n: by_hand.packed([*by_hand.token_ids(text), 0]) for n, text in expected.items()
+    }
 
 
 @pytest.mark.parametrize(
@@ -49,8 +51,8 @@ def test_planted_faults_are_removed_and_clean_texts_arrive_unchanged(spark, tmp_
     ],
 )
 def test_a_stage_keeps_the_columns_and_all_odd_rows_but_copies(spark, tmp_path, name, lost_ids):
-    documents = documents_frame(spark, odd_rows())
-    result = dict(corpus_pipeline.STAGES)[name](spark, documents, write_tables(spark, tmp_path, [], []))
+    documents, unlabelled = documents_frame(spark, odd_rows()), write_tables(spark, tmp_path)
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, unlabelled)
     assert result.dtypes == documents.dtypes
     before, after = tally(documents, "*"), tally(result, "*")
     assert after <= before
@@ -69,4 +71,4 @@ def test_every_odd_row_is_packed(spark):
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()

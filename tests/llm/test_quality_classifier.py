@@ -21,7 +21,8 @@ def labelled_text(n):
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    documents = documents_frame(spark, odd_rows() + [(n, labelled_text(n)) for n in range(100, 260)])
+    texts = [(n, labelled_text(n)) for n in range(100, 260)]
+    documents = documents_frame(spark, odd_rows() + texts)
     labels = [(n, n % 2) for n in range(100, 260)]
     labels += [(1, 1), (6, 1), (6, 1), (8, 0), (8, 1), (9, None), (None, 0), (999, 0)]
     return fit_classifier(documents, frame(spark, labels, LABELS))
@@ -56,7 +57,7 @@ def test_every_row_is_scored_by_its_text_alone(spark, classifier):
     scored = documents_frame(spark, odd_rows()).select("text", classifier.score("text")).collect()
     assert len(scored) == len(odd_rows())
     for text, score in scored:
-        assert 0 <= score <= 1 and classifier.score_texts(pa.array([text or ""]))[0].as_py() == score
+        assert 0 <= score == classifier.score_texts(pa.array([text or ""]))[0].as_py() <= 1
 
 
 @pytest.mark.parametrize(

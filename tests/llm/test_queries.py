@@ -58,7 +58,10 @@ LEADING_COLUMNS = {
     queries.near_copy_groups: lambda text: (f"{by_hand.fingerprint(text):016x}",),
     queries.bpe_round_trip: round_trip,
 }
-STATED_BY = {queries.nearest_vectors: "best_inner_products", queries.repeated_passages: "repeated_bytes"}
+STATED_BY = {
+    queries.nearest_vectors: "best_inner_products",
+    queries.repeated_passages: "repeated_bytes",
+}
 
 
 @pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
@@ -72,7 +75,8 @@ def test_each_document_is_described_as_by_hand(spark, folder, texts, query):
 
 @pytest.mark.parametrize("query", STATED_BY, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, folder, query):
-    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in ("documents", "embeddings")}
+    names = "documents", "embeddings"
+    tables = {name: pq.read_table(f"{folder}/{name}.parquet") for name in names}
     assert_same_rows(query(spark, folder), run_sql(None, statement(STATED_BY[query]), **tables))
 
 
@@ -87,7 +91,7 @@ def test_packed_pieces_carry_their_checksums_and_leave_little_padding(spark, fol
     assert n_tokens > 0.99 * 1024 * len({piece.sequence_id for piece in pieces})
 
 
-def test_quality_is_predicted_for_held_out_labels_without_seeing_them(spark, plain_tables_dir, tmp_path):
+def test_held_out_labels_are_predicted_without_being_seen(spark, plain_tables_dir, tmp_path):
     labels = queries.read_table(spark, plain_tables_dir, "labels")
     falsified = "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
     labels.selectExpr("doc_id", falsified).write.parquet(f"{tmp_path}/labels.parquet")

@@ -106,7 +106,7 @@ def read_tokenizer_file(path: str | os.PathLike) -> ByteBpe:
     """
     spec = read_tokenizer_spec(path)
     vocabulary, alphabet = spec["model"]["vocab"], _byte_alphabet()
-    merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
+    merges = [one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"]]
     added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
     ids = {
         token.translate(alphabet).encode("latin-1"): number

@@ -33,7 +33,8 @@ def cut_pieces(documents: DataFrame, bpe: ByteBpe, capacity: int, end_id: int) -
             ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
             doc_tokens = np.diff(offsets) + 1
             n_pieces = -(-doc_tokens // capacity)
-            rows, starts = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces) * capacity
+            rows = np.repeat(np.arange(len(batch)), n_pieces)
+            starts = ranges(0, n_pieces) * capacity
             bounds = np.append(offsets[rows] + rows + starts, len(ids))
             yield pa.record_batch(
                 {
@@ -77,12 +78,11 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """One row per sequence: ``n_tokens``, its pieces' ``offsets``, and its padded ``ids``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail))
+    ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)")
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     return packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
-        in_order["offset"].alias("offsets"),
+        F.sort_array(F.collect_list("offset")).alias("offsets"),
         F.rpad(ids, capacity * ID_TYPE.itemsize, padding).alias("ids"),
     )
 

@@ -64,7 +64,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     ``n_dup_lines`` counts the lines that hold a word and equal an earlier line. ``n_repeat_words``
     counts the words in any window of eight that the text has more than once.
     """
-    texts = documents.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", "lang", "source", "text").fillna({"text": ""})
     parts = with_computed(
         texts,
         words=F.regexp_extract_all("text", F.lit(WORD), 0),
@@ -103,7 +103,7 @@ def _sorted_windows(words: Column) -> Column:
 
 def _repeated_starts(windows: Column) -> Column:
     def has_twin(window: Column, at: Column) -> Column:
-        return window["words"].isin(F.get(windows, at - 1)["words"], F.get(windows, at + 1)["words"])
+        return window["words"].isin(*(F.get(windows, at + step)["words"] for step in (-1, 1)))
 
     return F.sort_array(F.filter(windows, has_twin)["start"])
 

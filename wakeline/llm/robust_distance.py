@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.frames import store
 from wakeline.operators.columns import with_computed
-from wakeline.operators.lookups import join_lookup
+from wakeline.operators.lookups import join_lookup, join_measured
 
 SUPPORT = 0.75
 MIN_GROUP_SIZE = 50
 MAX_STEPS = 10
 
+_TRIAL = ["group", "start"]
 _REWEIGHTED_SHARE = 0.975
 _LEAST_GAIN = 0.02
 _SHELLS_PER_E_FOLD = 16
 _QUARTILE_SPREAD = 1.349
+_BYTES_PER_VALUE = 24
 
 
 def with_robust_distance(
@@ -160,36 +162,37 @@ def _fit(points: DataFrame, space: _Space, support: float) -> DataFrame:
         .agg(*space.moments)
         .unionByName(space.from_quartiles(points).withColumn("start", F.lit("median")))
     )
-    models = space.to_models(starts).withColumn("log_det", F.lit(float("inf")))
+    models = store(space.to_models(starts).withColumn("log_det", F.lit(float("inf"))))
+    model_bytes = models.count() * len(models.columns) * _BYTES_PER_VALUE
     trials = points.withColumn("start", F.explode(F.lit(["mean", "median"])))
     for _ in range(MAX_STEPS):
-        models = store(space.to_models(_concentrate(trials, models, space, support), support))
+        measured = join_measured(trials, models, model_bytes, _TRIAL)
+        models = store(space.to_models(_concentrate(measured, space, support), support))
         if models.filter(F.col("log_det") < F.col("log_det_before") - _LEAST_GAIN).isEmpty():
             break
 
     place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
     best = models.withColumn("place", place).filter("place = 1")
-    inliers = join_lookup(points, best, ["group"]).filter(
+    inliers = join_measured(points, best, model_bytes, ["group"]).filter(
         space.distance <= chi_square_quantile(_REWEIGHTED_SHARE, space.size)
     )
     return space.to_models(inliers.groupBy("group").agg(*space.moments), _REWEIGHTED_SHARE)
 
 
-def _concentrate(trials: DataFrame, models: DataFrame, space: _Space, support: float) -> DataFrame:
+def _concentrate(trials: DataFrame, space: _Space, support: float) -> DataFrame:
     """The moments of the points nearest to each model.
 
     Points are summed in thin shells of distance and only the shells are ranked. The one that
     crosses the wanted share counts in part, which also settles ties.
     """
-    keys = ["group", "start"]
     shell = F.floor(_SHELLS_PER_E_FOLD * F.log1p(space.distance)).alias("shell")
-    shells = join_lookup(trials, models, keys).groupBy(*keys, "log_det", shell).agg(*space.moments)
-    trial = Window.partitionBy(*keys)
+    shells = trials.groupBy(*_TRIAL, "log_det", shell).agg(*space.moments)
+    trial = Window.partitionBy(*_TRIAL)
     excess = F.sum("n").over(trial.orderBy("shell")) - support * F.sum("n").over(trial)
     return (
         shells.withColumn("weight", F.least(F.lit(1.0), 1 - excess / F.col("n")))
         .filter("weight > 0")
-        .groupBy(*keys)
+        .groupBy(*_TRIAL)
         .agg(
             F.max("log_det").alias("log_det_before"),
             *(F.expr(f"sum(weight * {name}) AS {name}") for name in space.terms),

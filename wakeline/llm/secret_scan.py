@@ -78,7 +78,7 @@ class SecretScanner:
         classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
         allow_list: Sequence[str] = ALLOW_LIST,
     ):
-        self._patterns = {kind: (re.compile(text), least) for kind, (text, least) in PATTERNS.items()}
+        self._patterns = {kind: (re.compile(text), n) for kind, (text, n) in PATTERNS.items()}
         self._candidate = re.compile(CANDIDATE)
         self._runs = {kind: re.compile(f"[{kind.alphabet}]{{{kind.window},}}") for kind in classes}
         self._allowed = [re.compile(pattern) for pattern in allow_list]

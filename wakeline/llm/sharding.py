@@ -67,7 +67,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder of Parquet with one subfolder per shard, its files in the order of slots."""
+    """Write a new folder of Parquet with a subfolder per shard, its files in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
@@ -164,7 +164,7 @@ def _range_of(splitters: Sequence[int]) -> Column:
     bounds = _literal(splitters)
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= F.col("key"), found + step).otherwise(found)
+        return found + F.when(F.get(bounds, found + step - 1) <= F.col("key"), step).otherwise(0)
 
     return F.aggregate(_literal(steps, "int"), F.lit(0), advance)
 

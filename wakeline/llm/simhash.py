@@ -85,7 +85,7 @@ def group_near_copies(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group that ``group_near_copies`` finds."""
+    """Keep one row, with all its columns, of each group that ``group_near_copies`` finds."""
     identity = F.struct("doc_id", row_key()).alias("identity")
     firsts = group_near_copies(documents, shingle_words, max_bits).filter("is_first")
     wanted = store(firsts.select(F.struct("doc_id", "row_key").alias("identity")).distinct())

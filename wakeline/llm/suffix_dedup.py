@@ -80,7 +80,8 @@ def text_outside(text: Column, spans: Column) -> Column:
 
 
 def _is_document(spans: DataFrame) -> Column:
-    return (F.col("document.doc_id") == spans["doc_id"]) & (row_key("document.") == spans["row_key"])
+    same_id = F.col("document.doc_id") == spans["doc_id"]
+    return same_id & (row_key("document.") == spans["row_key"])
 
 
 def _cut_out(text: Column, spans: Column, whole_characters: bool) -> Column:
@@ -182,7 +183,7 @@ def _refine_bucket(segments: pa.Table, width: int) -> pa.Table:
 
 
 def _compare_windows(segments: DataFrame, width: int) -> DataFrame:
-    """Split buckets that one task should not hold by their whole windows, which needs no refining."""
+    """Split overfull buckets by their whole windows, after which nothing is left to refine."""
     windows = segments.selectExpr(
         "*", f"explode(sequence(0, length(bytes) - {width})) AS step"
     ).selectExpr(

@@ -40,7 +40,8 @@ def count_tokens(
     """
     spec = read_tokenizer_spec(tokenizer_path)
     pretokenize = pretokenizer_of(spec)
-    texts = documents.select(F.col("doc_id").cast("long"), row_key(), or_empty("text").alias("text"))
+    text = or_empty("text").alias("text")
+    texts = documents.select(F.col("doc_id").cast("long"), row_key(), text)
     pieces = store(_count_pieces(_corpus_frequencies(texts, pretokenize), spec))
     common, rare = _split_by_use(pieces, broadcast_bytes)
 
