@@ -51,6 +51,16 @@ class ByteBpe:
         """The bytes that packed ids stand for; none for null. An unknown id fails the job."""
         return sliced_udf(self.decode_ids, "binary")(F.coalesce(ids, F.lit(b"")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` bytes, from one Python worker."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_ids(ids)], ["ids", "decoded"])
+
+        result = "struct<ids: binary, decoded: binary>"
+        return sliced_udf(both, result)(or_empty(text))
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """Encode a batch of texts, merging each of its distinct pre-tokens once."""
         pretokens, offsets = self.pretokenize(texts)

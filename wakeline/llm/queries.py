@@ -121,11 +121,11 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     bpe = read_rank_file(vocabulary_path(RANK_FILE))
     texts = read_table(spark, tables_dir).select("doc_id", "text")
-    return with_computed(texts, ids=bpe.encode("text")).select(
+    return with_computed(texts, trip=bpe.round_trip("text")).select(
         "doc_id",
-        count_ids("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        count_ids("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
