@@ -11,7 +11,8 @@ import numpy as np
 
 GAP = 1e-4
 
-_PIVOTS_PER_LENGTH = 4
+_PIVOTS_PER_REVIEW = 300
+_LEAST_SHARE_CLOSED = 0.1
 _COLUMNS_PER_PRICING = 64
 _EPSILON = 1e-7
 
@@ -27,8 +28,8 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int, gap: float = GAP)
     """Patterns with exactly one place for every item of the histogram.
 
     The linear program is solved until it is provably within one bin or the fraction ``gap`` of
-    its optimum, for four pivots per length at most. The items that rounding leaves over are packed
-    longest first.
+    its optimum, or until it tails off. The items that rounding leaves over are packed longest
+    first.
     """
     if not histogram:
         return []
@@ -61,22 +62,27 @@ def solve_relaxation(
     """One pattern per length, and the fractional uses of them that meet the demand with few bins.
 
     This is the revised simplex method, whose entering columns a knapsack finds from dual prices.
+    It has tailed off when 300 pivots close less than a tenth of the distance to the lower bound.
     """
     basis, inverse, uses = _greedy_basis(lengths, demand, capacity)
     prices, bound = inverse.sum(axis=0), lengths @ demand / capacity
-    pivots_left = _PIVOTS_PER_LENGTH * len(lengths)
-    while pivots_left > 0:
+    n_pivots, reviewed = 0, uses.sum()
+    while True:
         columns = _price_columns(lengths, prices, capacity)
         worth = np.einsum("ij,j", columns, prices)
         bound = max(bound, uses.sum() / worth.max())
         if uses.sum() - bound <= max(1, gap * bound) or worth.max() <= 1 + _EPSILON:
             break
-        while worth.max() > 1 + _EPSILON and pivots_left > 0:
+        if n_pivots == _PIVOTS_PER_REVIEW:
+            if reviewed - uses.sum() < _LEAST_SHARE_CLOSED * (reviewed - bound):
+                break
+            n_pivots, reviewed = 0, uses.sum()
+        while worth.max() > 1 + _EPSILON and n_pivots < _PIVOTS_PER_REVIEW:
             column = columns[worth.argmax()]
             leaving = _pivot(inverse, uses, column)
             basis[leaving] = column
             prices -= (worth.max() - 1) * inverse[leaving]
-            worth, pivots_left = np.einsum("ij,j", columns, prices), pivots_left - 1
+            worth, n_pivots = np.einsum("ij,j", columns, prices), n_pivots + 1
     return basis.astype(np.int64), uses
 
 

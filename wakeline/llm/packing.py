@@ -15,7 +15,7 @@ from wakeline.llm.frames import rank_by_origin, store_with_origin
 from wakeline.llm.merges import ID_TYPE
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLOTS = "length long, first_rank long, n_pieces long, per_sequence long, first_id long, base long"
+_SLOTS = ["length", "first_rank", "n_pieces", "per_sequence", "first_id", "base"]
 
 
 def cut_pieces(documents: DataFrame, bpe: ByteBpe, capacity: int, end_id: int) -> DataFrame:
@@ -60,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     stored = store_with_origin(pieces.select("length", F.struct("*").alias("piece")))
     patterns = plan_patterns(dict(stored.groupBy("length").count().collect()), capacity)
-    slots = pieces.sparkSession.createDataFrame(_list_slots(patterns), _SLOTS)
+    slots = pieces.sparkSession.createDataFrame(_list_slots(patterns))
     nth = F.col("rank") - F.col("first_rank")
     placed = (
         F.col("piece")
@@ -87,7 +87,7 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _list_slots(patterns: Sequence[Pattern]) -> list[tuple[int, ...]]:
+def _list_slots(patterns: Sequence[Pattern]) -> pa.Table:
     """For each length in each pattern, the range of ranks that it takes and where they go."""
     slots, taken, first_id = [], Counter(), 0
     for items, n_sequences in patterns:
@@ -97,4 +97,4 @@ def _list_slots(patterns: Sequence[Pattern]) -> list[tuple[int, ...]]:
             taken[length] += count * n_sequences
             base += count * length
         first_id += n_sequences
-    return slots
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(_SLOTS)).T), _SLOTS)
