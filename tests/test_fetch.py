@@ -84,7 +84,8 @@ def test_a_backfill_asks_only_for_gaps_and_changes_no_older_file(command, site,
 
     late = zstd_bytes(csv_bytes([report(1)]))
     write_files(site, {"2025/ais-2025-01-02.csv.zst": late})
-    assert [(row.date.day, row.kept_bytes) for row in command("backfill")] == [(31, 4), (2, len(late))]
+    again = command("backfill")
+    assert [(row.date.day, row.kept_bytes) for row in again] == [(31, 4), (2, len(late))]
     assert archives_under(tmp_path)["raw/2025/ais-2025-01-02.csv.zst"] == late
 
 

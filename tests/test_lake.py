@@ -199,10 +199,11 @@ def test_a_restart_finishes_what_the_audit_finds_unfinished(spark, tmp_path):
 def test_records_and_headers_longer_than_a_block_convert_in_full(spark, tmp_path):
     filler = [report(n, vessel_name="x" * 1000) for n in range(6000)]
     huge = report(6000, vessel_name="y" * (9 << 20))
+    wide_header = ["z" * (5 << 20), *schema.RECORD_COLUMNS]
     archives = {
         "2025-01-01.zst": zstd_bytes(csv_bytes([*filler, huge, report(6001)])),
         "2025-01-02.zip": zip_bytes(csv_bytes([huge])),
-        "2025-01-03.zst": zstd_bytes(csv_bytes(TRIP, columns=["z" * (5 << 20), *schema.RECORD_COLUMNS])),
+        "2025-01-03.zst": zstd_bytes(csv_bytes(TRIP, columns=wide_header)),
     }
     write_files(tmp_path / "raw/2025", archives)
     status = convert.convert_folders(spark, tmp_path).orderBy("date")
@@ -214,16 +215,16 @@ def test_records_and_headers_longer_than_a_block_convert_in_full(spark, tmp_path
 
 
 def test_converting_a_year_again_does_not_undo_a_later_folders_day(spark, tmp_path):
-    loser, winner = "raw/2024/2024-12-31.zst", "raw/2025/2024-12-31.zst"
-    write_files(tmp_path, {loser: zstd_bytes(csv_bytes(TRIP[:1])), winner: zstd_bytes(csv_bytes(TRIP))})
-    outcomes = [convert.convert_folders(spark, tmp_path, year).first() for year in (2024, 2025, 2024)]
+    loser, winner = zstd_bytes(csv_bytes(TRIP[:1])), zstd_bytes(csv_bytes(TRIP))
+    write_files(tmp_path, {"raw/2024/2024-12-31.zst": loser, "raw/2025/2024-12-31.zst": winner})
+    outcomes = [convert.convert_folders(spark, tmp_path, n).first() for n in (2024, 2025, 2024)]
     assert [row.outcome for row in outcomes] == ["converted", "converted", "superseded"]
     assert outcomes[2] in convert.validate_folders(spark, tmp_path).status.collect()
     assert Lake(spark, tmp_path).broadcasts().count() == len(TRIP)
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_replacement_stopped_at_the_third_part_shows_readers_the_old_day(spark, tmp_path, monkeypatch):
+def test_a_swap_stopped_at_the_third_part_shows_the_old_day(spark, tmp_path, monkeypatch):
     def store(name):
         rows = reports_frame(spark, [report(n, vessel_name=name) for n in range(40)])
         lake.replace_days(BROADCASTS, to_broadcasts(rows))
@@ -247,15 +248,16 @@ def test_a_replacement_stopped_at_the_third_part_shows_readers_the_old_day(spark
 @pytest.mark.parametrize("job", [run.run_manifest, run.refresh])
 def test_a_one_day_run_opens_no_other_day_or_feed_whatever_its_name(spark, tmp_path, job):
     archive, day, feeds = zstd_bytes(csv_bytes(TRIP)), datetime.date(2025, 1, 1), f"{tmp_path}/*"
-    names = [f"{feed}/raw/2025/ais-2025-01-0{n}.csv.zst" for feed in ("a", "b:1 [x]") for n in (1, 2)]
-    write_files(tmp_path, dict.fromkeys(names, archive))
+    for feed in ("a", "b:1 [x]"):
+        write_files(tmp_path / feed, {f"raw/2025/2025-01-0{n}.zst": archive for n in (1, 2)})
     convert.convert_folders(spark, feeds)
     assert Lake(spark, feeds).index().count() == 8
     for part in tmp_path.glob("*/parquet/*/*/*/*.parquet"):
         if not {"b:1 [x]", f"day={day}"} <= set(part.parts):
             part.write_bytes(b"a run for another day or feed must not open this file")
 
-    manifest = fetch.to_manifest(frame(spark, [("b:1 [x]", "site", day, day, True)], SCHEMAS["feed_runs"]))
+    runs = [("b:1 [x]", "site", day, day, True)]
+    manifest = fetch.to_manifest(frame(spark, runs, SCHEMAS["feed_runs"]))
     served = [("site/2025/ais-2025-01-01.csv.zst", 200, zstd_bytes(csv_bytes(TRIP[:1])))]
     rows = job(manifest, feeds, TablePublisher(frame(spark, served, SCHEMAS["remote_archives"])))
     untouched = [(6, 2)] * 3 if job is run.refresh else []

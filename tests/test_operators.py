@@ -22,6 +22,7 @@ from wakeline.operators.pagerank import pagerank
 from wakeline.operators.polygons import PolygonIndex
 from wakeline.operators.proximity import neighbours
 from wakeline.operators.slices import with_slices
+from wakeline.operators.slices import with_places
 from wakeline.operators.timeline import with_adjacent, with_running_counts
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -216,13 +217,22 @@ def test_density_clusters_match_the_definition(spark):
     assert_same_rows(found.select("id", "role", "cluster"), expected)
 
 
-@pytest.mark.parametrize(("block_size", "tolerance"), [(1000, 1e-10), (30, 1e-4)])
-def test_pagerank_solves_its_equations(spark, block_size, tolerance):
+@pytest.mark.parametrize(("large", "tolerance"), [(False, 1e-10), (True, 1e-4)])
+def test_pagerank_solves_its_equations(spark, request, large, tolerance):
+    if large:
+        request.getfixturevalue("as_if_large")
     draw, nodes = random.Random(10), list(range(25))
     edges = [(draw.randrange(12), draw.randrange(22), draw.randint(1, 9)) for _ in range(30)]
     links = frame(spark, edges, "src bigint, dst bigint, weight bigint")
-    found = pagerank(
-        spark.range(25).toDF("node"), links, tolerance=tolerance, block_size=block_size
-    )
+    found = pagerank(spark.range(25).toDF("node"), links, tolerance=tolerance)
     scores = [row.score for row in sorted(found.collect())]
     assert scores == pytest.approx(exact_pagerank(nodes, edges), abs=10 * tolerance)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_huge_key_is_numbered_by_several_tasks(spark):
+    rows = spark.range(4000).selectExpr("IF(id % 4 = 0, id, -1) AS key", "-id AS value")
+    numbered = with_places(rows, "key", ["value"]).selectExpr("*", "spark_partition_id() AS task")
+    huge = sorted((row for row in numbered.collect() if row.key < 0), key=lambda row: row.value)
+    assert [(row.place, row.n_places) for row in huge] == [(n + 1, 3000) for n in range(3000)]
+    assert len({row.task for row in huge}) > 2

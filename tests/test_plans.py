@@ -7,11 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.plans.queries import loaded_lake
+from tests.builders import fixes_of, frame, report
+from wakeline.operators.crowds import join_in_blocks
+from wakeline.plans.queries import loaded_lake, stale_downloads
+from wakeline.reports import queries as reports
 from wakeline.reports.index import broadcasts_where
+from wakeline.sources.tables import SCHEMAS, read_reports
 from wakeline.tracks import queries as tracks
+from wakeline.tracks.lines import to_lines
 from wakeline.traffic import queries as traffic
 from wakeline.vessels import queries as vessels
+from wakeline.zones import areas
 from wakeline.zones import queries as zones
 
 
@@ -58,3 +64,43 @@ def test_dates_and_index_lookups_prune_the_lakes_partitions(spark, plain_tables_
     condition = F.col("message_count") == busiest.message_count
     picked = executed_plan(broadcasts_where(lake.broadcasts(), lake.index(), condition))
     assert re.search(rf"PartitionFilters: \[[^]]*{busiest.date}", picked)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reports.daily_index, reports.write_geoparquet, reports.track_segments],
+    ids=lambda query: query.__name__,
+)
+def test_the_core_jobs_make_one_pass_over_the_raw_rows(spark, plain_tables_dir, monkeypatch, query):
+    raw, n_read = read_reports(spark, plain_tables_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(reports, "read_reports", lambda *_: raw.mapInArrow(counting, raw.schema))
+    query(spark, plain_tables_dir).toArrow()
+    assert n_read.value == raw.count()
+
+
+def test_comparing_downloads_joins_no_local_bytes(spark, plain_tables_dir, executed_plan):
+    plan = executed_plan(stale_downloads(spark, plain_tables_dir))
+    assert "raw_archives" not in plan and "hashpartitioning(url" not in plan
+
+
+def test_lines_are_joined_in_one_step(spark, plain_tables_dir, executed_plan):
+    plan = executed_plan(to_lines(tracks.read_fixes(spark, plain_tables_dir)))
+    assert "listagg" in plan and "lambdafunction" not in plan
+
+
+def test_areas_that_cover_their_tiles_pair_no_single_fix(spark, monkeypatch):
+    def counted(*arguments):
+        n_pairs.append(join_in_blocks(*arguments).count())
+        return join_in_blocks(*arguments)
+
+    n_pairs, fixes = [], fixes_of(spark, [report(n % 2, n) for n in range(1000)])
+    requests = [(n, 9.0, 11.0, 19.0, 21.0) for n in range(5)] + [(5, 10.01, 11.0, 19.0, 21.0)]
+    monkeypatch.setattr(areas, "join_in_blocks", counted)
+    found = areas.search_areas(fixes, frame(spark, requests, SCHEMAS["area_lookups"]))
+    assert [row.n_fixes for row in found.collect()] == [500] * 10 and n_pairs == [10, 0]

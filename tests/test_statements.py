@@ -58,6 +58,8 @@ STATED_BY = {
     zones.signal_gaps: "silences",
     zones.port_calls: "calls",
     zones.port_flows: "route_matrix",
+    zones.voyage_log: "voyage_times",
+    zones.emission_activity: "engine_loads",
     zones.port_occupancy: "occupancy",
     zones.nearest_port: "stops_by_port",
     zones.anchorage_discovery: "stop_clusters",

@@ -79,10 +79,12 @@ def test_a_keyed_table_survives_replays_unfinished_commits_and_merges(spark, tmp
 
 
 def test_a_day_keeps_few_folders_however_many_commits_it_has_had(spark, tmp_path):
-    columns, days = StructType.fromDDL("key int, day date"), [datetime.date(2025, 1, n) for n in (1, 2)]
+    columns = StructType.fromDDL("key int, day date")
+    days = [datetime.date(2025, 1, 1), datetime.date(2025, 1, 2)]
     table = AppendTable(spark, str(tmp_path), columns, "day", ["key"])
     for version in range(50):
-        table.append(version, frame(spark, [(version, day) for day in days[version % 2 :]], columns))
+        rows = [(version, day) for day in days[version % 2 :]]
+        table.append(version, frame(spark, rows, columns))
     assert sorted(row.key for row in table.read(days[:1]).collect()) == list(range(0, 50, 2))
     assert sorted(row.key for row in table.read(days[1:]).collect()) == list(range(50))
     assert len(table.read(days[1:]).inputFiles()) == 8

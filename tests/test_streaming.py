@@ -115,7 +115,8 @@ def test_only_a_sound_archive_with_a_greater_name_replaces_a_day(spark, tmp_path
 def test_an_archive_that_looks_hidden_converts_when_it_lands_alone(spark, tmp_path):
     ingest = ArchiveIngest(spark, f"{tmp_path}/*")
     ingest.start().awaitTermination()
-    write_files(tmp_path, {"b:1/raw/2025/_ais-2025-01-02.csv.zst": zstd_bytes(csv_bytes([report(1)]))})
+    archive = zstd_bytes(csv_bytes([report(1)]))
+    write_files(tmp_path, {"b:1/raw/2025/_ais-2025-01-02.csv.zst": archive})
     ingest.start().awaitTermination()
     assert ingest.lake.broadcasts().select("feed", "mmsi").collect() == [("b:1", 1)]
 

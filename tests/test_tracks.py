@@ -89,6 +89,17 @@ def test_simplified_tracks_stay_within_the_tolerance_with_few_fixes(
     assert sum(row["n_kept"] for row in rows) <= 1.05 * yardstick
 
 
+def test_a_long_moored_track_keeps_only_its_ends(spark):
+    moored = spark.range(120_000).selectExpr(
+        "1 AS mmsi",
+        "timestamp_seconds(60 * id) AS timestamp",
+        "date_from_unix_date(int(id div 1440)) AS day",
+        "10 + sin(id) / 1e5 AS latitude",
+        "20D AS longitude",
+    )
+    assert simplify(moored).select("n_fixes", "n_kept").collect() == [(120_000, 2)]
+
+
 def sail(
     hull: int, start: tuple[float, float], course: float, steps: range, **particulars: str
 ) -> list[dict]:

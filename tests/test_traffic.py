@@ -11,10 +11,12 @@ from tests.builders import at, fixes_of, frame, report
 from tests.by_hand import distance_m, exact_pagerank
 from tests.compare import as_dicts, assert_same_rows, run_sql
 from wakeline.functions.h3 import cell_ids
+from wakeline.operators.slices import with_places
+from wakeline.scratch import materialize
 from wakeline.statements import statement
 from wakeline.tracks.queries import read_fixes
-from wakeline.traffic import density, queries
-from wakeline.traffic.lanes import learn_lanes
+from wakeline.traffic import density, queries, routes
+from wakeline.traffic.lanes import claim_cells, learn_lanes, sample_legs
 from wakeline.traffic.meetings import trace_contacts
 from wakeline.vessels.queries import approx_speed_quantiles
 from wakeline.zones.queries import port_rank
@@ -143,3 +145,20 @@ def test_three_lanes_meet_in_one_junction_on_the_antimeridian(spark):
         assert 50_000 < lane["length_m"] < 62_000 and 600 < lane["width_m"] < 1400
         vertices = list(struct.iter_unpack("<dd", lane["geometry"][9:]))
         assert all(distance_m(lat, lon, *axes.T).min() < 300 for lon, lat in vertices[1:-1])
+
+
+def test_every_sample_of_a_lane_has_a_waypoint(spark, large_tables_dir):
+    samples = materialize(sample_legs(read_fixes(spark, large_tables_dir), 1000))
+    assert samples.join(claim_cells(samples, 4000), "cell", "left_anti").isEmpty()
+
+
+def test_a_footprint_too_large_to_match_is_never_ranked(spark, monkeypatch):
+    def watched(cells, *order):
+        ranked.update(row.mmsi for row in cells.collect())
+        return with_places(cells, *order)
+
+    ranked, sizes = set(), {0: 500, 1: 15, 2: 30}
+    cells = [(mmsi, 0, col) for mmsi, size in sizes.items() for col in range(size)]
+    monkeypatch.setattr(routes, "with_places", watched)
+    pairs = routes.similar_footprints(frame(spark, cells, "mmsi int, cell_row int, cell_col int"))
+    assert pairs.collect() == [(1, 2, 15, 30, 15, 0.5)] and ranked == {1, 2}

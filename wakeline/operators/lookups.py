@@ -1,4 +1,4 @@
-"""Join a large table, in which one key may be very common, with a table of one row per key."""
+"""Join a large table, in which one key may be very common, with a table of few rows per key."""
 
 from collections.abc import Sequence
 
@@ -40,7 +40,9 @@ def join_measured(
 def scan_filter(wanted: DataFrame, column: str) -> Column:
     """A filter that lets a Parquet scan skip pages ahead of a join, if few values are wanted."""
     values = wanted.select(column).distinct().limit(MAX_PUSHED_VALUES + 1).toArrow()[column]
-    return F.col(column).isin(values.to_pylist()) if len(values) <= MAX_PUSHED_VALUES else F.lit(True)
+    if len(values) > MAX_PUSHED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin(values.to_pylist())
 
 
 def _size_bytes(table: DataFrame) -> int:

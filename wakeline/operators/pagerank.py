@@ -1,65 +1,38 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank, by joining scores to edges and summing them, at every size of graph.
 
 Spreading the score of dead ends evenly only rescales the solution of ``x = 1 + damping * P x``,
-so that system is solved and then normalised. Nodes are hashed into blocks of bounded size. Each
-pass sums the flows between blocks in Spark and settles the flows inside each block in its task.
+so that system is iterated and then normalised.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.lookups import join_lookup
-from wakeline.scratch import checkpoint, materialize
+from wakeline.scratch import materialize
 
-BLOCK_SIZE = 500_000
+_STEPS_PER_TABLE = 8
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_size: int = BLOCK_SIZE,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The ``score`` of each bigint ``node``, given edges with ``src``, ``dst`` and ``weight``."""
+    """The ``score`` of each bigint ``node``, given edges with ``src``, ``dst`` and ``weight``.
+
+    The errors of all scores add up to about the ``tolerance`` at most.
+    """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    flows = materialize(join_lookup(edges, leaving, ["src"]).select("src", "dst", share))
-    n_blocks = max(1, math.ceil((nodes.count() + flows.count()) / block_size))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(n_blocks)).alias("block")
-
-    inside = flows.filter(block("src") == block("dst")).select("*", block("dst"))
-    crossing = flows.filter(block("src") != block("dst"))
-    base = nodes.select("node", F.lit(1.0).alias("inflow"))
-
-    def settle(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        place = pd.Index(members["node"])
-        src, dst = place.get_indexer(links["src"]), place.get_indexer(links["dst"])
-        inflow, shares = members["inflow"].to_numpy(), links["share"].to_numpy()
-        score = inflow
-        for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
-            score = inflow + np.bincount(dst, score[src] * shares, len(inflow))
-        return pd.DataFrame({"node": place, "score": score})
-
-    inflows, total, exact = base, 0.0, crossing.isEmpty()
+    flows = materialize(
+        join_lookup(edges, leaving, ["src"]).select(F.col("src").alias("node"), "dst", share)
+    )
+    scores = base = materialize(nodes.select("node", F.lit(1.0).alias("score")))
+    total, fading = 0.0, damping**_STEPS_PER_TABLE
     while True:
-        members = inflows.select("*", block("node")).groupBy("block")
-        scores = checkpoint(
-            members.cogroup(inside.groupBy("block")).applyInPandas(
-                settle, "node bigint, score double"
-            )
-        )
-        # Scores only grow, so the growth of their total is the whole change of a pass.
+        for _ in range(_STEPS_PER_TABLE):
+            sent = scores.join(flows, "node").select("dst", F.col("score") * F.col("share"))
+            scores = base.union(sent).groupBy("node").agg(F.sum("score").alias("score"))
+        scores = materialize(scores)
+        # Scores only grow, and ever more slowly, so a geometric series bounds what is to come.
         before, total = total, scores.agg(F.zeroifnull(F.sum("score"))).first()[0]
-        if exact or total - before <= tolerance * total:
+        if (total - before) * fading / (1 - fading) <= tolerance * total:
             return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
-        sent = crossing.join(scores.hint("merge"), F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("inflow")
-        )
-        inflows = base.union(sent).groupBy("node").agg(F.sum("inflow").alias("inflow"))

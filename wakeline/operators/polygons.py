@@ -2,8 +2,8 @@
 
 Polygons are cut into grid cells. A cell wholly inside needs no test, a cell wholly outside is
 dropped, and a cell on the boundary keeps only the edges that a ray going east from it can meet.
-The cells are stored as a table, which Spark broadcasts if it proves small and otherwise joins by
-shuffle, splitting crowded cells.
+The cells are stored as a table, which is broadcast if it measures small and otherwise joined with a
+salt that splits crowded cells.
 """
 
 import functools
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.boxes import cover_cells, cover_rows, point_cell
 from wakeline.operators.columns import with_computed
+from wakeline.operators.lookups import join_lookup, join_measured
 from wakeline.operators.slices import across_cores
 from wakeline.scratch import materialize
 
@@ -21,6 +22,7 @@ _ODD, _ON_RING = 1, 1 << 30
 # A detailed polygon gets a finer grid, so that few points meet an edge and those meet few.
 _VERTICES_PER_ROW = 4
 _LEAST_ROWS, _MOST_ROWS = 16, 256
+_BYTES_PER_ITEM = 96
 
 
 class PolygonIndex:
@@ -33,27 +35,22 @@ class PolygonIndex:
 
     def __init__(self, polygons: DataFrame, keep: Sequence[str] = ()):
         self._cells = materialize(_cut_into_cells(polygons, keep))
-        in_use = self._cells.select("level").distinct().collect()
-        self._levels = [row.level for row in in_use] or [0]
+        n_edges = F.zeroifnull(F.array_size(F.flatten("edges")) + F.array_size("edges"))
+        size = _BYTES_PER_ITEM * (1 + n_edges) + F.octet_length(F.concat_ws("", *keep))
+        sizes = dict(self._cells.groupBy("level").agg(F.sum(size)).collect())
+        self._levels, self._n_bytes = sorted(sizes) or [0], sum(sizes.values())
 
     def locate(self, points: DataFrame) -> DataFrame:
         """One row per point and polygon that contains it, with the polygon's kept columns."""
-        cells = F.explode(F.array(*map(point_cell, self._levels)))
-        return (
-            points.withColumn("point_cell", cells)
-            .join(self._cells, _holds_point(F.col("point_cell")))
-            .drop("point_cell", "cell", "level", "edges")
-        )
+        placed = points.withColumn("cell", F.explode(F.array(*map(point_cell, self._levels))))
+        met = join_measured(placed, self._cells, self._n_bytes, ["cell"])
+        return met.filter(_inside_cell()).drop("cell", "level", "edges")
 
     def outside(self, points: DataFrame) -> DataFrame:
         """The points that no polygon contains."""
-        for level in self._levels:
-            points = points.join(self._cells, _holds_point(point_cell(level)), "left_anti")
-        return points
-
-
-def _holds_point(cell: Column) -> Column:
-    return (F.col("cell") == cell) & _inside_cell()
+        points, place = materialize(points), ["latitude", "longitude"]
+        inside = self.locate(points.select(*place).distinct()).select(*place).distinct()
+        return join_lookup(points, inside, place, "left_anti").select(points.columns)
 
 
 @functools.cache

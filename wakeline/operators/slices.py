@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.operators.columns import ascending
+from wakeline.scratch import materialize
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
@@ -29,3 +30,22 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     come from a sample, so a result that feeds two branches of a plan must be checkpointed first.
     """
     return partition_in_order(rows, order).withColumn("slice", F.spark_partition_id())
+
+
+def with_places(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` in its key's order, from 1, and the key's ``n_places``.
+
+    Rows are numbered within slices and only the slices' counts meet, so no task sorts a huge key.
+    """
+    sliced = materialize(with_slices(materialize(rows), [key, *order]))
+    whole = Window.partitionBy(key)
+    counts = sliced.groupBy(key, "slice").count()
+    starts = counts.select(
+        key,
+        "slice",
+        (F.sum("count").over(whole.orderBy("slice")) - F.col("count")).alias("place"),
+        F.sum("count").over(whole).alias("n_places"),
+    )
+    within = F.row_number().over(Window.partitionBy(key, "slice").orderBy(*ascending(*order)))
+    numbered = sliced.join(starts, [key, "slice"]).withColumn("place", F.col("place") + within)
+    return numbered.drop("slice")

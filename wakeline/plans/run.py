@@ -38,8 +38,8 @@ def run_manifest(
             waiting = DataFolders.at(work)
             fetched = fetch_manifest(manifest, data_dir, publisher, into=waiting)
             new = _convert(fetched.filter("outcome = 'downloaded'"), waiting, lake)
-            fates = new.union(_convert(fetched.filter("outcome != 'downloaded'"), lake.folders, lake))
             _keep(new, waiting, lake, F.when(~_converted(), F.col("path")), if_taken=F.col("path"))
+        fates = new.union(_convert(fetched.filter("outcome != 'downloaded'"), lake.folders, lake))
     else:
         fates = _convert(fetch_manifest(manifest, data_dir, publisher), lake.folders, lake)
     totals = [F.when(_converted(), F.col(name)).alias(name) for name in _TOTALS]
@@ -80,7 +80,9 @@ def refresh(manifest: DataFrame, data_dir: str, publisher: Publisher) -> DataFra
         .when(F.col("convert_outcome").isNotNull(), "rejected")
         .otherwise("untouched")
     )
-    totals = {name: F.when(_converted(), F.col(name)).otherwise(F.col("before")[name]) for name in _TOTALS}
+    totals = {
+        name: F.when(_converted(), F.col(name)).otherwise(F.col("before")[name]) for name in _TOTALS
+    }
     report = (
         before.join(_with_totals(fates, lake), FEED_DAY, "full")
         .withColumns({"action": action, "n_before": F.col("before.n_broadcasts"), **totals})

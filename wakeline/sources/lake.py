@@ -157,7 +157,8 @@ class Lake:
         def list_parts(feed: str, day: datetime.date) -> Iterator[tuple]:
             folder = folders.locate(tree.day_path(feed, day))
             if receipt := Receipt.read(folder):
-                yield from ((storage.spark_path(f"{folder}/{name}"),) for name in receipt.file_names)
+                for name in receipt.file_names:
+                    yield (storage.spark_path(f"{folder}/{name}"),)
 
         days = self.days(tree) if days is None else self._with_feed(days).select(*FEED_DAY)
         parts = [row.part for row in map_files(days, list_parts, "part string").collect()]
@@ -248,7 +249,8 @@ class Lake:
 
         def look_up(feed: str, day: datetime.date) -> Iterator[tuple]:
             stored, index = (
-                Receipt.read(folders.locate(tree.day_path(feed, day))) for tree in (BROADCASTS, INDEX)
+                Receipt.read(folders.locate(tree.day_path(feed, day)))
+                for tree in (BROADCASTS, INDEX)
             )
             if stored is None:
                 state = "missing", None, 0, 0, 0.0
@@ -311,7 +313,7 @@ def _publish(
     source: str | None,
     drafts: list[dict],
 ) -> Iterator[tuple]:
-    """Make drafts the next generation of a day. A second attempt goes on where the first stopped."""
+    """Make drafts the next generation of a day. A second attempt goes on from the first."""
     folder = folders.locate(tree.day_path(feed, day))
     receipt = Receipt.read(folder)
     if receipt is None or receipt.writer != writer:

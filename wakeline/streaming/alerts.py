@@ -20,7 +20,8 @@ _VESSEL_DAY = ["mmsi", "day"]
 
 
 def _last_heard(heard: DataFrame) -> DataFrame:
-    return heard.groupBy(*_VESSEL_DAY).agg(*(F.max(name).alias(name) for name in ("last_s", "batch")))
+    latest = [F.max(name).alias(name) for name in ("last_s", "batch")]
+    return heard.groupBy(*_VESSEL_DAY).agg(*latest)
 
 
 class _FixAlerts(ReportJob):
@@ -123,10 +124,9 @@ class SilenceAlerts(_FixAlerts):
     depends_on = 1
 
     def revise(self, version: int) -> None:
-        before_s, clock_s = (F.lit(self.heard.latest_note()[name]) for name in ("before_s", "clock_s"))
-        just_overdue = F.col("last_s").between(
-            before_s.cast("long") - SILENCE_S, clock_s.cast("long") - SILENCE_S
-        )
+        clocks = self.heard.latest_note()
+        before_s, clock_s = (F.lit(clocks[name]).cast("long") for name in ("before_s", "clock_s"))
+        just_overdue = F.col("last_s").between(before_s - SILENCE_S, clock_s - SILENCE_S)
         days, fixes = self._in_question(version, also=just_overdue)
         until_s = F.coalesce(F.unix_seconds("next_timestamp"), clock_s)
         alerts = (

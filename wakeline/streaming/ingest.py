@@ -43,9 +43,9 @@ class ArchiveIngest:
         if arrivals.isEmpty():
             return
         conversion = validate(arrivals, self.lake.folders).against(self.lake)
-        already_stored = (F.col("found") == "complete") & source_of("path").eqNullSafe(F.col("source"))
+        stored = (F.col("found") == "complete") & source_of("path").eqNullSafe(F.col("source"))
         chosen = conversion.winners.join(self.lake.receipts(conversion.winners), FEED_DAY)
-        conversion.store(self.lake, checkpoint(chosen.filter(~already_stored)))
+        conversion.store(self.lake, checkpoint(chosen.filter(~stored)))
         self._ledger.append(max(version, self._ledger.latest_version() + 1), conversion.status)
 
     def status(self) -> DataFrame:
@@ -54,7 +54,7 @@ class ArchiveIngest:
         return outranked_by(self._ledger.read(), F.max(sound).over(Window.partitionBy(*FEED_DAY)))
 
     def days(self) -> DataFrame:
-        """Each stored day with broadcasts: the ``path`` of its archive, and its receipts' totals."""
+        """Each stored day with broadcasts: the ``path`` of its archive, and its totals."""
         stored = self.lake.receipts(self.lake.days()).filter("n_broadcasts > 0")
         path = F.concat("feed", F.lit("/"), "source").alias("path")
         return stored.select(*FEED_DAY, path, "n_broadcasts", "n_vessels", "distance_m")

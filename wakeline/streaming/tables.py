@@ -58,8 +58,8 @@ class DistinctReports(ReportJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        order = ["mmsi", "timestamp", "digest"]
-        self.table = AppendTable(spark, f"{self.folder}/table", self.empty_batch.schema, "day", order)
+        columns, order = self.empty_batch.schema, ["mmsi", "timestamp", "digest"]
+        self.table = AppendTable(spark, f"{self.folder}/table", columns, "day", order)
 
     def prepare(self, broadcasts: DataFrame) -> DataFrame:
         timeless_day = F.date_from_unix_date(F.lit(0))

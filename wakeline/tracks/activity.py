@@ -7,7 +7,7 @@ from wakeline.functions.clock import day_start_s, seconds_between
 from wakeline.functions.geodesy import direction_of, unit_vector, wrap_degrees
 from wakeline.operators.timeline import with_running_counts
 from wakeline.scratch import checkpoint
-from wakeline.tracks.fixes import STILL_BELOW_KN, with_legs
+from wakeline.tracks.fixes import is_still, with_legs
 
 MIN_STOP_S = 1800
 UNDEFINED_STATUS = 15
@@ -15,8 +15,7 @@ UNDEFINED_STATUS = 15
 
 def find_stops(fixes: DataFrame, min_duration_s: int = MIN_STOP_S) -> DataFrame:
     """The runs of legs on which a vessel lay still, each placed at its middle fix."""
-    still = F.col("is_leg") & (F.col("sog") < STILL_BELOW_KN) & (F.col("prev_sog") < STILL_BELOW_KN)
-    legs = with_legs(fixes, previous=["sog"]).withColumn("still", F.coalesce(still, F.lit(False)))
+    legs = with_legs(fixes, previous=["sog"]).withColumn("still", is_still())
     # The legs of one stop have seen the same number of other steps, and are numbered in a row.
     still_legs = checkpoint(
         with_running_counts(legs, "mmsi", run=~F.col("still"), leg_no=F.col("still"))

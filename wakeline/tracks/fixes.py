@@ -112,6 +112,12 @@ def with_leg_ahead(fixes: DataFrame) -> DataFrame:
     return linked.withColumn("leg_ahead_s", F.when(is_leg(seconds, metres), seconds))
 
 
+def is_still() -> Column:
+    """Whether a step is a leg with hardly any speed at either end; needs ``prev_sog``."""
+    slow = (F.col("sog") < STILL_BELOW_KN) & (F.col("prev_sog") < STILL_BELOW_KN)
+    return F.coalesce(F.col("is_leg") & slow, F.lit(False))
+
+
 def is_leg(step_s: Column, step_m: Column) -> Column:
     """Whether a step is short and slow enough to be a leg; false if there is no step."""
     return F.coalesce((step_s <= MAX_LEG_S) & (step_m <= MAX_SPEED_MS * step_s), F.lit(False))

@@ -35,11 +35,7 @@ def to_lines(fixes: DataFrame) -> DataFrame:
             pack_vertices(path).alias("vertices"),
         )
     )
-    vertices = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("day", "vertices"))),
-        F.lit(b""),
-        lambda line, piece: F.concat(line, piece.vertices),
-    )
+    vertices = F.expr("listagg(vertices) WITHIN GROUP (ORDER BY day)")
     return (
         daily_pieces.groupBy(*TRACK)
         .agg(

@@ -1,15 +1,20 @@
 """Thin tracks to the fixes needed to tell where the vessel was at the time of every report."""
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geodesy import EARTH_RADIUS_M
+from wakeline.functions.geodesy import EARTH_RADIUS_M, degrees_east, haversine_m
+from wakeline.scratch import materialize
 from wakeline.tracks.lines import TRACK, on_tracks
 
 STRETCH_FIXES = 50_000
 
+_PASSES_TO_HALVE = 8
+
 
 def simplify(
     fixes: DataFrame, tolerance_m: float = 100, stretch_fixes: int = STRETCH_FIXES
@@ -17,25 +22,95 @@ def simplify(
     """Per track, the times of the fixes to keep for interpolation to stay within a tolerance.
 
     This is Douglas-Peucker with the error measured at equal times, so that stops and changes of
-    speed survive as well as bends. A vessel's fixes are thinned in stretches of bounded length,
-    which costs two extra fixes per cut.
+    speed survive as well as bends. A span of over ``stretch_fixes`` finds its worst fix by an
+    aggregation across tasks, and a shorter one is finished within a task.
     """
-    point = F.struct(F.unix_seconds("timestamp").alias("second"), "latitude", "longitude")
+    fix = F.struct("fix_no", F.unix_seconds("timestamp").alias("second"), "latitude", "longitude")
+    points = materialize(on_tracks(fixes, fix_no=F.lit(True)).select(*TRACK, fix.alias("fix")))
+    tracks = materialize(
+        points.groupBy(*TRACK).agg(F.min("fix").alias("first"), F.max("fix").alias("last"))
+    )
+    short, straight = _split_long_spans(tracks, points, tolerance_m, stretch_fixes)
+
     thin = F.arrow_udf(lambda paths: _kept_seconds(paths, tolerance_m), "array<bigint>")
-    kept = F.transform(F.sort_array(F.flatten(F.collect_list("kept"))), F.timestamp_seconds)
+    thinned = (
+        _members(short, points, stretch_fixes)
+        .groupBy(*TRACK, "first", "last")
+        .agg(thin(F.sort_array(F.collect_list("fix"))).alias("kept"))
+    )
+    kept = F.sort_array(F.array_distinct(F.flatten(F.collect_list("kept"))))
     return (
-        on_tracks(fixes, fix_no=F.lit(True))
-        .groupBy(*TRACK, F.floor(F.col("fix_no") / stretch_fixes))
-        .agg(F.count("*").alias("n_fixes"), thin(F.sort_array(F.collect_list(point))).alias("kept"))
+        thinned.unionByName(straight.withColumn("kept", F.array("first.second", "last.second")))
         .groupBy(*TRACK)
-        .agg(
-            F.sum("n_fixes").alias("n_fixes"),
-            F.sum(F.size("kept")).alias("n_kept"),
-            kept.alias("kept_times"),
+        .agg((F.sum(_n_steps()) + 1).alias("n_fixes"), kept.alias("kept"))
+        .select(
+            *TRACK,
+            "n_fixes",
+            F.size("kept").cast("long").alias("n_kept"),
+            F.transform("kept", F.timestamp_seconds).alias("kept_times"),
         )
     )
 
 
+def _n_steps() -> Column:
+    return F.col("last.fix_no") - F.col("first.fix_no")
+
+
+def _members(spans: DataFrame, points: DataFrame, stretch_fixes: int) -> DataFrame:
+    """Each span with each ``fix`` from its ``first`` to its ``last``, joined stretch by stretch."""
+    first, fix, last = (F.col(f"{name}.fix_no") for name in ("first", "fix", "last"))
+    stretches = F.sequence(F.floor(first / stretch_fixes), F.floor(last / stretch_fixes))
+    return (
+        points.withColumn("stretch", F.floor(fix / stretch_fixes))
+        .join(spans.withColumn("stretch", F.explode(stretches)), [*TRACK, "stretch"])
+        .filter(fix.between(first, last))
+    )
+
+
+def _split_long_spans(
+    tracks: DataFrame, points: DataFrame, tolerance_m: float, stretch_fixes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cut tracks at their worst fixes into short spans, and long ones that need no inner fix.
+
+    A shuttle's worst fix is always near an end. So a span that eight cuts have not halved is also
+    cut in the middle, which bounds the passes and adds at most one fix to every eight.
+    """
+    is_long, strays = _n_steps() > stretch_fixes, F.col("worst.error_m") > tolerance_m
+    short, straight, spans = tracks.filter(~is_long), tracks.limit(0), tracks.filter(is_long)
+    for turn in itertools.cycle(range(1, _PASSES_TO_HALVE + 1)):
+        if spans.isEmpty():
+            return short, straight
+        if turn == 1:
+            spans = spans.withColumn("half", _n_steps() / 2)
+        measured = materialize(_with_worst_fix(spans, points, stretch_fixes))
+        lagging = (_n_steps() > F.col("half")) & F.lit(turn == _PASSES_TO_HALVE)
+        cuts = F.array("first", "worst.fix", F.when(lagging, F.col("middle")), "last")
+        parts = (
+            measured.filter(strays)
+            .withColumn("cuts", F.sort_array(F.array_distinct(F.array_compact(cuts))))
+            .selectExpr(*TRACK, "half", "cuts", "posexplode(slice(cuts, 2, 3)) AS (at, last)")
+            .selectExpr(*TRACK, "cuts[at] AS first", "last", "half")
+        )
+        straight = straight.union(measured.filter(~strays).select(tracks.columns))
+        short, spans = short.union(parts.filter(~is_long).drop("half")), parts.filter(is_long)
+
+
+def _with_worst_fix(spans: DataFrame, points: DataFrame, stretch_fixes: int) -> DataFrame:
+    """Add each span's ``middle`` fix, and its ``worst`` one: the earliest of the greatest error."""
+    first, fix, last = map(F.col, ("first", "fix", "last"))
+    share = (fix.second - first.second) / (last.second - first.second)
+    error = haversine_m(
+        first.latitude + share * (last.latitude - first.latitude),
+        first.longitude + share * degrees_east(first.longitude, last.longitude),
+        fix.latitude,
+        fix.longitude,
+    )
+    worst = F.max(F.struct(error.alias("error_m"), (-fix.fix_no).alias("earliness"), fix))
+    middle = F.max(F.when(fix.fix_no <= first.fix_no + _n_steps() / 2, fix))
+    members = _members(spans, points, stretch_fixes)
+    return members.groupBy(*spans.columns).agg(worst.alias("worst"), middle.alias("middle"))
+
+
 def _kept_seconds(paths: pa.Array, tolerance_m: float) -> pa.Array:
     """Thin a batch of paths together, each pass splitting all spans that are too coarse."""
     points, bounds = paths.flatten(), paths.offsets.to_numpy() - paths.offsets[0].as_py()

@@ -126,9 +126,9 @@ def _strand_links(stranded: DataFrame) -> DataFrame:
     openings = marked.filter(F.col("sighting") == F.col("first_sighting"))
     hosts = marked.filter(~F.col("is_scrap"))
     cost = F.col("cost") + F.when(_look_alike(), 0).otherwise(_STRANGER_COST_M)
-    fits = checkpoint(_fitting_pairs(openings, hosts, MAX_LEG_S, "mmsi").withColumn("cost", cost))
+    fits = _fitting_pairs(openings, hosts, MAX_LEG_S, "mmsi").withColumn("cost", cost)
     takes_over = (F.col("b.sighting") == F.col("b.last_sighting")) & (F.col("gap_s") < 0)
-    picks = _best_for("a.strand", fits.filter(F.col("a.is_scrap") | takes_over))
+    picks = checkpoint(_best_for("a.strand", fits.filter(F.col("a.is_scrap") | takes_over)))
     heirs = _best_for("b.strand", picks.filter(~F.col("a.is_scrap")))
     return picks.filter("a.is_scrap").union(heirs).select("a.strand", "b.strand")
 

@@ -35,8 +35,6 @@ from wakeline.tracks.fixes import with_legs
 MIN_SPEED_MS = 2.5
 
 _CELLS_PER_SPACING = 4
-_PEAK_PASSES = 3
-_MAX_LINK_SPACINGS = 4
 _PATH = pa.list_(
     pa.struct(
         {
@@ -56,13 +54,13 @@ def learn_lanes(fixes: DataFrame, spacing_m: float = 4000, min_vessels: int = 3)
     The width is four standard deviations, which holds about 95 % of the transits. Lanes closer
     together than ``spacing_m`` are seen as one.
     """
-    samples = checkpoint(_sample_legs(fixes, spacing_m / _CELLS_PER_SPACING))
-    claimed = join_lookup(samples, _claim_cells(samples, spacing_m), ["cell"])
-    links = materialize(_measure_links(claimed, spacing_m, min_vessels))
+    samples = checkpoint(sample_legs(fixes, spacing_m / _CELLS_PER_SPACING))
+    claimed = join_lookup(samples, claim_cells(samples, spacing_m), ["cell"])
+    links = materialize(_measure_links(claimed, min_vessels))
     return _string_into_lanes(_without_spurs(checkpoint(_without_shortcuts(links))))
 
 
-def _sample_legs(fixes: DataFrame, cell_m: float) -> DataFrame:
+def sample_legs(fixes: DataFrame, cell_m: float) -> DataFrame:
     """Points along each leg under way, both ends included; ``run`` changes at every break."""
     sailing = F.col("is_leg") & (F.col("step_m") >= MIN_SPEED_MS * F.col("step_s"))
     pieces = F.ceil(F.col("step_m") / cell_m)
@@ -83,11 +81,11 @@ def _sample_legs(fixes: DataFrame, cell_m: float) -> DataFrame:
     )
 
 
-def _claim_cells(samples: DataFrame, spacing_m: float) -> DataFrame:
+def claim_cells(samples: DataFrame, spacing_m: float) -> DataFrame:
     """Each sailed ``cell`` with its nearest ``waypoint``, a struct of node id and position.
 
     In each pass, the free cells that are busier than all free cells around them become waypoints
-    and take those cells. The few left after the last pass only make a link somewhat longer.
+    and take those cells. The passes go on until no cell is free.
     """
     lat, lon = direction_of(*map(F.avg, unit_vector("latitude", "longitude")))
     lot = F.pmod(F.xxhash64("cell"), F.lit(1 << 24)) / (1 << 24)
@@ -107,19 +105,19 @@ def _claim_cells(samples: DataFrame, spacing_m: float) -> DataFrame:
             "distance_m",
         )
     )
-    claims = around.limit(0)
-    for _ in range(_PEAK_PASSES):
-        taken = claims.select("cell").distinct()
-        free = around.join(taken, "cell", "left_anti").join(
-            taken.toDF("centre"), "centre", "left_anti"
-        )
+    claims, free = around.limit(0), around
+    while not free.isEmpty():
         peaks = free.groupBy("centre").agg(F.every("busier").alias("wins")).filter("wins")
-        claims = materialize(claims.unionByName(around.join(peaks, "centre", "left_semi")))
+        won = materialize(around.join(peaks, "centre", "left_semi"))
+        taken = won.select("cell").distinct()
+        free = free.join(taken, "cell", "left_anti")
+        free = materialize(free.join(taken.toDF("centre"), "centre", "left_anti"))
+        claims = claims.unionByName(won)
     nearest = F.min_by("waypoint", F.struct("distance_m", "centre"))
     return claims.groupBy("cell").agg(nearest.alias("waypoint"))
 
 
-def _measure_links(samples: DataFrame, spacing_m: float, min_vessels: int) -> DataFrame:
+def _measure_links(samples: DataFrame, min_vessels: int) -> DataFrame:
     """Per pair of waypoints ``a`` and ``b``: its traffic, its width and the ``gate`` between."""
     passage = Window.partitionBy("mmsi", "day", "run").orderBy("timestamp", "piece")
     transits = (
@@ -148,7 +146,7 @@ def _measure_links(samples: DataFrame, spacing_m: float, min_vessels: int) -> Da
             F.avg(leftward).alias("left"),
             F.stddev_pop(leftward).alias("spread"),
         )
-        .filter((F.col("n_vessels") >= min_vessels) & (length <= _MAX_LINK_SPACINGS * spacing_m))
+        .filter(F.col("n_vessels") >= min_vessels)
         .select(
             F.xxhash64("a.node", "b.node").alias("link"),
             *("a", "b", "n_transits", "n_vessels"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.geodesy import grid_cell
 from wakeline.operators.crowds import join_in_blocks
 from wakeline.operators.lookups import join_lookup
+from wakeline.operators.slices import with_places
 from wakeline.scratch import checkpoint, materialize
 
 _CELL = ["cell_row", "cell_col"]
@@ -20,6 +21,8 @@ def footprints(fixes: DataFrame, cells_per_degree: int = 16, min_sog: float = 3)
 
 def similar_footprints(cells: DataFrame, threshold: float = 0.5, min_cells: int = 10) -> DataFrame:
     """All pairs of vessels whose footprints have at least a given Jaccard similarity, exactly."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     cells = materialize(cells)
     # Eight by eight cells make one 64-bit word, so that overlaps are counted a word at a time.
     bit = F.pmod("cell_row", F.lit(8)) * 8 + F.pmod("cell_col", F.lit(8))
@@ -39,24 +42,30 @@ def similar_footprints(cells: DataFrame, threshold: float = 0.5, min_cells: int
     )
 
 
+def _matchable(cells: DataFrame, share: float, min_cells: int) -> DataFrame:
+    """The vessels with cells enough, and with some other footprint of a size to match theirs."""
+    sizes = cells.groupBy("mmsi").count().filter(F.col("count") >= min_cells)
+    # Sizes that can match lie in the same band or in adjacent ones.
+    banded = sizes.withColumn("band", F.floor(F.log(max(2.0, 1 / share), "count")))
+    nearby = banded.selectExpr("explode(sequence(band - 1, band + 1)) AS band")
+    shared = nearby.groupBy("band").count().filter("count > 1")
+    return banded.join(F.broadcast(shared), "band", "left_semi").select("mmsi")
+
+
 def _candidates(cells: DataFrame, threshold: float, min_cells: int) -> DataFrame:
     """Pairs that pass the prefix and position filters of Xiao et al. (2008); none is missed.
 
     With all cells ordered from rare to busy, two similar footprints must share one early in both.
-    So the busiest cells, which would pair everyone with everyone, are mostly never joined. The
-    grid bounds the size of a footprint, and with it the window.
+    So the busiest cells, which would pair everyone with everyone, are mostly never joined.
     """
-    visitors = cells.groupBy(*_CELL).agg(F.count("*").alias("visitors"))
-    vessel = Window.partitionBy("mmsi")
-    busiest_first = vessel.orderBy(F.desc("visitors"), *_CELL)
     size, rest = F.col("n_cells"), F.col("rest")
     share = threshold * (1 - 1e-9)
+    cells = join_lookup(cells, _matchable(cells, share, min_cells), ["mmsi"], "left_semi")
+    rarities = cells.groupBy(*_CELL).agg((-F.count("*")).alias("rarity"))
     prefixes = checkpoint(
-        join_lookup(cells, visitors, _CELL)
-        .withColumns(
-            {"n_cells": F.count("*").over(vessel), "rest": F.row_number().over(busiest_first)}
-        )
-        .filter((size >= min_cells) & (rest >= share * size))
+        with_places(join_lookup(cells, rarities, _CELL), "mmsi", ["rarity", *_CELL])
+        .withColumnsRenamed({"place": "rest", "n_places": "n_cells"})
+        .filter(rest >= share * size)
     )
     entry = F.struct("n_cells", "mmsi", "rest")
     larger = prefixes.select(*_CELL, entry.alias("big"))

@@ -37,12 +37,9 @@ def search_index(index: DataFrame, lookups: DataFrame) -> DataFrame:
     in_range = F.col("date").between(
         F.coalesce("start_date", "date"), F.coalesce("end_date", "date")
     )
-    return (
-        index.select(*found, F.inline_outer(F.array_distinct(terms)))
-        .join(lookups.withColumn("term", wanted), ["search_field", "term"])
-        .filter(in_range)
-        .select("lookup_id", *found)
-    )
+    entries = index.select(*found, F.inline_outer(F.array_distinct(terms)))
+    matches = join_lookup(entries, lookups.withColumn("term", wanted), ["search_field", "term"])
+    return matches.filter(in_range).select("lookup_id", *found)
 
 
 def export_matches(broadcasts: DataFrame, matches: DataFrame, folder: str) -> DataFrame:

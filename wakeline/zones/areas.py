@@ -1,7 +1,8 @@
 """Answer many box-and-period requests in one join.
 
 Requests are filed at a grain of space and time that suits their size. They are matched first with
-the *tiles* that hold any fixes, an eighth of a degree for one day, and only then with the fixes.
+the *tiles* that hold any fixes, an eighth of a degree for one day. A tile wholly inside a request
+answers from its totals per vessel, and only a tile on a request's edge has its fixes tested.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.clock import utc_day
 from wakeline.functions.geodesy import grid_cell
 from wakeline.operators.boxes import CELL_DEGREES, cover_cells, cover_rows, point_cell
+from wakeline.operators.crowds import join_in_blocks
 from wakeline.schema import REPORT_ORDER
-from wakeline.scratch import checkpoint
+from wakeline.scratch import materialize
 
 _TILE = ["cell_row", "cell_col", "day"]
 _TILE_LEVEL = 1
@@ -45,7 +47,7 @@ def _filed_requests(requests: DataFrame) -> DataFrame:
     return cells.select(*boxes.columns, "cell", F.explode(slots).alias("slot"))
 
 
-def _filed_tiles(tiled: DataFrame) -> DataFrame:
+def _filed_tiles(tiles: DataFrame) -> DataFrame:
     """One row per occupied tile and grain, with the tile's cell and slot at that grain."""
     grains = [
         F.struct(
@@ -60,29 +62,46 @@ def _filed_tiles(tiled: DataFrame) -> DataFrame:
         "latitude": F.col("cell_row") * _TILE_DEGREES,
         "longitude": F.col("cell_col") * _TILE_DEGREES,
     }
-    tiles = tiled.select(*_TILE).distinct().withColumns(corner)
-    return tiles.select(*_TILE, F.inline(F.array(*grains)))
+    return tiles.withColumns(corner).select(*tiles.columns, F.inline(F.array(*grains)))
+
+
+def _within(above: str = "", below: str = "") -> Column:
+    """Whether one corner is above a request's lower bounds and another below its upper ones."""
+    return (
+        (F.col(f"{above}latitude") >= F.col("south"))
+        & (F.col(f"{below}latitude") <= F.col("north"))
+        & (F.col(f"{above}longitude") >= F.col("west"))
+        & (F.col(f"{below}longitude") <= F.col("east"))
+        & (F.col("start_time").isNull() | (F.col(f"{above}timestamp") >= F.col("start_time")))
+        & (F.col("end_time").isNull() | (F.col(f"{below}timestamp") < F.col("end_time")))
+    )
+
+
+def _add_up(visits: DataFrame, *keys: str) -> DataFrame:
+    return visits.groupBy(*keys, "mmsi").agg(
+        F.sum("n_fixes").alias("n_fixes"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def search_areas(fixes: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request and vessel, its fixes inside the box during the period."""
-    tiled = checkpoint(fixes.select("mmsi", "day", *REPORT_ORDER, *grid_cell(1 / _TILE_DEGREES)))
-    asked = _filed_tiles(tiled).join(
-        _filed_requests(requests).hint("merge"), ["cell", "slot_days", "slot"]
+    tiled = materialize(fixes.select("mmsi", "day", *REPORT_ORDER, *grid_cell(1 / _TILE_DEGREES)))
+    tiles = tiled.groupBy(*_TILE).agg(
+        *(F.min(name).alias(f"least_{name}") for name in REPORT_ORDER),
+        *(F.max(name).alias(f"most_{name}") for name in REPORT_ORDER),
     )
-    instant = F.col("timestamp")
-    return (
-        tiled.join(asked, _TILE)
-        .filter(
-            F.col("latitude").between(F.col("south"), F.col("north"))
-            & F.col("longitude").between(F.col("west"), F.col("east"))
-            & (F.col("start_time").isNull() | (F.col("start_time") <= instant))
-            & (F.col("end_time").isNull() | (instant < F.col("end_time")))
-        )
-        .groupBy("area_id", "mmsi")
-        .agg(
-            F.count("*").alias("n_fixes"),
-            F.min(instant).alias("first_seen"),
-            F.max(instant).alias("last_seen"),
-        )
+    bounds = ("south", "north", "west", "east", "start_time", "end_time")
+    asked = materialize(
+        _filed_tiles(tiles)
+        .join(_filed_requests(requests).hint("merge"), ["cell", "slot_days", "slot"])
+        .filter(_within(above="most_", below="least_"))
+        .select(*_TILE, "area_id", *bounds, _within(above="least_", below="most_").alias("whole"))
     )
+    seen = F.col("timestamp")
+    visits = tiled.withColumns({"n_fixes": F.lit(1), "first_seen": seen, "last_seen": seen})
+    totals = materialize(_add_up(visits, *_TILE))
+    inner = join_in_blocks(totals, asked.filter("whole").select(*_TILE, "area_id"), _TILE)
+    on_edge = join_in_blocks(visits, asked.filter("NOT whole"), _TILE).filter(_within())
+    return _add_up(inner.union(on_edge.select(inner.columns)), "area_id")

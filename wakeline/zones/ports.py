@@ -106,6 +106,7 @@ def find_voyages(calls: DataFrame) -> DataFrame:
             F.lead("zone_id").over(order).alias("to_zone"),
             "departure",
             F.lead("arrival").over(order).alias("arrival"),
+            F.col("draft_out").alias("draft"),
         )
         .withColumn("passage_s", seconds_between("departure", "arrival"))
         .filter((F.col("from_zone") != F.col("to_zone")) & (F.col("passage_s") <= MAX_PASSAGE_S))

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.scratch import materialize, scratch_path, write_and_read
 from wakeline.sources.tables import read_table
 from wakeline.tracks.queries import read_fixes, stop_episodes
-from wakeline.zones import areas, places, ports, presence
+from wakeline.vessels.queries import read_groups
+from wakeline.zones import activity, areas, places, ports, presence
 
 
 def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +45,19 @@ def port_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ports.route_matrix(ports.find_voyages(port_calls(spark, tables_dir)))
 
 
+def voyage_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every port-to-port voyage, with its distance and how its time was spent."""
+    fixes, zones = materialize(read_fixes(spark, tables_dir)), read_zones(spark, tables_dir)
+    voyages = ports.find_voyages(ports.find_calls(fixes, zones))
+    return write_and_read(activity.log_voyages(voyages, fixes, zones), scratch_path(spark, "log"))
+
+
+def emission_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The activity table of a ship emission inventory, by day, cell, vessel group and mode."""
+    fixes, zones = read_fixes(spark, tables_dir), read_zones(spark, tables_dir)
+    return activity.engine_activity(fixes, zones, read_groups(spark, tables_dir))
+
+
 def port_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals, departures and the most vessels present at once, per port and day."""
     return ports.occupancy(port_calls(spark, tables_dir))
