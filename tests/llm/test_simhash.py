@@ -61,6 +61,8 @@ def test_every_row_gets_its_fingerprint_and_the_least_id_it_reaches(spark, rows)
 def test_exactly_one_row_of_each_group_stays(spark):
     staying = [(1, None), (3, prose(1)), (3, prose(2)), (None, prose(3))]
     leaving = [(2, " "), (3, prose(1)), (None, prose(1)), (None, prose(3)), (4, f" {prose(2)}\n")]
-    documents = documents_frame(spark, staying + leaving)
+    tied = [(3, prose(1), "en"), (3, prose(1), "de")]
+    documents = documents_frame(spark, staying + leaving + tied).fillna({"lang": "fr"})
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns and tally(kept, "doc_id", "text") == Counter(staying)
+    assert tally(kept, "lang") == {("de",): 1, ("fr",): 3}

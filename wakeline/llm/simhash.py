@@ -85,11 +85,15 @@ def group_near_copies(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """Keep one row, with all its columns, of each group that ``group_near_copies`` finds."""
+    """Keep one row, with all its columns, of each group that ``group_near_copies`` finds.
+
+    Among rows equal in id and text, it is the one whose other columns come first as JSON.
+    """
     identity = F.struct("doc_id", row_key()).alias("identity")
     firsts = group_near_copies(documents, shingle_words, max_bits).filter("is_first")
     wanted = store(firsts.select(F.struct("doc_id", "row_key").alias("identity")).distinct())
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    others = F.to_json(F.col("document").dropFields("text"))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy(others))
     return (
         documents.select(identity, F.struct("*").alias("document"))
         .withColumn("copy", copy)
