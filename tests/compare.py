@@ -1,19 +1,19 @@
 """Run SQL on a folder of tables, and compare tables without regard to row order."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wakeline.sources.tables import SCHEMAS
-
 
 def run_sql(tables_dir: str | None, sql: str, **given: pa.Table) -> pa.Table:
     """Run a DuckDB query with the input tables of a folder, and any given ones, as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS if tables_dir else ():
-            connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+        for path in Path(tables_dir).glob("*.parquet") if tables_dir else ():
+            connection.read_parquet(str(path)).create_view(path.stem)
         for name, table in given.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

@@ -8,6 +8,9 @@ import pytest
 from tests.odd_rows import write_tables_with_odd_rows
 from wakeline.session import build_session
 
+# Thousands of tiny jobs end before the JVM's optimising compiler could pay for itself.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +19,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

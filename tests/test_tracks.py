@@ -14,6 +14,7 @@ from tests.builders import broadcasts_of, report
 from tests.by_hand import distance_m
 from tests.compare import as_dicts, assert_same_rows, run_sql
 from wakeline.reports.queries import build_broadcasts
+from wakeline.scratch import checkpoint
 from wakeline.statements import statement
 from wakeline.tracks import queries
 from wakeline.tracks.simplify import simplify
@@ -130,6 +131,20 @@ def test_crossing_cloned_renamed_and_garbled_hulls_are_told_apart(spark):
     assert len(matches) == len({hull_id for _, hull_id in matches}) == 5
 
 
+def test_only_each_strands_best_pair_is_stored(spark, monkeypatch):
+    def watched(rows):
+        stored = checkpoint(rows)
+        if "cost" in rows.columns:
+            n_pairs.append(stored.count())
+        return stored
+
+    host = [report(0, 60 * n, sog=0, vessel_name="HOST") for n in range(30)]
+    n_pairs, broadcasts = [], broadcasts_of(spark, [*host, report(0, 901, vessel_name="HO")])
+    monkeypatch.setattr("wakeline.tracks.untangle.checkpoint", watched)
+    assert split_hulls(broadcasts, broadcasts).select("hull_id").distinct().count() == 1
+    assert n_pairs == [1]
+
+
 def test_vessels_given_one_id_are_recovered(spark, plain_tables_dir):
     suspects = queries.shared_id_suspects(spark, plain_tables_dir)
     honest = build_broadcasts(spark, plain_tables_dir).join(suspects, "mmsi", "left_anti").toArrow()
