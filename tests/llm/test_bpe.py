@@ -90,9 +90,8 @@ def test_null_ids_decode_to_nothing(spark, by_ranks):
     [(odd_rows(), 0), (odd_rows(), 4000), (odd_rows(), 1 << 20), ([], 4000)],
     ids=["all_rare", "mixed", "all_common", "empty"],
 )
-def test_token_counts_do_not_depend_on_what_is_broadcast(spark, rows, broadcast_bytes):
-    documents = documents_frame(spark, rows)
-    counts = count_tokens(documents, vocabulary_path(TOKENIZER_FILE), broadcast_bytes)
+def test_token_counts_do_not_depend_on_what_is_broadcast(spark, by_merges, rows, broadcast_bytes):
+    counts = count_tokens(documents_frame(spark, rows), by_merges, broadcast_bytes)
     assert tally(counts, "doc_id", "n_bytes", "n_tokens", "n_rows") == Counter(
         (doc_id, len((text or "").encode()), len(by_hand.token_ids(text)), n_rows)
         for (doc_id, text), n_rows in Counter(rows).items()

@@ -114,7 +114,7 @@ def read_tokenizer_file(path: str | os.PathLike) -> ByteBpe:
 
     As in that library, the string of an added token inside a text becomes that token.
     """
-    spec = read_tokenizer_spec(path)
+    spec = _read_spec(path)
     vocabulary, alphabet = spec["model"]["vocab"], _byte_alphabet()
     merges = [one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"]]
     added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
@@ -125,10 +125,11 @@ def read_tokenizer_file(path: str | os.PathLike) -> ByteBpe:
     } | added
     ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
     merger = Merger(_byte_ids(ids), ranks, [vocabulary[a + b] for a, b in merges])
-    return ByteBpe(ids, merger, pretokenizer_of(spec), list(added))
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return ByteBpe(ids, merger, PreTokenizer(split, list(added)), list(added))
 
 
-def read_tokenizer_spec(path: str | os.PathLike) -> dict:
+def _read_spec(path: str | os.PathLike) -> dict:
     """Parse a ``.json`` tokenizer, refusing any that is not plain byte-level BPE."""
     spec = json.loads(Path(path).read_bytes())
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
@@ -142,12 +143,6 @@ def read_tokenizer_spec(path: str | os.PathLike) -> dict:
     return spec
 
 
-def pretokenizer_of(spec: dict) -> PreTokenizer:
-    """The pre-tokenizer of a parsed ``.json`` tokenizer."""
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return PreTokenizer(split, [token["content"] for token in spec["added_tokens"]])
-
-
 def _byte_ids(ids: Mapping[bytes, int]) -> list[int]:
     return [ids[bytes([byte])] for byte in range(256)]
 

@@ -23,10 +23,10 @@ class PreTokenizer:
     one of the ``specials`` is a pre-token of its own.
     """
 
-    def __init__(self, split: Callable[[str], Sized], specials: Sequence[str] = ()):
+    def __init__(self, split: Callable[[str], Sized], specials: Sequence[bytes] = ()):
         self._split = split
         self._classes: dict[int, int] = {}
-        longest_first = sorted((special.encode() for special in specials), key=len, reverse=True)
+        longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile(b"|".join(map(re.escape, longest_first))) if specials else None
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

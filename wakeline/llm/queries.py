@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.bpe import count_ids, read_rank_file, read_tokenizer_file, vocabulary_path
+from wakeline.llm.bpe import (
+    ByteBpe,
+    count_ids,
+    read_rank_file,
+    read_tokenizer_file,
+    vocabulary_path,
+)
 from wakeline.llm.packing import cut_pieces, pack_pieces
 from wakeline.llm.quality_classifier import QualityClassifier, fit_classifier
 from wakeline.llm.quality_rules import judge_quality
@@ -40,7 +46,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds one training sequence."""
-    counts = count_tokens(read_table(spark, tables_dir), vocabulary_path(TOKENIZER_FILE))
+    counts = count_tokens(read_table(spark, tables_dir), _read_tokenizer())
     over_limit = (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_rows")
 
@@ -137,11 +143,14 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityClassifier:
 
 def sequence_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces that fit a training sequence, with their ids and a checksum."""
-    bpe = read_tokenizer_file(vocabulary_path(TOKENIZER_FILE))
-    return cut_pieces(documents, bpe, SEQUENCE_TOKENS, END_ID).select(
+    return cut_pieces(documents, _read_tokenizer(), SEQUENCE_TOKENS, END_ID).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
 
 
+def _read_tokenizer() -> ByteBpe:
+    return read_tokenizer_file(vocabulary_path(TOKENIZER_FILE))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)

@@ -1,7 +1,5 @@
 """Token counts per document, from one tokenization of each distinct pre-token of the corpus."""
 
-import json
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,23 +7,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wakeline.llm.batches import or_empty, sliced_batches
-from wakeline.llm.bpe import pretokenizer_of, read_tokenizer_spec
+from wakeline.llm.bpe import ByteBpe
 from wakeline.llm.frames import row_key, store
+from wakeline.llm.merges import ID_TYPE
 from wakeline.llm.pretokens import PreTokenizer
 
 BROADCAST_BYTES = 16 << 20
 
 _BYTES_PER_ENTRY = 8
-_TOKENIZER_SLICE_BYTES = 64 << 10
 _FREQUENCIES = """
     doc_id long, row_key long, pretoken binary, frequency long, n_bytes long, common_tokens long"""
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_path: str | os.PathLike, broadcast_bytes: int = BROADCAST_BYTES
+    documents: DataFrame, bpe: ByteBpe, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``n_rows`` of each document, without storing ids.
 
@@ -33,16 +30,13 @@ def count_tokens(
     frequencies and summed. The commonest pre-tokens, ``broadcast_bytes`` of them at most, are
     joined where the texts lie. So no hot key is shuffled, and only the rare rest is.
 
-    The tokenizer is a byte-level BPE ``.json`` file, applied to whole texts without truncation or
-    added tokens. A null text counts as empty, and a null id is an id like any other. Rows equal in
-    id and text give one result, whose ``n_rows`` tells how many they were; one id with several
-    texts gives one for each. Other columns are ignored, and an empty table gives an empty one.
+    Texts count whole, without added tokens. A null text is empty, and a null id is an id like any
+    other. Rows equal in id and text give one result, whose ``n_rows`` tells how many they were; an
+    id with several texts gives one for each. Other columns are ignored, and no rows give no rows.
     """
-    spec = read_tokenizer_spec(tokenizer_path)
-    pretokenize = pretokenizer_of(spec)
     text = or_empty("text").alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), row_key(), text)
-    pieces = store(_count_pieces(_corpus_frequencies(texts, pretokenize), spec))
+    pieces = store(_count_pieces(_corpus_frequencies(texts, bpe.pretokenize), bpe))
     common, rare = _split_by_use(pieces, broadcast_bytes)
 
     # Summary rows have no pre-token; the lane keeps them from meeting in one partition.
@@ -50,7 +44,7 @@ def count_tokens(
     n_rows = F.count("n_bytes")
     n_tokens = F.sum(F.coalesce("common_tokens", F.col("frequency") * F.col("n_pieces")))
     return (
-        _document_frequencies(texts, pretokenize, common)
+        _document_frequencies(texts, bpe.pretokenize, common)
         .withColumn("entry", F.struct("pretoken", lane.alias("lane")))
         .join(rare, "entry", "left")
         .groupBy("doc_id", "row_key")
@@ -73,16 +67,11 @@ def _corpus_frequencies(texts: DataFrame, pretokenize: PreTokenizer) -> DataFram
     return partial.groupBy("pretoken").agg(F.sum("uses").alias("uses"))
 
 
-def _count_pieces(pretokens: DataFrame, spec: dict) -> DataFrame:
-    definition = json.dumps(spec | {"truncation": None, "padding": None})
-
+def _count_pieces(pretokens: DataFrame, bpe: ByteBpe) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        for batch in sliced_batches(batches, "pretoken", _TOKENIZER_SLICE_BYTES):
-            strings = batch["pretoken"].cast(pa.string()).to_pylist()
-            pieces = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            yield batch.append_column("n_pieces", pa.array(map(len, pieces), pa.int32()))
+        for batch in sliced_batches(batches, "pretoken"):
+            sizes = pc.binary_length(bpe.encode_pretokens(batch["pretoken"])).to_numpy()
+            yield batch.append_column("n_pieces", pa.array(sizes // ID_TYPE.itemsize))
 
     return pretokens.mapInArrow(count, "pretoken binary, uses long, n_pieces int")
 
@@ -117,8 +106,7 @@ def _document_frequencies(
             pairs, frequency = np.unique(rows << 32 | encoded.indices, return_counts=True)
             rows, entries = np.divmod(pairs, 1 << 32)
 
-            found = pc.index_in(encoded.dictionary, shared.value["pretoken"].cast(pa.binary()))
-            n_pieces = shared.value["n_pieces"].take(found).fill_null(0).to_numpy()[entries]
+            n_pieces = _look_up(encoded.dictionary, shared.value)[entries]
             rare, keys = n_pieces == 0, batch.drop_columns("text")
             yield _frequency_rows(
                 keys,
@@ -134,6 +122,14 @@ def _document_frequencies(
     return texts.mapInArrow(count, _FREQUENCIES)
 
 
+def _look_up(pretokens: pa.Array, common: pa.Table) -> np.ndarray:
+    """The pieces of each distinct pre-token, 0 for a rare one. The smaller side is hashed."""
+    places = pc.index_in(common["pretoken"], pretokens)
+    n_pieces = np.zeros(len(pretokens), np.int64)
+    n_pieces[places.drop_null().to_numpy()] = common["n_pieces"].filter(places.is_valid())
+    return n_pieces
+
+
 def _frequency_rows(keys: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     blank = {"pretoken": pa.nulls(len(keys), pa.binary())}
     blank |= dict.fromkeys(("frequency", "n_bytes", "common_tokens"), pa.nulls(len(keys), "int64"))
