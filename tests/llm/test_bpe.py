@@ -53,6 +53,13 @@ def test_pretokens_of_every_bucket_and_beyond_merge_alike(name):
     assert ids.to_pylist() == expected_ids(texts, by_hand.rank_encoding(name).encode_ordinary)
 
 
+def test_recently_assigned_characters_are_split_as_the_library_does(by_ranks):
+    points = [*range(0x800, 0x900), *range(0x10000, 0x12000), *range(0x32000, 0x33500)]
+    texts = [f"{chr(point)}'s" for point in points]
+    ids = by_ranks.encode_texts(pa.array(texts))
+    assert ids.to_pylist() == expected_ids(texts, by_hand.rank_encoding().encode_ordinary)
+
+
 def test_a_token_that_no_merges_reach_is_found_whole(tmp_path):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"abcd": 257, b"aa": 258}
     lines = [b"%s %d" % (base64.b64encode(token), rank) for token, rank in ranks.items()]

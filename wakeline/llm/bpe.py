@@ -13,14 +13,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.batches import concatenate_runs, or_empty, sliced_udf, to_binaries, to_buffer
 from wakeline.llm.merges import ID_TYPE, Merger
-from wakeline.llm.pretokens import SPLIT_PATTERN, PreTokenizer
+from wakeline.llm.pretokens import PreTokenizer
 
 
 class ByteBpe:
@@ -106,7 +104,7 @@ def read_rank_file(path: str | os.PathLike) -> ByteBpe:
         if token[:cut] in ids and token[cut:] in ids
     }
     merger = Merger(_byte_ids(ids), ranks, range(max(ids.values()) + 1))
-    return ByteBpe(ids, merger, PreTokenizer(regex.compile(SPLIT_PATTERN).findall), list(ids))
+    return ByteBpe(ids, merger, PreTokenizer(), list(ids))
 
 
 def read_tokenizer_file(path: str | os.PathLike) -> ByteBpe:
@@ -125,8 +123,7 @@ def read_tokenizer_file(path: str | os.PathLike) -> ByteBpe:
     } | added
     ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
     merger = Merger(_byte_ids(ids), ranks, [vocabulary[a + b] for a, b in merges])
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return ByteBpe(ids, merger, PreTokenizer(split, list(added)), list(added))
+    return ByteBpe(ids, merger, PreTokenizer(list(added)), list(added))
 
 
 def _read_spec(path: str | os.PathLike) -> dict:

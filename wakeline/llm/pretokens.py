@@ -1,10 +1,11 @@
 """Cut texts into pre-tokens, the stretches within which byte-level BPE merges."""
 
 import re
-from collections.abc import Callable, Sequence, Sized
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wakeline.llm.batches import to_binaries, to_buffer
 
@@ -18,13 +19,13 @@ _LETTER, _NUMBER, _OTHER, _BLANK = range(4)
 class PreTokenizer:
     """Finds the matches of ``SPLIT_PATTERN`` in a whole batch of texts with array operations.
 
-    ``split`` applies the pattern to one string. It is only asked which class a character is in,
-    so the result follows the Unicode tables of whichever engine lies behind it. Each occurrence of
-    one of the ``specials`` is a pre-token of its own.
+    The class of each character is learned from the tokenizers library, whose Unicode tables equal
+    tiktoken's; those of Python's regex engines are of other versions. Each occurrence of one of
+    the ``specials`` is a pre-token of its own.
     """
 
-    def __init__(self, split: Callable[[str], Sized], specials: Sequence[bytes] = ()):
-        self._split = split
+    def __init__(self, specials: Sequence[bytes] = ()):
+        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._classes: dict[int, int] = {}
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile(b"|".join(map(re.escape, longest_first))) if specials else None
