@@ -39,7 +39,8 @@ def track_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the index, and read it back."""
     lake = Lake(spark, scratch_path(spark, "lake"))
-    lake.replace_days(INDEX, to_index(materialize(build_broadcasts(spark, tables_dir))))
+    summarised = build_broadcasts(spark, tables_dir).drop("base_date_time", "cog", "heading")
+    lake.replace_days(INDEX, to_index(materialize(summarised)))
     return lake.index()
 
 
