@@ -9,7 +9,7 @@ import pytest
 from tests.builders import frame
 from tests.llm import by_hand
 from tests.llm.corpora import documents_frame, odd_rows, prose, tally
-from wakeline.llm.bk_forest import build_forest, search_forest
+from wakeline.llm.bk_forest import NODE, build_forest, search_forest
 from wakeline.llm.simhash import drop_near_copies, group_near_copies, link_fingerprints
 
 
@@ -35,13 +35,24 @@ def test_a_search_finds_all_within_the_radius_in_its_own_tree(radius):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("usual_tree_nodes", [64, 1e-6], ids=["four_blocks", "six_blocks"])
-def test_split_shards_lose_no_link(spark, monkeypatch, usual_tree_nodes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "shuffled"])
+def test_split_shards_lose_no_link(spark, monkeypatch, usual_tree_nodes, broadcast_bytes):
     monkeypatch.setattr("wakeline.llm.simhash._USUAL_TREE_NODES", usual_tree_nodes)
     values = wandering_fingerprints(600).view(np.int64).tolist()
-    links = link_fingerprints(frame(spark, zip(values), "fingerprint long"), shard_nodes=64)
+    fingerprints = frame(spark, zip(values), "fingerprint long")
+    links = link_fingerprints(fingerprints, shard_nodes=64, broadcast_bytes=broadcast_bytes)
     assert by_hand.components(values, links.collect()) == by_hand.hamming_components(values)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("spare_bytes", [0, -1])
+def test_trees_are_broadcast_only_if_they_fit(spark, capsys, spare_bytes):
+    n_values, n_trees_each = 100, 4
+    limit = n_values * n_trees_each * NODE.itemsize + spare_bytes
+    link_fingerprints(spark.range(n_values).toDF("fingerprint"), broadcast_bytes=limit).explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == (spare_bytes >= 0)
+
+
 @pytest.mark.parametrize(
     "rows",
     [odd_rows() + [(100 + n, f"{prose(n % 3, 700)} {'edit ' * n}") for n in range(30)], []],

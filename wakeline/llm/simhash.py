@@ -30,6 +30,7 @@ from wakeline.operators.lookups import join_lookup
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SHARD_NODES = 8192
+BROADCAST_BYTES = 16 << 20
 
 _SEED = 42
 _HASHES_PER_PASS = 1 << 16
@@ -104,13 +105,17 @@ def drop_near_copies(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_bits: int = MAX_BITS, shard_nodes: int = SHARD_NODES
+    fingerprints: DataFrame,
+    max_bits: int = MAX_BITS,
+    shard_nodes: int = SHARD_NODES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Pairs that connect distinct values of ``fingerprint`` just as all their links would.
 
     Trees are gathered into shards of about ``shard_nodes`` nodes at most, each stored as one row.
-    A shard that a crowd of near copies overfills is cut into parts, and each part's trees are sent
-    to the parts from it on. They go by a join, which Spark broadcasts only if they measure small.
+    A shard that a crowd of near copies overfills is cut into parts, and each part searches the
+    trees of the parts up to it. The trees are broadcast if all their nodes fit ``broadcast_bytes``.
+    Beyond that, each is shuffled to just the parts that search it; the links are the same.
     """
     if not 0 <= max_bits < 64:
         raise ValueError("max_bits must lie between 0 and 63")
@@ -127,13 +132,25 @@ def link_fingerprints(
             for pair in zip(batch["forest"], batch["probes"]):
                 yield _link_parts(*(np.frombuffer(one.as_py(), NODE) for one in pair), max_bits)
 
-    sent = forests.selectExpr("shard", "forest", "explode(sequence(part, n_parts - 1)) AS part")
-    return (
-        sent.join(forests.selectExpr("shard", "part", "forest AS probes"), ["shard", "part"])
-        .select("forest", "probes")
-        .repartition(n_tasks, F.xxhash64("forest", "probes"))
-        .mapInArrow(search, "fingerprint long, other long")
-    )
+    fits = n_fingerprints * len(masks) * NODE.itemsize <= broadcast_bytes
+    paired = (_broadcast_trees if fits else _shuffle_trees)(forests, n_tasks)
+    return paired.select("forest", "probes").mapInArrow(search, "fingerprint long, other long")
+
+
+def _broadcast_trees(forests: DataFrame, n_tasks: int) -> DataFrame:
+    trees = F.broadcast(forests.selectExpr("shard", "part AS tree_part", "forest"))
+    probes = _as_probes(forests).repartition(n_tasks, "shard", "part")
+    return probes.join(trees, "shard").filter("tree_part <= part")
+
+
+def _shuffle_trees(forests: DataFrame, n_tasks: int) -> DataFrame:
+    trees = forests.selectExpr("shard", "forest", "explode(sequence(part, n_parts - 1)) AS part")
+    paired = trees.join(_as_probes(forests), ["shard", "part"])
+    return paired.repartition(n_tasks, F.xxhash64("forest", "probes"))
+
+
+def _as_probes(forests: DataFrame) -> DataFrame:
+    return forests.selectExpr("shard", "part", "forest AS probes")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
