@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -21,9 +22,9 @@ from wakeline.operators.nearest import with_nearest
 from wakeline.operators.pagerank import pagerank
 from wakeline.operators.polygons import PolygonIndex
 from wakeline.operators.proximity import neighbours
-from wakeline.operators.slices import with_slices
-from wakeline.operators.slices import with_places
+from wakeline.operators.slices import with_places, with_slices
 from wakeline.operators.timeline import with_adjacent, with_running_counts
+from wakeline.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -229,6 +230,24 @@ def test_pagerank_solves_its_equations(spark, request, large, tolerance):
     assert scores == pytest.approx(exact_pagerank(nodes, edges), abs=10 * tolerance)
 
 
+def test_pagerank_settles_closed_routes_in_few_passes(spark, monkeypatch):
+    edges = [(0, 1, 5), (1, 0, 5), (2, 0, 1), (3, 4, 2), (4, 5, 2), (5, 3, 2), (6, 3, 1), (6, 7, 3)]
+    stored = Mock(wraps=materialize)
+    monkeypatch.setattr("wakeline.operators.pagerank.materialize", stored)
+    links = frame(spark, edges, "src bigint, dst bigint, weight bigint")
+    scores = [row.score for row in sorted(pagerank(spark.range(9).toDF("node"), links).collect())]
+    assert scores == pytest.approx(exact_pagerank(list(range(9)), edges), abs=1e-10)
+    assert stored.call_count <= 3
+
+
+def test_pagerank_converges_where_a_hub_feeds_a_long_chain(spark):
+    edges = [(node, node + 1, 1) for node in range(20)] + [(node, 0, 1) for node in range(21, 200)]
+    links = frame(spark, edges, "src bigint, dst bigint, weight bigint")
+    found = pagerank(spark.range(200).toDF("node"), links, tolerance=1e-4)
+    scores = [row.score for row in sorted(found.collect())]
+    assert scores == pytest.approx(exact_pagerank(list(range(200)), edges), abs=1e-4)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_huge_key_is_numbered_by_several_tasks(spark):
     rows = spark.range(4000).selectExpr("IF(id % 4 = 0, id, -1) AS key", "-id AS value")

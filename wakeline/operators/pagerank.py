@@ -1,38 +1,79 @@
 """Weighted PageRank, by joining scores to edges and summing them, at every size of graph.
 
 Spreading the score of dead ends evenly only rescales the solution of ``x = 1 + damping * P x``,
-so that system is iterated and then normalised.
+so that system is solved and then normalised. What the scores still lack, the residual, travels
+along the edges in waves. Plain iteration adds the waves up, and is slow where score circles in
+closed routes. Weighting them by least squares (reduced rank extrapolation; Sidi, 2008) cancels
+those circles, and needs only the small matrix of their inner products.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.lookups import join_lookup
 from wakeline.scratch import materialize
 
 _STEPS_PER_TABLE = 8
+_WAVES = [f"wave_{step}" for step in range(_STEPS_PER_TABLE + 1)]
+# Adding a wave to the scores takes it from the residual and puts the next wave in its place.
+_TAKEN = np.eye(len(_WAVES), _STEPS_PER_TABLE) - np.eye(len(_WAVES), _STEPS_PER_TABLE, k=-1)
+_NEGLIGIBLE = 1e-10
 
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """The ``score`` of each bigint ``node``, given edges with ``src``, ``dst`` and ``weight``.
+    """The ``score`` of each bigint ``node``, given edges among them: ``src``, ``dst``, ``weight``.
 
-    The errors of all scores add up to about the ``tolerance`` at most.
+    The errors of all scores add up to about the ``tolerance`` at most. The weighted waves are
+    taken only if they leave less than the plain ones, so the residual shrinks on every graph.
     """
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
-    flows = materialize(
-        join_lookup(edges, leaving, ["src"]).select(F.col("src").alias("node"), "dst", share)
-    )
-    scores = base = materialize(nodes.select("node", F.lit(1.0).alias("score")))
-    total, fading = 0.0, damping**_STEPS_PER_TABLE
+    share = damping * F.col("weight") / F.col("leaving")
+    moves = join_lookup(edges, leaving, ["src"]).select("src", "dst", share, F.lit(0.0))
+    stays = nodes.selectExpr("node", "node AS dst", "0d AS share", "1d AS stays")
+    flows = materialize(stays.union(moves))
+    state = flows.filter("stays = 1").selectExpr("node", "0d AS score", "1d AS residual")
     while True:
-        for _ in range(_STEPS_PER_TABLE):
-            sent = scores.join(flows, "node").select("dst", F.col("score") * F.col("share"))
-            scores = base.union(sent).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = materialize(scores)
-        # Scores only grow, and ever more slowly, so a geometric series bounds what is to come.
-        before, total = total, scores.agg(F.zeroifnull(F.sum("score"))).first()[0]
-        if (total - before) * fading / (1 - fading) <= tolerance * total:
-            return scores.select("node", F.try_divide("score", F.lit(total)).alias("score"))
+        waves = materialize(_send_waves(state, flows))
+        choices = [_advance(np.ones(_STEPS_PER_TABLE)), _advance(_best_weights(waves))]
+        sums = [F.array(_total(F.abs(residual)), _total(score)) for score, residual in choices]
+        measured = list(waves.agg(*sums).first())
+        lacking, total = min(measured)
+        score, residual = choices[measured.index([lacking, total])]
+        if lacking <= tolerance * (1 - damping) * total:
+            return waves.select("node", F.try_divide(score, F.lit(total)).alias("score"))
+        state = waves.select("node", score.alias("score"), residual.alias("residual"))
+
+
+def _send_waves(state: DataFrame, flows: DataFrame) -> DataFrame:
+    """Add a column per step. Each node's edge that ``stays`` carries its earlier columns along."""
+    state = state.withColumnRenamed("residual", _WAVES[0])
+    for last, wave in zip(_WAVES, _WAVES[1:]):
+        carried = [F.expr(f"sum({name} * stays) AS {name}") for name in state.columns[1:]]
+        arrivals = state.join(flows, "node").groupBy(F.col("dst").alias("node"))
+        state = arrivals.agg(*carried, F.expr(f"sum({last} * share) AS {wave}"))
+    return state
+
+
+def _best_weights(waves: DataFrame) -> np.ndarray:
+    """The weights of the waves that leave the residual with the least sum of squares."""
+    products = ", ".join(f"zeroifnull(sum({a} * {b}))" for a in _WAVES for b in _WAVES if a <= b)
+    upper = np.zeros((len(_WAVES), len(_WAVES)))
+    upper[np.triu_indices(len(_WAVES))] = waves.selectExpr(f"array({products})").first()[0]
+    taken = _TAKEN.T @ (upper + np.triu(upper, 1).T)
+    return 1 + np.linalg.lstsq(taken @ _TAKEN, taken[:, -1], rcond=_NEGLIGIBLE)[0]
+
+
+def _advance(weights: np.ndarray) -> tuple[Column, Column]:
+    """The score and the residual once the waves have been added with these weights."""
+    return F.col("score") + _mix(weights), _mix(np.eye(len(_WAVES))[0] - _TAKEN @ weights)
+
+
+def _mix(weights: np.ndarray) -> Column:
+    return sum(F.col(wave) * weight for wave, weight in zip(_WAVES, weights.tolist()))
+
+
+def _total(values: Column) -> Column:
+    return F.zeroifnull(F.sum(values))
