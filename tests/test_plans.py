@@ -11,7 +11,7 @@ from tests.builders import fixes_of, frame, report
 from wakeline.operators.crowds import join_in_blocks
 from wakeline.plans.queries import loaded_lake, stale_downloads
 from wakeline.reports import queries as reports
-from wakeline.reports.index import broadcasts_where
+from wakeline.reports.index import broadcasts_where, to_index
 from wakeline.sources.tables import SCHEMAS, read_reports
 from wakeline.tracks import queries as tracks
 from wakeline.tracks.lines import to_lines
@@ -54,6 +54,11 @@ def test_a_search_computes_no_distances_or_cells(spark, plain_tables_dir, execut
     assert not re.search("Window|EvalPython|latitude", plan)
 
 
+def test_the_index_puts_positions_in_order_only_once(spark, plain_tables_dir, executed_plan):
+    plan = executed_plan(to_index(reports.build_broadcasts(spark, plain_tables_dir)))
+    assert plan.count("Exchange rangepartitioning") == 1
+
+
 def test_dates_and_index_lookups_prune_the_lakes_partitions(spark, plain_tables_dir, executed_plan):
     lake = loaded_lake(spark, plain_tables_dir)
     by_date = executed_plan(lake.broadcasts(start=datetime.date(2025, 1, 5)).filter("mmsi = 0"))

@@ -77,16 +77,15 @@ def to_index(broadcasts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     of the last two when a query selects none of its columns. For all three, pass stored rows.
     """
     keys = [*VESSEL_DAY, *within]
-    positions = sliced_positions(broadcasts, keys)
     cells = (
-        with_h3_cell(positions)
+        with_h3_cell(broadcasts)
         .groupBy(*keys)
         .agg(F.count_distinct("h3_res15").alias("h3_cell_count"))
     )
     duration = seconds_between("first_timestamp", "last_timestamp").cast("double")
     return (
         _value_summaries(broadcasts, keys)
-        .join(segment_totals(positions, keys), keys, "left")
+        .join(segment_totals(sliced_positions(broadcasts, keys), keys), keys, "left")
         .join(cells, keys, "left")
         .withColumn("duration_s", duration)
         .select(*within, *schema.INDEX.names)

@@ -40,8 +40,7 @@ def sliced_positions(broadcasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "slice" in broadcasts.columns:
         return broadcasts
     columns = [*keys, *REPORT_ORDER]
-    cell = ["h3_res15"] if "h3_res15" in broadcasts.columns else []
-    return with_slices(broadcasts.select(*columns, *cell), columns)
+    return with_slices(broadcasts.select(*columns), columns)
 
 
 def _pair_within_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -162,7 +162,8 @@ class Lake:
 
         days = self.days(tree) if days is None else self._with_feed(days).select(*FEED_DAY)
         # Spark plans any scan from the names of its files, so this list adds nothing to that.
-        parts = [row.part for row in map_files(days, list_parts, "part string").collect()]
+        listing = map_files(across_cores(days), list_parts, "part string")
+        parts = [row.part for row in listing.collect()]
         if not parts:
             origin = StructType.fromDDL("feed string, slice int, row_index bigint")
             return self.spark.createDataFrame([], StructType([*origin, *tree.columns]))
