@@ -77,3 +77,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns and tally(kept, "doc_id", "text") == Counter(staying)
     assert tally(kept, "lang") == {("de",): 1, ("fr",): 3}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    drop_near_copies(documents_frame(spark, [(1, prose(1)), (None, prose(2))])).explain()
+    plan = capsys.readouterr().out
+    of_texts, of_wanted_keys = 1, 1
+    assert plan.count("Exchange hashpartitioning") == of_texts + of_wanted_keys
+    assert "row_number(), 1, Partial" in plan

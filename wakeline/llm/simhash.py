@@ -88,18 +88,20 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group that ``group_near_copies`` finds.
 
-    Among rows equal in id and text, it is the one whose other columns come first as JSON.
+    Among rows equal in id and text, it is the one whose other columns come first as JSON. Such
+    rows are thinned to one per task before the texts are shuffled, which happens once.
     """
-    identity = F.struct("doc_id", row_key()).alias("identity")
+    # The join reuses the window's shuffle only on plain keys, not on structs or null-safe ones.
+    id_key, identity = F.xxhash64("doc_id").alias("id_key"), ["id_key", "row_key"]
     firsts = group_near_copies(documents, shingle_words, max_bits).filter("is_first")
-    wanted = store(firsts.select(F.struct("doc_id", "row_key").alias("identity")).distinct())
+    wanted = store(firsts.select(id_key, "row_key").distinct())
     others = F.to_json(F.col("document").dropFields("text"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(others))
+    copy = F.row_number().over(Window.partitionBy(*identity).orderBy(others))
     return (
-        documents.select(identity, F.struct("*").alias("document"))
+        documents.select(id_key, row_key(), F.struct("*").alias("document"))
         .withColumn("copy", copy)
         .filter("copy = 1")
-        .join(wanted, "identity")
+        .join(wanted, identity)
         .select("document.*")
     )
 
