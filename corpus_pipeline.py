@@ -14,6 +14,7 @@ from wakeline.llm.secret_scan import SecretScanner
 from wakeline.llm.simhash import drop_near_copies
 from wakeline.llm.suffix_dedup import find_repeats, text_outside
 from wakeline.operators.columns import with_computed
+from wakeline.scratch import scratch_path, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,11 +70,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    Once a result is stored, that stage's working tables and the result before it are removed. So
+    only the last one stays, and ``documents`` itself is never touched.
+    """
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The result of the first stages. Each lies in the scratch scope of the stage that reads it."""
+    if n_stages == 0:
+        return queries.read_table(spark, sf_dir)
+    name, stage = STAGES[n_stages - 1]
+    location = scratch_path(spark, name)
+    with scratch_scope(spark):
+        docs = _after_stages(spark, sf_dir, n_stages - 1)
+        return store(stage(spark, docs, sf_dir), location)
 
 
 def _with_text(rows: DataFrame, text: Column) -> DataFrame:

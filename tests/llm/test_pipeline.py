@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and odd or empty tables pass through all of them."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ import corpus_pipeline
 from tests.builders import frame
 from tests.llm import by_hand
 from tests.llm.corpora import documents_frame, junk, odd_rows, prose, tally
+from wakeline.scratch import materialize, shared_folder
 
 LABELS = "doc_id long, quality int"
 
@@ -72,3 +74,21 @@ def test_every_odd_row_is_packed(spark):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).isEmpty()
+
+
+def test_a_stored_result_goes_once_the_next_is_stored(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, tmp_path, [(1, prose(1))])
+    shared = Path(shared_folder(spark))
+    older, n_held = set(shared.rglob("_SUCCESS")), []
+
+    def count_new_tables():
+        return len(set(shared.rglob("_SUCCESS")) - older)
+
+    def with_working_table(spark, docs, sf_dir):
+        n_held.append(count_new_tables())
+        return materialize(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", with_working_table)] * 4)
+    assert tally(corpus_pipeline.run(spark, folder), "text") == {(prose(1),): 1}
+    assert (n_held, count_new_tables()) == ([0, 1, 1, 1], 1)
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 1
