@@ -31,7 +31,7 @@ from wakeline.scratch import shared_folder
 from wakeline.sources import storage
 from wakeline.sources.archives import ArchiveFault
 from wakeline.sources.geoparquet import write_batches
-from wakeline.sources.lake import BROADCASTS, Lake
+from wakeline.sources.lake import BROADCASTS, KEEP_REPLACED_SETTING, Lake
 from wakeline.sources.publisher import TablePublisher
 from wakeline.sources.tables import SCHEMAS
 
@@ -245,6 +245,28 @@ def test_a_swap_stopped_at_the_third_part_shows_the_old_day(spark, tmp_path, mon
     assert len(run_sql(None, f"FROM '{tmp_path}/parquet/broadcasts/**/*.parquet'")) == 40
 
 
+@pytest.mark.xfail(reason="emptied parts read as no rows; see the known limits in the README")
+def test_a_reader_that_a_swap_overtakes_fails_rather_than_losing_rows(spark, tmp_path):
+    lake, trip = Lake(spark, tmp_path), to_broadcasts(reports_frame(spark, TRIP))
+    lake.replace_days(BROADCASTS, trip)
+    opened = lake.broadcasts()
+    lake.replace_days(BROADCASTS, trip)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        opened.collect()
+    assert lake.broadcasts().count() == len(TRIP)
+
+
+def test_kept_parts_give_an_overtaken_reader_the_whole_old_day(spark, tmp_path, request):
+    spark.conf.set(KEEP_REPLACED_SETTING, "true")
+    request.addfinalizer(lambda: spark.conf.unset(KEEP_REPLACED_SETTING))
+    lake = Lake(spark, tmp_path)
+    lake.replace_days(BROADCASTS, to_broadcasts(reports_frame(spark, TRIP)))
+    opened = lake.broadcasts()
+    lake.replace_days(BROADCASTS, to_broadcasts(reports_frame(spark, [report(7)])))
+    assert sorted(row.mmsi for row in opened.collect()) == [3, 3, 3, 9, 9, 9]
+    assert [row.mmsi for row in lake.broadcasts().collect()] == [7]
+
+
 @pytest.mark.parametrize("job", [run.run_manifest, run.refresh])
 def test_a_one_day_run_opens_no_other_day_or_feed_whatever_its_name(spark, tmp_path, job):
     archive, day, feeds = zstd_bytes(csv_bytes(TRIP)), datetime.date(2025, 1, 1), f"{tmp_path}/*"

@@ -5,8 +5,11 @@
 
 A day's parts, in name order, hold its rows in sorted order. Its receipt names the generation of
 parts that counts, and readers open no others. A new generation is written beside the old one and
-published by replacing the receipt, so a reader gets all of one generation or all of the other.
-The old parts are then emptied, for the sake of tools that read the folders by wildcard.
+published by replacing the receipt, so a reader never mixes two generations.
+
+The old parts are then emptied, for the sake of tools that read the folders by wildcard. A frame
+that was opened before would lose their rows. Where reading and replacing overlap, the writing
+session should turn on ``KEEP_REPLACED_SETTING``, which leaves the old parts whole.
 """
 
 import datetime
@@ -38,6 +41,7 @@ from wakeline.sources.geoparquet import with_geo_footer, write_batches
 FEED_DAY = ["feed", "date"]
 RECEIPT = "_receipt.json"
 MAX_FILE_ROWS = 8_000_000
+KEEP_REPLACED_SETTING = "spark.wakeline.keepReplacedParts"
 
 _DRAFTS = """feed string, date date, task bigint, place bigint, location string,
     n_rows bigint, distance_m double"""
@@ -201,9 +205,10 @@ class Lake:
         order = [*FEED_DAY, *tree.order]
         given = [name for name in tree.columns.names if name not in schema.SPATIAL_COLUMNS]
         folders, writer = self.folders, uuid.uuid4().hex
+        keep_replaced = self.spark.conf.get(KEEP_REPLACED_SETTING, "false").lower() == "true"
 
         def publish(*day: object) -> Iterator[tuple]:
-            return _publish(folders, tree, writer, *day)
+            return _publish(folders, tree, writer, keep_replaced, *day)
 
         with scratch_scope(self.spark), storage.work_folder(folders.root) as work:
             # Stored first, the rows are computed once although the range partitioning samples them.
@@ -310,6 +315,7 @@ def _publish(
     folders: DataFolders,
     tree: Tree,
     writer: str,
+    keep_replaced: bool,
     feed: str,
     day: datetime.date,
     source: str | None,
@@ -333,7 +339,8 @@ def _publish(
         for draft, name in zip(drafts, receipt.file_names):
             storage.move_once(draft["location"], f"{folder}/{name}")
         storage.write_json(f"{folder}/{RECEIPT}", asdict(receipt))
-    _empty_other_parts(folder, tree, receipt)
+    if not keep_replaced:
+        _empty_other_parts(folder, tree, receipt)
     yield (day,)
 
 
