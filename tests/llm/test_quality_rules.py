@@ -44,6 +44,25 @@ def test_junk_goes_and_each_source_has_its_own_norm(spark, capsys):
     assert not re.search("Python|Pandas|InArrow", capsys.readouterr().out)
 
 
+def with_menu(seed, n_duplicates):
+    """Twenty distinct lines, shuffled with copies of the ten short ones. Made up for the test."""
+    random, words = np.random.default_rng(seed), prose(seed).split()
+    menu = [" ".join(words[at : at + 2]) for at in range(0, 20, 2)]
+    body = [" ".join(words[at : at + 10]) for at in range(20, 120, 10)]
+    return "\n".join(random.permutation([*menu, *body, *random.choice(menu, n_duplicates)]))
+
+
+def test_mostly_repeated_short_lines_go_and_a_few_repeated_lines_stay(spark):
+    rows = [(n, with_menu(n, 0), "en", "books") for n in range(100)]
+    rows += [(100 + n, with_menu(100 + n, n), "en", "books") for n in (1, 5, 10)]
+    rows += [(200 + n, with_menu(200 + n, n % 5), "en", "forum") for n in range(100)]
+    spoiled = [(-n, with_menu(n, n), "en", "books") for n in (30, 40, 60)]
+    spoiled += [(-n, with_menu(n, n), "en", "forum") for n in (35, 45, 65)]
+    verdicts = judge_quality(documents_frame(spark, rows + spoiled))
+    rejected = tally(verdicts.filter("NOT kept"), "doc_id", "base_failed")
+    assert rejected == Counter((row[0], False) for row in spoiled)
+
+
 def test_distances_follow_the_true_law_despite_a_cluster_of_outliers(spark):
     random, covariance = np.random.default_rng(0), np.array([[4, 1.8, 0], [1.8, 1, 0], [0, 0, 9]])
     sound = random.multivariate_normal([5, -3, 0], covariance, 3000)

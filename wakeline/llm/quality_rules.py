@@ -19,13 +19,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 # Each statistic under a transform that evens out its spread, and the standard deviation within
-# which it is taken to vary even where a group's texts all agree.
+# which it is taken to vary even where a group's texts all agree. Duplicate lines are counted per
+# distinct line: their share of all lines stays below 1, too near the norm ever to reject a text.
 FEATURES = {
     "word_length": ("ln(word_chars / n_words)", 0.08),
     "symbols": ("sqrt(n_symbols / n_words)", 0.07),
     "capitals": ("sqrt(n_capitals / word_chars)", 0.06),
     "non_letters": ("sqrt(n_non_letters / word_chars)", 0.07),
-    "dup_lines": ("sqrt(n_dup_lines / n_lines)", 0.20),
+    "dup_lines": ("n_dup_lines / (n_lines - n_dup_lines)", 0.20),
     "repeats": ("sqrt(n_repeat_words / n_words)", 0.15),
 }
 
