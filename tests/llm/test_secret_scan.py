@@ -42,6 +42,18 @@ def test_random_keys_that_no_pattern_knows_are_found(alphabet):
     assert sum(found) >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("length", [20, 24])
+@pytest.mark.parametrize(
+    "letters", ["ABCDEF", string.ascii_uppercase, string.ascii_lowercase, string.ascii_letters]
+)
+def test_short_random_keys_are_masked(letters, length):
+    # The keys are made up for the test.
+    chance, scanner = random.Random(2), SecretScanner()
+    keys = ["".join(chance.choices(letters + string.digits, k=length)) for _ in range(3000)]
+    masked = [scanner.redact_text(f"use {key}.", "*") == "use *." for key in keys]
+    assert sum(masked) >= 0.99 * len(keys)
+
+
 def test_a_window_finds_a_key_in_a_dull_string():
     assert SecretScanner().scan_text("z" * 500 + RANDOM_KEY + "z" * 500)
 

@@ -43,11 +43,14 @@ PATTERNS = {
 }
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}"
+
+# The shortest candidate has only one window, so each limit is the entropy that 99.9 % of single
+# random windows reach, rounded down. They are drawn from 16, 36, 36 and 62 characters.
 CHARACTER_CLASSES = (
-    CharacterClass("0-9a-fA-F", 24, 3.1),
-    CharacterClass("A-Z0-9", 20, 3.6),
-    CharacterClass("a-z0-9", 20, 3.7),
-    CharacterClass("A-Za-z0-9+/_-", 20, 3.8),
+    CharacterClass("0-9a-fA-F", 20, 2.7),
+    CharacterClass("A-Z0-9", 20, 3.24),
+    CharacterClass("a-z0-9", 20, 3.24),
+    CharacterClass("A-Za-z0-9+/_-", 20, 3.48),
 )
 
 # Candidates that look random and are harmless: UUIDs, numbers, words with the names and paths
