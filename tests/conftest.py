@@ -47,6 +47,12 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_if_on_a_cluster(spark, monkeypatch):
+    """Give the session a cluster's address, so that its checkpoint folder stands for a mount."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
+
+
 @pytest.fixture
 def rows_read(spark):
     """Run an action, and tell how many rows its tasks took from files."""

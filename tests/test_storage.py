@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.builders import frame
-from wakeline.scratch import CHECKPOINT_SETTING, MOUNTS_SETTING, materialize, shared_folder
+from wakeline.scratch import (
+    CHECKPOINT_SETTING,
+    MOUNTS_SETTING,
+    materialize,
+    require_shared,
+    scratch_path,
+    shared_folder,
+)
 from wakeline.sources import storage
 from wakeline.sources.commits import AppendTable, KeyedTable
 from wakeline.sources.folders import DataFolders, restore_files
@@ -32,12 +39,34 @@ def test_a_cluster_must_name_a_shared_folder(master):
 def test_a_cluster_refuses_folders_that_are_local_to_each_machine():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "file:/disk/scratch/app")
     cluster = SimpleNamespace(conf={CHECKPOINT_SETTING: "/disk/scratch"}, sparkContext=context)
-    for use in (shared_folder, lambda s: Lake(s, "data"), lambda s: LatestPositions(s, "/disk/a")):
+    assert shared_folder(cluster) == "/disk/scratch/app"
+    for use in (lambda s: Lake(s, "data"), lambda s: LatestPositions(s, "/disk/a")):
         with pytest.raises(ValueError, match="local to each machine"):
             use(cluster)
     assert Lake(cluster, "s3a://bucket/data").folders.root == "s3a://bucket/data"
     cluster.conf[MOUNTS_SETTING] = "/other, /disk"
     assert shared_folder(cluster) == "/disk/scratch/app"
+    assert Lake(cluster, "/disk/a").folders.root == "/disk/a"
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
+@pytest.mark.parametrize("named", ["/mnt/shared", "file:///mnt/shared/", None])
+def test_a_cluster_shares_its_checkpoint_folder_and_nothing_beside_it(master, named):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: "file:/mnt/shared/app")
+    cluster = SimpleNamespace(conf={CHECKPOINT_SETTING: named}, sparkContext=context)
+    assert Lake(cluster, scratch_path(cluster, "lake")).folders.root.startswith("/mnt/shared/app/")
+    assert require_shared(cluster, "/mnt/shared/lake") == "/mnt/shared/lake"
+    for beside in ("/mnt", "/mnt/shared-not/lake", "/mnt/shared/../lake"):
+        with pytest.raises(ValueError, match="local to each machine"):
+            require_shared(cluster, beside)
+
+
+@pytest.mark.parametrize("in_use", ["hdfs://host/scratch/app", None])
+def test_a_checkpoint_path_that_is_not_known_to_be_a_mount_admits_no_local_folder(in_use):
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: in_use)
+    cluster = SimpleNamespace(conf={CHECKPOINT_SETTING: "/scratch"}, sparkContext=context)
+    with pytest.raises(ValueError, match="local to each machine"):
+        require_shared(cluster, "/scratch/app/lake")
 
 
 def test_locations():

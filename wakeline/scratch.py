@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
@@ -22,13 +23,13 @@ def require_shared(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, which every machine of the session must be able to reach.
 
     On a cluster, a path without a scheme would name a different disk on each machine. It is
-    refused unless it lies in a network mount listed, with commas, in ``MOUNTS_SETTING``.
+    refused unless it lies in the checkpoint folder, which Spark itself needs all machines to
+    share, or in a network mount listed, with commas, in ``MOUNTS_SETTING``.
     """
     location = storage.absolute(location)
     if _on_one_machine(spark) or storage.is_remote(location):
         return location
-    mounts = filter(None, spark.conf.get(MOUNTS_SETTING, "").split(","))
-    if not any(f"{location}/".startswith(f"{mount.strip().rstrip('/')}/") for mount in mounts):
+    if not any(f"{location}/".startswith(f"{root.rstrip('/')}/") for root in _shared_roots(spark)):
         raise ValueError(
             f"{location} is local to each machine of the cluster: give an address such as"
             f" s3a://bucket/folder, or list a mount that they all share in {MOUNTS_SETTING}"
@@ -36,6 +37,14 @@ def require_shared(spark: SparkSession, location: str) -> str:
     return location
 
 
+def _shared_roots(spark: SparkSession) -> list[str]:
+    """The listed mounts, and the checkpoint folder on the file system where Spark has put it."""
+    roots = [mount.strip() for mount in spark.conf.get(MOUNTS_SETTING, "").split(",") if mount]
+    if in_use := spark.sparkContext.getCheckpointDir():
+        roots.append(posixpath.dirname(storage.absolute(in_use)))
+    return roots
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
