@@ -28,6 +28,7 @@ def folder(spark, tmp_path_factory):
 
 CASES = [
     (corpus_pipeline.run, "doc_id", CLEAN),
+    (queries.nearest_vectors, "vec_id", [1, 2, 3, 4, 5, 59, 58, 57, 56, 55]),
 ]
 
 
