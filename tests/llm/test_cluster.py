@@ -30,6 +30,7 @@ CASES = [
     (corpus_pipeline.run, "doc_id", CLEAN),
     (queries.nearest_vectors, "vec_id", [1, 2, 3, 4, 5, 59, 58, 57, 56, 55]),
     (queries.token_counts, "doc_id", ALL),
+    (queries.quality_verdicts, "doc_id", ALL),
 ]
 
 
