@@ -62,6 +62,7 @@ def audit_of_a_new_lake(spark, folder):
 CASES = [
     (zones.anchorage_discovery, "mmsi", [3, 4]),
     (vessels.approx_speed_quantiles, "sog_p50", [18, 18]),
+    (traffic.approx_vessels_per_cell, "vessels_estimate", {2: 20}),
 ]
 
 
