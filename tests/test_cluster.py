@@ -63,6 +63,7 @@ CASES = [
     (zones.anchorage_discovery, "mmsi", [3, 4]),
     (vessels.approx_speed_quantiles, "sog_p50", [18, 18]),
     (traffic.approx_vessels_per_cell, "vessels_estimate", {2: 20}),
+    (models.arrival_time_model, "to_zone", {20: 19, 21: 19}),
 ]
 
 
