@@ -64,6 +64,7 @@ CASES = [
     (vessels.approx_speed_quantiles, "sog_p50", [18, 18]),
     (traffic.approx_vessels_per_cell, "vessels_estimate", {2: 20}),
     (models.arrival_time_model, "to_zone", {20: 19, 21: 19}),
+    (traffic.close_passes, "mmsi_b", [2, 2]),
 ]
 
 
