@@ -65,6 +65,7 @@ CASES = [
     (traffic.approx_vessels_per_cell, "vessels_estimate", {2: 20}),
     (models.arrival_time_model, "to_zone", {20: 19, 21: 19}),
     (traffic.close_passes, "mmsi_b", [2, 2]),
+    (plans.backfill_gaps, "n_broadcasts", [1]),
 ]
 
 
