@@ -66,6 +66,7 @@ CASES = [
     (models.arrival_time_model, "to_zone", {20: 19, 21: 19}),
     (traffic.close_passes, "mmsi_b", [2, 2]),
     (plans.backfill_gaps, "n_broadcasts", [1]),
+    (zones.area_search, "mmsi", [3, 4]),
 ]
 
 
