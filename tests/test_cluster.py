@@ -67,6 +67,7 @@ CASES = [
     (traffic.close_passes, "mmsi_b", [2, 2]),
     (plans.backfill_gaps, "n_broadcasts", [1]),
     (zones.area_search, "mmsi", [3, 4]),
+    (traffic.contact_chains, "hops", [0, 1]),
 ]
 
 
