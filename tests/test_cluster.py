@@ -68,6 +68,7 @@ CASES = [
     (plans.backfill_gaps, "n_broadcasts", [1]),
     (zones.area_search, "mmsi", [3, 4]),
     (traffic.contact_chains, "hops", [0, 1]),
+    (models.behaviour_clusters, "mmsi", [1, 2, 3, 4]),
 ]
 
 
