@@ -69,6 +69,7 @@ CASES = [
     (zones.area_search, "mmsi", [3, 4]),
     (traffic.contact_chains, "hops", [0, 1]),
     (models.behaviour_clusters, "mmsi", [1, 2, 3, 4]),
+    (plans.conversion_status, "n_clean", [108]),
 ]
 
 
