@@ -70,6 +70,7 @@ CASES = [
     (traffic.contact_chains, "hops", [0, 1]),
     (models.behaviour_clusters, "mmsi", [1, 2, 3, 4]),
     (plans.conversion_status, "n_clean", [108]),
+    (plans.convert_day, "date", {DAY: 108}),
 ]
 
 
