@@ -71,6 +71,7 @@ CASES = [
     (models.behaviour_clusters, "mmsi", [1, 2, 3, 4]),
     (plans.conversion_status, "n_clean", [108]),
     (plans.convert_day, "date", {DAY: 108}),
+    (plans.convert_range, "n_broadcasts", [108, None]),
 ]
 
 
