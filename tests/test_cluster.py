@@ -72,6 +72,7 @@ CASES = [
     (plans.conversion_status, "n_clean", [108]),
     (plans.convert_day, "date", {DAY: 108}),
     (plans.convert_range, "n_broadcasts", [108, None]),
+    (plans.convert_year, "message_count", {27: 4}),
 ]
 
 
