@@ -73,6 +73,7 @@ CASES = [
     (plans.convert_day, "date", {DAY: 108}),
     (plans.convert_range, "n_broadcasts", [108, None]),
     (plans.convert_year, "message_count", {27: 4}),
+    (reports.daily_index, "message_count", {27: 4}),
 ]
 
 
