@@ -74,6 +74,7 @@ CASES = [
     (plans.convert_range, "n_broadcasts", [108, None]),
     (plans.convert_year, "message_count", {27: 4}),
     (reports.daily_index, "message_count", {27: 4}),
+    (plans.coverage_gaps, "gap_start", [NEXT_DAY]),
 ]
 
 
