@@ -75,6 +75,7 @@ CASES = [
     (plans.convert_year, "message_count", {27: 4}),
     (reports.daily_index, "message_count", {27: 4}),
     (plans.coverage_gaps, "gap_start", [NEXT_DAY]),
+    (zones.emission_activity, "mode", {"underway": 17, "berth": 4, "idle": 1}),
 ]
 
 
