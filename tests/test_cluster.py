@@ -76,6 +76,7 @@ CASES = [
     (reports.daily_index, "message_count", {27: 4}),
     (plans.coverage_gaps, "gap_start", [NEXT_DAY]),
     (zones.emission_activity, "mode", {"underway": 17, "berth": 4, "idle": 1}),
+    (plans.fetch_range, "outcome", ["skipped", "downloaded"]),
 ]
 
 
