@@ -77,6 +77,7 @@ CASES = [
     (plans.coverage_gaps, "gap_start", [NEXT_DAY]),
     (zones.emission_activity, "mode", {"underway": 17, "berth": 4, "idle": 1}),
     (plans.fetch_range, "outcome", ["skipped", "downloaded"]),
+    (vessels.fleet_turnover, "n_new", [4]),
 ]
 
 
