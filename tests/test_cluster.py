@@ -78,6 +78,7 @@ CASES = [
     (zones.emission_activity, "mode", {"underway": 17, "berth": 4, "idle": 1}),
     (plans.fetch_range, "outcome", ["skipped", "downloaded"]),
     (vessels.fleet_turnover, "n_new", [4]),
+    (plans.forced_refresh, "action", ["untouched", "written"]),
 ]
 
 
