@@ -79,6 +79,7 @@ CASES = [
     (plans.fetch_range, "outcome", ["skipped", "downloaded"]),
     (vessels.fleet_turnover, "n_new", [4]),
     (plans.forced_refresh, "action", ["untouched", "written"]),
+    (vessels.identity_clusters, "cluster_id", [1, 2, 3, 3]),
 ]
 
 
