@@ -80,6 +80,7 @@ CASES = [
     (vessels.fleet_turnover, "n_new", [4]),
     (plans.forced_refresh, "action", ["untouched", "written"]),
     (vessels.identity_clusters, "cluster_id", [1, 2, 3, 3]),
+    (plans.index_lookup, "mmsi", {1: 27}),
 ]
 
 
