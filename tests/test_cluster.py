@@ -81,6 +81,7 @@ CASES = [
     (plans.forced_refresh, "action", ["untouched", "written"]),
     (vessels.identity_clusters, "cluster_id", [1, 2, 3, 3]),
     (plans.index_lookup, "mmsi", {1: 27}),
+    (streaming.incremental_ingest, "n_broadcasts", [108]),
 ]
 
 
