@@ -82,6 +82,7 @@ CASES = [
     (vessels.identity_clusters, "cluster_id", [1, 2, 3, 3]),
     (plans.index_lookup, "mmsi", {1: 27}),
     (streaming.incremental_ingest, "n_broadcasts", [108]),
+    (audit_of_a_new_lake, "consistent", [True]),
 ]
 
 
