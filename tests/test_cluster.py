@@ -83,6 +83,7 @@ CASES = [
     (plans.index_lookup, "mmsi", {1: 27}),
     (streaming.incremental_ingest, "n_broadcasts", [108]),
     (audit_of_a_new_lake, "consistent", [True]),
+    (zones.nearest_port, "zone_id", {20: 2, 21: 4}),
 ]
 
 
