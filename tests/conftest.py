@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
+            # Beyond this many, Spark at once forgets skipped stages, which rows_read looks up too.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
