@@ -31,6 +31,7 @@ CASES = [
     (queries.nearest_vectors, "vec_id", [1, 2, 3, 4, 5, 59, 58, 57, 56, 55]),
     (queries.token_counts, "doc_id", ALL),
     (queries.quality_verdicts, "doc_id", ALL),
+    (queries.packed_pieces, "doc_id", ALL),
     (queries.repeated_passages, "doc_id", ALL),
 ]
 
