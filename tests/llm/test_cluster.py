@@ -33,6 +33,7 @@ CASES = [
     (queries.quality_verdicts, "doc_id", ALL),
     (queries.packed_pieces, "doc_id", ALL),
     (queries.repeated_passages, "doc_id", ALL),
+    (queries.quality_scores, "predicted", {1: 40, 0: 20}),
 ]
 
 
