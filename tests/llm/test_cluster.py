@@ -34,6 +34,7 @@ CASES = [
     (queries.packed_pieces, "doc_id", ALL),
     (queries.repeated_passages, "doc_id", ALL),
     (queries.quality_scores, "predicted", {1: 40, 0: 20}),
+    (queries.balanced_shards, "doc_id", ALL),
 ]
 
 
