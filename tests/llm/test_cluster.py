@@ -35,6 +35,7 @@ CASES = [
     (queries.repeated_passages, "doc_id", ALL),
     (queries.quality_scores, "predicted", {1: 40, 0: 20}),
     (queries.balanced_shards, "doc_id", ALL),
+    (queries.near_copy_groups, "component_id", ALL),
 ]
 
 
