@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from tests.odd_rows import write_tables_with_odd_rows
+from wakeline.scratch import CHECKPOINT_SETTING
 from wakeline.session import build_session
 
 # Thousands of tiny jobs end before the JVM's optimising compiler could pay for itself.
@@ -55,6 +56,31 @@ def as_if_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "spark://host:7077")
 
 
+@pytest.fixture(scope="session")
+def store_root(spark, tmp_path_factory):
+    """The files behind ``/shared`` in a store that only Spark opens, with or without a host."""
+    root, settings = tmp_path_factory.mktemp("store"), spark._jsc.hadoopConfiguration()
+    for host in ("store", "default"):
+        settings.set(f"fs.viewfs.mounttable.{host}.link./shared", root.as_uri())
+    return root
+
+
+@pytest.fixture
+def checkpoint_in_store(spark, store_root, as_if_on_a_cluster, monkeypatch):
+    """Move the checkpoint folder into that store, and tell where its files can be inspected."""
+    # A running session refuses to change the real setting.
+    stand_in, name = "spark.wakeline.test.checkpointDir", uuid.uuid4().hex
+
+    def move(address: str = "viewfs://store/shared"):
+        spark.conf.set(stand_in, f"{address}/{name}")
+        monkeypatch.setattr("wakeline.scratch.CHECKPOINT_SETTING", stand_in)
+        return store_root / name
+
+    yield move
+    spark.conf.unset(stand_in)
+    spark.sparkContext.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING))
+
+
 @pytest.fixture
 def rows_read(spark):
     """Run an action, and tell how many rows its tasks took from files."""

@@ -43,3 +43,11 @@ CASES = [
 @pytest.mark.parametrize(("job", "column", "expected"), CASES)
 def test_a_job_needs_only_the_checkpoint_folder(spark, folder, job, column, expected):
     assert Counter(row[column] for row in job(spark, folder).collect()) == Counter(expected)
+
+
+def test_repeats_are_found_in_a_store_that_only_spark_opens(spark, tmp_path, checkpoint_in_store):
+    text = prose(1)
+    documents_frame(spark, [(1, text), (2, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    checkpoint_in_store()
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert dict(found.select("doc_id", "n_removed").collect()) == {1: 0, 2: len(text.encode())}

@@ -13,6 +13,7 @@ from wakeline.scratch import (
     materialize,
     require_shared,
     scratch_path,
+    scratch_scope,
     shared_folder,
 )
 from wakeline.sources import storage
@@ -69,6 +70,20 @@ def test_a_checkpoint_path_that_is_not_known_to_be_a_mount_admits_no_local_folde
         require_shared(cluster, "/scratch/app/lake")
 
 
+def test_a_scope_removes_only_its_own_tables_from_a_store(spark, checkpoint_in_store):
+    files = checkpoint_in_store()
+    kept = materialize(spark.range(3))
+    before = set(files.rglob("*"))
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        with scratch_scope(spark):
+            assert materialize(spark.range(4)).count() == 4
+        assert materialize(spark.range(5)).count() == 5
+        assert len(list(files.rglob("table-*"))) == 2
+        raise InterruptedError
+    assert set(files.rglob("*")) == before
+    assert kept.count() == 3
+
+
 def test_locations():
     assert storage.absolute("file:///a/b/") == storage.absolute("file:/a/b") == "/a/b"
     assert DataFolders.at("s3a://bucket/feeds/*") == DataFolders(

@@ -80,12 +80,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     A result that is to outlive the block must be stored elsewhere or go through ``checkpoint``.
     """
-    with storage.work_folder(shared_folder(spark)) as folder:
-        token = _scope_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scope_folder.reset(token)
+    folder = f"{shared_folder(spark)}/_work-{uuid.uuid4().hex}"
+    # Spark writes these tables, and PyArrow may lack a client or credentials for their store.
+    path = spark._jvm.org.apache.hadoop.fs.Path(storage.spark_path(folder))
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system.delete(path, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
