@@ -51,3 +51,10 @@ def test_repeats_are_found_in_a_store_that_only_spark_opens(spark, tmp_path, che
     checkpoint_in_store()
     found = queries.repeated_passages(spark, str(tmp_path))
     assert dict(found.select("doc_id", "n_removed").collect()) == {1: 0, 2: len(text.encode())}
+
+
+def test_quality_is_learned_in_a_store_that_only_spark_opens(spark, folder, checkpoint_in_store):
+    files = checkpoint_in_store()
+    predicted = queries.quality_scores(spark, folder).select("doc_id", "predicted")
+    assert sorted(predicted.collect()) == [(n, int(n in CLEAN)) for n in ALL]
+    assert files.is_dir() and not list(files.rglob("*.parquet"))
