@@ -58,3 +58,11 @@ def test_quality_is_learned_in_a_store_that_only_spark_opens(spark, folder, chec
     predicted = queries.quality_scores(spark, folder).select("doc_id", "predicted")
     assert sorted(predicted.collect()) == [(n, int(n in CLEAN)) for n in ALL]
     assert files.is_dir() and not list(files.rglob("*.parquet"))
+
+
+def test_a_search_keeps_its_tables_in_a_store_without_a_host(spark, folder, checkpoint_in_store):
+    files = checkpoint_in_store("viewfs:///shared")
+    found = queries.nearest_vectors(spark, folder).orderBy("query_id", "rank")
+    assert [row.vec_id for row in found.collect()] == [1, 2, 3, 4, 5, 59, 58, 57, 56, 55]
+    (application,) = files.iterdir()
+    assert len(list(application.glob("stage-*"))) == 2

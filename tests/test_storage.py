@@ -94,6 +94,13 @@ def test_locations():
         DataFolders.at("/data").locate("feed/../../etc")
 
 
+@pytest.mark.parametrize("address", ["hdfs:/a/b", "hdfs:/a/b/", "hdfs:///a/b"])
+def test_an_address_without_a_host_is_no_local_path(address):
+    assert storage.is_remote(address)
+    assert storage.spark_path(address) == "hdfs:///a/b"
+    assert not storage.is_remote(f"./{address}")
+
+
 def test_restored_files_stay_under_their_root(spark, tmp_path):
     files = frame(spark, [("a/b", b"1"), ("../escape", b"2")], "path string, content binary")
     with pytest.warns(UserWarning, match="1, such as '../escape'"):

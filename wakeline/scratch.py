@@ -58,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if named:
-        if in_use is None or storage.absolute(named) not in in_use:
+        if in_use is None or storage.absolute(named) not in storage.absolute(in_use):
             context.setCheckpointDir(named)
     elif in_use is None:
         if not _on_one_machine(spark):

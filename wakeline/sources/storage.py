@@ -13,12 +13,14 @@ from pyarrow import fs
 
 _REMOTE = re.compile(r"(?P<scheme>[a-z][a-z0-9]*)://(?P<authority>[^/]*)(?P<path>.*)", re.DOTALL)
 _LOCAL_SCHEME = re.compile(r"\Afile:(//)?")
+# Spark reports an address without a host, such as hdfs:///folder, as hdfs:/folder.
+_HOSTLESS = re.compile(r"\A([a-z][a-z0-9]+):/(?!/)")
 _HADOOP_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def absolute(location: str | os.PathLike) -> str:
     """A location that means the same to every process, without a trailing slash."""
-    location = _LOCAL_SCHEME.sub("", os.fspath(location))
+    location = _HOSTLESS.sub(r"\1:///", _LOCAL_SCHEME.sub("", os.fspath(location)))
     return location.rstrip("/") if _REMOTE.match(location) else os.path.abspath(location)
 
 
