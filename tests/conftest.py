@@ -82,11 +82,11 @@ def checkpoint_in_store(spark, store_root, as_if_on_a_cluster, monkeypatch):
 
 
 @pytest.fixture
-def rows_read(spark):
-    """Run an action, and tell how many rows its tasks took from files."""
+def stages_of(spark):
+    """Run an action, and return Spark's records of its stages."""
     context = spark.sparkContext
 
-    def count(action) -> int:
+    def run(action) -> list:
         group, tracker, engine = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
         context.setLocalProperty("spark.jobGroup.id", group)
         try:
@@ -96,9 +96,15 @@ def rows_read(spark):
         engine.listenerBus().waitUntilEmpty()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        return [engine.statusStore().lastStageAttempt(stage) for stage in stages]
+
+    return run
+
 
-    return count
+@pytest.fixture
+def rows_read(stages_of):
+    """Run an action, and tell how many rows its tasks took from files."""
+    return lambda action: sum(stage.inputRecords() for stage in stages_of(action))
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,8 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpora import documents_frame, junk, odd_rows, prose
-from wakeline.llm.attention import untrained_network
+from wakeline.llm.attention import train_network, untrained_network
+from wakeline.llm.frames import row_key
 from wakeline.llm.passages import describe_passages, split_passages
 from wakeline.llm.quality_classifier import fit_classifier
 
@@ -60,6 +61,30 @@ def test_every_row_is_scored_by_its_text_alone(spark, classifier):
         assert 0 <= score == classifier.score_texts(pa.array([text or ""]))[0].as_py() <= 1
 
 
+def test_texts_beyond_the_byte_bound_are_neither_shuffled_nor_stored(spark, tmp_path, stages_of):
+    folder, max_bytes = f"{tmp_path}/documents.parquet", 200_000
+    documents_frame(spark, [(n, prose(n, 8_000)) for n in range(60)]).write.parquet(folder)
+    documents = spark.read.parquet(folder)
+    labels = frame(spark, [(n, n % 2) for n in range(60)], LABELS)
+    stages = stages_of(lambda: fit_classifier(documents, labels, max_bytes=max_bytes))
+    assert 0 < sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < max_bytes
+
+
+def test_each_whole_text_that_fits_is_learned_once(spark):
+    fitting = [(1, prose(1)), (1, prose(2)), (2, junk(3)), (3, None)]
+    too_long = [(n, prose(n, 2_000)) for n in range(1, 9)]
+    documents = documents_frame(spark, fitting * 3 + too_long + [(None, prose(4))])
+    labels = frame(spark, [(n, n % 2) for n in range(1, 9)], LABELS)
+    max_bytes = sum(len((text or "").encode()) for _, text in fitting)
+    learned = fit_classifier(documents, labels, max_bytes=max_bytes)
+
+    sample = documents_frame(spark, fitting).orderBy(row_key()).collect()
+    passages, offsets = split_passages(pa.array(row.text or "" for row in sample))
+    targets = np.array([row.doc_id % 2 for row in sample])
+    expected = train_network(describe_passages(passages), offsets, targets)
+    assert all(map(np.array_equal, learned.network, expected))
+
+
 @pytest.mark.parametrize(
     ("rows", "labels", "bounds"),
     [

@@ -67,22 +67,29 @@ def _describe(passages: pa.Array) -> Iterator[np.ndarray]:
 def _draw_sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> pa.Table:
-    """Choose ids first, so that no other text is shuffled, and measure texts before fetching."""
+    """Choose ids, measure their texts where they are read, and fetch only the texts that fit.
+
+    The chosen ids can hold any amount of text, so none is shuffled or stored ahead of the bound.
+    """
     chosen = (
         labels.filter(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
+        # Labels compress so well that their files' size would invite a broadcast of them all.
+        .join(documents.select("doc_id").distinct().hint("merge"), "doc_id")
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_documents)
     )
     texts = documents.select("doc_id", row_key(), or_empty("text").alias("text"))
-    sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
-    sizes = sample.select("row_key", F.octet_length("text")).orderBy("row_key").take(max_documents)
+    measured = texts.select("doc_id", "row_key", F.octet_length("text").alias("size"))
+    candidates = store(measured.join(F.broadcast(chosen), "doc_id").distinct())
+    sizes = candidates.select("row_key", "size").orderBy("row_key").take(max_documents)
     fitting, total = [], 0
     for key, size in sizes:
         if total + size <= max_bytes:
             fitting.append(key)
             total += size
     keys = documents.sparkSession.createDataFrame(pa.table({"row_key": pa.array(fitting, "int64")}))
-    return sample.join(F.broadcast(keys), "row_key").toArrow().sort_by("row_key")
+    wanted = candidates.join(F.broadcast(keys), "row_key")
+    sample = texts.join(F.broadcast(wanted), ["doc_id", "row_key"]).distinct()
+    return sample.toArrow().sort_by("row_key")
